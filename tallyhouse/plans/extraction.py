@@ -1,0 +1,70 @@
+"""Gather the rows of several project databases and pick out their recent changes."""
+
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import in_window
+
+LOAD_PERIOD = timedelta(minutes=10)
+PROJECT_LABEL_LENGTH = 10
+# The column that says when a row last changed. Events are written once.
+CHANGE_TIMES = {"sessions": "updated_at", "events": "created_at"}
+
+
+class Entities(NamedTuple):
+    """A table of sessions and a table of events that belong together."""
+
+    sessions: DataFrame
+    events: DataFrame
+
+    def side_by_side(self) -> DataFrame:
+        """Both as one table with an `entity` column. The other entity's columns are null."""
+        sessions, events = (
+            rows.select(F.lit(entity).alias("entity"), "*")
+            for entity, rows in self._asdict().items()
+        )
+        return sessions.unionByName(events, allowMissingColumns=True)
+
+
+def project_tag(rows: DataFrame, label: str | None = None) -> DataFrame:
+    """Add `project`: the given label, or else the first ten characters of `source_id`."""
+    derived = F.substring("source_id", 1, PROJECT_LABEL_LENGTH)
+    return rows.withColumn("project", derived if label is None else F.lit(label))
+
+
+def multi_project_union(
+    sources: Mapping[str, DataFrame], labels: Mapping[str, str | None] | None = None
+) -> DataFrame:
+    """Stack the same relation of several sources, adding `source_id` and `project` to each row."""
+    tagged = [
+        project_tag(
+            rows.select(F.lit(source_id).alias("source_id"), "*"), (labels or {}).get(source_id)
+        )
+        for source_id, rows in sources.items()
+    ]
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def recent_sessions(
+    sessions: DataFrame, end: datetime, lookback: timedelta = LOAD_PERIOD
+) -> DataFrame:
+    """The sessions last changed in [end - lookback, end)."""
+    return sessions.where(in_window(CHANGE_TIMES["sessions"], end - lookback, end))
+
+
+def recent_events(events: DataFrame, end: datetime, lookback: timedelta = LOAD_PERIOD) -> DataFrame:
+    """The events created in [end - lookback, end)."""
+    return events.where(in_window(CHANGE_TIMES["events"], end - lookback, end))
+
+
+def recent_changes(sources: Entities, end: datetime, lookback: timedelta = LOAD_PERIOD) -> Entities:
+    """The sessions and events that changed in [end - lookback, end)."""
+    return Entities(
+        recent_sessions(sources.sessions, end, lookback),
+        recent_events(sources.events, end, lookback),
+    )

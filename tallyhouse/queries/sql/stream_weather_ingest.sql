@@ -1,0 +1,2 @@
+WITH readings AS (${new_readings})
+SELECT * FROM (${readings_by_metric})

@@ -1,0 +1 @@
+SELECT * EXCLUDE reason FROM (${decoded_messages}) WHERE reason IS NULL

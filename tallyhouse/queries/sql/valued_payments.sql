@@ -1,0 +1 @@
+SELECT * FROM (${valued_transactions}) WHERE success AND usd NOTNULL

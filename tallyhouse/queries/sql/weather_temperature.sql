@@ -1,0 +1 @@
+SELECT * EXCLUDE (day, speed, deg) FROM (${new_readings})

@@ -1,0 +1,56 @@
+"""Working space for intermediate tables, in the cluster's shared checkpoint folder."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+class Scratch:
+    """A new private folder inside the shared one.
+
+    It is removed when the application ends, or at the end of the `with` block that holds it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.folder = f"{shared_folder(spark).rstrip('/')}/tallyhouse-{uuid4().hex}"
+        self._own_folder = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        self._system = self._own_folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system.mkdirs(self._own_folder)
+        self._system.deleteOnExit(self._own_folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and read them back from files.
+
+        This cuts their lineage, outlives any executor and gives the optimizer their true size.
+        """
+        path = f"{self.folder}/{uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._system.cancelDeleteOnExit(self._own_folder)
+        self._system.delete(self._own_folder, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch folder that lasts as long as the application."""
+    return Scratch(rows.sparkSession).materialize(rows)
