@@ -9,6 +9,8 @@ inside an envelope that only closes around exactly one value, and string fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.evaluation import with_columns_once
+
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,22 +29,16 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> Data
         F.lit('{"values":['), F.col(text), F.lit('],"seal":'), seal.cast("string"), F.lit("}")
     )
     envelope_schema = f"values array<struct<{schema}>>, seal bigint, corrupt string"
-    parsed = F.from_json(envelope, envelope_schema, STRICT_OPTIONS)
-    # Filters are not pushed below a generator, so the text is parsed once, not once per filter.
-    decoded = rows.withColumn(name, F.explode(F.array(parsed)))
-    content = F.col(name)
-    intact = content.corrupt.isNull() & (content.seal == seal) & (F.size(content["values"]) == 1)
-    return decoded.withColumn(name, F.when(intact, F.get(content["values"], 0)))
-
-
-def is_json_null(value: Column) -> Column:
-    """Whether a variant is missing or a JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    opened = rows.withColumn(name, F.from_json(envelope, envelope_schema, STRICT_OPTIONS))
+    parsed = F.col(name)
+    intact = parsed.corrupt.isNull() & (parsed.seal == seal) & (F.size(parsed["values"]) == 1)
+    return with_columns_once(opened, {name: F.when(intact, F.get(parsed["values"], 0))})
 
 
-def is_json_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.schema_of_variant(value).startswith("OBJECT")
+def is_mistyped(value: Column, json_type: str) -> Column:
+    """Whether a variant holds something other than null or the type `STRING` or `OBJECT`."""
+    found = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return value.isNotNull() & ~found.isin(json_type, "VOID")
 
 
 def json_member(value: Column, key: str) -> Column:

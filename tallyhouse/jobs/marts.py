@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import USD_TOTAL, USD_VALUE
 from tallyhouse.jobs.warehouse import EVENTS, RATES, SESSIONS, TRANSACTIONS
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.merge import compare_by_key
+from tallyhouse.operators.merge import change_between
 from tallyhouse.plans import marts
 from tallyhouse.schemas import KEY, USER
 from tallyhouse.sources.store import DELETED, Snapshot, Store, Table, Transaction
@@ -135,8 +135,8 @@ def patch_event_counts(
     )
     since = scope.agg(F.min("created_at")).scalar()
     events = _of_users(transaction.read(EVENTS).where(F.col("created_at") >= since), scope)
-    recounted = marts.session_activity(scope, events)
-    _apply(transaction, mart, _differences(transaction, mart, scope, recounted))
+    recounted = scope.select(KEY).join(marts.session_activity(scope, events), KEY, "left")
+    _patch(transaction, mart, recounted, "amount_of_events_in_session")
     mark_current(transaction, mart)
 
 
@@ -154,20 +154,16 @@ def patch_payment_marts(transaction: Transaction, changed_sessions: DataFrame) -
     challenged = holders.join(changed_sessions, ["project", "id"], "left_semi")
     affected = challenged.select(KEY).union(changed_sessions.select(KEY))
     scope = transaction.materialize(read(SESSIONS).join(affected, KEY, "left_semi"))
-    transactions, rates = _of_users(read(TRANSACTIONS), scope), read(RATES)
-    converted = marts.transactions_in_usd(transactions, rates)
-    for mart, rows in [
-        (FIRST_PAYMENTS, marts.first_successful_transaction(scope, transactions)),
-        (FIRST_USD_PAYMENTS, marts.first_successful_transaction_in_usd(scope, transactions)),
-        (SESSION_SUMS, marts.sum_of_transactions_in_session(scope, converted)),
-    ]:
-        _apply(transaction, mart, _differences(transaction, mart, scope, rows))
-
-    analytics = marts.session_analytics(scope, transactions, rates)
-    changes = transaction.materialize(_differences(transaction, SESSION_ANALYTICS, scope, analytics))
-    _apply(transaction, SESSION_ANALYTICS, changes)
-    old_sum = F.col("old.sum_in_usd").alias("old_sum_in_usd")
-    transaction.replace(ANALYTICS_CHANGES, changes.select(*KEY, "action", "new.*", old_sum))
+    recomputed = marts.payment_mart_values(scope, _of_users(read(TRANSACTIONS), scope), read(RATES))
+    stored = read(SESSION_ANALYTICS).join(scope, KEY, "left_semi")
+    values = transaction.materialize(
+        recomputed.join(stored.select(*KEY, F.struct(*ANALYTICS_VALUES).alias("old")), KEY, "left")
+    )
+    for mart in [FIRST_PAYMENTS, FIRST_USD_PAYMENTS]:
+        _patch(transaction, mart, values.withColumnRenamed(mart.name, "created_at"), "created_at")
+    for mart in [SESSION_SUMS, SESSION_ANALYTICS]:
+        _patch(transaction, mart, values, "sum_in_usd")
+    transaction.replace(ANALYTICS_CHANGES, _analytics_changes(values))
     mark_current(transaction, SESSION_ANALYTICS)
 
 
@@ -225,13 +221,17 @@ def _of_users(rows: DataFrame, others: DataFrame) -> DataFrame:
     return lookup_join(rows, users, USER, "left_semi", spread_by="id")
 
 
-def _differences(snapshot: Snapshot, mart: Table, scope: DataFrame, rows: DataFrame) -> DataFrame:
-    """How recomputed rows differ from what a mart holds for the sessions in `scope`."""
-    stored = snapshot.read(mart).join(scope, KEY, "left_semi")
-    values = [name for name in mart.columns if name not in KEY]
-    return compare_by_key(stored, rows, KEY, values).where(F.col("action") != "unchanged")
+def _patch(transaction: Transaction, mart: Table, sessions: DataFrame, value: str) -> None:
+    """Upsert recomputed sessions into a mart. Those whose `value` is null leave it."""
+    transaction.upsert(mart, sessions.withColumn(DELETED, F.col(value).isNull()))
 
 
-def _apply(transaction: Transaction, mart: Table, differences: DataFrame) -> None:
-    deleted = (F.col("action") == "deleted").alias(DELETED)
-    transaction.upsert(mart, differences.select(*KEY, "new.*", deleted))
+def _analytics_changes(values: DataFrame) -> DataFrame:
+    """The sessions whose recomputed values differ from `old`, their stored row if they had one."""
+    new = F.when(F.col("sum_in_usd").isNotNull(), F.struct(*ANALYTICS_VALUES))
+    return (
+        values.select(*KEY, "old", new.alias("new"))
+        .withColumn("action", change_between(F.col("old"), F.col("new")))
+        .where(F.col("action") != "unchanged")
+        .select(*KEY, "action", "new.*", F.col("old.sum_in_usd").alias("old_sum_in_usd"))
+    )

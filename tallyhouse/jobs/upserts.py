@@ -14,7 +14,7 @@ from tallyhouse.jobs.warehouse import (
     overwrite_rows,
     quarantine,
 )
-from tallyhouse.operators.merge import compare_by_key
+from tallyhouse.operators.merge import change_between
 from tallyhouse.plans.changes import (
     ARRIVAL_ORDER,
     cast_sessions,
@@ -25,6 +25,7 @@ from tallyhouse.plans.changes import (
     usable,
 )
 from tallyhouse.schemas import IDS, KEY, SESSION_VALUES
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Store, Table, Transaction
 
 SESSION_HISTORY = Table(
@@ -88,16 +89,13 @@ def store_version_history(warehouse: Store, lines: DataFrame) -> DataFrame:
 def with_actions(table: Table, before: Snapshot, after: Snapshot) -> DataFrame:
     """A table after one upsert, each row with its `action`: inserted, updated or unchanged."""
     columns = [name for name in table.columns if name not in ORIGIN]
-    values = [name for name in columns if name not in KEY]
+    values = F.struct(*[name for name in columns if name not in KEY])
     written = after.last_upsert(table)
-    replaced = before.read(table).join(written, KEY, "left_semi")
-    untouched = before.read(table).join(written, KEY, "left_anti")
-    return (
-        compare_by_key(replaced, written, KEY, values)
-        .select(*KEY, "new.*", "action")
-        .unionByName(untouched.select(*columns, F.lit("unchanged").alias("action")))
-        .select(*columns, "action")
-    )
+    replaced = before.read(table).join(written, KEY, "left_semi").select(*KEY, values.alias("old"))
+    action = change_between(F.col("old"), values).alias("action")
+    actions = materialize(written.join(replaced, KEY, "left").select(*KEY, action))
+    stored = after.read(table).join(actions, KEY, "left")
+    return stored.select(*columns, F.coalesce("action", F.lit("unchanged")).alias("action"))
 
 
 def _upsert_sessions(transaction: Transaction, lines: DataFrame, version_col: str | None) -> None:

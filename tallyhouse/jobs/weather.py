@@ -95,7 +95,7 @@ def parquet_daily_append(
 ) -> None:
     """Add readings to their days in the series. The files that a day has are not rewritten."""
     for metric in metrics:
-        transaction.append(SERIES[metric], _with_fingerprint(readings))
+        transaction.append(SERIES[metric], _for_storage(readings))
 
 
 def parquet_daily_scan(snapshot: Snapshot, metric: str, days: Sequence[date]) -> DataFrame:
@@ -128,7 +128,7 @@ def compact_series(store: Store) -> DataFrame:
     with store.transaction() as transaction:
         kept = materialize(climate.best_readings(stored_readings(transaction)))
         for table in SERIES.values():
-            transaction.replace(table, _with_fingerprint(_as_readings(kept)))
+            transaction.replace(table, _for_storage(_as_readings(kept)))
     return kept
 
 
@@ -137,8 +137,9 @@ def _as_readings(history: DataFrame) -> DataFrame:
     return history.withColumns({"day": day, "response_id": F.lit(None).cast("bigint")})
 
 
-def _with_fingerprint(readings: DataFrame) -> DataFrame:
+def _for_storage(readings: DataFrame) -> DataFrame:
     # The hash skips nulls, so their places are hashed too.
     measures = [F.col(name) for name in schemas.WEATHER_MEASURES]
     fingerprint = F.xxhash64(*measures, *[measure.isNull() for measure in measures])
-    return readings.withColumn("fingerprint", fingerprint)
+    # Gathering each day avoids small files, and unlike a repartition a rebalance splits a big day.
+    return readings.withColumn("fingerprint", fingerprint).hint("rebalance", "day")

@@ -3,45 +3,58 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, epoch_periods
+from tallyhouse.functions.times import day_of, seconds_between
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.audience import user_history
 from tallyhouse.schemas import USER
 from tallyhouse.sources.scratch import Scratch
 
-SIGNALS = [
-    "sessions_per_day",
-    "events_per_session",
-    "peak_events_per_hour",
-    "active_hours_per_day",
-    "transactions_per_day",
-    "failures_per_day",
-]
+# The signals of one trait rise together in any keen user, so only the strongest of them counts.
+TRAITS = {
+    "presence": ["sessions_per_day", "active_hours_per_day"],
+    "pace": ["events_per_session", "peak_events_per_hour"],
+    "regularity": ["session_regularity"],
+    "payments": ["transactions_per_day", "failures_per_day"],
+}
+SIGNALS = [signal for signals in TRAITS.values() for signal in signals]
 # In a normal distribution the 90th percentile lies this many deviations above the median.
 DEVIATIONS_TO_P90 = 1.2816
 # The least spread of a signal's logarithm, so that a signal which hardly varies flags no one.
 MIN_SPREAD = 0.25
+# Fewer sessions than this can be equally long by chance.
+MIN_SESSIONS_FOR_REGULARITY = 5
 
 
 def account_signals(sessions: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each user's totals and the `SIGNALS` of their pace. Rates are per day with any activity."""
+    """Each user's totals and `SIGNALS`. Rates are per day with any activity.
+
+    `session_regularity` is the mean length of the sessions over its standard deviation: about 1
+    for people, and far more for a program. A signal is null for a user with too few sessions to tell.
+    """
+    length = seconds_between(F.col("created_at"), F.col("last_activity_at"))
     hours = (
         user_history(sessions, events, transactions)
-        .groupBy(*USER, epoch_periods(F.col("created_at"), HOUR).alias("hour"))
+        .groupBy(*USER, day_of("created_at"), F.hour("created_at"))
         .agg(
             F.count("is_session").alias("n_sessions"),
             F.count("is_event").alias("n_events"),
             F.count("amount").alias("n_transactions"),
             F.count_if(~F.col("success")).alias("n_failures"),
+            F.sum(length).alias("lengths"),
+            F.sum(length**2).alias("squared_lengths"),
         )
     )
-    n_days = F.count_distinct(F.floor(F.col("hour") / 24))
+    n_days, n_sessions = F.count_distinct("day"), F.nullif(F.sum("n_sessions"), F.lit(0))
+    mean_length = F.sum("lengths") / n_sessions
+    variance = F.greatest(F.sum("squared_lengths") / n_sessions - mean_length**2, F.lit(1.0))
+    telling = (n_sessions >= MIN_SESSIONS_FOR_REGULARITY) & (mean_length >= 0)
     return hours.groupBy(USER).agg(
         *[F.sum(name).alias(name) for name in ["n_sessions", "n_events", "n_transactions"]],
         (F.sum("n_sessions") / n_days).alias("sessions_per_day"),
-        (F.sum("n_events") / F.greatest(F.sum("n_sessions"), F.lit(1))).alias("events_per_session"),
-        F.max("n_events").alias("peak_events_per_hour"),
         (F.count("*") / n_days).alias("active_hours_per_day"),
+        (F.sum("n_events") / n_sessions).alias("events_per_session"),
+        F.max("n_events").alias("peak_events_per_hour"),
+        F.when(telling, mean_length / F.sqrt(variance)).alias("session_regularity"),
         (F.sum("n_transactions") / n_days).alias("transactions_per_day"),
         (F.sum("n_failures") / n_days).alias("failures_per_day"),
     )
@@ -53,33 +66,31 @@ def unusual_account_scores(
     """Each user's signals, with a `score`, its `main_signal` and whether it is `unusual`.
 
     A signal's excess is how many robust deviations its logarithm lies above the median of the
-    project, and the score is the length of the vector of excesses. Medians and percentiles are
+    project, and the score is the length of the vector of the traits' excesses. Percentiles are
     used because the accounts sought would inflate a mean and a standard deviation.
     """
     scratch = Scratch(sessions.sparkSession)
     accounts = scratch.materialize(account_signals(sessions, events, transactions))
-    norms = scratch.materialize(
-        accounts.groupBy("project").agg(
-            *[F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(f"{name}_norm") for name in SIGNALS]
-        )
+    percentiles = [F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(name) for name in SIGNALS]
+    norms = scratch.materialize(accounts.groupBy("project").agg(F.struct(percentiles).alias("norm")))
+    compared = lookup_join(accounts, norms, ["project"], spread_by="user_id").withColumn(
+        "excess", F.struct([_excess(name).alias(name) for name in SIGNALS])
     )
-    excesses = {name: _excess(name) for name in SIGNALS}
-    score = F.sqrt(sum(excess**2 for excess in excesses.values()))
-    greatest = F.greatest(
-        *[
-            F.struct(excess.alias("excess"), F.lit(name).alias("signal"))
-            for name, excess in excesses.items()
-        ]
+    excess = F.col("excess")
+    traits = [F.array_max(F.array([excess[name] for name in names])) for names in TRAITS.values()]
+    score = F.sqrt(sum(trait**2 for trait in traits))
+    strongest = F.greatest(
+        *[F.struct(excess[name].alias("excess"), F.lit(name).alias("signal")) for name in SIGNALS]
     )
-    return lookup_join(accounts, norms, ["project"], spread_by="user_id").select(
+    return compared.select(
         *accounts.columns,
         score.alias("score"),
-        F.when(score > 0, greatest.signal).alias("main_signal"),
+        F.when(score > 0, strongest.signal).alias("main_signal"),
         (score >= threshold).alias("unusual"),
     )
 
 
 def _excess(signal: str) -> Column:
-    median, high = F.col(f"{signal}_norm")[0], F.col(f"{signal}_norm")[1]
+    median, high = F.col("norm")[signal][0], F.col("norm")[signal][1]
     spread = F.greatest((high - median) / DEVIATIONS_TO_P90, F.lit(MIN_SPREAD))
     return F.greatest((F.log1p(signal) - median) / spread, F.lit(0.0))

@@ -19,7 +19,7 @@ REGULARIZATION = 0.01
 
 @dataclass(frozen=True)
 class Classifier:
-    """Predicts a boolean `label` from feature columns, none of which may be null.
+    """Predicts a boolean `label` from feature columns. A null feature is left out.
 
     Text features are hashed, so no vocabulary is kept and an unseen value simply has no weight.
     """
@@ -29,11 +29,9 @@ class Classifier:
 
     def fit(self, examples: DataFrame, folder: str) -> LogisticRegressionModel:
         """Fit a model and store it in `folder`, beside those of earlier runs."""
-        labelled = self._vectorize(examples).select(
-            "_features", F.col(self.label).cast("double").alias("_label")
-        )
-        if labelled.isEmpty():
-            raise ValueError("there are no examples to learn from")
+        labelled = examples.select(*self.features, F.col(self.label).cast("double").alias("_label"))
+        # One featureless example of each label keeps the fit defined when the data lacks one.
+        blanks = examples.sparkSession.range(0, 2, 1, 1).toDF("_label")
         model = LogisticRegression(
             featuresCol="_features",
             labelCol="_label",
@@ -41,7 +39,7 @@ class Classifier:
             regParam=REGULARIZATION,
             tol=1e-4,
             family="binomial",
-        ).fit(labelled)
+        ).fit(self._vectorize(labelled.unionByName(blanks, allowMissingColumns=True)))
         path = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
         model.save(path)
         Files(examples.sparkSession, folder).publish_text(path + READY, "")

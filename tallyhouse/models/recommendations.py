@@ -58,7 +58,9 @@ def _with_taste(users: DataFrame, n_tastes: int) -> DataFrame:
     visited = hasher.transform(users)
     weighted = IDF(inputCol="visited", outputCol="weighted").fit(visited).transform(visited)
     points = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    tastes = KMeans(k=n_tastes, predictionCol="taste", initMode="random", maxIter=12, seed=1)
+    tastes = KMeans(
+        k=n_tastes, predictionCol="taste", initMode="random", solver="row", maxIter=12, seed=1
+    )
     return tastes.fit(points).transform(points).select(*users.columns, "taste")
 
 

@@ -39,7 +39,9 @@ def user_segments(
         F.array(*[(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)])
     )
     points = scratch.materialize(users.groupBy(COUNTS).count()).withColumn("features", point)
-    kmeans = KMeans(k=n_segments, weightCol="count", predictionCol="segment", maxIter=100, tol=2e-3)
+    kmeans = KMeans(
+        k=n_segments, weightCol="count", predictionCol="segment", solver="row", maxIter=100, tol=2e-3
+    )
     fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in SEEDS]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(users.withColumn("features", point)).drop("features")

@@ -5,17 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizes import estimated_bytes
+
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
 SALTS_SETTING = "spark.tallyhouse.salts"
 DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 DEFAULT_SALTS = 8
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are known to be small enough to send to every executor."""
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))

@@ -1,8 +1,8 @@
-"""Keyed merging: the winning row per key, upserts and the difference of two tables."""
+"""Keyed merging: the winning row per key, and what a merge did to a row."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,7 +13,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """
     others = [name for name in rows.columns if name not in key]
     winner = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*key).agg(winner.alias("_row")).select(*key, "_row.*").select(rows.columns)
+    # The aggregate sorts, which is fastest when the most specific key column goes first.
+    winners = rows.groupBy(*reversed(key)).agg(winner.alias("_row"))
+    return winners.select(*[name if name in key else f"_row.{name}" for name in rows.columns])
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -23,21 +25,11 @@ def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(taken, same_key, "left_anti")
 
 
-def compare_by_key(
-    old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """Pair two versions of a table on a key that is unique in each.
-
-    Returns the key, the structs `old` and `new` of the values, and `action`: `inserted`,
-    `deleted`, `updated` or `unchanged`.
-    """
-    paired = old.select(*key, F.struct(*values).alias("old")).join(
-        new.select(*key, F.struct(*values).alias("new")), list(key), "full"
-    )
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "deleted")
-        .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
+def change_between(old: Column, new: Column) -> Column:
+    """`unchanged`, `inserted`, `deleted` or `updated`, given a row's two versions or nulls."""
+    return (
+        F.when(old.eqNullSafe(new), "unchanged")
+        .when(old.isNull(), "inserted")
+        .when(new.isNull(), "deleted")
         .otherwise("updated")
     )
-    return paired.withColumn("action", action)

@@ -1,0 +1,18 @@
+"""What can be known about the size of a DataFrame without running a job."""
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, which starts from the sizes of files."""
+    return _size_of(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame reads. A source of unknown size counts as vast."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size_of(sources.apply(index)) for index in range(sources.size()))
+
+
+def _size_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

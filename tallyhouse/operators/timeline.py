@@ -1,23 +1,19 @@
-"""Running aggregates along the timeline of each key, without one task per key.
+"""Running aggregates along the timeline of each key, without one task per hot key.
 
 A window partitioned by user would sort all rows of the busiest user in a single task. Here the
-timeline is cut into slices of time. Each slice is first reduced to one row, a window over those
-few rows gives what every slice inherits from the slices before it, and the inherited values are
-put in front of the slice's own rows. All slices are then swept in parallel, and the result is
-the same as that of the single window.
+timelines of hot keys are cut into slices. Each slice is first reduced to one row, a window over
+those few rows gives what every slice inherits from the slices before it, and the inherited values
+are put in front of the slice's own rows. One shuffle then sweeps all slices and all ordinary keys
+in parallel, and the result is the same as that of the single window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import epoch_periods
-
-SLICE_SECONDS_SETTING = "spark.tallyhouse.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 3600
+from tallyhouse.operators.skew import find_hot_keys
 
 
 class Measure(NamedTuple):
@@ -56,42 +52,41 @@ def running(
     ties: Sequence[str] = (),
     ahead: bool = False,
     include_own_row: bool = True,
-    slice_length: timedelta | None = None,
 ) -> DataFrame:
     """Add a column per measure: its aggregate over the key's rows up to each row.
 
     Rows are swept in order of `time`, which must not be null, and then of the `ties` columns.
     With `ahead` the sweep starts from the last time, so each row sees what follows it. A measure
-    over no rows is null. `slice_length` changes only how finely the work is divided.
+    over no rows is null. The rows are read up to three times, so materialize costly ones first.
     """
-    if slice_length is None:
-        seconds = rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(DEFAULT_SLICE_SECONDS))
-        slice_length = timedelta(seconds=int(seconds))
     direction = F.desc_nulls_first if ahead else F.asc_nulls_first
+    last_row = Window.currentRow if include_own_row else -1
 
-    def accumulate(frame: WindowSpec) -> dict[str, Column]:
-        return {name: measure.combine(name).over(frame) for name, measure in measures.items()}
-
-    sliced = rows.withColumns(
-        {name: measure.value for name, measure in measures.items()}
-        | {"_slice": epoch_periods(F.col(time), slice_length)}
-    )
-    slice_totals = sliced.groupBy(*keys, "_slice").agg(
-        *[measure.combine(name).alias(name) for name, measure in measures.items()]
-    )
-    across_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
-    inherited = slice_totals.withColumns(
-        accumulate(across_slices.rowsBetween(Window.unboundedPreceding, -1))
+    def accumulate(frame: DataFrame, window: WindowSpec, up_to: int) -> DataFrame:
+        so_far = window.rowsBetween(Window.unboundedPreceding, up_to)
+        return frame.withColumns(
+            {name: measure.combine(name).over(so_far) for name, measure in measures.items()}
+        )
+
+    def sweep(frame: DataFrame, *within: str) -> DataFrame:
+        # Spark sorts fastest when the first column tells rows apart, so the last key goes first.
+        window = Window.partitionBy(*reversed(keys), *within).orderBy(direction(time), *ties)
+        return accumulate(frame, window, last_row)
+
+    valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    hot_keys = find_hot_keys(rows, keys, time)
+    if hot_keys is None:
+        return sweep(valued)
+    sliced = hot_keys.with_slice(valued, time, "_slice")
+    slice_totals = (
+        sliced.where(hot_keys.is_hot)
+        .groupBy(*keys, "_slice")
+        .agg(*[measure.combine(name).alias(name) for name, measure in measures.items()])
     )
+    inherited = accumulate(slice_totals, Window.partitionBy(*keys).orderBy(direction("_slice")), -1)
     # Inherited rows have no time, so they sort to the front of their slice.
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(time), *ties)
-    last_row = Window.currentRow if include_own_row else -1
-    return (
-        sliced.unionByName(inherited, allowMissingColumns=True)
-        .withColumns(accumulate(within_slice.rowsBetween(Window.unboundedPreceding, last_row)))
-        .where(F.col(time).isNotNull())
-        .drop("_slice")
-    )
+    swept = sweep(sliced.unionByName(inherited, allowMissingColumns=True), "_slice")
+    return swept.where(F.col(time).isNotNull()).drop("_slice")
 
 
 def as_of(

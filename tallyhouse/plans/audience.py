@@ -21,7 +21,7 @@ def user_history(sessions: DataFrame, events: DataFrame, transactions: DataFrame
     Aggregating this by user takes a single shuffle, where joining three aggregates takes three.
     """
     return (
-        sessions.select(*USER, "created_at", F.lit(True).alias("is_session"))
+        sessions.select(*USER, "created_at", "last_activity_at", F.lit(True).alias("is_session"))
         .unionByName(events.select(*USER, "created_at", F.lit(True).alias("is_event")), True)
         .unionByName(transactions, allowMissingColumns=True)
     )

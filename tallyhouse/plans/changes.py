@@ -5,16 +5,18 @@ side with their typed fields, where they came from, the struct `line` with their
 and `reason`, which is null for a row that may be stored.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import cast_padded
+from tallyhouse.functions.evaluation import with_columns_once
 from tallyhouse.operators import constraints
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import latest_per_key
+from tallyhouse.plans.pages import with_page_known
 from tallyhouse.schemas import (
     CHANGE_FIELDS,
     ENTITIES,
@@ -40,10 +42,8 @@ def of_entity(rows: DataFrame, *entities: str) -> DataFrame:
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Turn staged text lines into checked changes. Lines of other entities are ignored."""
-    typed = {name: cast_padded(F.col(name), kind) for name, kind in CHANGE_FIELDS.items()}
-    return _with_reason(
-        of_entity(lines, *ENTITIES).withColumns({"line": F.struct(*CHANGE_FIELDS), **typed})
-    )
+    with_text = of_entity(lines, *ENTITIES).withColumn("line", F.struct(*CHANGE_FIELDS))
+    return _with_reason(_typed(with_text, CHANGE_FIELDS))
 
 
 def check_extract(extract: DataFrame) -> DataFrame:
@@ -54,10 +54,9 @@ def check_extract(extract: DataFrame) -> DataFrame:
 
 def flag_unknown_pages(changes: DataFrame, pages: DataFrame) -> DataFrame:
     """Give the reason `unknown_page` to otherwise valid events whose page does not exist."""
-    known = pages.select(F.col("id").alias("page_id"), F.lit(True).alias("_known"))
-    unknown = (F.col("entity") == "events") & F.col("_known").isNull()
+    unknown = (F.col("entity") == "events") & ~F.col("page_known")
     return (
-        lookup_join(changes, known, ["page_id"], "left", spread_by="id")
+        with_page_known(changes, pages, spread_by="line")
         .withColumn("reason", F.coalesce("reason", F.when(unknown, UNKNOWN_PAGE)))
         .select(changes.columns)
     )
@@ -121,7 +120,7 @@ def batch_verdicts(changes: DataFrame) -> DataFrame:
 def staged_key_repeats(lines: DataFrame) -> DataFrame:
     """The keys that occur more than once in a staged batch. Ids compare as numbers."""
     return constraints.check_primary_key(
-        check_lines(lines).dropna(subset=list(IDS)),
+        _typed(of_entity(lines, *ENTITIES), IDS).dropna(subset=list(IDS)),
         BATCH_KEY,
         F.min("change_id").alias("first_change_id"),
         F.max("change_id").alias("last_change_id"),
@@ -130,7 +129,7 @@ def staged_key_repeats(lines: DataFrame) -> DataFrame:
 
 def staged_unknown_pages(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """The staged events with a readable page id that no page has."""
-    events = check_lines(of_entity(lines, "events")).select("change_id", *BATCH, "page_id")
+    events = _typed(of_entity(lines, "events"), ["page_id"]).select("change_id", *BATCH, "page_id")
     return constraints.check_foreign_key(events, "page_id", pages, "id", row_id="change_id")
 
 
@@ -171,6 +170,11 @@ def session_version_history(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _typed(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+    casts = {name: cast_padded(F.col(name), CHANGE_FIELDS[name]) for name in names}
+    return with_columns_once(lines, casts)
+
+
 def _valid_lines(lines: DataFrame, entity: str) -> DataFrame:
     valid = usable(check_lines(of_entity(lines, entity)))
     return valid.select("change_id", "batch_end", *ENTITIES[entity])

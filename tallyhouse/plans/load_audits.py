@@ -1,5 +1,6 @@
-"""Audits of the load: what the warehouse lacks, and which windows were never extracted."""
+"""Audits of the load: broken constraints, rows that the warehouse lacks and missed windows."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -9,10 +10,42 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import MICROSECOND, day_of, duration, instant, whole_periods
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.extraction import CHANGE_TIMES, LOAD_PERIOD, Entities
-from tallyhouse.schemas import ENTITIES, KEY
+from tallyhouse.plans.pages import with_page_known
+from tallyhouse.schemas import ENTITIES, KEY, MAX_LENGTHS, NULLABLE
 from tallyhouse.sources.scratch import materialize
 
 
+def constraint_breaches(
+    rows: DataFrame, key: Sequence[str], pages: DataFrame | None = None
+) -> DataFrame:
+    """For each `rule` and `column_name` that a typed table must satisfy, its `n_breaches`.
+
+    The rules are `primary_key`, which counts repeated keys, `not_null`, `max_length` and, if pages
+    are given, `foreign_key`. The table is read and shuffled once for all of them.
+    """
+    columns = rows.columns
+    broken = {("not_null", name): F.col(name).isNull() for name in columns if name not in NULLABLE}
+    for name in MAX_LENGTHS.keys() & columns:
+        broken["max_length", name] = F.length(name) > MAX_LENGTHS[name]
+    if pages is not None:
+        rows = with_page_known(rows, pages, spread_by="id")
+        broken["foreign_key", "page_id"] = F.col("page_id").isNotNull() & ~F.col("page_known")
+    counters = {check: ":".join(check) for check in broken}
+    totals = (
+        rows.groupBy(*key)
+        .agg(F.count("*").alias("n"), *[F.count_if(broken[c]).alias(n) for c, n in counters.items()])
+        .agg(
+            F.count_if(F.col("n") > 1).alias(f"primary_key:{','.join(key)}"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters.values()],
+        )
+    )
+    return totals.unpivot([], totals.columns, "check", "n_breaches").select(
+        F.substring_index("check", ":", 1).alias("rule"),
+        F.substring_index("check", ":", -1).alias("column_name"),
+        "n_breaches",
+    )
+
+
 def source_warehouse_reconcile(
     sources: Entities, warehouse: Entities, kept_since: datetime
 ) -> DataFrame:
@@ -40,7 +73,7 @@ def _reconcile(entity: str, source: DataFrame, stored: DataFrame, kept_since: da
     changed = F.concat_ws(",", *[F.when(theirs[name] != ours[name], name) for name in values])
     return (
         source.select("source_id", *KEY, F.struct(*values).alias("theirs"))
-        .join(stored.select(*KEY, F.struct(*values).alias("ours")), KEY, "full")
+        .join(stored.select(*KEY, F.struct(*values).alias("ours")), KEY[::-1], "full")
         .select(
             F.lit(entity).alias("entity"),
             "source_id",

@@ -6,7 +6,7 @@ span contains them, so overlapping sessions each count the same row.
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import USD
@@ -27,6 +27,11 @@ def successful_transactions(transactions: DataFrame, currency: str | None = None
     return payments if currency is None else payments.where(F.col("currency") == currency)
 
 
+def time_if_in_usd() -> Column:
+    """A transaction's time if it was made in USD, else null."""
+    return F.when(F.col("currency") == USD, F.col("created_at"))
+
+
 def transactions_in_usd(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Every transaction that has a rate on its own day, converted exactly."""
     return with_usd_value(transactions, rates, "inner").select(
@@ -57,13 +62,8 @@ def user_sessions_with_events_count(sessions: DataFrame, events: DataFrame) -> D
 
 def sum_of_transactions_in_session(sessions: DataFrame, converted: DataFrame) -> DataFrame:
     """The USD revenue of each session with a payment in `converted`, the USD transactions mart."""
-    measures = {"n_payments": tally(), "sum_in_usd": total(F.col("amount_in_usd"))}
-    payments = successful_transactions(converted)
-    return (
-        measure_within(sessions, payments, USER, LIFETIME, measures, keep=KEY)
-        .where(F.col("n_payments") > 0)
-        .select("user_id", "id", "project", "sum_in_usd")
-    )
+    sums = _session_sums(sessions, converted).dropna(subset="sum_in_usd")
+    return sums.select("user_id", "id", "project", "sum_in_usd")
 
 
 def session_user_transaction_join(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def first_transaction_in_session(sessions: DataFrame, transactions: DataFrame) -
     """The first payment inside each session itself, and the time of the first one in USD."""
     measures = {
         "payment": earliest(F.struct("created_at", "id", "amount", "currency")),
-        "first_usd_at": earliest(F.when(F.col("currency") == USD, F.col("created_at"))),
+        "first_usd_at": earliest(time_if_in_usd()),
     }
     payments = successful_transactions(transactions)
     return (
@@ -140,16 +140,16 @@ def session_analytics(
     With scope `user` the first payments are those of `first_successful_transaction`. With scope
     `session` they are the first ones inside the session.
     """
-    if scope == "session":
-        overview = session_payments(sessions, transactions, rates)
-        return _analytics_columns(overview.where(F.col("sum_in_usd").isNotNull()))
-    if scope != "user":
+    if scope not in ("user", "session"):
         raise ValueError(f"unknown scope {scope!r}")
-    return combine_session_marts(
-        sum_of_transactions_in_session(sessions, transactions_in_usd(transactions, rates)),
-        first_successful_transaction(sessions, transactions),
-        first_successful_transaction_in_usd(sessions, transactions),
-    )
+    values = payment_mart_values if scope == "user" else session_payments
+    return _analytics_columns(values(sessions, transactions, rates).dropna(subset="sum_in_usd"))
+
+
+def payment_mart_values(sessions: DataFrame, transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """For every session, what the revenue mart and both first-payment marts hold for it, or null."""
+    sums = _session_sums(sessions, transactions_in_usd(transactions, rates))
+    return sums.join(_both_first_payments(sessions, transactions), KEY, "left")
 
 
 def session_payments(sessions: DataFrame, transactions: DataFrame, rates: DataFrame) -> DataFrame:
@@ -159,9 +159,7 @@ def session_payments(sessions: DataFrame, transactions: DataFrame, rates: DataFr
         "n_valued": tally(F.col("amount_in_usd").isNotNull()),
         "sum_in_usd": total(F.col("amount_in_usd")),
         "first_successful_transaction": earliest(F.col("created_at")),
-        "first_successful_transaction_in_usd": earliest(
-            F.when(F.col("currency") == USD, F.col("created_at"))
-        ),
+        "first_successful_transaction_in_usd": earliest(time_if_in_usd()),
     }
     return (
         measure_within(sessions, payments, USER, LIFETIME, measures, keep=KEY)
@@ -185,6 +183,44 @@ def session_overview(
     return counts.join(session_payments(sessions, transactions, rates), KEY)
 
 
+def _session_sums(sessions: DataFrame, converted: DataFrame) -> DataFrame:
+    measures = {"n_payments": tally(), "sum_in_usd": total(F.col("amount_in_usd"))}
+    payments = successful_transactions(converted)
+    return measure_within(sessions, payments, USER, LIFETIME, measures, keep=KEY).select(
+        *KEY, F.when(F.col("n_payments") > 0, F.col("sum_in_usd")).alias("sum_in_usd")
+    )
+
+
+def _both_first_payments(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The two first-payment marts side by side, from one pass over each table."""
+    per_user = (
+        successful_transactions(transactions)
+        .groupBy(USER)
+        .agg(F.min("created_at").alias("in_any"), F.min(time_if_in_usd()).alias("in_usd"))
+    )
+    first_payers = [
+        F.min(F.when(F.col(kind).isNotNull(), F.struct(F.col(kind).alias("at"), "user_id"))).alias(kind)
+        for kind in ["in_any", "in_usd"]
+    ]
+    in_any, in_usd = F.col("in_any"), F.col("in_usd")
+    winners = F.array_distinct(F.array(in_any.user_id, F.coalesce(in_usd.user_id, in_any.user_id)))
+    return (
+        lookup_join(sessions, per_user, USER, spread_by="id")
+        .groupBy("project", "id")
+        .agg(*first_payers)
+        .withColumn("user_id", F.explode(winners))
+        .select(
+            *KEY,
+            _time_if_own(in_any).alias("first_successful_transaction"),
+            _time_if_own(in_usd).alias("first_successful_transaction_in_usd"),
+        )
+    )
+
+
+def _time_if_own(first_payer: Column) -> Column:
+    return F.when(first_payer.user_id == F.col("user_id"), first_payer.at)
+
+
 def _analytics_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
         "project",

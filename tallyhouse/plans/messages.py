@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import cast_exact
+from tallyhouse.functions.evaluation import with_columns_once
 from tallyhouse.functions.strict_json import json_integer, json_string, with_json_object
 from tallyhouse.functions.times import HOUR, floor_time, seconds_between
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.changes import UNKNOWN_PAGE
 from tallyhouse.plans.extraction import LOAD_PERIOD
+from tallyhouse.plans.pages import with_page_known
 from tallyhouse.schemas import EVENTS, KEY, MAX_LENGTHS, ddl
 
 # Variants take any JSON value, which tells a mistyped field from a broken message.
@@ -26,19 +27,15 @@ def decode_messages(messages: DataFrame, pages: DataFrame) -> DataFrame:
     `malformed`: the payload is not one JSON object. `invalid`: a field is missing, mistyped or too
     long. `unknown_page`: the page does not exist.
     """
-    fields = [_typed_field(name, data_type).alias(name) for name, data_type in EVENTS.items()]
-    typed = with_json_object(messages, "payload", PAYLOAD_SCHEMA, "_payload").select(
-        *messages.columns,
-        F.col("_payload").isNull().alias("_malformed"),
-        F.inline(F.array(F.struct(*fields))),
-    )
-    known = pages.select(F.col("id").alias("page_id"), F.lit(True).alias("_known"))
+    fields = {name: _typed_field(name, data_type) for name, data_type in EVENTS.items()}
+    parsed = with_json_object(messages, "payload", PAYLOAD_SCHEMA, "_payload")
+    typed = with_columns_once(parsed, {"_malformed": F.col("_payload").isNull(), **fields})
     reason = (
         F.when(F.col("_malformed"), "malformed")
         .when(reduce(or_, [F.col(name).isNull() for name in EVENTS]), "invalid")
-        .when(F.col("_known").isNull(), UNKNOWN_PAGE)
+        .when(~F.col("page_known"), UNKNOWN_PAGE)
     )
-    return lookup_join(typed, known, ["page_id"], "left", spread_by="message_offset").select(
+    return with_page_known(typed, pages, spread_by="message_offset").select(
         *messages.columns,
         F.when(reason.isNull(), F.struct(*EVENTS)).alias("event"),
         reason.alias("reason"),

@@ -7,14 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.strict_json import (
-    is_json_null,
-    is_json_object,
-    json_member,
-    json_string,
-    with_json_object,
-)
-from tallyhouse.functions.times import from_epoch_seconds
+from tallyhouse.functions.evaluation import with_columns_once
+from tallyhouse.functions.strict_json import is_mistyped, json_member, json_string, with_json_object
+from tallyhouse.functions.times import day_of, from_epoch_seconds
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import latest_per_key
 
@@ -88,9 +83,7 @@ def decode_responses(responses: DataFrame, column: str = "body") -> DataFrame:
         "dt": body.dt,
     }
     mistyped = reduce(
-        or_,
-        [~is_json_null(text) & json_string(text).isNull() for text in texts.values()],
-        ~is_json_null(entry) & ~is_json_object(entry),
+        or_, [is_mistyped(text, "STRING") for text in texts.values()], is_mistyped(entry, "OBJECT")
     )
     reason = (
         F.when(body.isNull() | mistyped, "malformed")
@@ -98,11 +91,9 @@ def decode_responses(responses: DataFrame, column: str = "body") -> DataFrame:
         .when(body.dt.isNull() | ~body.dt.between(0, LATEST_DT), "no_dt")
     )
     observation = F.struct(*[value.alias(name) for name, value in fields.items()])
-    return (
-        with_json_object(responses, column, BODY_SCHEMA, "_body")
-        .withColumns({"observation": observation, "reason": reason})
-        .drop("_body")
-    )
+    parsed = with_json_object(responses, column, BODY_SCHEMA, "_body")
+    judged = with_columns_once(parsed, {"reason": reason})
+    return judged.select(*responses.columns, observation.alias("observation"), "reason")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -170,6 +161,26 @@ def weather_local_series(observations: DataFrame, locations: DataFrame) -> DataF
     return weather_readings(zoned, F.col("time_zone"), ["response_id", "location", "time_zone"])
 
 
+def weather_poll_coverage(responses: DataFrame) -> DataFrame:
+    """How well each location was served on each day that it was polled.
+
+    `n_polls` counts the scheduled times with any answer, `n_usable_polls` those with one that can
+    be stored, and `n_observations` the distinct observations: fewer if stale ones were served.
+    """
+    usable = F.col("reason").isNull()
+    return (
+        decode_responses(responses)
+        .groupBy("location", day_of("polled_at"))
+        .agg(
+            F.count("*").alias("n_answers"),
+            F.count("reason").alias("n_rejected"),
+            F.count_distinct("polled_at").alias("n_polls"),
+            F.count_distinct(F.when(usable, F.col("polled_at"))).alias("n_usable_polls"),
+            F.count_distinct(F.when(usable, F.col("observation.dt"))).alias("n_observations"),
+        )
+    )
+
+
 def current_conditions(observations: DataFrame) -> DataFrame:
     """The newest observation of each location. The observations may be a stream."""
     conditions = observations.select(CURRENT_CONDITIONS)

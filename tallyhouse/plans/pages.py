@@ -10,6 +10,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.random_walk import visit_shares
 from tallyhouse.operators.timeline import as_of, earliest, latest, running, total
 from tallyhouse.schemas import USER
+from tallyhouse.sources.scratch import materialize
 
 MOVE_GAP = timedelta(minutes=30)
 
@@ -20,6 +21,13 @@ def with_page_name(rows: DataFrame, pages: DataFrame, *, spread_by: str) -> Data
     return lookup_join(rows, names, ["page_id"], "left", spread_by=spread_by)
 
 
+def with_page_known(rows: DataFrame, pages: DataFrame, *, spread_by: str) -> DataFrame:
+    """Add `page_known`: whether each row's `page_id` is the id of a page."""
+    known = pages.select(F.col("id").alias("page_id"), F.lit(True).alias("page_known"))
+    looked_up = lookup_join(rows, known, ["page_id"], "left", spread_by=spread_by)
+    return looked_up.fillna({"page_known": False})
+
+
 def daily_page_traffic(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Events, views and users of every page by project and day, ranked by users."""
     traffic = events.groupBy("project", day_of("created_at"), "page_id").agg(
@@ -48,8 +56,10 @@ def page_transitions(sessions: DataFrame, events: DataFrame) -> DataFrame:
     open at an event is the number of times that the move into it counts.
     """
     first_event = {"first": earliest(F.struct("created_at", "id"))}
-    with_events = as_of(sessions, events, USER, first_event, ahead=True).where(
-        F.col("first.created_at") <= F.col("last_activity_at")
+    with_events = materialize(
+        as_of(sessions, events, USER, first_event, ahead=True)
+        .where(F.col("first.created_at") <= F.col("last_activity_at"))
+        .select(*USER, "first", "last_activity_at")
     )
     steps = [
         F.struct(time.alias("created_at"), F.col("first.id"), F.lit(step).alias("step"))

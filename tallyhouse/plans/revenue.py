@@ -5,16 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import USD, times_count, usd_total
+from tallyhouse.functions.numbers import times_count, usd_total
 from tallyhouse.functions.times import duration, week_start
 from tallyhouse.operators.spans import count_covering
-from tallyhouse.operators.timeline import as_of, earliest, latest
+from tallyhouse.operators.timeline import as_of, earliest, latest, running
 from tallyhouse.plans.currency import with_usd_value
-from tallyhouse.plans.marts import LIFETIME, successful_transactions
+from tallyhouse.plans.marts import LIFETIME, successful_transactions, time_if_in_usd
 from tallyhouse.plans.pages import with_page_name
 from tallyhouse.schemas import KEY, USER
 
 RECOVERY_WINDOW = timedelta(hours=24)
+DUPLICATE_WINDOW = timedelta(minutes=1)
 TOUCH_WINDOW = timedelta(minutes=30)
 # Revenue levels by the grouping id of a rollup over project, day and currency.
 REVENUE_LEVELS = {0b000: "currency", 0b001: "day", 0b011: "project", 0b111: "all"}
@@ -75,14 +76,13 @@ def project_day_revenue(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
 def first_payments(transactions: DataFrame) -> DataFrame:
     """Each user's first payment and first one in USD. The transactions may be a stream."""
-    in_usd = F.when(F.col("currency") == USD, F.col("created_at"))
     first = F.struct(
         F.col("created_at").alias("first_payment_at"), F.col("id").alias("transaction_id")
     )
     return (
         successful_transactions(transactions)
         .groupBy(USER)
-        .agg(F.min(first).alias("first"), F.min(in_usd).alias("first_usd_payment_at"))
+        .agg(F.min(first).alias("first"), F.min(time_if_in_usd()).alias("first_usd_payment_at"))
         .select(*USER, "first.*", "first_usd_payment_at")
     )
 
@@ -145,6 +145,30 @@ def failed_payment_recovery(
     )
 
 
+def duplicate_charges(transactions: DataFrame, within: timedelta = DUPLICATE_WINDOW) -> DataFrame:
+    """The payments that closely follow an equal one of their user, and so inflate revenue.
+
+    `previous_id` and `previous_at` identify the payment just before, by time and then id.
+    """
+    payments = running(
+        successful_transactions(transactions).where(F.col("amount") > 0),
+        [*USER, "currency", "amount"],
+        "created_at",
+        {"previous": latest(F.struct("created_at", "id"))},
+        ties=["id"],
+        include_own_row=False,
+    )
+    soon = F.col("created_at") <= F.col("previous.created_at") + duration(within)
+    return payments.where(soon).select(
+        *KEY,
+        "created_at",
+        "amount",
+        "currency",
+        F.col("previous.id").alias("previous_id"),
+        F.col("previous.created_at").alias("previous_at"),
+    )
+
+
 def last_touch_page_revenue(
     transactions: DataFrame,
     rates: DataFrame,

@@ -10,7 +10,6 @@ from tallyhouse.functions.numbers import usd_total
 from tallyhouse.functions.times import (
     HOUR,
     MICROSECOND,
-    MINUTE,
     day_of,
     duration,
     floor_time,
@@ -20,7 +19,7 @@ from tallyhouse.operators.timeline import as_of, earliest, running, total
 from tallyhouse.plans import marts
 from tallyhouse.plans.marts import ACTIVITY
 from tallyhouse.schemas import USER
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, materialize
 
 VISIT_GAP = timedelta(minutes=30)
 FUNNEL_EVENTS = {"n_viewed": "page_view", "n_carted": "add_to_cart", "n_checked_out": "checkout"}
@@ -128,16 +127,13 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
             (F.col("last_activity_at") + duration(MICROSECOND), -1),
         ]
     ]
-    instants = (
+    instants = materialize(
         sessions.where(~ACTIVITY.is_empty())
         .select("project", F.inline(F.array(*steps)))
         .groupBy("project", "time")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") == 1).alias("n_started"))
     )
-    # All sessions of a project share one timeline, so it is cut much finer than a user's.
-    levels = running(
-        instants, ["project"], "time", {"n_open": total(F.col("step"))}, slice_length=MINUTE
-    )
+    levels = running(instants, ["project"], "time", {"n_open": total(F.col("step"))})
     return (
         levels.groupBy("project", floor_time(F.col("time"), HOUR).alias("hour_start"))
         .agg(

@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.maintenance import check_warehouse
 from tallyhouse.jobs.upserts import quarantine_invalid_lines
 from tallyhouse.plans import changes, load_audits, messages
 from tallyhouse.plans.extraction import Entities
-from tallyhouse.queries.defaults import SOURCES_KEPT_SINCE, open_store
+from tallyhouse.queries.defaults import SOURCES_KEPT_SINCE, open_store, open_warehouse
 from tallyhouse.sources.dataset import Dataset
 
 
@@ -59,6 +60,11 @@ def staged_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.batch_verdicts(checked)
 
 
+def warehouse_constraints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The number of breaches of every constraint of the five warehouse tables."""
+    return check_warehouse(open_warehouse(spark, data_dir, output).snapshot())
+
+
 def source_warehouse_reconcile(
     spark: SparkSession, data_dir: str, kept_since: datetime = SOURCES_KEPT_SINCE
 ) -> DataFrame:

@@ -47,6 +47,11 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.failed_payment_recovery(Dataset(spark, data_dir).transactions)
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that repeat an equal one of their user within a minute."""
+    return revenue.duplicate_charges(Dataset(spark, data_dir).transactions)
+
+
 def last_touch_page_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the page that each payer was last seen on."""
     data = Dataset(spark, data_dir)

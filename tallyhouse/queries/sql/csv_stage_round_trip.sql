@@ -1,0 +1 @@
+SELECT * FROM (${tagged_source_events})

@@ -1,8 +1,12 @@
-"""The streaming jobs, each run until its input is drained. They return what they stored.
+"""The streaming jobs over the tables of a data folder.
 
-With the same `output` again, a query resumes and takes only the files that have arrived since.
+Without `every` a query runs until its input is drained and returns what it stored. With it, the
+query takes new files at that interval until it is stopped. Given the same `output` again, it
+resumes where it left off.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
@@ -16,75 +20,81 @@ from tallyhouse.streaming import metrics, warehouse, weather
 
 
 def stream_warehouse_load(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep the warehouse current from the staged lines, and return its sessions with their marts."""
+    """Keep the warehouse current from the staged lines. Returns its sessions with their marts."""
     store = open_warehouse(spark, data_dir, output)
     lines = Dataset(spark, data_dir).stream("staged_changes")
-    warehouse.stream_warehouse_load(lines, store, every=None).awaitTermination()
+    warehouse.stream_warehouse_load(lines, store, every).awaitTermination()
     refresh_stale_marts(store)
     return sessions_with_marts(store.snapshot())
 
 
-def stream_event_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the events table from the message log, with its repeats, corrections and bad payloads."""
+def stream_event_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Load the events table from the message log, with its repeats and corrections."""
     store = open_warehouse(spark, data_dir, output)
     log = Dataset(spark, data_dir).stream("event_messages")
-    warehouse.stream_events(log, store, every=None).awaitTermination()
+    warehouse.stream_events(log, store, every).awaitTermination()
     return store.read(EVENTS).select(*schemas.EVENTS)
 
 
 def stream_session_event_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Count the events of each session while both sessions and events arrive as streams."""
     data, store = Dataset(spark, data_dir), open_store(spark, output)
     arriving = Entities(data.stream("user_sessions"), data.stream("user_events"))
-    warehouse.stream_session_event_counts(arriving, store, every=None).awaitTermination()
+    warehouse.stream_session_event_counts(arriving, store, every).awaitTermination()
     return store.read(SESSION_ACTIVITY)
 
 
 def stream_event_window_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Keep ten-minute counts of events and users by project and event name from the message log."""
     data, store = Dataset(spark, data_dir), open_store(spark, output)
     log = data.stream("event_messages")
-    metrics.stream_event_window_counts(log, data.pages, store, every=None).awaitTermination()
+    metrics.stream_event_window_counts(log, data.pages, store, every).awaitTermination()
     return store.read(metrics.WINDOW_COUNTS)
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Keep each project's daily USD revenue current as transactions arrive."""
     data, store = Dataset(spark, data_dir), open_store(spark, output)
     transactions = data.stream("user_transactions")
-    metrics.stream_daily_revenue(transactions, data.rates, store, every=None).awaitTermination()
+    metrics.stream_daily_revenue(transactions, data.rates, store, every).awaitTermination()
     return store.read(metrics.DAILY_REVENUE)
 
 
-def stream_first_payment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_first_payment(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Track each user's first payment, and first in USD, as transactions arrive out of order."""
     store = open_store(spark, output)
     transactions = Dataset(spark, data_dir).stream("user_transactions")
-    metrics.stream_first_payment(transactions, store, every=None).awaitTermination()
+    metrics.stream_first_payment(transactions, store, every).awaitTermination()
     return store.read(metrics.FIRST_PAYMENTS)
 
 
 def stream_weather_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Append each arriving weather answer exactly once to the temperature and wind series."""
     store = open_store(spark, output)
     responses = Dataset(spark, data_dir).stream("weather_responses")
-    weather.stream_weather(responses, store, every=None).awaitTermination()
+    weather.stream_weather(responses, store, every).awaitTermination()
     return both_series(store.snapshot())
 
 
 def stream_latest_weather(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Keep the current conditions of each location as weather answers arrive."""
     store = open_store(spark, output)
     responses = Dataset(spark, data_dir).stream("weather_responses")
-    weather.stream_latest_weather(responses, store, every=None).awaitTermination()
+    weather.stream_latest_weather(responses, store, every).awaitTermination()
     return store.read(weather.LATEST_WEATHER)

@@ -55,6 +55,11 @@ def weather_rejects(spark: SparkSession, data_dir: str, output: str | None = Non
     return open_store(spark, output).replace(weather.REJECTED_RESPONSES, rejects).drop("polled_at")
 
 
+def weather_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each location's daily polls brought a usable and a fresh observation."""
+    return observations.weather_poll_coverage(Dataset(spark, data_dir).responses)
+
+
 def weather_temperature(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """The temperature row of every usable answer."""
     return observations.weather_temperature(weather_parse(spark, data_dir), tz, RESPONSE)

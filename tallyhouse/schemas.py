@@ -9,7 +9,17 @@ USER = ["project", "user_id"]
 KEY = ["project", "user_id", "id"]
 
 # The longest text the warehouse accepts, in Unicode code points.
-MAX_LENGTHS = {"project": 20, "page_name": 50, "event_name": 50}
+MAX_LENGTHS = {
+    "project": 20,
+    "page_name": 50,
+    "event_name": 50,
+    "name": 50,
+    "currency": 10,
+    "currency_from": 10,
+    "currency_to": 10,
+}
+# Every other column of the warehouse's tables is required.
+NULLABLE = ["success"]
 
 IDS = {"user_id": "bigint", "id": "bigint"}
 SESSION_VALUES = {

@@ -9,7 +9,7 @@ Any text survives the trip, including empty strings, padding, quotes and line br
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import SOURCE_EVENTS, SOURCE_SESSIONS
@@ -30,10 +30,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Spark reads the null marker as null even in quotes, so text that looks like the marker is
-# written with one more backslash.
-PROTECT_MARKER = (r"^(\\+N)\z", r"\\$1")
-RESTORE_MARKER = (r"^\\(\\+N)\z", "$1")
+# Spark reads the null marker as null even in quotes, and can lose a NUL character. Backslashes
+# and NULs are therefore written as a backslash and their code in hexadecimal.
+ESCAPES = {"\\": r"\5c", "\0": r"\00"}
 
 
 def csv_stage_write(
@@ -42,12 +41,7 @@ def csv_stage_write(
     """Stage the extract of each entity, replacing what was staged under this batch id."""
     with Store(spark, f"{root}/{batch_id}").transaction() as transaction:
         for entity, rows in extracts.items():
-            text = {
-                name: F.regexp_replace(name, *PROTECT_MARKER)
-                if data_type == "string"
-                else F.col(name).cast("string")
-                for name, data_type in STAGED_COLUMNS[entity].items()
-            }
+            text = {name: _to_text(name, kind) for name, kind in STAGED_COLUMNS[entity].items()}
             folder = {"source": F.url_encode("source_id")}
             transaction.replace(_table(entity), rows.withColumns(text | folder))
 
@@ -55,12 +49,9 @@ def csv_stage_write(
 def csv_stage_read(spark: SparkSession, root: str, entity: str, batch_id: str) -> DataFrame:
     """The staged rows of an entity as text. A batch that was never staged has none."""
     staged = Store(spark, f"{root}/{batch_id}").read(_table(entity))
-    return staged.select(
-        *[
-            F.regexp_replace(name, *RESTORE_MARKER).alias(name) if data_type == "string" else name
-            for name, data_type in STAGED_COLUMNS[entity].items()
-        ]
-    )
+    columns = STAGED_COLUMNS[entity]
+    strings = {name: _unescaped(name) for name, kind in columns.items() if kind == "string"}
+    return staged.withColumns(strings).select(*columns)
 
 
 def csv_stage_read_typed(spark: SparkSession, root: str, entity: str, batch_id: str) -> DataFrame:
@@ -69,6 +60,21 @@ def csv_stage_read_typed(spark: SparkSession, root: str, entity: str, batch_id:
     return csv_stage_read(spark, root, entity, batch_id).withColumns(typed)
 
 
+def _to_text(name: str, data_type: str) -> Column:
+    text = F.col(name).cast("string")
+    if data_type == "string":
+        for character, escape in ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def _unescaped(name: str) -> Column:
+    text = F.col(name)
+    for character, escape in reversed(ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text
+
+
 def _table(entity: str) -> Table:
     columns = dict.fromkeys([*STAGED_COLUMNS[entity], "source"], "string")
     return Table(entity, columns, partition_by=["source"], file_format="csv", options=CSV_OPTIONS)

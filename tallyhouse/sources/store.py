@@ -74,6 +74,10 @@ class Snapshot:
         """Whether the table was ever created."""
         return table.name in self._tables
 
+    def has_upserts(self, table: Table) -> bool:
+        """Whether reading the table has to lay upserts over its older rows."""
+        return bool(self._folders(table).changes)
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a table. One that was never written is empty."""
         folders = self._folders(table)
@@ -139,6 +143,7 @@ class Transaction(Snapshot):
         self._scratch = scratch
         self._writes: dict[str, list[Future]] = {}
         self._write_numbers = count()
+        self._initial_state = self._state()
 
     def before(self) -> Snapshot:
         """The tables without this transaction's writes."""
@@ -194,9 +199,6 @@ class Transaction(Snapshot):
         # Folder names sort in the order of their writes, which decides between upserts of a key.
         number = f"{self.version + 1:012d}-{next(self._write_numbers):04d}"
         folder = f"{WRITE}={number}-{uuid4().hex[:8]}"
-        if table.partition_by:
-            # Unlike a repartition, a rebalance splits a partition that holds much of the data.
-            rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.options(**table.options).partitionBy(*table.partition_by)
         path = f"{self.root}/{table.name}/{folder}"
         self._start(table.name, lambda: writer.save(path, table.file_format))
@@ -213,10 +215,17 @@ class Transaction(Snapshot):
     def _commit(self) -> None:
         for table_name in self._writes:
             self._await(table_name)
+        if self._state() != self._initial_state:
+            self._publish()
+
+    def _publish(self) -> None:
         version = self.version + 1
+        commit = json.dumps({"version": version, **self._state()})
+        self._files.publish_text(f"{self.root}/_commits/{version:012d}.json", commit)
+
+    def _state(self) -> dict:
         tables = {name: asdict(folders) for name, folders in self._tables.items()}
-        commit = {"version": version, "progress": self.progress, "tables": tables}
-        self._files.publish_text(f"{self.root}/_commits/{version:012d}.json", json.dumps(commit))
+        return {"progress": dict(self.progress), "tables": tables}
 
 
 @dataclass(frozen=True)
