@@ -1,7 +1,9 @@
 """Compare Spark results with expected rows, whatever their order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered(frame.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of a result as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """Assert that a result has exactly these rows. Floats may differ in their last digits."""
     found, wanted = rows_of(frame), _ordered(expected)
