@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import EPOCH, HOUR, instant
-from tallyhouse.jobs import load, maintenance, marts, warehouse, weather
+from tallyhouse.jobs import load, maintenance, marts, weather
 from tallyhouse.plans.extraction import LOAD_PERIOD, Entities
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import start_session
@@ -24,9 +24,10 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.jdbc import JdbcSource, project_databases
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.weather_service import HttpTransport
+from tallyhouse.tables import STORED_TABLES
 
 PARTLY_REJECTED = 3
-HAND_FED = {table.name: table for table in [warehouse.TRANSACTIONS, warehouse.RATES, warehouse.PAGES]}
+HAND_FED = ["user_transactions", "exchange_rates", "site_pages"]
 
 
 def utc_time(text: str) -> datetime:
@@ -66,8 +67,8 @@ def load_window(
     lookback: timedelta = LOAD_PERIOD,
 ) -> int:
     """Load one window, by default the last full ten minutes, and refresh the marts."""
-    end = end or _last_multiple(LOAD_PERIOD)
-    rejected = load.warehouse_load(_open_sources(spark, sources), Store(spark, store), end, lookback)
+    target, end = Store(spark, store), end or _last_multiple(LOAD_PERIOD)
+    rejected = load.warehouse_load(_open_sources(spark, sources), target, end, lookback)
     return _report(rejected, "project", "entity", "reason")
 
 
@@ -84,7 +85,8 @@ def load_table(spark: SparkSession, table: str, data_dir: str, store: str) -> in
     """Upsert user_transactions, exchange_rates or site_pages from a data folder."""
     if table not in HAND_FED:
         raise SystemExit(f"--table must be one of {', '.join(HAND_FED)}")
-    maintenance.load_table(Store(spark, store), HAND_FED[table], Dataset(spark, data_dir).read(table))
+    rows = Dataset(spark, data_dir).read(table)
+    maintenance.load_table(Store(spark, store), STORED_TABLES[table], rows)
     return 0
 
 
@@ -96,9 +98,16 @@ def refresh_marts(spark: SparkSession, store: str) -> int:
     return 0
 
 
+def read_table(spark: SparkSession, table: str, store: str) -> DataFrame:
+    """Show a stored table, or export it as plain Parquet."""
+    if table not in STORED_TABLES:
+        raise SystemExit(f"--table must be one of {', '.join(STORED_TABLES)}")
+    return Store(spark, store).read(STORED_TABLES[table])
+
+
 def compact(spark: SparkSession, store: str) -> int:
-    """Fold a warehouse's upserts into its files."""
-    maintenance.compact_warehouse(Store(spark, store))
+    """Rewrite the tables of a store that have gathered upserts or appends."""
+    maintenance.compact_tables(Store(spark, store), list(STORED_TABLES.values()))
     return 0
 
 
@@ -123,6 +132,7 @@ JOBS = [
     catch_up,
     load_table,
     refresh_marts,
+    read_table,
     compact,
     unused_folders,
     poll_weather,
@@ -138,8 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     query_command = commands.add_parser("query", help="Run a ready-made query on a data folder.")
     queries = query_command.add_subparsers(required=True, metavar="NAME")
     for name, query in QUERIES.items():
-        command = _add_command(queries, name, query)
-        command.add_argument("--result", help="a new folder for the result, instead of a preview")
+        _add_command(queries, name, query)
     return parser
 
 
@@ -157,11 +166,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, function: Callable) -> None:
     description = inspect.getdoc(function)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(function=function)
-    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+    signature = inspect.signature(function)
+    for parameter in list(signature.parameters.values())[1:]:
         required = parameter.default is parameter.empty
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
@@ -170,7 +180,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
             help=None if required or parameter.default is None else "default: %(default)s",
             **OPTION_TYPES.get(parameter.annotation, {}),
         )
-    return command
+    if signature.return_annotation is DataFrame:
+        command.add_argument("--result", help="write the result to this new folder")
 
 
 def _open_sources(spark: SparkSession, sources: str) -> Entities:

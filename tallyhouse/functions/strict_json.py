@@ -1,9 +1,8 @@
 """JSON decoding that accepts one well-typed object and nothing else.
 
-Left to itself, `from_json` ignores whatever follows the first value, takes single quotes and
-`NaN`, and turns any value into text when the schema asks for a string. So the text is parsed
-inside an envelope that only closes around exactly one value, and string fields are declared as
-`variant`, which remembers their JSON type.
+Left to itself, `from_json` ignores whatever follows the first value and takes single quotes and
+`NaN`, so the text is parsed inside an envelope that only closes around exactly one value. It also
+turns any value into text where the schema asks for a string, which `is_disguised` uncovers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,8 @@ STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# How a value of another type begins once it is text. A number too large for a double gets quotes.
+LIKE_ANOTHER_TYPE = r'^([-0-9"\[{]|true\z|false\z)'
 
 
 def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
@@ -23,34 +24,43 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> Data
 
     A number, array or object of another type than `schema` declares also gives null.
     """
-    # The seal depends on the text, so text that closes the envelope early cannot supply it.
-    seal = F.xxhash64(text)
-    envelope = F.concat(
-        F.lit('{"values":['), F.col(text), F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    envelope_schema = f"values array<struct<{schema}>>, seal bigint, corrupt string"
-    opened = rows.withColumn(name, F.from_json(envelope, envelope_schema, STRICT_OPTIONS))
-    parsed = F.col(name)
-    intact = parsed.corrupt.isNull() & (parsed.seal == seal) & (F.size(parsed["values"]) == 1)
-    return with_columns_once(opened, {name: F.when(intact, F.get(parsed["values"], 0))})
+    enveloped = rows.withColumn(name, _parse_in_envelope(text, schema))
+    return with_columns_once(enveloped, {name: _content(F.col(name), text)})
+
+
+def is_json_object(text: str) -> Column:
+    """Whether a text column holds one JSON object, whatever its members are."""
+    return _content(_parse_in_envelope(text, "any_member string"), text).isNotNull()
 
 
-def is_mistyped(value: Column, json_type: str) -> Column:
-    """Whether a variant holds something other than null or the type `STRING` or `OBJECT`."""
-    found = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return value.isNotNull() & ~found.isin(json_type, "VOID")
+def is_json_string(text: str, path: str) -> Column:
+    """Whether the value at a path such as `a[0].b` is a JSON string. This parses the text again."""
+    steps = path.replace("[", ".").replace("]", "").split(".")
+    # Only the value itself is read as a variant, the one type that remembers what it was.
+    schema = "variant"
+    for step in reversed(steps):
+        schema = f"array<{schema}>" if step.isdigit() else f"struct<`{step}`: {schema}>"
+    value = f"from_json({text}, '{schema}')"
+    for step in steps:
+        value = f"get({value}, {step})" if step.isdigit() else f"{value}.`{step}`"
+    return F.expr(f"schema_of_variant({value}) <=> 'STRING'")
 
 
-def json_member(value: Column, key: str) -> Column:
-    """A member of a variant object as a variant, null if there is none."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+def is_disguised(value: Column, text: str, path: str) -> Column:
+    """Whether a decoded string was really a JSON value of another type at its path in the text.
+
+    Only the rare strings that look like one cost a second parse.
+    """
+    return F.when(value.rlike(LIKE_ANOTHER_TYPE), ~is_json_string(text, path)).otherwise(False)
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _parse_in_envelope(text: str, schema: str) -> Column:
+    # The seal depends on the text, so text that closes the envelope early cannot supply it.
+    envelope = F.expr(f"""concat('{{"items":[', {text}, '],"seal":', xxhash64({text}), '}}')""")
+    envelope_schema = f"items array<struct<{schema}>>, seal bigint, corrupt string"
+    return F.from_json(envelope, envelope_schema, STRICT_OPTIONS)
 
 
-def json_integer(value: Column) -> Column:
-    """The value of a variant that is an integer literal within 64 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def _content(envelope: Column, text: str) -> Column:
+    sealed = envelope.corrupt.isNull() & (envelope.seal == F.xxhash64(text))
+    return F.when(sealed & (F.size(envelope.items) == 1), F.get(envelope.items, 0))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import duration, instant, whole_periods
-from tallyhouse.jobs.marts import write_marts
+from tallyhouse.jobs.marts import patch_marts
 from tallyhouse.jobs.warehouse import (
     BASE_TABLES,
     BATCH_LOG,
@@ -74,7 +74,7 @@ def warehouse_load(
     with warehouse.transaction() as transaction:
         raw_table_replace(transaction, lines)
         _load_batches(transaction, check_lines(lines))
-        write_marts(transaction)
+        patch_marts(transaction)
     return rejected_rows(warehouse.snapshot()).where(F.col("batch_end") == instant(end))
 
 
@@ -94,7 +94,7 @@ def warehouse_catch_up(
 ) -> None:
     """Load every window in [first, last), with the result of loading them one by one.
 
-    Many windows are judged and applied in one pass. Each commit notes how far it got, and a later
+    Many windows are checked and applied in one pass. Each commit notes how far it got, and a later
     call with the same `first` goes on from there.
     """
     mark = f"catch_up:{first.isoformat()}"
@@ -105,7 +105,7 @@ def warehouse_catch_up(
     windows_before = whole_periods(instant(first), changed_at, LOAD_PERIOD)
     window_end = instant(first) + duration(LOAD_PERIOD) * (windows_before + 1)
     while reached < last:
-        # A window that an earlier call saw only the beginning of is judged again as a whole.
+        # A window that an earlier call saw only the beginning of is checked again as a whole.
         start = reached - (reached - first) % LOAD_PERIOD
         reached = min(start + LOAD_PERIOD * windows_per_commit, last)
         extract = recent_changes(sources, reached, reached - start).side_by_side()
@@ -158,7 +158,7 @@ def _snapshot_of(transaction: Transaction, checked: DataFrame) -> DataFrame:
 
 
 def _load_batches(transaction: Transaction, checked: DataFrame) -> None:
-    """Judge and log each batch, apply the accepted ones and quarantine the offending rows."""
+    """Check and log each batch, apply the accepted ones and quarantine the offending rows."""
     changes = _snapshot_of(transaction, checked)
     transaction.upsert(BATCH_LOG, batch_verdicts(changes))
     repeated = transaction.materialize(check_primary_key(changes, BATCH_KEY))

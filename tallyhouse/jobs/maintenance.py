@@ -1,5 +1,6 @@
-"""Upkeep of a warehouse: its hand-fed tables, its constraints and its files."""
+"""Upkeep of a store: its hand-fed tables, its constraints and its files."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from tallyhouse.plans.load_audits import constraint_breaches
 from tallyhouse.sources.dataset import TABLES
 from tallyhouse.sources.store import Snapshot, Store, Table
 
+TIME_COLUMNS = ["day", "created_at", "window_start", "polled_at"]
+
 
 class ConstraintError(ValueError):
     """Rows were refused because they break constraints of their table."""
@@ -19,7 +22,7 @@ class ConstraintError(ValueError):
 def load_table(warehouse: Store, table: Table, rows: DataFrame) -> None:
     """Upsert transactions, exchange rates or pages, which come from no project database.
 
-    If any row breaks a constraint, none is loaded. The next load refreshes the marts in full.
+    If any row breaks a constraint, none is loaded. The next load recomputes the payment marts.
     """
     with warehouse.transaction() as transaction:
         transaction.upsert(table, rows)
@@ -28,6 +31,7 @@ def load_table(warehouse: Store, table: Table, rows: DataFrame) -> None:
         if breaches:
             details = "; ".join(f"{n} of {rule} on {column}" for rule, column, n in breaches)
             raise ConstraintError(f"rows for {table.name} have breaches: {details}")
+        marts.keep_current(transaction, marts.EVENT_COUNTS)
 
 
 def check_warehouse(snapshot: Snapshot) -> DataFrame:
@@ -43,17 +47,17 @@ def check_warehouse(snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def compact_warehouse(warehouse: Store) -> None:
-    """Fold the upserts of the base tables and marts into their files. No row changes.
+def compact_tables(store: Store, tables: Sequence[Table]) -> None:
+    """Rewrite those of the tables that have gathered upserts or appends. No row changes.
 
-    Reads slow down as upserts pile up, so run this about daily. Rows are laid out by time, which
-    lets a later patch of the marts skip old files.
+    Reads slow down as these pile up, so run this about daily. Rows are laid out by time, which
+    lets the jobs that look only at recent rows skip old files.
     """
-    with warehouse.transaction() as transaction:
-        for table in [*BASE_TABLES, *marts.MARTS, marts.SESSION_ACTIVITY]:
-            if transaction.has_upserts(table):
-                layout = [name for name in ["created_at", *table.key] if name in table.columns]
+    with store.transaction() as transaction:
+        for table in tables:
+            if transaction.is_fragmented(table):
+                times = [name for name in TIME_COLUMNS if name in table.columns]
+                layout = list(dict.fromkeys([*times, *(table.key or table.columns)]))
                 rows = transaction.read(table).repartitionByRange(*layout)
                 transaction.replace(table, rows.sortWithinPartitions(*layout))
-            if marts.is_current(transaction, table):
-                marts.mark_current(transaction, table)
+            marts.keep_current(transaction, table)

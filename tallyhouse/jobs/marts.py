@@ -16,6 +16,7 @@ from tallyhouse.operators.merge import change_between
 from tallyhouse.plans import marts
 from tallyhouse.schemas import KEY, USER
 from tallyhouse.sources.store import DELETED, Snapshot, Store, Table, Transaction
+from tallyhouse.threads import concurrently
 
 COLUMN_TYPES = {
     "project": "string",
@@ -73,6 +74,10 @@ SESSION_ACTIVITY = _mart("session_activity", *EVENT_COUNTS.columns, "last_event_
 ANALYTICS_CHANGES = _mart(
     "session_analytics_changes", *KEY, "action", *ANALYTICS_VALUES, "old_sum_in_usd"
 )
+USER_SKETCHES = Table(
+    "daily_user_sketches",
+    {"project": "string", "day": "date", "n_events": "bigint", "users": "binary"},
+)
 
 
 def refresh_marts(warehouse: Store) -> None:
@@ -90,8 +95,21 @@ def refresh_stale_marts(warehouse: Store) -> None:
 
 def write_marts(transaction: Transaction) -> None:
     """Recompute all six marts as part of a larger transaction."""
-    write_event_counts(transaction)
-    write_payment_marts(transaction)
+    concurrently(
+        transaction.spark,
+        lambda: write_event_counts(transaction),
+        lambda: write_payment_marts(transaction),
+    )
+
+
+def patch_marts(transaction: Transaction) -> None:
+    """Bring all six marts up to date with the sessions and events that were just upserted."""
+    sessions, events = transaction.last_upsert(SESSIONS), transaction.last_upsert(EVENTS)
+    concurrently(
+        transaction.spark,
+        lambda: patch_event_counts(transaction, sessions, events),
+        lambda: patch_payment_marts(transaction, sessions),
+    )
 
 
 def write_event_counts(transaction: Transaction, mart: Table = EVENT_COUNTS) -> None:
@@ -126,9 +144,8 @@ def patch_event_counts(
         return
     sessions = transaction.read(SESSIONS)
     replaced_events = transaction.before().read(EVENTS).join(changed_events, KEY, "left_semi")
-    moments = transaction.materialize(
-        changed_events.select(*USER, "created_at").union(replaced_events.select(*USER, "created_at"))
-    )
+    both_versions = changed_events.unionByName(replaced_events)
+    moments = transaction.materialize(both_versions.select(*USER, "created_at"))
     touched = marts.session_activity(_of_users(sessions, moments), moments)
     scope = transaction.materialize(
         sessions.join(touched.select(KEY).union(changed_sessions.select(KEY)), KEY, "left_semi")
@@ -177,6 +194,12 @@ def mark_current(transaction: Transaction, mart: Table) -> None:
     transaction.progress[f"current:{mart.name}"] = transaction.version + 1
 
 
+def keep_current(transaction: Transaction, mart: Table) -> None:
+    """Note that a transaction changes nothing that a mart is computed from."""
+    if is_current(transaction, mart):
+        mark_current(transaction, mart)
+
+
 def control_totals(snapshot: Snapshot) -> DataFrame:
     """The rows, users, total and latest time of each stored mart and project."""
     figures = [_control_figures(mart, snapshot.read(mart)) for mart in MARTS]

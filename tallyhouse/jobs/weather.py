@@ -139,7 +139,7 @@ def _as_readings(history: DataFrame) -> DataFrame:
 
 def _for_storage(readings: DataFrame) -> DataFrame:
     # The hash skips nulls, so their places are hashed too.
-    measures = [F.col(name) for name in schemas.WEATHER_MEASURES]
-    fingerprint = F.xxhash64(*measures, *[measure.isNull() for measure in measures])
+    measures = ", ".join(f"{name}, {name} IS NULL" for name in schemas.WEATHER_MEASURES)
+    fingerprint = F.expr(f"xxhash64({measures})")
     # Gathering each day avoids small files, and unlike a repartition a rebalance splits a big day.
     return readings.withColumn("fingerprint", fingerprint).hint("rebalance", "day")

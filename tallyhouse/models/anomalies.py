@@ -29,7 +29,7 @@ def account_signals(sessions: DataFrame, events: DataFrame, transactions: DataFr
     """Each user's totals and `SIGNALS`. Rates are per day with any activity.
 
     `session_regularity` is the mean length of the sessions over its standard deviation: about 1
-    for people, and far more for a program. A signal is null for a user with too few sessions to tell.
+    for people, and far more for a program. A signal is null where sessions are too few to tell.
     """
     length = seconds_between(F.col("created_at"), F.col("last_activity_at"))
     hours = (
@@ -72,10 +72,10 @@ def unusual_account_scores(
     scratch = Scratch(sessions.sparkSession)
     accounts = scratch.materialize(account_signals(sessions, events, transactions))
     percentiles = [F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(name) for name in SIGNALS]
-    norms = scratch.materialize(accounts.groupBy("project").agg(F.struct(percentiles).alias("norm")))
-    compared = lookup_join(accounts, norms, ["project"], spread_by="user_id").withColumn(
-        "excess", F.struct([_excess(name).alias(name) for name in SIGNALS])
-    )
+    norms = accounts.groupBy("project").agg(F.struct(percentiles).alias("norm"))
+    compared = lookup_join(
+        accounts, scratch.materialize(norms), ["project"], spread_by="user_id"
+    ).withColumn("excess", F.struct([_excess(name).alias(name) for name in SIGNALS]))
     excess = F.col("excess")
     traits = [F.array_max(F.array([excess[name] for name in names])) for names in TRAITS.values()]
     score = F.sqrt(sum(trait**2 for trait in traits))

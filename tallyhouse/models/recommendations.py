@@ -34,8 +34,8 @@ def page_recommendations(
         spread_by="user_id",
     )
     # A user's list holds known pages only, so the catalogue bounds it.
-    users = scratch.materialize(visits.groupBy(USER).agg(F.collect_list("known_page").alias("seen")))
-    users = scratch.materialize(_with_taste(users, n_tastes))
+    page_lists = visits.groupBy(USER).agg(F.collect_list("known_page").alias("seen"))
+    users = scratch.materialize(_with_taste(scratch.materialize(page_lists), n_tastes))
     rankings = scratch.materialize(_rank_pages(users, catalogue, n_tastes))
     candidates = users.select(
         *USER, "taste", F.explode(F.sequence(F.lit(1), F.size("seen") + places)).alias("rank")

@@ -1,5 +1,7 @@
 """Segments of users by how much they visit, act and pay."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.audience import user_history
 from tallyhouse.schemas import USER
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.threads import concurrently
 
 COUNTS = ["n_sessions", "n_events", "n_payments"]
 SEEDS = (1, 2, 3)
@@ -33,15 +36,14 @@ def user_segments(
     )
     logs = [F.log1p(name) for name in COUNTS]
     moments = users.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    if not any(deviation for _, deviation in moments):
+    if not any(spread for _, spread in moments):
         return users.withColumn("segment", F.lit(0))
-    point = array_to_vector(
-        F.array(*[(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)])
-    )
+    standardised = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
+    point = array_to_vector(F.array(standardised))
     points = scratch.materialize(users.groupBy(COUNTS).count()).withColumn("features", point)
-    kmeans = KMeans(
-        k=n_segments, weightCol="count", predictionCol="segment", solver="row", maxIter=100, tol=2e-3
-    )
-    fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in SEEDS]
+    kmeans = KMeans(k=n_segments, weightCol="count", solver="row", maxIter=100, tol=2e-3)
+    attempts = [partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in SEEDS]
+    fits = concurrently(users.sparkSession, *attempts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(users.withColumn("features", point)).drop("features")
+    assigned = best.transform(users.withColumn("features", point))
+    return assigned.select(*users.columns, F.col("prediction").alias("segment"))

@@ -20,8 +20,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`. A null equals a null."""
-    taken = other.select(*[F.col(name).alias(f"_{name}") for name in key])
-    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+    taken = other.selectExpr(*[f"`{name}` AS `_{name}`" for name in key])
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `_{name}`" for name in key))
     return rows.join(taken, same_key, "left_anti")
 
 

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+# Compressed input is worth a task of its own from the first size. From the second size per core,
+# Spark's own file splits share the work evenly enough.
+TASK_WORTH_BYTES = 128 * 1024
+WELL_SPLIT_BYTES = 8 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a result's size, which starts from the sizes of files."""
@@ -14,5 +19,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_size_of(sources.apply(index)) for index in range(sources.size()))
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a small input that would otherwise keep few cores busy with costly per-row work.
+
+    A large input has enough splits already and is not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    n_bytes, n_cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_cores, n_bytes // TASK_WORTH_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > max(1, n_bytes // WELL_SPLIT_BYTES) else rows
+
+
 def _size_of(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

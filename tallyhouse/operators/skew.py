@@ -60,12 +60,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], time: str) -> HotKeys |
     fraction = min(1.0, n_slices * SAMPLE_PER_SLICE / n_rows)
     key = f"xxhash64({', '.join(keys)})"
     shares = _array_sql([number / n_slices for number in range(1, n_slices)], "double")
+    # The sample is bounded, and one task sketches it faster than it merges a sketch per file.
+    sample = rows.sample(fraction, seed=1).selectExpr(f"{key} AS key", f"{time} AS time")
     n_sampled, largest_keys, cuts = (
-        rows.sample(fraction, seed=1)
+        sample.repartition(1)
         .selectExpr(
             "count(*)",
-            f"approx_top_k({key}, {2 * n_partitions}, {min(8 * n_slices, 1_000_000)})",
-            f"CAST(percentile_approx({time}, {shares}, {4 * n_slices}) AS array<string>)",
+            f"approx_top_k(key, {2 * n_partitions}, {min(8 * n_slices, 1_000_000)})",
+            f"CAST(percentile_approx(time, {shares}, {4 * n_slices}) AS array<string>)",
         )
         .first()
     )

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import usd_total
@@ -13,6 +13,8 @@ from tallyhouse.schemas import USER
 DAYS_PER_WEEK = 7
 # 2^15 registers: a summary of about 16 KB with a standard error near 0.6 percent.
 SKETCH_PRECISION = 15
+# Sketches are first merged in this many groups, so that no task merges one per input split.
+MERGE_GROUPS = 256
 
 
 def user_history(sessions: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -98,8 +100,13 @@ def weekly_retention(sessions: DataFrame) -> DataFrame:
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """For each project and day, the number of events and a mergeable sketch of the users."""
-    return events.groupBy("project", day_of("created_at")).agg(
-        F.count("*").alias("n_events"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users")
+    users = F.hll_sketch_agg("user_id", SKETCH_PRECISION)
+    return (
+        _in_merge_groups(events)
+        .groupBy("project", day_of("created_at"), "merge_group")
+        .agg(F.count("*").alias("n_events"), users.alias("users"))
+        .groupBy("project", "day")
+        .agg(F.sum("n_events").alias("n_events"), F.hll_union_agg("users").alias("users"))
     )
 
 
@@ -133,15 +140,24 @@ def approx_heavy_hitters(
     tracked = math.ceil(3.5 / (tolerance / 2))
     most_listed = math.ceil(1 / (share - tolerance))
     dimensions = {"user": "user_id", "page": "page_id"}
-    sketches = [
-        F.call_function("approx_top_k", F.col(item), F.lit(most_listed), F.lit(tracked)).alias(name)
-        for name, item in dimensions.items()
-    ]
+
+    def per_dimension(function: str) -> list[Column]:
+        return [F.expr(function.format(name)).alias(name) for name in dimensions]
+
+    top_items = f"approx_top_k_estimate(approx_top_k_combine(`{{}}`, {tracked}), {most_listed})"
     return (
-        events.groupBy("project")
-        .agg(F.count("*").alias("n_total"), *sketches)
+        _in_merge_groups(events)
+        .withColumns({name: F.col(item) for name, item in dimensions.items()})
+        .groupBy("project", "merge_group")
+        .agg(F.count("*").alias("n"), *per_dimension(f"approx_top_k_accumulate(`{{}}`, {tracked})"))
+        .groupBy("project")
+        .agg(F.sum("n").alias("n_total"), *per_dimension(top_items))
         .unpivot(["project", "n_total"], list(dimensions), "dimension", "items")
         .select("*", F.inline("items").alias("item_id", "approx_events"))
         .where(F.col("approx_events") >= F.col("n_total") * (share - tolerance / 2))
         .select("project", "dimension", "item_id", "n_total", "approx_events")
     )
+
+
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

@@ -8,7 +8,7 @@ and `reason`, which is null for a row that may be stored.
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import cast_padded
@@ -187,16 +187,17 @@ def _per_entity(lines: DataFrame, check: Callable[[DataFrame, Columns], DataFram
 
 def _with_reason(rows: DataFrame) -> DataFrame:
     """List all faults of a row, as in `null:user_id,too_long:page_name`."""
-    faults = F.concat_ws(",", *[_fault(name) for name in ["project", *CHANGE_FIELDS]])
-    return rows.withColumn("reason", F.nullif(faults, F.lit("")))
-
-
-def _fault(name: str) -> Column:
-    value = F.col(name)
-    text = F.col("line")[name] if name in CHANGE_FIELDS else value
-    missing = F.when(text.isNull(), f"null:{name}").otherwise(f"uncastable:{name}")
-    fault = F.when(value.isNull(), missing)
-    if name in MAX_LENGTHS:
-        fault = fault.when(F.length(value) > MAX_LENGTHS[name], f"too_long:{name}")
-    owners = [entity for entity, columns in ENTITIES.items() if name in columns]
-    return F.when(F.col("entity").isin(owners), fault)
+    faults = ", ".join(_fault_sql(name) for name in ["project", *CHANGE_FIELDS])
+    return with_columns_once(rows, {"reason": F.expr(f"nullif(concat_ws(',', {faults}), '')")})
+
+
+def _fault_sql(name: str) -> str:
+    owners = ", ".join(f"'{entity}'" for entity, columns in ENTITIES.items() if name in columns)
+    text = f"line.{name}" if name in CHANGE_FIELDS else name
+    too_long = f"length({name}) > {MAX_LENGTHS[name]}" if name in MAX_LENGTHS else "false"
+    return f"""
+        CASE WHEN entity NOT IN ({owners}) THEN NULL
+             WHEN {text} IS NULL THEN 'null:{name}'
+             WHEN {name} IS NULL THEN 'uncastable:{name}'
+             WHEN {too_long} THEN 'too_long:{name}' END
+    """

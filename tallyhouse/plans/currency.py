@@ -36,7 +36,8 @@ def with_usd_value(transactions: DataFrame, rates: DataFrame, how: str = "left")
 def with_latest_usd_value(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the latest `rate_date` and `exchange_rate` up to each day, and `amount_in_usd`."""
     needed = transactions.select("currency", day_of("created_at")).distinct()
-    priced = _join_on_currency_day(transactions, materialize(_with_latest_rate(needed, rates)), "left")
+    latest_rates = materialize(_with_latest_rate(needed, rates))
+    priced = _join_on_currency_day(transactions, latest_rates, "left")
     return priced.withColumn("amount_in_usd", F.col("amount") * F.col("exchange_rate"))
 
 

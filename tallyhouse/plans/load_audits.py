@@ -23,21 +23,19 @@ def constraint_breaches(
     The rules are `primary_key`, which counts repeated keys, `not_null`, `max_length` and, if pages
     are given, `foreign_key`. The table is read and shuffled once for all of them.
     """
-    columns = rows.columns
-    broken = {("not_null", name): F.col(name).isNull() for name in columns if name not in NULLABLE}
-    for name in MAX_LENGTHS.keys() & columns:
-        broken["max_length", name] = F.length(name) > MAX_LENGTHS[name]
+    required = [name for name in rows.columns if name not in NULLABLE]
+    limited = [name for name in rows.columns if name in MAX_LENGTHS]
+    broken = {f"not_null:{name}": F.isnull(name) for name in required}
+    broken |= {f"max_length:{name}": F.length(name) > MAX_LENGTHS[name] for name in limited}
     if pages is not None:
         rows = with_page_known(rows, pages, spread_by="id")
-        broken["foreign_key", "page_id"] = F.col("page_id").isNotNull() & ~F.col("page_known")
-    counters = {check: ":".join(check) for check in broken}
-    totals = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("n"), *[F.count_if(broken[c]).alias(n) for c, n in counters.items()])
-        .agg(
-            F.count_if(F.col("n") > 1).alias(f"primary_key:{','.join(key)}"),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters.values()],
-        )
+        broken["foreign_key:page_id"] = F.col("page_id").isNotNull() & ~F.col("page_known")
+    per_key = rows.groupBy(*key).agg(
+        F.count("*").alias("n"), *[F.count_if(test).alias(check) for check, test in broken.items()]
+    )
+    totals = per_key.agg(
+        F.count_if(F.col("n") > 1).alias(f"primary_key:{','.join(key)}"),
+        *[F.coalesce(F.sum(check), F.lit(0)).alias(check) for check in broken],
     )
     return totals.unpivot([], totals.columns, "check", "n_breaches").select(
         F.substring_index("check", ":", 1).alias("rule"),
@@ -61,7 +59,9 @@ def source_warehouse_reconcile(
     return reduce(DataFrame.unionByName, findings)
 
 
-def _reconcile(entity: str, source: DataFrame, stored: DataFrame, kept_since: datetime) -> DataFrame:
+def _reconcile(
+    entity: str, source: DataFrame, stored: DataFrame, kept_since: datetime
+) -> DataFrame:
     values = sorted(name for name in ENTITIES[entity] if name not in KEY)
     theirs, ours = F.col("theirs"), F.col("ours")
     still_kept = ours[CHANGE_TIMES[entity]] >= instant(kept_since)

@@ -87,11 +87,10 @@ def first_successful_transaction(
     payer has a row, ties going to the smallest user id.
     """
     payments = successful_transactions(transactions, currency)
-    first_payer = F.min(F.struct(F.col("first_transaction_at").alias("created_at"), "user_id"))
     return (
         session_user_transaction_join(sessions, payments)
         .groupBy("project", "id")
-        .agg(first_payer.alias("payer"))
+        .agg(_first_payer("first_transaction_at").alias("payer"))
         .select("payer.user_id", "project", "id", "payer.created_at")
     )
 
@@ -146,8 +145,10 @@ def session_analytics(
     return _analytics_columns(values(sessions, transactions, rates).dropna(subset="sum_in_usd"))
 
 
-def payment_mart_values(sessions: DataFrame, transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """For every session, what the revenue mart and both first-payment marts hold for it, or null."""
+def payment_mart_values(
+    sessions: DataFrame, transactions: DataFrame, rates: DataFrame
+) -> DataFrame:
+    """For every session, its values in the revenue mart and both first-payment marts, or nulls."""
     sums = _session_sums(sessions, transactions_in_usd(transactions, rates))
     return sums.join(_both_first_payments(sessions, transactions), KEY, "left")
 
@@ -198,16 +199,12 @@ def _both_first_payments(sessions: DataFrame, transactions: DataFrame) -> DataFr
         .groupBy(USER)
         .agg(F.min("created_at").alias("in_any"), F.min(time_if_in_usd()).alias("in_usd"))
     )
-    first_payers = [
-        F.min(F.when(F.col(kind).isNotNull(), F.struct(F.col(kind).alias("at"), "user_id"))).alias(kind)
-        for kind in ["in_any", "in_usd"]
-    ]
     in_any, in_usd = F.col("in_any"), F.col("in_usd")
     winners = F.array_distinct(F.array(in_any.user_id, F.coalesce(in_usd.user_id, in_any.user_id)))
     return (
         lookup_join(sessions, per_user, USER, spread_by="id")
         .groupBy("project", "id")
-        .agg(*first_payers)
+        .agg(_first_payer("in_any").alias("in_any"), _first_payer("in_usd").alias("in_usd"))
         .withColumn("user_id", F.explode(winners))
         .select(
             *KEY,
@@ -217,8 +214,14 @@ def _both_first_payments(sessions: DataFrame, transactions: DataFrame) -> DataFr
     )
 
 
+def _first_payer(time: str) -> Column:
+    """The earliest non-null time of a group and its user, ties going to the smallest user id."""
+    payer = F.struct(F.col(time).alias("created_at"), "user_id")
+    return F.min(F.when(F.isnotnull(time), payer))
+
+
 def _time_if_own(first_payer: Column) -> Column:
-    return F.when(first_payer.user_id == F.col("user_id"), first_payer.at)
+    return F.when(first_payer.user_id == F.col("user_id"), first_payer.created_at)
 
 
 def _analytics_columns(rows: DataFrame) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import cast_exact
 from tallyhouse.functions.evaluation import with_columns_once
-from tallyhouse.functions.strict_json import json_integer, json_string, with_json_object
+from tallyhouse.functions.strict_json import is_disguised, is_json_object, with_json_object
 from tallyhouse.functions.times import HOUR, floor_time, seconds_between
+from tallyhouse.operators.sizes import spread_over_cores
 from tallyhouse.plans.changes import UNKNOWN_PAGE
 from tallyhouse.plans.extraction import LOAD_PERIOD
 from tallyhouse.plans.pages import with_page_known
 from tallyhouse.schemas import EVENTS, KEY, MAX_LENGTHS, ddl
 
-# Variants take any JSON value, which tells a mistyped field from a broken message.
-PAYLOAD_SCHEMA = ddl(dict.fromkeys(EVENTS, "variant"))
+PAYLOAD_FIELDS = {**EVENTS, "created_at": "string"}
 EVENT_WINDOW = ["project", "window_start", "event_name"]
 
 
@@ -28,8 +28,11 @@ def decode_messages(messages: DataFrame, pages: DataFrame) -> DataFrame:
     long. `unknown_page`: the page does not exist.
     """
     fields = {name: _typed_field(name, data_type) for name, data_type in EVENTS.items()}
-    parsed = with_json_object(messages, "payload", PAYLOAD_SCHEMA, "_payload")
-    typed = with_columns_once(parsed, {"_malformed": F.col("_payload").isNull(), **fields})
+    spread = spread_over_cores(messages)
+    parsed = with_json_object(spread, "payload", ddl(PAYLOAD_FIELDS), "_fields")
+    # A mistyped id fails the parse too, so only a parse without types proves a payload broken.
+    malformed = F.when(F.isnull("_fields"), ~is_json_object("payload"))
+    typed = with_columns_once(parsed, {"_malformed": malformed, **fields})
     reason = (
         F.when(F.col("_malformed"), "malformed")
         .when(reduce(or_, [F.col(name).isNull() for name in EVENTS]), "invalid")
@@ -44,7 +47,7 @@ def decode_messages(messages: DataFrame, pages: DataFrame) -> DataFrame:
 
 def usable_events(decoded: DataFrame) -> DataFrame:
     """The events of the usable decoded messages, with `message_offset` and `received_at`."""
-    return decoded.where(F.col("reason").isNull()).select("message_offset", "received_at", "event.*")
+    return decoded.where(F.isnull("reason")).select("message_offset", "received_at", "event.*")
 
 
 def parse_event_messages(messages: DataFrame, pages: DataFrame) -> DataFrame:
@@ -88,10 +91,8 @@ def event_window_counts(windowed: DataFrame) -> DataFrame:
 
 
 def _typed_field(name: str, data_type: str) -> Column:
-    value = F.col("_payload")[name]
-    if data_type == "bigint":
-        return json_integer(value)
-    text = json_string(value)
-    if name in MAX_LENGTHS:
-        return F.when(F.length(text) <= MAX_LENGTHS[name], text)
-    return cast_exact(text, data_type)
+    value = F.col(f"_fields.{name}")
+    if data_type == "string":
+        fits = F.length(value) <= MAX_LENGTHS[name]
+        return F.when(fits & ~is_disguised(value, "payload", name), value)
+    return value if data_type == PAYLOAD_FIELDS[name] else cast_exact(value, data_type)

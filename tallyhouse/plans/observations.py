@@ -8,23 +8,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import with_columns_once
-from tallyhouse.functions.strict_json import is_mistyped, json_member, json_string, with_json_object
+from tallyhouse.functions.strict_json import is_disguised, is_json_string, with_json_object
 from tallyhouse.functions.times import day_of, from_epoch_seconds
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import latest_per_key
+from tallyhouse.operators.sizes import spread_over_cores
 
-# The parts of an answer that are read. Text is declared as variant so that its type is checked.
+# The parts of an answer that are read. Only the first weather entry is, so entries stay text.
 BODY_SCHEMA = """
     coord struct<lat double, lon double>,
-    weather array<variant>,
-    sys struct<country variant>,
-    name variant,
+    weather array<string>,
+    sys struct<country string>,
+    name string,
     main struct<temp double, feels_like double, temp_min double, temp_max double,
                 pressure bigint, humidity bigint>,
     wind struct<speed double, deg bigint, gust double>,
     clouds struct<all bigint>,
     dt bigint
 """
+ENTRY_SCHEMA = "main string, description string"
+# The seventeen observation fields, and where each lies in an answer.
+TEXT_PATHS = {
+    "weather_classification": "weather[0].main",
+    "weather_description": "weather[0].description",
+    "country": "sys.country",
+    "location_name": "name",
+}
+FIELD_PATHS = {
+    "latitude": "coord.lat",
+    "longitude": "coord.lon",
+    **TEXT_PATHS,
+    "temperature": "main.temp",
+    "feels_like_temperature": "main.feels_like",
+    "minimal_temperature": "main.temp_min",
+    "maximal_temperature": "main.temp_max",
+    "pressure": "main.pressure",
+    "humidity": "main.humidity",
+    "wind_speed": "wind.speed",
+    "wind_direction_degree": "wind.deg",
+    "wind_gust": "wind.gust",
+    "clouds": "clouds.all",
+    "dt": "dt",
+}
 # The last second of 9999-12-30, which has a four-digit year in every time zone.
 LATEST_DT = 253402214399
 
@@ -58,52 +83,37 @@ def decode_responses(responses: DataFrame, column: str = "body") -> DataFrame:
     `malformed`: not one JSON object, or a field has the wrong type. `no_weather`: no weather
     entry, as in the service's error messages. `no_dt`: no usable observation time.
     """
-    body = F.col("_body")
-    entry = F.get(body.weather, 0)
-    texts = {
-        "weather_classification": json_member(entry, "main"),
-        "weather_description": json_member(entry, "description"),
-        "country": body.sys.country,
-        "location_name": body["name"],
-    }
-    fields = {
-        "latitude": body.coord.lat,
-        "longitude": body.coord.lon,
-        **{name: json_string(text) for name, text in texts.items()},
-        "temperature": body.main.temp,
-        "feels_like_temperature": body.main.feels_like,
-        "minimal_temperature": body.main.temp_min,
-        "maximal_temperature": body.main.temp_max,
-        "pressure": body.main.pressure,
-        "humidity": body.main.humidity,
-        "wind_speed": body.wind.speed,
-        "wind_direction_degree": body.wind.deg,
-        "wind_gust": body.wind.gust,
-        "clouds": body.clouds["all"],
-        "dt": body.dt,
-    }
+    first_entry = F.get("_body.weather", 0)
+    parsed = with_columns_once(
+        with_json_object(spread_over_cores(responses), column, BODY_SCHEMA, "_body"),
+        {"_entry": F.from_json(first_entry, ENTRY_SCHEMA)},
+    )
+    # A string entry can spell an object, but only where some array begins with a string.
+    is_string = F.when(F.col(column).rlike(r'\[\s*"'), is_json_string(column, "weather[0]"))
     mistyped = reduce(
-        or_, [is_mistyped(text, "STRING") for text in texts.values()], is_mistyped(entry, "OBJECT")
+        or_,
+        [_is_disguised(path, column) for path in TEXT_PATHS.values()],
+        ~first_entry.startswith("{") | is_string,
     )
     reason = (
-        F.when(body.isNull() | mistyped, "malformed")
-        .when(body.weather.isNull() | (F.size(body.weather) == 0), "no_weather")
-        .when(body.dt.isNull() | ~body.dt.between(0, LATEST_DT), "no_dt")
+        F.when(F.isnull("_body") | mistyped, "malformed")
+        .when(F.expr("_body.weather IS NULL OR size(_body.weather) = 0"), "no_weather")
+        .when(F.expr(f"_body.dt IS NULL OR _body.dt NOT BETWEEN 0 AND {LATEST_DT}"), "no_dt")
+    )
+    fields = ", ".join(f"{_decoded(path)} AS {name}" for name, path in FIELD_PATHS.items())
+    return with_columns_once(parsed, {"reason": reason}).selectExpr(
+        *responses.columns, f"struct({fields}) AS observation", "reason"
     )
-    observation = F.struct(*[value.alias(name) for name, value in fields.items()])
-    parsed = with_json_object(responses, column, BODY_SCHEMA, "_body")
-    judged = with_columns_once(parsed, {"reason": reason})
-    return judged.select(*responses.columns, observation.alias("observation"), "reason")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The flat observations among decoded answers, with their `response_id` and `location`."""
-    return decoded.where(F.col("reason").isNull()).select("response_id", "location", "observation.*")
+    return decoded.where(F.isnull("reason")).select("response_id", "location", "observation.*")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The decoded answers that cannot be stored, as they arrived, with the `reason`."""
-    return decoded.where(F.col("reason").isNotNull()).drop("observation")
+    return decoded.where(F.isnotnull("reason")).drop("observation")
 
 
 def weather_parse(responses: DataFrame, column: str = "body") -> DataFrame:
@@ -150,10 +160,10 @@ def weather_history_union(history: DataFrame | None, new: DataFrame) -> DataFram
 
 def weather_local_series(observations: DataFrame, locations: DataFrame) -> DataFrame:
     """Readings in the local time of their location, or in UTC if it has no valid IANA zone."""
-    zones = locations.where(F.array_contains(_zone_names(locations.sparkSession), locations.time_zone))
+    is_known = F.array_contains(_zone_names(locations.sparkSession), F.col("time_zone"))
     zoned = lookup_join(
         observations,
-        zones.select("location", "time_zone"),
+        locations.where(is_known).select("location", "time_zone"),
         ["location"],
         "left",
         spread_by="response_id",
@@ -187,6 +197,18 @@ def current_conditions(observations: DataFrame) -> DataFrame:
     return latest_per_key(conditions, ["location"], ["dt", "response_id"])
 
 
+def _decoded(path: str) -> str:
+    """The column that holds what lies at a path of the answer."""
+    return f"_body.{path}".replace("_body.weather[0]", "_entry")
+
+
+def _is_disguised(path: str, body: str) -> Column:
+    """Check a text field. One in the first entry is checked there, so later ones cannot matter."""
+    in_entry = path.removeprefix("weather[0].")
+    text = body if in_entry == path else "get(_body.weather, 0)"
+    return is_disguised(F.col(_decoded(path)), text, in_entry)
+
+
 def _zone_names(spark: SparkSession) -> Column:
     """An array of the IANA names. Spark also takes offsets and abbreviations, which are none."""
     java = spark._jvm.java

@@ -44,7 +44,7 @@ def daily_revenue(transactions: DataFrame, rates: DataFrame) -> DataFrame:
             F.sum(F.when(paid, F.col("amount_in_usd"))).alias("revenue_usd"),
         )
     )
-    # A rollup of no rows has no grand total. A blank row supplies it, and its subtotals are dropped.
+    # A rollup of no rows has no grand total. A blank row supplies it; its subtotals are dropped.
     blank = transactions.sparkSession.sql("SELECT CAST(NULL AS string) AS project")
     levels = F.map_from_arrays(F.lit(list(REVENUE_LEVELS)), F.lit(list(REVENUE_LEVELS.values())))
     return (

@@ -2,15 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.marts import USER_SKETCHES
 from tallyhouse.plans import audience, marts, pages, sessions
 from tallyhouse.queries.defaults import open_store
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.store import Table
-
-USER_SKETCHES = Table(
-    "daily_user_sketches",
-    {"project": "string", "day": "date", "n_events": "bigint", "users": "binary"},
-)
 
 
 def daily_session_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

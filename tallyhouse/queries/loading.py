@@ -97,10 +97,12 @@ def extract_to_stage(
     return _extracted(Entities(*staged))
 
 
-def csv_stage_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_stage_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stage all source events as CSV and read them back unchanged."""
-    root = output_folder(spark, output)
-    csv_stage_write(spark, {"events": Dataset(spark, data_dir).project_sources.events}, root, "full")
+    root, events = output_folder(spark, output), Dataset(spark, data_dir).project_sources.events
+    csv_stage_write(spark, {"events": events}, root, "full")
     return csv_stage_read_typed(spark, root, "events", "full")
 
 

@@ -60,7 +60,9 @@ def staged_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.batch_verdicts(checked)
 
 
-def warehouse_constraints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def warehouse_constraints(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The number of breaches of every constraint of the five warehouse tables."""
     return check_warehouse(open_warehouse(spark, data_dir, output).snapshot())
 

@@ -1,6 +1,6 @@
 WITH counts AS (
   SELECT 'user_sessions' AS table_name,
-         count(*) FILTER (COLUMNS(*) IS NULL) AS "not_null:\0",
+         count(*) - count(COLUMNS('(.*)')) AS "not_null:\1",
          count(*) FILTER (length(project) > 20) AS "max_length:project",
          count(*) FILTER (length(page_name) > 50) AS "max_length:page_name",
          (SELECT count(*)
@@ -9,7 +9,7 @@ WITH counts AS (
   FROM user_sessions
   UNION ALL BY NAME
   SELECT 'user_events' AS table_name,
-         count(*) FILTER (COLUMNS(*) IS NULL) AS "not_null:\0",
+         count(*) - count(COLUMNS('(.*)')) AS "not_null:\1",
          count(*) FILTER (length(project) > 20) AS "max_length:project",
          count(*) FILTER (length(event_name) > 50) AS "max_length:event_name",
          count(*) FILTER (page_id NOT IN (SELECT id FROM site_pages)) AS "foreign_key:page_id",
@@ -19,7 +19,7 @@ WITH counts AS (
   FROM user_events
   UNION ALL BY NAME
   SELECT 'user_transactions' AS table_name,
-         count(*) FILTER (COLUMNS(* EXCLUDE success) IS NULL) AS "not_null:\0",
+         count(*) - count(COLUMNS('(project|.*id|created_at|amount|currency)')) AS "not_null:\1",
          count(*) FILTER (length(project) > 20) AS "max_length:project",
          count(*) FILTER (length(currency) > 10) AS "max_length:currency",
          (SELECT count(*)
@@ -28,7 +28,7 @@ WITH counts AS (
   FROM user_transactions
   UNION ALL BY NAME
   SELECT 'exchange_rates' AS table_name,
-         count(*) FILTER (COLUMNS(*) IS NULL) AS "not_null:\0",
+         count(*) - count(COLUMNS('(.*)')) AS "not_null:\1",
          count(*) FILTER (length(currency_from) > 10) AS "max_length:currency_from",
          count(*) FILTER (length(currency_to) > 10) AS "max_length:currency_to",
          (SELECT count(*)
@@ -38,7 +38,7 @@ WITH counts AS (
   FROM exchange_rates
   UNION ALL BY NAME
   SELECT 'site_pages' AS table_name,
-         count(*) FILTER (COLUMNS(*) IS NULL) AS "not_null:\0",
+         count(*) - count(COLUMNS('(.*)')) AS "not_null:\1",
          count(*) FILTER (length(name) > 50) AS "max_length:name",
          (SELECT count(*) FROM (SELECT 1 FROM site_pages GROUP BY id HAVING count(*) > 1))
            AS "primary_key:id"

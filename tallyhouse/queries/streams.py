@@ -77,7 +77,7 @@ def stream_first_payment(
     store = open_store(spark, output)
     transactions = Dataset(spark, data_dir).stream("user_transactions")
     metrics.stream_first_payment(transactions, store, every).awaitTermination()
-    return store.read(metrics.FIRST_PAYMENTS)
+    return store.read(metrics.USER_FIRST_PAYMENTS)
 
 
 def stream_weather_ingest(

@@ -13,10 +13,11 @@ A store has one writer at a time. Nothing in it is ever deleted or overwritten.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from itertools import count
 from uuid import uuid4
 
@@ -57,6 +58,14 @@ class Folders:
     changes: list[str] = field(default_factory=list)
 
 
+def _padded(columns: Columns, present: Collection[str]) -> list[str]:
+    """A select list of the columns, with typed nulls for those that are not present."""
+    return [
+        f"`{name}`" if name in present else f"CAST(NULL AS {data_type}) AS `{name}`"
+        for name, data_type in columns.items()
+    ]
+
+
 class Snapshot:
     """The tables of a store as of its latest commit. Later commits do not change it."""
 
@@ -74,30 +83,33 @@ class Snapshot:
         """Whether the table was ever created."""
         return table.name in self._tables
 
-    def has_upserts(self, table: Table) -> bool:
-        """Whether reading the table has to lay upserts over its older rows."""
-        return bool(self._folders(table).changes)
+    def is_fragmented(self, table: Table) -> bool:
+        """Whether a table has upserts, or several appends, that reads must put together."""
+        folders = self._folders(table)
+        return bool(folders.changes) or len(folders.base) > 1
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table. One that was never written is empty."""
         folders = self._folders(table)
-        rows = self._scan(table, table.columns, folders.base).drop(WRITE)
+        parts = []
         if folders.adopted:
             present = {name: table.columns[name] for name in folders.adopted_columns}
             adopted = self.spark.read.schema(ddl(present)).parquet(folders.adopted)
-            rows = rows.unionByName(adopted, allowMissingColumns=True)
+            parts.append(adopted.selectExpr(*_padded(table.columns, present)))
+        if folders.base:
+            parts.append(self._scan(table, table.columns, folders.base).drop(WRITE))
         if folders.changes:
             changes = self._scan_changes(table, folders.changes)
-            rows = without_keys(rows, changes, table.key)
+            parts = [without_keys(older, changes, table.key) for older in parts]
             if len(folders.changes) > 1:
                 changes = latest_per_key(changes, table.key, [WRITE])
-            rows = rows.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, WRITE))
-        return rows
+            parts.append(changes.where(f"NOT {DELETED}").drop(DELETED, WRITE))
+        return reduce(DataFrame.union, parts) if parts else self._empty(table.columns)
 
     def last_upsert(self, table: Table) -> DataFrame:
         """The rows that the latest upsert into a table wrote, unless it was replaced since."""
         changes = self._scan_changes(table, self._folders(table).changes[-1:])
-        return changes.where(~F.col(DELETED)).drop(DELETED, WRITE)
+        return changes.where(f"NOT {DELETED}").drop(DELETED, WRITE)
 
     def unused_folders(self) -> list[str]:
         """The superseded and abandoned writes, for a retention policy to dispose of."""
@@ -119,12 +131,14 @@ class Snapshot:
     def _scan(self, table: Table, columns: Columns, folders: Sequence[str]) -> DataFrame:
         columns = {**columns, WRITE: "string"}
         if not folders:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).where("false")
+            return self._empty(columns)
         home = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(ddl(columns)).options(basePath=home, **table.options)
         paths = [f"{home}/{folder}" for folder in folders]
-        return reader.load(paths, table.file_format).select(*columns)
+        return reader.load(paths, table.file_format).selectExpr(*_padded(columns, columns))
+
+    def _empty(self, columns: Columns) -> DataFrame:
+        return self.spark.range(0).selectExpr(*_padded(columns, [])).where("false")
 
     def _scan_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return self._scan(table, {**table.columns, DELETED: "boolean"}, folders)

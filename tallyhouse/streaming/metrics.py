@@ -25,7 +25,7 @@ DAILY_REVENUE = Table(
     },
     ["project", "day"],
 )
-FIRST_PAYMENTS = Table(
+USER_FIRST_PAYMENTS = Table(
     "first_payments",
     {
         "project": "string",
@@ -37,7 +37,7 @@ FIRST_PAYMENTS = Table(
     USER,
 )
 WINDOW_COLUMNS = {"project": "string", "window_start": "timestamp_ntz", "event_name": "string"}
-WINDOWED_EVENTS = Table("windowed_events", {**WINDOW_COLUMNS, **IDS})
+WINDOWED_EVENTS = Table("windowed_events", {**WINDOW_COLUMNS, **IDS}, [*EVENT_WINDOW, *IDS])
 WINDOW_COUNTS = Table(
     "event_window_counts",
     {**WINDOW_COLUMNS, "n_events": "bigint", "n_users": "bigint"},
@@ -57,7 +57,8 @@ def stream_first_payment(
     transactions: DataFrame, store: Store, every: timedelta | None = AT_ONCE
 ) -> StreamingQuery:
     """Keep each user's first payments current. An earlier one that arrives late takes over."""
-    return maintain_aggregate(revenue.first_payments(transactions), store, FIRST_PAYMENTS, every)
+    firsts = revenue.first_payments(transactions)
+    return maintain_aggregate(firsts, store, USER_FIRST_PAYMENTS, every)
 
 
 def stream_event_window_counts(
@@ -80,7 +81,7 @@ def stream_event_window_counts(
             "left_semi",
             spread_by="id",
         )
-        transaction.append(WINDOWED_EVENTS, arrived)
+        transaction.upsert(WINDOWED_EVENTS, arrived)
         counts = messages.event_window_counts(arrived.unionByName(seen_before))
         transaction.upsert(WINDOW_COUNTS, counts)
 

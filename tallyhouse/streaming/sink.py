@@ -51,7 +51,7 @@ def start_stream(
 def maintain_aggregate(
     aggregate: DataFrame, store: Store, table: Table, every: timedelta | None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by upserting the groups that each step changes."""
+    """Keep a table equal to a streaming aggregate by upserting the groups that change."""
 
     def upsert_groups(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(table, changed)

@@ -53,9 +53,7 @@ def stream_warehouse_load(
         quarantine(transaction, changes)
         for entity, table in ENTITY_TABLES.items():
             _apply_in_order(transaction, table, of_entity(usable(changes), entity), ARRIVAL_ORDER)
-        sessions, events = transaction.last_upsert(SESSIONS), transaction.last_upsert(EVENTS)
-        marts.patch_event_counts(transaction, sessions, events)
-        marts.patch_payment_marts(transaction, sessions)
+        marts.patch_marts(transaction)
 
     return start_stream(lines, warehouse, "staged_changes", load, every)
 
@@ -65,7 +63,7 @@ def stream_events(
 ) -> StreamingQuery:
     """Upsert events from a stream of JSON messages, the greatest offset of each event winning.
 
-    `messages` has `message_offset`, `received_at` and `payload`, as a message broker provides.
+    `messages` has `message_offset`, `received_at` and `payload`, as `messages_from_kafka` gives.
     Bad messages are set aside with their reason.
     """
 

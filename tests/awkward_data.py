@@ -16,9 +16,8 @@ PROJECTS = ["shop_north", "shop_north", "shop_north", "Shop_north", "", "ü/=%"]
 SOURCES = ["shop_north_one", "shop_north_two", "Shop_north", "", "ü/=%"]
 USERS = [7, 7, 7, 8, -1, 2**63 - 1]
 PAGE_IDS = [1, 2, 3, -4, 2**62 + 1]
-NAMES = ["page_view", "add_to_cart", "checkout"] * 4 + [
-    *["", " ", "NA", "null", "007", "\\N", "\\\\N", "Page_View", 'a,"b"', "x\r\ny", "👍" * 50],
-]
+NAMES = ["page_view", "add_to_cart", "checkout"] * 4
+NAMES += ["", " ", "NA", "null", "007", "\\N", "\\\\N", "Page_View", 'a,"b"', "x\r\ny", "👍" * 50]
 CURRENCIES = ["USD", "USD", "EUR", "EU", "PLN", "usd", "XAU"]
 AMOUNTS = ["10", "10", "0", "-3.3333", "0.0001", "99999999999999.9999"]
 # The clocks of Europe change just after the first of these, and the others precede query bounds.
@@ -34,13 +33,23 @@ BAD_TEXT = {
     "bigint": ["", "7.0", "7x", "\t7", "7\n", "٧", "9223372036854775808", "1e3", "- 7"],
     "boolean": ["", "maybe", "2", "on", "true\n"],
     "timestamp_ntz": [
-        *["NaT", "2025-02-30 10:00:00", "2025-03-30", "2025-03-30T10:00:00", "2025-3-30 10:00:00"],
-        *["2025-03-30 24:00:00", "2025-03-30 10:00:60", "2025-03-30 10:00:00.", "0000-01-01 00:00:00"],
-        *["2025-03-30 10:00:00.1234567", "2025-03-30 10:00:00Z", "2025-03-30 10:00:00\n"],
+        "NaT",
+        "0000-01-01 00:00:00",
+        "2025-02-30 10:00:00",
+        "2025-03-30",
+        "2025-3-30 10:00:00",
+        "2025-03-30T10:00:00",
+        "2025-03-30 24:00:00",
+        "2025-03-30 10:00:60",
+        "2025-03-30 10:00:00.",
+        "2025-03-30 10:00:00.1234567",
+        "2025-03-30 10:00:00Z",
+        "2025-03-30 10:00:00\n",
     ],
     "string": ["x" * 51],
 }
-JSON_VALUES = [None, "7", 7, 7.0, 7.5, True, [], {}, "", 2**63, -1, "x" * 51, "NaN", [{}, 5]]
+JSON_VALUES = [None, "7", 7, 7.0, 7.5, True, [], {}, "", 2**63, -1, "x" * 51, "NaN"]
+JSON_VALUES += [[{}, 5], [None], [7], [[]], ["{}"], [{"main": "7"}, 5], "{}", "true"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -49,9 +58,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "user_sessions": [(*key, *maker.session()) for key in maker.keys(PROJECTS, 160, 30)],
         "user_events": [(u, i, p, *maker.event()) for p, u, i in maker.keys(PROJECTS, 700, 300)],
-        "user_transactions": [
-            (p, i, u, *maker.payment()) for p, u, i in maker.keys(PROJECTS, 300, 200)
-        ],
+        "user_transactions": maker.transactions(),
         "exchange_rates": maker.rates(),
         "site_pages": [(page, maker.choice(NAMES), ANCHORS[0]) for page in PAGE_IDS],
         "source_sessions": [(*key, *maker.session()) for key in maker.keys(SOURCES, 120, 40)],
@@ -79,12 +86,16 @@ class _Maker(Random):
         return rows + self.choices(rows, k=len(rows) // 5)
 
     def keys(self, owners, tries, n_ids):
-        drawn = [(self.choice(owners), self.choice(USERS), self.randrange(n_ids)) for _ in range(tries)]
-        return list(dict.fromkeys(drawn))
+        pools = owners, USERS, range(n_ids)
+        return list(dict.fromkeys(tuple(map(self.choice, pools)) for _ in range(tries)))
 
     def time(self):
-        offset = timedelta(minutes=10 * self.randrange(8), microseconds=self.choice([0, 0, 0, 1, -1]))
-        return self.choice(ANCHORS) + offset
+        minutes, microseconds = 10 * self.randrange(8), self.choice([0, 0, 0, 1, -1])
+        return self.choice(ANCHORS) + timedelta(minutes=minutes, microseconds=microseconds)
+
+    def time_text(self, time):
+        misspelled = self.choice([f" {time}", f"{time}.5", *BAD_TEXT["timestamp_ntz"]])
+        return self.sometimes(0.06, misspelled, str(time))
 
     def name(self):
         return self.sometimes(0.02, "x" * 51, self.choice(NAMES))
@@ -104,6 +115,10 @@ class _Maker(Random):
         success = self.choice([True, True, True, False, False, None])
         return self.time(), Decimal(self.choice(AMOUNTS)), self.choice(CURRENCIES), success
 
+    def transactions(self):
+        rows = [(p, i, u, *self.payment()) for p, u, i in self.keys(PROJECTS, 300, 200)]
+        return rows + [(project, id_ + 1000, *rest) for project, id_, *rest in rows[:20]]
+
     def rates(self):
         days = sorted({(anchor + timedelta(hours=h)).date() for anchor in ANCHORS for h in (0, 1)})
         codes = ["USD", "EUR", "EU", "PLN", "CHF"]
@@ -133,7 +148,8 @@ class _Maker(Random):
             row = (*ids, project, *self.event())
         columns = ENTITIES[entity]
         text = {name: self.spelled(value, columns[name]) for name, value in zip(columns, row)}
-        batch_end = self.choice(ANCHORS[:3]) + timedelta(minutes=self.choice([0, 10, 20, 35, 60, 90]))
+        minutes = self.choice([0, 10, 20, 35, 60, 90])
+        batch_end = self.choice(ANCHORS[:3]) + timedelta(minutes=minutes)
         entity = self.sometimes(0.02, "Sessions", entity)
         return number, batch_end, entity, project, *map(text.get, CHANGE_FIELDS)
 
@@ -152,9 +168,8 @@ class _Maker(Random):
 
     def message(self, offset):
         name, page, time = self.event()
-        created_at = self.sometimes(0.05, self.choice([f" {time}", *BAD_TEXT["timestamp_ntz"]]), str(time))
         key = self.choice(USERS), self.randrange(295, 310), self.choice(PROJECTS)
-        payload = dict(zip(ENTITIES["events"], (*key, name, page, created_at)))
+        payload = dict(zip(ENTITIES["events"], (*key, name, page, self.time_text(time))))
         return offset, self.time(), self.json_text(payload)
 
     def response(self, number):
@@ -177,7 +192,7 @@ class _Maker(Random):
         start = self.choice([datetime(2025, 3, 19, 22), datetime(2025, 3, 29, 22)])
         hours = self.choice([0, 1, 2, 3, 4, 6, 31, 57])
         time = start + timedelta(hours=hours, seconds=self.choice([0, 0, 1, 3599]))
-        text = self.sometimes(0.06, self.choice([f"{time}.5", *BAD_TEXT["timestamp_ntz"]]), str(time))
+        text = self.time_text(time)
         odd = [None, None, float("nan"), float("inf"), float("-inf")]
         temp, feels, low, high, speed = [
             self.sometimes(0.15, self.choice(odd), self.choice([-20.0, 0.0, 0.5, 3.25, 10.5, 40.0]))

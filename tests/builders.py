@@ -13,9 +13,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
+from tallyhouse.operators.skew import HOT_ROWS_SETTING
 from tallyhouse.schemas import STAGED_CHANGES, Columns, ddl
 from tallyhouse.sources.dataset import TABLES
 
+# Takes the paths meant for large data: hot keys are sliced and lookups are salted. The zone changes
+# its clocks within the data, which must not matter.
+AS_IF_LARGE = {
+    HOT_ROWS_SETTING: "0",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Europe/Warsaw",
+}
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -110,7 +120,7 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(owner: object, name: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+def stopping_at(owner, name: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
     """Stop the job in a `with` block just before, or just after, the given call of a function."""
     original, calls = getattr(owner, name), count(1)
 

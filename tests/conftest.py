@@ -4,12 +4,10 @@ import os
 
 import pytest
 
-from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
-from tallyhouse.operators.skew import HOT_ROWS_SETTING
 from tallyhouse.session import start_session
 from tallyhouse.sources.store import Store
 from tests.awkward_data import awkward_tables
-from tests.builders import settings, write_tables
+from tests.builders import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,17 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: hot keys are sliced and lookups are salted.
-
-    The session also gets a zone that changes its clocks within the data, which must not matter.
-    """
-    large = {
-        HOT_ROWS_SETTING: "0",
-        BROADCAST_BYTES_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Europe/Warsaw",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

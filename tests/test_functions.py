@@ -1,5 +1,6 @@
 """Strict casts, strict JSON, zoneless times and exact money."""
 
+import json
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal, localcontext
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import times
 from tallyhouse.functions.casts import cast_padded
 from tallyhouse.functions.numbers import times_count
-from tallyhouse.functions.strict_json import json_integer, json_string, with_json_object
+from tallyhouse.functions.strict_json import is_disguised, with_json_object
 from tests.awkward_data import BAD_TEXT
 from tests.builders import frame, settings
 from tests.compare import assert_rows
@@ -46,22 +47,15 @@ def test_only_one_complete_and_well_typed_object_is_decoded(spark):
     assert_rows(with_json_object(text, "text", "n bigint, x double", "value"), expected.items())
 
 
-def test_variants_keep_their_json_type(spark):
-    expected = {
-        '"7"': ("7", None),
-        '"\\u00e9\\n"': ("é\n", None),
-        "7": (None, 7),
-        "-9223372036854775808": (None, -(2**63)),
-        **dict.fromkeys(["7.0", "7e0", "9223372036854775808", "true", "null", "[7]"], (None, None)),
-    }
-    rows = [(value, f'{{"v":{value}}}') for value in expected]
+def test_values_of_other_types_do_not_pass_for_strings(spark):
+    others = ["7", "-0.5", "1e999", "true", "false", "[7]", "{}", '{"v":1,"v":2}']
+    strings = [json.dumps(text) for text in [*others, "", "plain", "null"]]
+    expected = dict.fromkeys(others, True) | dict.fromkeys([*strings, "null"], False)
+    rows = [(value, f'{{"w":1,"w":2,"v":{value}}}') for value in expected]
     text = frame(spark, {"value": "string", "text": "string"}, rows)
-    field = F.col("object.v")
-    decoded = with_json_object(text, "text", "v variant", "object")
-    assert_rows(
-        decoded.select("value", json_string(field), json_integer(field)),
-        [(value, *typed) for value, typed in expected.items()],
-    )
+    decoded = with_json_object(text, "text", "v string", "object")
+    disguised = is_disguised(F.col("object.v"), "text", "v")
+    assert_rows(decoded.select("value", disguised), expected.items())
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Warsaw", "Asia/Kathmandu"])

@@ -19,6 +19,7 @@ from tallyhouse.jobs.warehouse import (
 )
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.store import Store, Transaction
+from tallyhouse.tables import STORED_TABLES
 from tests.builders import (
     at,
     event,
@@ -176,9 +177,8 @@ def test_landing_a_project_clears_both_its_raw_tables_and_no_other_project(store
 
 def test_quarantined_lines_keep_their_text_and_list_every_fault(store):
     # A deliberately corrupted line, made up for this test.
-    line = staged_line(
-        1, "10:10", "sessions", session(1, 1, "10:00", "10:05"), user_id=" 007", id="1.0", active=None
-    )
+    text = {"user_id": " 007", "id": "1.0", "active": None}
+    line = staged_line(1, "10:10", "sessions", session(1, 1, "10:00", "10:05"), **text)
     upserts.quarantine_invalid_lines(store, lines(store, line))
     assert_rows(store.read(QUARANTINE).drop("source_id"), [(*line, "uncastable:id,null:active")])
 
@@ -207,7 +207,8 @@ def test_a_patch_reports_a_row_that_another_users_new_session_changed(warehouse)
     ]
     for number, (row, expected) in enumerate(steps):
         staged = lines(warehouse, staged_line(number, "13:00", "sessions", row))
-        assert_rows(upserts.incremental_mart_refresh(warehouse, staged).drop("project", "id"), expected)
+        changes = upserts.incremental_mart_refresh(warehouse, staged)
+        assert_rows(changes.drop("project", "id"), expected)
     assert warehouse.read(marts.SESSION_ANALYTICS).isEmpty()
     assert_rows(warehouse.read(marts.FIRST_PAYMENTS), [(6, "shop", 1, at("08:00"))])
 
@@ -215,8 +216,9 @@ def test_a_patch_reports_a_row_that_another_users_new_session_changed(warehouse)
 def test_hand_fed_rows_that_break_a_constraint_are_all_refused(warehouse):
     rows = [transaction(7, 7, "10:00", 1), transaction(7, 7, "10:00", 2, "ELEVEN_LONG")]
     rows += [("shop", 8, 8, None, Decimal(1), "USD", None), transaction(9, 9, "10:00", 1)]
+    faulty = frame(warehouse.spark, schemas.TRANSACTIONS, rows)
     with pytest.raises(maintenance.ConstraintError) as refusal:
-        maintenance.load_table(warehouse, TRANSACTIONS, frame(warehouse.spark, schemas.TRANSACTIONS, rows))
+        maintenance.load_table(warehouse, TRANSACTIONS, faulty)
     for breach in ["primary_key", "not_null on created_at", "max_length on currency"]:
         assert f"1 of {breach}" in str(refusal.value)
     assert_rows(warehouse.read(TRANSACTIONS), TABLES["user_transactions"])
@@ -225,9 +227,9 @@ def test_hand_fed_rows_that_break_a_constraint_are_all_refused(warehouse):
 def test_compaction_changes_no_row_and_keeps_the_marts_current(warehouse, data):
     load.warehouse_load(data.project_sources, warehouse, at("10:10"))
     before = content(warehouse)
-    maintenance.compact_warehouse(warehouse)
+    maintenance.compact_tables(warehouse, STORED_TABLES.values())
     compacted = warehouse.snapshot()
     assert content(warehouse) == before
-    assert not compacted.has_upserts(EVENTS)
+    assert not compacted.is_fragmented(EVENTS)
     marts.refresh_stale_marts(warehouse)
     assert warehouse.snapshot().version == compacted.version

@@ -57,7 +57,8 @@ def rates(spark):
 
 
 def test_events_count_up_to_the_last_activity_to_the_microsecond(spark, sessions):
-    rows = [event(1, n, time) for n, time in enumerate(["10:00", "10:20", "10:20:00.000001", "10:26"])]
+    times = ["10:00", "10:20", "10:20:00.000001", "10:26"]
+    rows = [event(1, n, time) for n, time in enumerate(times)]
     rows += [event(2, 1, "12:05"), event(1, 1, "10:10", "game"), event(9, 1, "10:10", "game")]
     assert_rows(
         marts.user_sessions_with_events_count(sessions, frame(spark, schemas.EVENTS, rows)),
@@ -101,11 +102,11 @@ def test_the_session_scope_takes_first_payments_from_inside_the_session(
 
 
 def test_the_two_first_payments_of_an_id_can_go_to_different_users(spark, rates):
-    sessions = [session(user, 1, "10:00", "11:00") for user in (1, 2, 3)]
+    rows = [session(user, 1, "10:00", "11:00") for user in (1, 2, 3)]
     payments = [transaction(user, 1, "10:10", 10, "EUR") for user in (2, 3)]
     payments.append(transaction(1, 1, "10:20", 1))
     result = marts.session_analytics(
-        frame(spark, schemas.SESSIONS, sessions), frame(spark, schemas.TRANSACTIONS, payments), rates
+        frame(spark, schemas.SESSIONS, rows), frame(spark, schemas.TRANSACTIONS, payments), rates
     )
     assert_rows(
         result.drop("project", "id"),

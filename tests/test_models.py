@@ -78,22 +78,25 @@ def test_purchase_model_beats_the_base_rate_and_can_be_loaded_again(spark, large
     scored, labelled = result.toPandas(), ask(large_data, LABELLED_SESSIONS)
     base_rate = labelled.paid[labelled.created_at < TRAINING_CUTOFF].mean()
     assert area_under_roc(scored.probability, scored.paid) >= 0.69
-    assert ((scored.probability - scored.paid) ** 2).mean() < ((base_rate - scored.paid) ** 2).mean()
+    errors = [((guess - scored.paid) ** 2).mean() for guess in (scored.probability, base_rate)]
+    assert errors[0] < errors[1]
 
     data, classifier = Dataset(spark, large_data), purchases.PURCHASE_CLASSIFIER
     model = classifier.load(spark, f"{tmp_path}/session_purchase_model")
     features = purchases.purchase_features(data.sessions, data.events, data.transactions)
     later = features.where(F.col("created_at") >= instant(TRAINING_CUTOFF))
-    assert_rows(classifier.score(model, later, "probability").select(result.columns), rows_of(result))
+    rescored = classifier.score(model, later, "probability")
+    assert_rows(rescored.select(result.columns), rows_of(result))
 
 
 def test_purchase_features_ignore_the_payments_of_the_session_itself(spark):
     sessions = frame(spark, schemas.SESSIONS, [session(1, 1, "10:00", "10:20")])
     events = frame(spark, schemas.EVENTS, [event(1, 1, "10:05", name="checkout")])
     before = [transaction(1, 1, "09:59:59.999999", 5)]
+    since = [transaction(1, 2, "10:00", 5), transaction(1, 3, "11:00", 5)]
     unpaid, paid = (
         purchases.purchase_features(sessions, events, frame(spark, schemas.TRANSACTIONS, rows))
-        for rows in [before, [*before, transaction(1, 2, "10:00", 5), transaction(1, 3, "11:00", 5)]]
+        for rows in [before, before + since]
     )
     assert (unpaid.first().paid, paid.first().paid) == (False, True)
     assert rows_of(paid.drop("paid")) == rows_of(unpaid.drop("paid"))
@@ -208,12 +211,13 @@ def test_a_card_tester_stands_out_by_failures(spark):
         frame(spark, schemas.EVENTS, []),
         frame(spark, schemas.TRANSACTIONS, ordinary + testing),
     )
-    assert_rows(scores.where("unusual").select("user_id", "main_signal"), [(99, "failures_per_day")])
+    flagged = scores.where("unusual").select("user_id", "main_signal")
+    assert_rows(flagged, [(99, "failures_per_day")])
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    ("query", "estimate", "other_columns"),
+    ("query", "estimate", "rest_sql"),
     [
         (predictions.session_purchase_model, "probability", LATER_LABELS),
         (predictions.payment_failure_model, "failure_probability", LATER_OUTCOMES),
@@ -222,7 +226,7 @@ def test_a_card_tester_stands_out_by_failures(spark):
     ],
     ids=["purchases", "failures", "segments", "forecast"],
 )
-def test_every_awkward_row_gets_a_finite_estimate(spark, awkward_data, query, estimate, other_columns):
+def test_every_awkward_row_gets_a_finite_estimate(spark, awkward_data, query, estimate, rest_sql):
     result = query(spark, awkward_data)
-    assert_matches_sql(result.drop(estimate), other_columns, awkward_data)
+    assert_matches_sql(result.drop(estimate), rest_sql, awkward_data)
     assert np.isfinite(result.select(estimate).toPandas()[estimate]).all()

@@ -27,10 +27,9 @@ def test_the_kernel_gives_the_median_of_the_other_times_in_reach(series, reach):
 
 def test_blocks_and_batches_do_not_show_in_the_result(spark):
     random, radius = Random(3), timedelta(minutes=5)
-    rows = [
-        (random.choice("aab"), at("10:00") + timedelta(minutes=random.randrange(99)), random.random())
-        for _ in range(200)
-    ] + [("alone", at("10:00"), 1.0)]
+    times = [at("10:00") + timedelta(minutes=random.randrange(99)) for _ in range(200)]
+    rows = [(random.choice("aab"), time, random.random()) for time in times]
+    rows.append(("alone", at("10:00"), 1.0))
 
     def expected(key, time, value):
         near = [v for k, t, v in rows if k == key and t != time and abs(t - time) <= radius]

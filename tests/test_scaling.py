@@ -86,9 +86,13 @@ def test_the_load_window_reaches_the_scan(spark, small_data):
     assert "LessThan(updated_at,2025-04-01T20:00)" in plan
 
 
-@pytest.mark.parametrize("name", ["weather_local_series", "late_event_report"])
-def test_json_is_parsed_once(spark, small_data, name):
-    assert plan_of(QUERIES[name](spark, small_data)).count("from_json") == 1
+@pytest.mark.parametrize(
+    ("name", "field"), [("weather_local_series", "humidity"), ("late_event_report", "page_id")]
+)
+def test_json_is_decoded_once_and_never_again_for_a_filter(spark, small_data, name, field):
+    plan = plan_of(QUERIES[name](spark, small_data))
+    assert plan.count(f"StructField({field},") == 1
+    assert not any("from_json" in line for line in plan.splitlines() if "Condition :" in line)
 
 
 @pytest.mark.usefixtures("as_if_large")

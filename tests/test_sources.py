@@ -1,4 +1,4 @@
-"""The CSV stage and the project databases."""
+"""The CSV stage, the project databases and the message broker."""
 
 import csv
 from datetime import timedelta
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.jobs.load import extract_to_stage
 from tallyhouse.plans.extraction import Entities, project_tag, recent_changes
+from tallyhouse.sources.broker import messages_from_kafka
 from tallyhouse.sources.jdbc import JdbcSource, project_databases
 from tallyhouse.sources.stage import csv_stage_read_typed, csv_stage_write
 from tests.builders import at, frame, session, source_event
@@ -29,8 +30,9 @@ def test_any_text_and_nulls_survive_the_stage(spark, tmp_path):
     pieces = ["\\", "N", '"', ",", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "é", "👍", "5c", "00"]
     names = [None, "", "\\N", "\\\\N", "event_name", "007", "x" * 100_000]
     names += ["".join(random.choices(pieces, k=random.randrange(1, 6))) for _ in range(3000)]
+    sources = ["a", "A", "", "\\N", "ü/="]
     rows = [
-        source_event(-(2**63), n, "10:00:00.000001", random.choice(["a", "A", "", "\\N", "ü/="]), name)
+        source_event(-(2**63), n, "10:00:00.000001", random.choice(sources), name)
         for n, name in enumerate(names)
     ] + [("a", None, None, None, None, None)]
     events = sources_of(spark, [], rows).events
@@ -39,7 +41,8 @@ def test_any_text_and_nulls_survive_the_stage(spark, tmp_path):
 
 
 def test_staged_files_are_ordinary_csv_apart_for_each_source(spark, tmp_path):
-    rows = [source_event(1, 1, "10:00", source, 'a,"b"\nc') for source in ["shop_north_main", "game"]]
+    sources = ["shop_north_main", "game"]
+    rows = [source_event(1, 1, "10:00", source, 'a,"b"\nc') for source in sources]
     csv_stage_write(spark, {"events": sources_of(spark, [], rows).events}, str(tmp_path), "all")
     (file,) = tmp_path.glob("all/events/*/source=shop_north_main/*.csv")
     with file.open(newline="") as text:
@@ -56,10 +59,13 @@ def test_an_extract_replaces_its_own_window_and_no_other(spark, tmp_path):
     first, second = (extract_to_stage(sources, root, at(end)) for end in ["10:10", "10:20"])
 
     def staged_ids(batch_id: str, entity: str = "events") -> list[int]:
-        return sorted(row.id for row in csv_stage_read_typed(spark, root, entity, batch_id).collect())
+        staged = csv_stage_read_typed(spark, root, entity, batch_id)
+        return sorted(row.id for row in staged.collect())
 
-    assert (staged_ids(first), staged_ids(second), staged_ids(first, "sessions")) == ([1, 2], [3], [])
-    extract_to_stage(sources_of(spark, [], [source_event(1, 9, "10:05", "game")]), root, at("10:10"))
+    assert (staged_ids(first), staged_ids(second)) == ([1, 2], [3])
+    assert staged_ids(first, "sessions") == []
+    corrected = sources_of(spark, [], [source_event(1, 9, "10:05", "game")])
+    extract_to_stage(corrected, root, at("10:10"))
     assert (staged_ids(first), staged_ids(second)) == ([9], [3])
 
 
@@ -100,3 +106,14 @@ def test_a_busy_user_is_shared_by_the_connections_and_the_window_is_pushed(spark
     shares = recent.events.groupBy(F.spark_partition_id()).count()
     assert_rows(shares.select("count"), [(100,)] * 4)
     assert "*GreaterThanOrEqual(CREATED_AT,2025-05-14T09:10)" in plan_of(recent.events)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_kafka_records_get_unique_ordered_offsets_and_utc_times(spark):
+    records = spark.sql(
+        """SELECT *, TIMESTAMP '2025-05-14 10:00:00Z' AS timestamp, encode('{}', 'utf-8') AS value
+           FROM VALUES (0, 5L), (1, 5L), (0, 6L) AS records(partition, offset)"""
+    )
+    offsets, times, payloads = zip(*messages_from_kafka(records).collect())
+    assert offsets[0] < offsets[1] < offsets[2]
+    assert (set(times), set(payloads)) == ({at("10:00")}, {"{}"})

@@ -76,7 +76,8 @@ def test_all_six_patched_marts_equal_recomputed_ones(spark, tmp_path):
         arrivals.drain()
     store = Store(spark, arrivals.output)
     patched = store.snapshot()
-    assert patched.has_upserts(marts.EVENT_COUNTS) and patched.has_upserts(marts.SESSION_ANALYTICS)
+    assert patched.is_fragmented(marts.EVENT_COUNTS)
+    assert patched.is_fragmented(marts.SESSION_ANALYTICS)
     marts.refresh_marts(store)
     for mart in marts.MARTS:
         assert_rows(patched.read(mart), rows_of(store.read(mart)))
@@ -98,9 +99,10 @@ def test_an_event_corrected_to_another_day_leaves_its_old_session(spark, tmp_pat
 
 def test_each_bad_message_is_quarantined_once_with_its_reason(spark, awkward_data, store):
     QUERIES["stream_event_upsert"](spark, awkward_data, store.root)
+    decoded = definition("decoded_messages")
     assert_matches_sql(
         store.read(warehouse.REJECTED_MESSAGES).select("message_offset", "reason"),
-        f"SELECT message_offset, reason FROM ({definition('decoded_messages')}) WHERE reason NOTNULL",
+        f"SELECT message_offset, reason FROM ({decoded}) WHERE reason NOTNULL",
         awkward_data,
     )
 
@@ -116,5 +118,5 @@ def test_a_stream_on_an_interval_keeps_taking_new_files(spark, tmp_path, store):
         query.processAllAvailable()
     finally:
         query.stop()
-    stored = store.read(metrics.FIRST_PAYMENTS)
+    stored = store.read(metrics.USER_FIRST_PAYMENTS)
     assert_matches_sql(stored, definition("stream_first_payment"), arrivals.data_dir)

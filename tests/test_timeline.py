@@ -13,8 +13,8 @@ from tests.builders import at, frame, settings
 from tests.compare import assert_rows
 
 POINT_COLUMNS = {"key": "bigint", "id": "bigint", "created_at": "timestamp_ntz", "value": "bigint"}
-SPAN_COLUMNS = {"key": "bigint", "span": "bigint", "since": "timestamp_ntz", "until": "timestamp_ntz"}
 SPAN = Span("since", "until")
+SPAN_COLUMNS = {"key": "bigint", "span": "bigint", **dict.fromkeys(SPAN, "timestamp_ntz")}
 
 random = Random(5)
 
@@ -89,7 +89,8 @@ def test_measures_cover_exactly_the_points_inside_each_span(spans, points, pick,
         picked = found[place][1] if found else None
         return span[1], len(found), sum(point[3] or 0 for point in found), picked
 
-    measures = {"n": tally(), "sum": total(F.col("value")), "one": pick(F.struct("created_at", "id"))}
+    point = F.struct("created_at", "id")
+    measures = {"n": tally(), "sum": total(F.col("value")), "one": pick(point)}
     result = measure_within(spans, points, ["key"], SPAN, measures, keep=["span"])
     assert_rows(result.select("span", "n", "sum", "one.id"), map(expected, SPANS))
 

@@ -5,7 +5,7 @@ The service's address, key and answers are made up for the tests.
 
 import io
 import json
-from datetime import date, datetime
+from datetime import date
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
@@ -26,7 +26,7 @@ PLACE = {"lat": 0.0001, "lon": -27.5}
 BODY = json.dumps(
     {
         "weather": [{"main": "Clouds", "description": "thin cloud"}],
-        "main": {"temp": 11.5, "feels_like": 10.2, "temp_min": 10.9, "temp_max": 12, "pressure": 990},
+        "main": dict(temp=11.5, feels_like=10.2, temp_min=10.9, temp_max=12, pressure=990),
         "wind": {"speed": 4.1, "deg": 320, "gust": 7.3},
         "dt": 1747266900,
     }
@@ -89,7 +89,8 @@ def test_fetched_answers_are_stored_and_then_reach_the_series_or_the_rejects(sto
     locations = frame(store.spark, schemas.WEATHER_LOCATIONS, places)
 
     def transport(poll, attempt):
-        return Answer(200, BODY) if (poll["location"], attempt) == ("good", 2) else Answer(500, "no")
+        answers = poll["location"] == "good" and attempt == 2
+        return Answer(200, BODY) if answers else Answer(500, "no")
 
     answers = weather.fetch_weather(store, locations, at("+00:00"), transport, Retries(3, 0))
     assert_rows(answers.select("location", "attempts"), [("good", 2), ("down", 3)])
@@ -108,7 +109,7 @@ def test_without_a_configured_service_no_call_is_made_and_every_row_says_so(spar
 
 
 def test_a_series_can_be_projected_in_any_zone(spark):
-    responses = frame(spark, schemas.WEATHER_RESPONSES, [(1, "here", datetime(2025, 1, 1), 200, BODY)])
+    responses = frame(spark, schemas.WEATHER_RESPONSES, [(1, "here", at("+00:00"), 200, BODY)])
     parsed = observations.weather_parse(responses)
     assert_rows(
         observations.weather_temperature(parsed, "Europe/Helsinki"),
