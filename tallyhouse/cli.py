@@ -7,23 +7,24 @@ no answer for a location, so that the scheduler can raise an alert.
 import argparse
 import inspect
 import json
+import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import EPOCH, HOUR, instant
+from tallyhouse.functions.times import HOUR, instant, latest_multiple, zoneless
 from tallyhouse.jobs import load, maintenance, marts, weather
-from tallyhouse.plans.extraction import LOAD_PERIOD, Entities
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import start_session
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.extraction import LOAD_PERIOD, Entities
 from tallyhouse.sources.jdbc import JdbcSource, project_databases
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.weather_service import HttpTransport
+from tallyhouse.sources.weather_service import CONNECTIONS, HttpTransport, weather_fetch
 from tallyhouse.tables import STORED_TABLES
 
 PARTLY_REJECTED = 3
@@ -32,8 +33,7 @@ HAND_FED = ["user_transactions", "exchange_rates", "site_pages"]
 
 def utc_time(text: str) -> datetime:
     """An ISO time as zoneless UTC. One without a zone is taken to be in UTC."""
-    moment = datetime.fromisoformat(text)
-    return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
+    return zoneless(datetime.fromisoformat(text))
 
 
 def minutes(text: str) -> timedelta:
@@ -67,7 +67,7 @@ def load_window(
     lookback: timedelta = LOAD_PERIOD,
 ) -> int:
     """Load one window, by default the last full ten minutes, and refresh the marts."""
-    target, end = Store(spark, store), end or _last_multiple(LOAD_PERIOD)
+    target, end = Store(spark, store), end or latest_multiple(LOAD_PERIOD)
     rejected = load.warehouse_load(_open_sources(spark, sources), target, end, lookback)
     return _report(rejected, "project", "entity", "reason")
 
@@ -118,10 +118,14 @@ def unused_folders(spark: SparkSession, store: str) -> int:
     return 0
 
 
-def poll_weather(spark: SparkSession, data_dir: str, url: str, store: str) -> int:
+def poll_weather(
+    spark: SparkSession, data_dir: str, url: str, store: str, connections: int = CONNECTIONS
+) -> int:
     """Fetch this hour's weather for the locations of a data folder and add it to the series."""
     target, locations = Store(spark, store), Dataset(spark, data_dir).locations
-    answers = weather.fetch_weather(target, locations, _last_multiple(HOUR), HttpTransport(url))
+    hour, transport = latest_multiple(HOUR), HttpTransport(url)
+    polls = weather_fetch(locations, hour, transport, connections=connections)
+    answers = weather.store_polls(target, polls)
     weather.weather_ingest(target, answers)
     return _report(answers.where(F.col("outcome") != "ok"), "outcome", "status", "error")
 
@@ -155,6 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     function, result_folder = options.pop("function"), options.pop("result", None)
     outcome = function(spark or start_session(f"tallyhouse {function.__name__}"), **options)
     if not isinstance(outcome, DataFrame):
@@ -195,11 +201,6 @@ def _open_sources(spark: SparkSession, sources: str) -> Entities:
     return project_databases(spark, databases)
 
 
-def _last_multiple(period: timedelta) -> datetime:
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    return now - (now - EPOCH) % period
-
-
 def _report(failures: DataFrame, *by: str) -> int:
     if failures.isEmpty():
         return 0

@@ -4,7 +4,7 @@ Spark's `date_trunc`, `date_format` and `unix_micros` pass through the session t
 shifts the times that fall into a daylight-saving gap. Nothing here depends on that zone.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,15 +15,25 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 
 
+def zoneless(moment: datetime) -> datetime:
+    """A moment as zoneless UTC. One without a zone is taken to be in UTC already."""
+    return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
+
+
+def latest_multiple(period: timedelta) -> datetime:
+    """The present time, cut down to a multiple of the period."""
+    now = zoneless(datetime.now(timezone.utc))
+    return now - (now - EPOCH) % period
+
+
 def instant(moment: datetime) -> Column:
     """A zoneless timestamp literal. A moment with a zone is converted to UTC."""
-    in_utc = moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
-    return F.lit(in_utc.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{zoneless(moment)}'")
 
 
 def duration(length: timedelta) -> Column:
     """An interval literal."""
-    return F.lit(f"{length // MICROSECOND}E-6").cast("decimal(20,6)").cast("interval second")
+    return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

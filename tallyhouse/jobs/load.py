@@ -36,8 +36,8 @@ from tallyhouse.plans.changes import (
     of_entity,
     usable,
 )
-from tallyhouse.plans.extraction import CHANGE_TIMES, LOAD_PERIOD, Entities, recent_changes
 from tallyhouse.schemas import ENTITIES, KEY
+from tallyhouse.sources.extraction import CHANGE_TIMES, LOAD_PERIOD, Entities, recent_changes
 from tallyhouse.sources.stage import csv_stage_read, csv_stage_write
 from tallyhouse.sources.store import Snapshot, Store, Transaction
 

@@ -145,7 +145,7 @@ def patch_event_counts(
     sessions = transaction.read(SESSIONS)
     replaced_events = transaction.before().read(EVENTS).join(changed_events, KEY, "left_semi")
     both_versions = changed_events.unionByName(replaced_events)
-    moments = transaction.materialize(both_versions.select(*USER, "created_at"))
+    moments = transaction.materialize(both_versions.select(*KEY, "created_at"))
     touched = marts.session_activity(_of_users(sessions, moments), moments)
     scope = transaction.materialize(
         sessions.join(touched.select(KEY).union(changed_sessions.select(KEY)), KEY, "left_semi")

@@ -25,7 +25,7 @@ from tallyhouse.plans.changes import (
     usable,
 )
 from tallyhouse.schemas import IDS, KEY, SESSION_VALUES
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Store, Table, Transaction
 
 SESSION_HISTORY = Table(

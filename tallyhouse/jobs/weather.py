@@ -1,7 +1,7 @@
 """Fetch weather answers and keep them as a temperature series and a wind series, by day."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.casts import cast_whole_seconds
 from tallyhouse.plans import climate, observations
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.schemas import Columns
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Store, Table, Transaction
-from tallyhouse.sources.weather_service import Retries, Transport, weather_fetch
 
 # `fingerprint` is a hash of all seven measures. It pairs a reading's two rows again where one
 # location and time has several readings. `response_id` is null for imported history.
@@ -49,23 +49,12 @@ POLLS = Table(
 
 
 def store_polls(store: Store, polls: DataFrame) -> DataFrame:
-    """Store the final answer of each poll, unparsed, and return these answers as stored."""
+    """Store the final answer of each poll, unparsed, and return these for `weather_ingest`."""
     with store.transaction() as transaction:
         transaction.upsert(POLLS, polls)
     return store.snapshot().last_upsert(POLLS)
 
 
-def fetch_weather(
-    store: Store,
-    locations: DataFrame,
-    polled_at: datetime,
-    transport: Transport,
-    retries: Retries = Retries(),
-) -> DataFrame:
-    """Poll every location for one hour and store the answers, ready for `weather_ingest`."""
-    return store_polls(store, weather_fetch(locations, polled_at, transport, retries))
-
-
 def weather_ingest(store: Store, responses: DataFrame) -> None:
     """Append the usable answers to both series and set the others aside, in one commit."""
     with store.transaction() as transaction:
@@ -114,10 +103,16 @@ def both_series(snapshot: Snapshot) -> DataFrame:
 
 def stored_readings(snapshot: Snapshot) -> DataFrame:
     """The distinct stored readings, both series side by side again, each with its `n_copies`."""
-    pair = ["location", "datetime", "fingerprint"]
-    temperature = snapshot.read(SERIES["temperature"]).groupBy(*pair, *schemas.TEMPERATURE_MEASURES)
-    wind = snapshot.read(SERIES["wind"]).select(*pair, *schemas.WIND_MEASURES).distinct()
-    return temperature.agg(F.count("*").alias("n_copies")).join(wind, pair).drop("fingerprint")
+    pair = ["fingerprint", "location", "datetime"]
+
+    def distinct_rows(metric: str, measures: Columns) -> DataFrame:
+        values = [F.first(name).alias(name) for name in measures]
+        copies = snapshot.read(SERIES[metric]).groupBy(pair)
+        return copies.agg(*values, F.count("*").alias("n_copies"))
+
+    temperature = distinct_rows("temperature", schemas.TEMPERATURE_MEASURES)
+    wind = distinct_rows("wind", schemas.WIND_MEASURES).drop("n_copies")
+    return temperature.join(wind, pair).drop("fingerprint")
 
 
 def compact_series(store: Store) -> DataFrame:

@@ -7,7 +7,7 @@ from tallyhouse.functions.times import day_of, seconds_between
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.audience import user_history
 from tallyhouse.schemas import USER
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.scratch import Scratch
 
 # The signals of one trait rise together in any keen user, so only the strongest of them counts.
 TRAITS = {

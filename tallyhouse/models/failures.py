@@ -10,7 +10,7 @@ from tallyhouse.models.classifier import Classifier
 from tallyhouse.operators.timeline import as_of, latest, tally
 from tallyhouse.plans.currency import with_latest_usd_value
 from tallyhouse.schemas import KEY, USER
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 FAILURE_CLASSIFIER = Classifier(
     ["project", "currency", "log_usd", "has_rate", "follows", "earlier_failure_odds"], "failed"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, epoch_periods, instant
 from tallyhouse.plans.climate import hourly_temperatures
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 HOURS_PER_DAY = 24
 NORMAL_DAYS = 10

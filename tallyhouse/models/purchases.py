@@ -11,7 +11,7 @@ from tallyhouse.operators.spans import measure_at_edges, measure_within
 from tallyhouse.operators.timeline import tally
 from tallyhouse.plans.marts import ACTIVITY, LIFETIME, successful_transactions
 from tallyhouse.schemas import KEY, USER
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 PURCHASE_CLASSIFIER = Classifier(
     [
@@ -43,7 +43,7 @@ def purchase_features(sessions: DataFrame, events: DataFrame, transactions: Data
             "n_carts": tally(name == "add_to_cart"),
             "n_checkouts": tally(name == "checkout"),
         },
-        keep=[*KEY, *ACTIVITY],
+        keep=ACTIVITY,
     )
     seconds = seconds_between(F.col(ACTIVITY.start), F.col(ACTIVITY.end))
     # One imagined payment in four imagined sessions keeps a newcomer's rate moderate.
@@ -79,8 +79,8 @@ def session_purchase_model(
 def _payment_record(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     """Whether each session paid, and its user's sessions and payments strictly before it."""
     payments = successful_transactions(transactions)
-    history = payments.select(*USER, "created_at", F.lit(True).alias("is_payment")).union(
-        sessions.select(*USER, "created_at", F.lit(False))
+    history = payments.select(*KEY, "created_at", F.lit(True).alias("is_payment")).union(
+        sessions.select(*KEY, "created_at", F.lit(False))
     )
     measures = {"n_payments": tally(F.col("is_payment")), "n_sessions": tally(~F.col("is_payment"))}
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import USER
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.scratch import Scratch
 
 TASTES = 48
 HASHED_PAGES = 1 << 13

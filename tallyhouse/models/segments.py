@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.audience import user_history
 from tallyhouse.schemas import USER
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.scratch import Scratch
 from tallyhouse.threads import concurrently
 
 COUNTS = ["n_sessions", "n_events", "n_payments"]

@@ -1,80 +1,84 @@
-"""Find the keys that are too large for one task, and where to cut their timelines.
+"""Find the keys that are too large for one task, and where to cut their rows into slices.
 
 Like Spark's own range partitioner, this looks at a sample in order to divide the work. It only
 decides which task a row goes to: every row is processed, and any division gives the same result.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.sizes import input_bytes
 
 HOT_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 SLICES_PER_PARTITION = 4
-SAMPLE_PER_SLICE = 50
+MAX_SLICES = 1 << 15
+SAMPLE_PER_SLICE = 40
 # What a row of these tables takes in Parquet, roughly. It only sets the size of the sample.
 BYTES_PER_ROW = 16
 UNKNOWN_BYTES = 1 << 62
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class HotKeys(NamedTuple):
-    """Which rows have a hot key, and the 2^n - 1 ascending times at which to cut those keys."""
+    """Which rows have a hot key, and the 2^n - 1 ascending places at which to cut those keys."""
 
     is_hot: Column
-    cuts: Sequence[str]
+    place: Column
+    cuts: Sequence[dict]
 
-    def with_slice(self, rows: DataFrame, time: str, name: str) -> DataFrame:
-        """Add the number of cuts up to each row's time, or 0 if its key is not hot."""
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts up to each row's place, or 0 if its key is not hot."""
+        rows = rows.withColumns({"_place": F.when(self.is_hot, self.place), name: F.lit(0)})
+        cuts_type = ArrayType(rows.schema["_place"].dataType)
+        place, part = F.col("_place"), F.col(name)
         # A bisection: each step compares with the middle cut of the part chosen so far.
-        part = F.col(name)
-        rows = rows.withColumn(name, F.lit(0))
         stride = len(self.cuts) + 1
         while stride > 1:
-            middles = _array_sql(self.cuts[stride // 2 - 1 :: stride], "timestamp_ntz")
-            rows = rows.withColumn(name, F.expr(f"2 * {name} + int({middles}[{name}] <= {time})"))
+            middles = json.dumps(self.cuts[stride // 2 - 1 :: stride])
+            middle = F.from_json(F.lit(middles), cuts_type, EXACT_TIMES)[part]
+            rows = rows.withColumn(name, 2 * part + (place >= middle).cast("int"))
             stride //= 2
-        return rows.withColumn(name, F.when(self.is_hot, part).otherwise(0))
+        return rows.fillna({name: 0}).drop("_place")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], time: str) -> HotKeys | None:
-    """The hot keys and the cuts for their timelines, or None if no key is hot.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
+    """The hot keys and where to cut them along the `order` columns, or None if no key is hot.
 
-    A key is hot if it would fill half a shuffle partition and has more rows than the setting
-    `spark.tallyhouse.hotKeyRows`. The cuts are quantiles of the time, so a slice holds a fraction
-    of a partition even where traffic comes in a burst. Both lists are bounded by the number of
-    shuffle partitions, not by the data.
+    A key is hot if it would fill about half a shuffle partition and has more rows than the setting
+    `spark.tallyhouse.hotKeyRows`. The cuts are quantiles, so a slice holds a fraction of a
+    partition even where rows come in a burst. The sample, the keys and the cuts are all bounded by
+    the number of shuffle partitions, not by the data.
     """
     settings = rows.sparkSession.conf
     hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
     n_bytes = input_bytes(rows)
     n_rows = n_bytes // BYTES_PER_ROW if n_bytes < UNKNOWN_BYTES else rows.count()
     if n_rows <= hot_rows:
         return None
 
-    n_slices = 1 << (n_partitions * SLICES_PER_PARTITION - 1).bit_length()
+    wanted_slices = int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
+    n_slices = min(1 << (wanted_slices - 1).bit_length(), MAX_SLICES)
     fraction = min(1.0, n_slices * SAMPLE_PER_SLICE / n_rows)
-    key = f"xxhash64({', '.join(keys)})"
-    shares = _array_sql([number / n_slices for number in range(1, n_slices)], "double")
-    # The sample is bounded, and one task sketches it faster than it merges a sketch per file.
-    sample = rows.sample(fraction, seed=1).selectExpr(f"{key} AS key", f"{time} AS time")
+    key, place = F.xxhash64(*keys), F.struct(*order)
+    quantiles = F.expr(
+        f"transform(sequence(1, {n_slices - 1}), i -> get(places, int(i * n div {n_slices})))"
+    )
     n_sampled, largest_keys, cuts = (
-        sample.repartition(1)
-        .selectExpr(
-            "count(*)",
-            f"approx_top_k(key, {2 * n_partitions}, {min(8 * n_slices, 1_000_000)})",
-            f"CAST(percentile_approx(time, {shares}, {4 * n_slices}) AS array<string>)",
+        rows.sample(fraction, seed=1)
+        .agg(
+            F.count("*").alias("n"),
+            F.call_function("approx_top_k", key, F.lit(n_slices), F.lit(8 * n_slices)).alias("top"),
+            F.sort_array(F.collect_list(place)).alias("places"),
         )
+        .select("n", "top", F.to_json(quantiles, EXACT_TIMES))
         .first()
     )
-    least = max(hot_rows * fraction, n_sampled / (2 * n_partitions))
-    hot_keys = [f"{item}L" for item, count in largest_keys if count > least]
-    return HotKeys(F.expr(f"{key} IN ({', '.join(hot_keys)})"), cuts) if hot_keys else None
-
-
-def _array_sql(values: Sequence, data_type: str) -> str:
-    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<{data_type}>)"
+    least = max(hot_rows * fraction, 2 * n_sampled / n_slices)
+    hot_keys = [item for item, count in largest_keys if count > least]
+    return HotKeys(key.isin(hot_keys), place, json.loads(cuts)) if hot_keys else None

@@ -4,7 +4,8 @@ A join on the user with a range condition compares every span of a user with eve
 user in one task. These operators sweep a shared timeline instead, so their work is linear in the
 input and output however long the spans are, however they overlap and however hot a key is.
 
-Spans include both ends. One that ends before it starts is empty.
+Spans include both ends, and one that ends before it starts is empty. Spans and points each have
+an `id` that is unique within their key, and a point's time is its `created_at`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,7 +39,6 @@ def measure_at_edges(
     span: Span,
     measures: Mapping[str, Measure],
     *,
-    point_time: str = "created_at",
     ahead: bool = False,
 ) -> DataFrame:
     """Two rows per span, with the running measures as the sweep enters it and as it leaves it.
@@ -51,14 +51,7 @@ def measure_at_edges(
         "_edge", F.when(past_span, F.col(exit_)).otherwise(F.col(entry))
     )
     return as_of(
-        probes,
-        points,
-        keys,
-        measures,
-        probe_time="_edge",
-        point_time=point_time,
-        inclusive=past_span,
-        ahead=ahead,
+        probes, points, keys, measures, probe_time="_edge", inclusive=past_span, ahead=ahead
     ).drop("_edge")
 
 
@@ -69,22 +62,19 @@ def measure_within(
     span: Span,
     measures: Mapping[str, Measure],
     *,
-    keep: Sequence[str],
-    point_time: str = "created_at",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per span, with the measures over the points of its key that lie inside it.
 
-    `keep` lists the span columns to return, which must identify a span. Without any point a
-    total is 0 and an earliest or latest value is null. One sweep runs in one direction, so it
-    can find earliest or latest values but not both.
+    The span's keys, `id` and `keep` columns come first. Without any point a total is 0, and an
+    earliest or latest value is null. One sweep runs in one direction, so it can find earliest or
+    latest values but not both.
     """
     kinds = {measure.combine for measure in measures.values()}
     if {F.min, F.max} <= kinds:
         raise ValueError("ask for earliest and latest values in separate calls")
-    edges = measure_at_edges(
-        spans, points, keys, span, measures, point_time=point_time, ahead=F.min in kinds
-    )
-    return edges.groupBy(*keep).agg(
+    edges = measure_at_edges(spans, points, keys, span, measures, ahead=F.min in kinds)
+    return edges.groupBy(*keys, "id", *keep).agg(
         *[_change_across_span(name, measure).alias(name) for name, measure in measures.items()]
     )
 
@@ -99,12 +89,7 @@ def _change_across_span(name: str, measure: Measure) -> Column:
 
 
 def count_covering(
-    points: DataFrame,
-    spans: DataFrame,
-    keys: Sequence[str],
-    counts: Mapping[str, Span],
-    *,
-    point_time: str = "created_at",
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], counts: Mapping[str, Span]
 ) -> DataFrame:
     """Add to each point, for each named kind of span, how many spans of its key contain it."""
     steps = [
@@ -116,12 +101,12 @@ def count_covering(
         for kind, span in enumerate(counts.values())
         for time, step in [(F.col(span.start), 1), (F.col(span.end) + duration(MICROSECOND), -1)]
     ]
-    edges = spans.select(*keys, F.inline(F.array(*steps))).where(F.col("step_time").isNotNull())
+    edges = spans.select(*keys, "id", F.inline(F.array(*steps))).where(F.isnotnull("step_time"))
     open_spans = {
         name: total(F.when(F.col("kind") == kind, F.col("step")))
         for kind, name in enumerate(counts)
     }
-    counted = as_of(points, edges, keys, open_spans, probe_time=point_time, point_time="step_time")
+    counted = as_of(points, edges, keys, open_spans, point_time="step_time")
     return counted.fillna(0, list(counts))
 
 
@@ -131,23 +116,21 @@ def join_within(
     keys: Sequence[str],
     span: Span,
     *,
-    keep: Sequence[str],
-    point_id: str,
-    point_time: str = "created_at",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each span with the points of its key that lie inside it.
 
-    Returns the span columns in `keep`, which must include the keys and identify a span, the
-    point's columns, and `position`: the point's place in the span by time and `point_id`, from 1.
+    Returns the point's columns, the span's id as `span_id`, its `keep` columns, and `position`:
+    the point's place in the span by time and id, from 1.
 
     The points of a key are numbered in time order, which makes every span a range of numbers.
     The join is then on small blocks of numbers, and these are equally full for every key.
     """
-    numbered = running(points, keys, point_time, {"_number": tally()}, ties=[point_id])
+    numbered = running(points, keys, "created_at", {"_number": tally()}, ties=["id"])
     passed = F.coalesce("_passed", F.lit(0))
     ranges = (
-        measure_at_edges(spans, points, keys, span, {"_passed": tally()}, point_time=point_time)
-        .groupBy(*keep)
+        measure_at_edges(spans, points, keys, span, {"_passed": tally()})
+        .groupBy(*keys, F.col("id").alias("span_id"), *keep)
         .agg((F.min(passed) + 1).alias("_first"), F.max(passed).alias("_last"))
         .where(F.col("_first") <= F.col("_last"))
     )

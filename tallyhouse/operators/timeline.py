@@ -50,14 +50,18 @@ def running(
     measures: Mapping[str, Measure],
     *,
     ties: Sequence[str] = (),
+    spread_by: Sequence[str] = (),
     ahead: bool = False,
     include_own_row: bool = True,
 ) -> DataFrame:
     """Add a column per measure: its aggregate over the key's rows up to each row.
 
     Rows are swept in order of `time`, which must not be null, and then of the `ties` columns.
-    With `ahead` the sweep starts from the last time, so each row sees what follows it. A measure
-    over no rows is null. The rows are read up to three times, so materialize costly ones first.
+    With `ahead` the sweep runs backwards, so each row sees what follows it. A measure over no rows
+    is null. Where many rows may tie in all of these, `spread_by` names columns that tell them
+    apart, so that they can be sliced too.
+
+    The rows are read up to three times, so materialize costly ones first.
     """
     direction = F.desc_nulls_first if ahead else F.asc_nulls_first
     last_row = Window.currentRow if include_own_row else -1
@@ -70,14 +74,14 @@ def running(
 
     def sweep(frame: DataFrame, *within: str) -> DataFrame:
         # Spark sorts fastest when the first column tells rows apart, so the last key goes first.
-        window = Window.partitionBy(*reversed(keys), *within).orderBy(direction(time), *ties)
-        return accumulate(frame, window, last_row)
+        window = Window.partitionBy(*reversed(keys), *within)
+        return accumulate(frame, window.orderBy(*map(direction, [time, *ties])), last_row)
 
     valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    hot_keys = find_hot_keys(rows, keys, time)
+    hot_keys = find_hot_keys(rows, keys, [time, *ties, *spread_by])
     if hot_keys is None:
         return sweep(valued)
-    sliced = hot_keys.with_slice(valued, time, "_slice")
+    sliced = hot_keys.with_slice(valued, "_slice")
     slice_totals = (
         sliced.where(hot_keys.is_hot)
         .groupBy(*keys, "_slice")
@@ -104,19 +108,24 @@ def as_of(
 
     With `ahead` they cover the points from its time on. `inclusive`, which may be a column of the
     probes, says whether points at that very time count. No probe is ever paired with a point, so
-    the cost is that of sorting both tables.
+    the cost is that of sorting both tables. Both need a column `id` that varies within a key.
     """
-    point_turn = 1
-    probe_turn = F.when(F.lit(inclusive), point_turn + 1).otherwise(point_turn - 1)
-    timeline = probes.withColumns({"_time": F.col(probe_time), "_turn": probe_turn}).unionByName(
+    # Among the rows of one time, points have turn 0 and probes come just before or after them.
+    after_points = -1 if ahead else 1
+    probe_turn = F.when(F.lit(inclusive), after_points).otherwise(-after_points)
+    probe_place = {"_time": F.col(probe_time), "_turn": probe_turn, "_id": F.col("id")}
+    timeline = probes.withColumns(probe_place).unionByName(
         points.select(
             *keys,
             F.col(point_time).alias("_time"),
-            F.lit(point_turn).alias("_turn"),
+            F.lit(0).alias("_turn"),
+            F.col("id").alias("_id"),
             *[measure.value.alias(name) for name, measure in measures.items()],
         ),
         allowMissingColumns=True,
     )
     by_name = {name: Measure(measure.combine, F.col(name)) for name, measure in measures.items()}
-    swept = running(timeline, keys, "_time", by_name, ties=["_turn"], ahead=ahead)
-    return swept.where(F.col("_turn") != point_turn).drop("_time", "_turn")
+    swept = running(
+        timeline, keys, "_time", by_name, ties=["_turn"], spread_by=["_id"], ahead=ahead
+    )
+    return swept.where("_turn <> 0").drop(*probe_place)

@@ -15,22 +15,14 @@ from tallyhouse.plans.marts import (
 from tallyhouse.plans.pages import with_page_name
 from tallyhouse.schemas import KEY, USER
 
-SESSION = [*USER, "session_id"]
-
 
 def session_event_join(sessions: DataFrame, events: DataFrame, pages: DataFrame) -> DataFrame:
     """Each event once per session that it falls in, with its number there and its page's name."""
-    pairs = join_within(
-        sessions.withColumnRenamed("id", "session_id"),
-        events.withColumnRenamed("id", "event_id"),
-        USER,
-        ACTIVITY,
-        keep=SESSION,
-        point_id="event_id",
-    )
-    return with_page_name(pairs, pages, spread_by="event_id").select(
-        *SESSION,
-        "event_id",
+    pairs = join_within(sessions, events, USER, ACTIVITY)
+    return with_page_name(pairs, pages, spread_by="id").select(
+        *USER,
+        F.col("span_id").alias("session_id"),
+        F.col("id").alias("event_id"),
         F.col("position").alias("event_number"),
         "event_name",
         "page_id",
@@ -41,17 +33,10 @@ def session_event_join(sessions: DataFrame, events: DataFrame, pages: DataFrame)
 
 def session_transaction_join(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each transaction, whatever its outcome, once per session that it falls in."""
-    pairs = join_within(
-        sessions.withColumnRenamed("id", "session_id"),
-        transactions.withColumnRenamed("id", "transaction_id"),
-        USER,
-        LIFETIME,
-        keep=[*SESSION, "last_activity_at"],
-        point_id="transaction_id",
-    )
-    return pairs.select(
-        *SESSION,
-        "transaction_id",
+    return join_within(sessions, transactions, USER, LIFETIME, keep=["last_activity_at"]).select(
+        *USER,
+        F.col("span_id").alias("session_id"),
+        F.col("id").alias("transaction_id"),
         "created_at",
         "amount",
         "currency",
@@ -123,7 +108,7 @@ def session_time_audit(sessions: DataFrame) -> DataFrame:
     measures = {"n_started": tally(has_span & ~is_end), "n_ended": tally(has_span & is_end)}
     others = F.when(~has_span, 0).when(is_end, F.col("n_started") - 1).otherwise(-F.col("n_ended"))
     return (
-        running(edges, USER, "time", measures, ties=["is_end"])
+        running(edges, USER, "time", measures, ties=["is_end"], spread_by=["id"])
         .groupBy(*KEY, "ends_before_start", "updated_before_activity")
         .agg(F.sum(others).alias("n_overlaps"))
         .where("ends_before_start OR updated_before_activity OR n_overlaps > 0")

@@ -9,7 +9,7 @@ from tallyhouse.functions.numbers import USD
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import KEY
-from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.scratch import Scratch, materialize
 
 CURRENCY_DAY = ["currency", "day"]
 

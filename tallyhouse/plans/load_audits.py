@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROSECOND, day_of, duration, instant, whole_periods
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.extraction import CHANGE_TIMES, LOAD_PERIOD, Entities
 from tallyhouse.plans.pages import with_page_known
 from tallyhouse.schemas import ENTITIES, KEY, MAX_LENGTHS, NULLABLE
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.extraction import CHANGE_TIMES, LOAD_PERIOD, Entities
 
 
 def constraint_breaches(

@@ -51,7 +51,7 @@ def session_activity(sessions: DataFrame, events: DataFrame) -> DataFrame:
         "amount_of_events_in_session": tally(),
         "last_event_at": latest(F.col("created_at")),
     }
-    counted = measure_within(sessions, events, USER, ACTIVITY, measures, keep=KEY)
+    counted = measure_within(sessions, events, USER, ACTIVITY, measures)
     return counted.where(F.col("amount_of_events_in_session") > 0)
 
 
@@ -108,7 +108,7 @@ def first_transaction_in_session(sessions: DataFrame, transactions: DataFrame) -
     }
     payments = successful_transactions(transactions)
     return (
-        measure_within(sessions, payments, USER, LIFETIME, measures, keep=KEY)
+        measure_within(sessions, payments, USER, LIFETIME, measures)
         .where(F.col("payment").isNotNull())
         .select(
             *KEY,
@@ -163,7 +163,7 @@ def session_payments(sessions: DataFrame, transactions: DataFrame, rates: DataFr
         "first_successful_transaction_in_usd": earliest(time_if_in_usd()),
     }
     return (
-        measure_within(sessions, payments, USER, LIFETIME, measures, keep=KEY)
+        measure_within(sessions, payments, USER, LIFETIME, measures)
         .withColumn("sum_in_usd", F.when(F.col("n_valued") > 0, F.col("sum_in_usd")))
         .drop("n_valued")
     )
@@ -173,21 +173,15 @@ def session_overview(
     sessions: DataFrame, events: DataFrame, transactions: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """One row for every session, paying or not: its start, events, revenue and first payments."""
-    counts = measure_within(
-        sessions,
-        events,
-        USER,
-        ACTIVITY,
-        {"amount_of_events_in_session": tally()},
-        keep=[*KEY, "created_at"],
-    )
+    n_events = {"amount_of_events_in_session": tally()}
+    counts = measure_within(sessions, events, USER, ACTIVITY, n_events, keep=["created_at"])
     return counts.join(session_payments(sessions, transactions, rates), KEY)
 
 
 def _session_sums(sessions: DataFrame, converted: DataFrame) -> DataFrame:
     measures = {"n_payments": tally(), "sum_in_usd": total(F.col("amount_in_usd"))}
     payments = successful_transactions(converted)
-    return measure_within(sessions, payments, USER, LIFETIME, measures, keep=KEY).select(
+    return measure_within(sessions, payments, USER, LIFETIME, measures).select(
         *KEY, F.when(F.col("n_payments") > 0, F.col("sum_in_usd")).alias("sum_in_usd")
     )
 

@@ -13,9 +13,9 @@ from tallyhouse.functions.strict_json import is_disguised, is_json_object, with_
 from tallyhouse.functions.times import HOUR, floor_time, seconds_between
 from tallyhouse.operators.sizes import spread_over_cores
 from tallyhouse.plans.changes import UNKNOWN_PAGE
-from tallyhouse.plans.extraction import LOAD_PERIOD
 from tallyhouse.plans.pages import with_page_known
 from tallyhouse.schemas import EVENTS, KEY, MAX_LENGTHS, ddl
+from tallyhouse.sources.extraction import LOAD_PERIOD
 
 PAYLOAD_FIELDS = {**EVENTS, "created_at": "string"}
 EVENT_WINDOW = ["project", "window_start", "event_name"]

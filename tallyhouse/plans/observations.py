@@ -84,10 +84,8 @@ def decode_responses(responses: DataFrame, column: str = "body") -> DataFrame:
     entry, as in the service's error messages. `no_dt`: no usable observation time.
     """
     first_entry = F.get("_body.weather", 0)
-    parsed = with_columns_once(
-        with_json_object(spread_over_cores(responses), column, BODY_SCHEMA, "_body"),
-        {"_entry": F.from_json(first_entry, ENTRY_SCHEMA)},
-    )
+    parsed = with_json_object(spread_over_cores(responses), column, BODY_SCHEMA, "_body")
+    parsed = with_columns_once(parsed, {"_entry": F.from_json(first_entry, ENTRY_SCHEMA)})
     # A string entry can spell an object, but only where some array begins with a string.
     is_string = F.when(F.col(column).rlike(r'\[\s*"'), is_json_string(column, "weather[0]"))
     mistyped = reduce(

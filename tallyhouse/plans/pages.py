@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.random_walk import visit_shares
 from tallyhouse.operators.timeline import as_of, earliest, latest, running, total
 from tallyhouse.schemas import USER
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 MOVE_GAP = timedelta(minutes=30)
 

@@ -18,8 +18,8 @@ from tallyhouse.functions.times import (
 from tallyhouse.operators.timeline import as_of, earliest, running, total
 from tallyhouse.plans import marts
 from tallyhouse.plans.marts import ACTIVITY
-from tallyhouse.schemas import USER
-from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.schemas import KEY, USER
+from tallyhouse.scratch import Scratch, materialize
 
 VISIT_GAP = timedelta(minutes=30)
 FUNNEL_EVENTS = {"n_viewed": "page_view", "n_carted": "add_to_cart", "n_checked_out": "checkout"}
@@ -61,7 +61,7 @@ def session_funnel(sessions: DataFrame, events: DataFrame, transactions: DataFra
     } | {"n_paid": (marts.successful_transactions(transactions), "updated_at")}
 
     remaining = sessions.select(
-        *USER,
+        *KEY,
         day_of("created_at"),
         F.col("created_at").alias("reached_at"),
         "last_activity_at",

@@ -6,8 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.jobs.warehouse import BASE_TABLES, adopt_tables
+from tallyhouse.scratch import Scratch
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Store, Table
 
 LAST_LOAD = datetime(2025, 3, 31)

@@ -9,8 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.jobs import load, marts, upserts
 from tallyhouse.jobs.warehouse import EVENTS, PAGES, SESSIONS
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans import changes, extraction
-from tallyhouse.plans.extraction import LOAD_PERIOD, Entities
+from tallyhouse.plans import changes
 from tallyhouse.queries.defaults import (
     LAST_LOAD,
     LOAD_END,
@@ -18,8 +17,10 @@ from tallyhouse.queries.defaults import (
     open_warehouse,
     output_folder,
 )
+from tallyhouse.scratch import materialize
+from tallyhouse.sources import extraction
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.extraction import LOAD_PERIOD, Entities
 from tallyhouse.sources.stage import csv_stage_read_typed, csv_stage_write
 from tallyhouse.sources.store import Store
 

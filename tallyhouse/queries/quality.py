@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs.maintenance import check_warehouse
 from tallyhouse.jobs.upserts import quarantine_invalid_lines
 from tallyhouse.plans import changes, load_audits, messages
-from tallyhouse.plans.extraction import Entities
 from tallyhouse.queries.defaults import SOURCES_KEPT_SINCE, open_store, open_warehouse
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.extraction import Entities
 
 
 def cast_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

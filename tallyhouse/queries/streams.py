@@ -13,9 +13,9 @@ from tallyhouse import schemas
 from tallyhouse.jobs.marts import SESSION_ACTIVITY, refresh_stale_marts, sessions_with_marts
 from tallyhouse.jobs.warehouse import EVENTS
 from tallyhouse.jobs.weather import both_series
-from tallyhouse.plans.extraction import Entities
 from tallyhouse.queries.defaults import open_store, open_warehouse
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.extraction import Entities
 from tallyhouse.streaming import metrics, warehouse, weather
 
 

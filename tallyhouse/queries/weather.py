@@ -1,30 +1,39 @@
 """Fetching, storing and summarising weather observations."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.times import HOUR, latest_multiple
 from tallyhouse.jobs import weather
 from tallyhouse.plans import climate, observations
 from tallyhouse.queries.defaults import SCANNED_DAYS, open_store
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.weather_service import HttpTransport, Retries, replay_polls
+from tallyhouse.sources.weather_service import (
+    CONNECTIONS,
+    HttpTransport,
+    Retries,
+    replay_polls,
+    weather_fetch,
+)
 
 SERVICE_URL_SETTING = "spark.tallyhouse.weatherUrl"
 RESPONSE = ["response_id", "location"]
 
 
-def weather_fetch_live(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def weather_fetch_live(
+    spark: SparkSession, data_dir: str, output: str | None = None, connections: int = CONNECTIONS
+) -> DataFrame:
     """Call the weather service for every location for this hour, and store the raw answers.
 
     The service's address is the Spark setting `spark.tallyhouse.weatherUrl`, and its key is in the
     executors' variable `WEATHER_API_KEY`. Without them no call is made and each row says so.
     """
-    this_hour = datetime.now(timezone.utc).replace(minute=0, second=0, microsecond=0)
     transport = HttpTransport(spark.conf.get(SERVICE_URL_SETTING, None))
     locations = Dataset(spark, data_dir).locations
-    return weather.fetch_weather(open_store(spark, output), locations, this_hour, transport)
+    polls = weather_fetch(locations, latest_multiple(HOUR), transport, connections=connections)
+    return weather.store_polls(open_store(spark, output), polls)
 
 
 def weather_fetch_retry(

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state with a row per user outgrows the heap, so it is kept on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A load runs more stages than the default cache of 100 generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time spent building plans.

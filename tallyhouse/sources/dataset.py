@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.plans.extraction import Entities, project_tag
+from tallyhouse.sources.extraction import Entities, project_tag
 from tallyhouse.sources.files import Files
 
 TABLES = {

@@ -8,12 +8,13 @@ up each table:
     <root>/_commits/<version>.json
 
 Readers therefore see all of a job's writes or none. An upsert writes only the changed rows,
-which reads lay over the older ones, so a load costs as much as its batch and not as its table.
+which reads lay over the older ones, so a load writes its batch and not the whole table.
 A store has one writer at a time. Nothing in it is ever deleted or overwritten.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import latest_per_key, without_keys
 from tallyhouse.schemas import Columns, ddl
+from tallyhouse.scratch import Scratch
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.scratch import Scratch
+
+log = logging.getLogger(__name__)
 
 WRITE = "write"
 DELETED = "_deleted"
@@ -215,13 +218,11 @@ class Transaction(Snapshot):
         folder = f"{WRITE}={number}-{uuid4().hex[:8]}"
         writer = rows.write.options(**table.options).partitionBy(*table.partition_by)
         path = f"{self.root}/{table.name}/{folder}"
-        self._start(table.name, lambda: writer.save(path, table.file_format))
+        save = inheritable_thread_target(self.spark)(writer.save)
+        job = self._pool.submit(save, path, table.file_format)
+        self._writes.setdefault(table.name, []).append(job)
         return folder
 
-    def _start(self, table_name: str, write: Callable[[], None]) -> None:
-        job = self._pool.submit(inheritable_thread_target(self.spark)(write))
-        self._writes.setdefault(table_name, []).append(job)
-
     def _await(self, table_name: str) -> None:
         for job in self._writes.get(table_name, []):
             job.result()
@@ -236,6 +237,7 @@ class Transaction(Snapshot):
         version = self.version + 1
         commit = json.dumps({"version": version, **self._state()})
         self._files.publish_text(f"{self.root}/_commits/{version:012d}.json", commit)
+        log.info("published version %d of %s, writing %s", version, self.root, sorted(self._writes))
 
     def _state(self) -> dict:
         tables = {name: asdict(folders) for name, folders in self._tables.items()}

@@ -36,6 +36,7 @@ RESULT_TYPES = {
     "outcome": pa.string(),
     "error": pa.string(),
 }
+CONNECTIONS = 8
 LOCATION_ID_BITS = 40
 
 
@@ -158,7 +159,7 @@ def weather_fetch(
     polled_at: datetime,
     transport: Transport,
     retries: Retries = Retries(),
-    connections: int = 8,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Poll every location once, over at most `connections` connections at a time.
 

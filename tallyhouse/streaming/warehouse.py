@@ -27,9 +27,9 @@ from tallyhouse.plans.changes import (
     of_entity,
     usable,
 )
-from tallyhouse.plans.extraction import LOAD_PERIOD, Entities
 from tallyhouse.plans.messages import decode_messages, usable_events
 from tallyhouse.schemas import EVENT_MESSAGES
+from tallyhouse.sources.extraction import LOAD_PERIOD, Entities
 from tallyhouse.sources.store import Store, Table, Transaction
 from tallyhouse.streaming.sink import AT_ONCE, start_stream
 

@@ -1,5 +1,7 @@
 """What keeps the jobs fast on large data: balanced slices, checked broadcasts and pushdown."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +16,20 @@ from tests.builders import at, settings
 from tests.compare import assert_rows, plan_of, rows_of
 
 
-def test_a_hot_key_is_cut_evenly_even_within_a_burst(spark):
+@pytest.mark.parametrize("spacing", [MICROSECOND, timedelta(0)], ids=["burst", "one instant"])
+def test_a_hot_key_is_cut_evenly_however_close_its_times_are(spark, spacing):
     number = F.col("id")
     in_burst = number % 3 == 0
-    offset = F.when(in_burst, duration(MICROSECOND)).otherwise(duration(SECOND)) * number
+    offset = F.when(in_burst, duration(spacing)).otherwise(duration(SECOND)) * number
     rows = spark.range(300_000).select(
+        "id",
         F.when(in_burst, -1).otherwise(number % 5000).alias("key"),
         (instant(at("10:00")) + offset).alias("time"),
     )
     with settings(spark, {HOT_ROWS_SETTING: "1000"}):
-        hot_keys = find_hot_keys(rows, ["key"], "time")
+        hot_keys = find_hot_keys(rows, ["key"], ["time", "id"])
     assert_rows(rows.where(hot_keys.is_hot).select("key").distinct(), [(-1,)])
-    groups = hot_keys.with_slice(rows, "time", "part").groupBy("key", "part").count()
+    groups = hot_keys.with_slice(rows, "part").groupBy("key", "part").count()
     assert groups.agg(F.max("count")).first()[0] < 300_000 / 16
 
 
@@ -34,7 +38,7 @@ def test_evenly_spread_keys_are_not_sliced(spark):
         (F.col("id") % 5000).alias("key"), instant(at("10:00")).alias("time")
     )
     with settings(spark, {HOT_ROWS_SETTING: "0"}):
-        assert find_hot_keys(rows, ["key"], "time") is None
+        assert find_hot_keys(rows, ["key"], ["time"]) is None
 
 
 def test_sessions_that_all_overlap_are_counted_without_listing_their_billions_of_pairs(spark):

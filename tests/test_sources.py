@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.jobs.load import extract_to_stage
-from tallyhouse.plans.extraction import Entities, project_tag, recent_changes
 from tallyhouse.sources.broker import messages_from_kafka
+from tallyhouse.sources.extraction import Entities, project_tag, recent_changes
 from tallyhouse.sources.jdbc import JdbcSource, project_databases
 from tallyhouse.sources.stage import csv_stage_read_typed, csv_stage_write
 from tests.builders import at, frame, session, source_event

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import CHECKPOINT_SETTING, Scratch
+from tallyhouse.scratch import CHECKPOINT_SETTING, Scratch
 from tallyhouse.sources.store import DELETED, Store, Table
 from tests.builders import frame
 from tests.compare import assert_rows

@@ -14,7 +14,7 @@ from tests.compare import assert_rows
 
 POINT_COLUMNS = {"key": "bigint", "id": "bigint", "created_at": "timestamp_ntz", "value": "bigint"}
 SPAN = Span("since", "until")
-SPAN_COLUMNS = {"key": "bigint", "span": "bigint", **dict.fromkeys(SPAN, "timestamp_ntz")}
+SPAN_COLUMNS = {"key": "bigint", "id": "bigint", **dict.fromkeys(SPAN, "timestamp_ntz")}
 
 random = Random(5)
 
@@ -79,7 +79,7 @@ def test_as_of_finds_the_nearest_point_on_the_asked_side(spans, points, ahead, i
     result = as_of(
         spans, points, ["key"], measures, probe_time="since", inclusive=inclusive, ahead=ahead
     )
-    assert_rows(result.select("span", "n", "nearest"), [expected(*span) for span in SPANS])
+    assert_rows(result.select("id", "n", "nearest"), [expected(*span) for span in SPANS])
 
 
 @pytest.mark.parametrize(("pick", "place"), [(earliest, 0), (latest, -1)])
@@ -91,14 +91,14 @@ def test_measures_cover_exactly_the_points_inside_each_span(spans, points, pick,
 
     point = F.struct("created_at", "id")
     measures = {"n": tally(), "sum": total(F.col("value")), "one": pick(point)}
-    result = measure_within(spans, points, ["key"], SPAN, measures, keep=["span"])
-    assert_rows(result.select("span", "n", "sum", "one.id"), map(expected, SPANS))
+    result = measure_within(spans, points, ["key"], SPAN, measures)
+    assert_rows(result.select("id", "n", "sum", "one.id"), map(expected, SPANS))
 
 
 def test_earliest_and_latest_cannot_share_a_sweep(spans, points):
     both = {"first": earliest(F.col("created_at")), "last": latest(F.col("created_at"))}
     with pytest.raises(ValueError, match="separate calls"):
-        measure_within(spans, points, ["key"], SPAN, both, keep=["span"])
+        measure_within(spans, points, ["key"], SPAN, both)
 
 
 def test_each_point_counts_the_spans_that_cover_it(spans, points):
@@ -109,6 +109,6 @@ def test_each_point_counts_the_spans_that_cover_it(spans, points):
 
 def test_pairs_are_numbered_within_their_span(spans, points, monkeypatch):
     monkeypatch.setattr("tallyhouse.operators.spans.BLOCKS_PER_RUN", 2)
-    result = join_within(spans, points, ["key"], SPAN, keep=["key", "span"], point_id="id")
+    result = join_within(spans, points, ["key"], SPAN)
     expected = [(s[1], point[1], n) for s in SPANS for n, point in enumerate(inside(s), start=1)]
-    assert_rows(result.select("span", "id", "position"), expected)
+    assert_rows(result.select("span_id", "id", "position"), expected)

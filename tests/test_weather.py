@@ -17,7 +17,13 @@ from tallyhouse.plans import observations
 from tallyhouse.queries.weather import weather_fetch_live
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.store import Transaction
-from tallyhouse.sources.weather_service import Answer, HttpTransport, Retries, attempt_all
+from tallyhouse.sources.weather_service import (
+    Answer,
+    HttpTransport,
+    Retries,
+    attempt_all,
+    weather_fetch,
+)
 from tests.builders import at, frame, stopping_at
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -92,7 +98,8 @@ def test_fetched_answers_are_stored_and_then_reach_the_series_or_the_rejects(sto
         answers = poll["location"] == "good" and attempt == 2
         return Answer(200, BODY) if answers else Answer(500, "no")
 
-    answers = weather.fetch_weather(store, locations, at("+00:00"), transport, Retries(3, 0))
+    polls = weather_fetch(locations, at("+00:00"), transport, Retries(3, 0))
+    answers = weather.store_polls(store, polls)
     assert_rows(answers.select("location", "attempts"), [("good", 2), ("down", 3)])
     weather.weather_ingest(store, answers)
     wind = store.read(weather.SERIES["wind"]).select("location", "day", "datetime", "speed", "deg")
