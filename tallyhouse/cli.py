@@ -6,29 +6,26 @@ no answer for a location, so that the scheduler can raise an alert.
 
 import argparse
 import inspect
-import json
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, instant, latest_multiple, zoneless
 from tallyhouse.jobs import load, maintenance, marts, weather
+from tallyhouse.jobs.warehouse import BASE_TABLES
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import start_session
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.dataset import TABLES, Dataset
 from tallyhouse.sources.extraction import LOAD_PERIOD, Entities
-from tallyhouse.sources.jdbc import JdbcSource, project_databases
+from tallyhouse.sources.jdbc import jdbc_source_scan, project_databases, read_source_list
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.weather_service import CONNECTIONS, HttpTransport, weather_fetch
-from tallyhouse.tables import STORED_TABLES
+from tallyhouse.tables import STORED_TABLES, register_views
 
 PARTLY_REJECTED = 3
-HAND_FED = ["user_transactions", "exchange_rates", "site_pages"]
 
 
 def utc_time(text: str) -> datetime:
@@ -81,39 +78,45 @@ def catch_up(spark: SparkSession, sources: str, store: str, first: datetime, las
     return _report(rejected, "project", "entity", "reason")
 
 
-def load_table(spark: SparkSession, table: str, data_dir: str, store: str) -> int:
-    """Upsert user_transactions, exchange_rates or site_pages from a data folder."""
-    if table not in HAND_FED:
-        raise SystemExit(f"--table must be one of {', '.join(HAND_FED)}")
-    rows = Dataset(spark, data_dir).read(table)
-    maintenance.load_table(Store(spark, store), STORED_TABLES[table], rows)
+def load_table(
+    spark: SparkSession, table: str, source: str, store: str, relation: str | None = None
+) -> int:
+    """Upsert one base table from a data folder, or from the database in a JSON file."""
+    targets = {base.name: base for base in BASE_TABLES}
+    if table not in targets:
+        raise SystemExit(f"--table must be one of {', '.join(targets)}")
+    if source.endswith(".json"):
+        (database,) = read_source_list(source)
+        rows = jdbc_source_scan(spark, database, relation or table, TABLES[table])
+    else:
+        rows = Dataset(spark, source).read(table)
+    maintenance.load_table(Store(spark, store), targets[table], rows)
     return 0
 
 
 def refresh_marts(spark: SparkSession, store: str) -> int:
     """Recompute the six marts of a warehouse and show their control totals."""
-    marts.refresh_marts(Store(spark, store))
+    marts.refresh_marts(_existing(spark, store))
     totals = marts.control_totals(Store(spark, store).snapshot())
     totals.orderBy("mart", "project").show(100, truncate=False)
     return 0
 
 
-def read_table(spark: SparkSession, table: str, store: str) -> DataFrame:
-    """Show a stored table, or export it as plain Parquet."""
-    if table not in STORED_TABLES:
-        raise SystemExit(f"--table must be one of {', '.join(STORED_TABLES)}")
-    return Store(spark, store).read(STORED_TABLES[table])
+def sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
+    """Run Spark SQL over the tables of a store, all as of one commit."""
+    register_views(_existing(spark, store).snapshot())
+    return spark.sql(statement)
 
 
 def compact(spark: SparkSession, store: str) -> int:
     """Rewrite the tables of a store that have gathered upserts or appends."""
-    maintenance.compact_tables(Store(spark, store), list(STORED_TABLES.values()))
+    maintenance.compact_tables(_existing(spark, store), list(STORED_TABLES.values()))
     return 0
 
 
 def unused_folders(spark: SparkSession, store: str) -> int:
     """List the folders of a store that no table needs any more. Nothing is deleted."""
-    for folder in Store(spark, store).snapshot().unused_folders():
+    for folder in _existing(spark, store).snapshot().unused_folders():
         print(folder)
     return 0
 
@@ -136,7 +139,7 @@ JOBS = [
     catch_up,
     load_table,
     refresh_marts,
-    read_table,
+    sql,
     compact,
     unused_folders,
     poll_weather,
@@ -183,22 +186,30 @@ def _add_command(commands, name: str, function: Callable) -> None:
             f"--{parameter.name.replace('_', '-')}",
             required=required,
             default=None if required else parameter.default,
-            help=None if required or parameter.default is None else "default: %(default)s",
+            help=None if required else _default_help(parameter.default),
             **OPTION_TYPES.get(parameter.annotation, {}),
         )
     if signature.return_annotation is DataFrame:
         command.add_argument("--result", help="write the result to this new folder")
 
 
+def _default_help(default: object) -> str | None:
+    values = default if isinstance(default, tuple) else [default]
+    return None if default is None else f"default: {' '.join(map(str, values))}"
+
+
+def _existing(spark: SparkSession, root: str) -> Store:
+    store = Store(spark, root)
+    if store.snapshot().version == 0:
+        raise SystemExit(f"nothing has been stored in {root}")
+    return store
+
+
 def _open_sources(spark: SparkSession, sources: str) -> Entities:
     """The databases listed in a JSON file, or else the copies of them in a data folder."""
-    if not sources.endswith(".json"):
-        return Dataset(spark, sources).project_sources
-    databases = []
-    for entry in json.loads(Path(sources).read_text(encoding="utf-8")):
-        properties = {k: os.path.expandvars(v) for k, v in entry.pop("properties", {}).items()}
-        databases.append(JdbcSource(**entry, properties=properties))
-    return project_databases(spark, databases)
+    if sources.endswith(".json"):
+        return project_databases(spark, read_source_list(sources))
+    return Dataset(spark, sources).project_sources
 
 
 def _report(failures: DataFrame, *by: str) -> int:

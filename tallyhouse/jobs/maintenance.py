@@ -1,4 +1,4 @@
-"""Upkeep of a store: its hand-fed tables, its constraints and its files."""
+"""Upkeep of a store: loading single tables, checking constraints and compacting files."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import marts
-from tallyhouse.jobs.warehouse import BASE_TABLES, EVENTS, PAGES
+from tallyhouse.jobs.warehouse import BASE_TABLES, ENTITY_TABLES, EVENTS, PAGES, overwrite_rows
 from tallyhouse.plans.load_audits import constraint_breaches
 from tallyhouse.sources.dataset import TABLES
 from tallyhouse.sources.store import Snapshot, Store, Table
@@ -20,28 +20,29 @@ class ConstraintError(ValueError):
 
 
 def load_table(warehouse: Store, table: Table, rows: DataFrame) -> None:
-    """Upsert transactions, exchange rates or pages, which come from no project database.
+    """Upsert typed rows into a base table, unless any of them breaks a constraint.
 
-    If any row breaks a constraint, none is loaded. The next load recomputes the payment marts.
+    This is how transactions, rates and pages arrive, which come from no project database, and how
+    the sessions and events of another warehouse are taken over. The next load recomputes the marts
+    that read the table.
     """
     with warehouse.transaction() as transaction:
-        transaction.upsert(table, rows)
-        checks = constraint_breaches(transaction.last_upsert(table), table.key)
+        overwrite_rows(transaction, table, rows)
+        checks = _breaches(transaction, table, transaction.last_upsert(table))
         breaches = checks.where(F.col("n_breaches") > 0).collect()
         if breaches:
             details = "; ".join(f"{n} of {rule} on {column}" for rule, column, n in breaches)
             raise ConstraintError(f"rows for {table.name} have breaches: {details}")
-        marts.keep_current(transaction, marts.EVENT_COUNTS)
+        if table not in ENTITY_TABLES.values():
+            marts.keep_current(transaction, marts.EVENT_COUNTS)
 
 
 def check_warehouse(snapshot: Snapshot) -> DataFrame:
     """The number of breaches of every constraint of the five base tables."""
     reports = [
-        constraint_breaches(
-            snapshot.read(table).select(*TABLES[table.name]),
-            table.key,
-            snapshot.read(PAGES) if table is EVENTS else None,
-        ).select(F.lit(table.name).alias("table_name"), "*")
+        _breaches(snapshot, table, snapshot.read(table)).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
         for table in BASE_TABLES
     ]
     return reduce(DataFrame.unionByName, reports)
@@ -61,3 +62,8 @@ def compact_tables(store: Store, tables: Sequence[Table]) -> None:
                 rows = transaction.read(table).repartitionByRange(*layout)
                 transaction.replace(table, rows.sortWithinPartitions(*layout))
             marts.keep_current(transaction, table)
+
+
+def _breaches(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    pages = snapshot.read(PAGES) if table is EVENTS else None
+    return constraint_breaches(rows.select(*TABLES[table.name]), table.key, pages)

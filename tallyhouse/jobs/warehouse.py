@@ -60,7 +60,7 @@ def adopt_tables(warehouse: Store, dataset: Dataset, tables: Sequence[Table]) ->
 
 
 def overwrite_rows(transaction: Transaction, table: Table, rows: DataFrame) -> None:
-    """Upsert sessions or events whose keys are distinct. The incoming row always wins."""
+    """Upsert rows with distinct keys into a base table. The incoming row always wins."""
     transaction.upsert(table, _with_nulls_for(rows, ORIGIN))
 
 

@@ -89,15 +89,16 @@ def sessionize_events(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
     merged first, so the window sees at most one row per period of even the busiest user.
     """
     event = F.struct("created_at", "id", "page_id")
-    periods = events.groupBy(*USER, floor_time(F.col("created_at"), gap).alias("period")).agg(
+    period = F.window("created_at", f"{gap // MICROSECOND} microseconds").start.alias("period")
+    periods = events.groupBy(*reversed(USER), period).agg(
         F.min(event).alias("entry"), F.max(event).alias("exit"), F.count("*").alias("n_events")
     )
-    in_order = Window.partitionBy(USER).orderBy("period")
+    in_order = Window.partitionBy(*reversed(USER)).orderBy("period")
     pause = F.col("entry.created_at") - F.lag("exit.created_at").over(in_order)
     return (
         periods.withColumn("begins_visit", F.when(pause <= duration(gap), 0).otherwise(1))
         .withColumn("visit_number", F.sum("begins_visit").over(in_order))
-        .groupBy(*USER, "visit_number")
+        .groupBy(*reversed(USER), "visit_number")
         .agg(
             F.min("entry").alias("entry"),
             F.max("exit").alias("exit"),

@@ -1,16 +1,16 @@
 """What the queries return, stated in plain DuckDB SQL in the folder `sql` beside them.
 
 The SQL favours the obvious formulation over the fast one. The tests hold each query to it.
-In a file, `${name}` stands for the SQL of another file.
+In a file, `${name}` stands for the SQL of another query or of a shared part in `sql/parts`.
 """
 
 from pathlib import Path
 from string import Template
 
-SQL_FOLDER = Path(__file__).with_name("sql")
+SQL_FILES = {file.stem: file for file in Path(__file__).parent.glob("sql/*/*.sql")}
 
 
 def definition(name: str) -> str:
     """The complete SQL of a query, over views named like the input tables."""
-    template = Template((SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    template = Template(SQL_FILES[name].read_text(encoding="utf-8"))
     return template.safe_substitute({part: definition(part) for part in template.get_identifiers()})

@@ -1,7 +1,7 @@
 """Every table that the jobs and streams store, by name."""
 
 from tallyhouse.jobs import marts, upserts, warehouse, weather
-from tallyhouse.sources.store import Table
+from tallyhouse.sources.store import Snapshot, Table
 from tallyhouse.streaming import metrics
 from tallyhouse.streaming.warehouse import REJECTED_MESSAGES
 from tallyhouse.streaming.weather import LATEST_WEATHER
@@ -29,3 +29,10 @@ STORED_TABLES: dict[str, Table] = {
         LATEST_WEATHER,
     ]
 }
+
+
+def register_views(snapshot: Snapshot) -> None:
+    """Let Spark SQL read the tables of a snapshot, as temporary views of the same names."""
+    for name, table in STORED_TABLES.items():
+        if snapshot.has(table):
+            snapshot.read(table).createOrReplaceTempView(name)

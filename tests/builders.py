@@ -7,6 +7,7 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -102,6 +103,16 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def embedded_database(**relations: DataFrame) -> str:
+    """The JDBC address of a new database in the Derby that Spark bundles, in this JVM's memory."""
+    url = f"jdbc:derby:memory:{uuid4().hex}"
+    for name, rows in relations.items():
+        system = rows.sparkSession._jvm.System
+        system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        rows.coalesce(1).toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", name)
+    return url
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""

@@ -1,12 +1,23 @@
 """The command line."""
 
+import json
+import shlex
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
-from tallyhouse import cli
+from tallyhouse import cli, schemas
 from tallyhouse.jobs import marts
-from tests.builders import at, session, source_event, write_tables
+from tests.builders import (
+    at,
+    embedded_database,
+    frame,
+    session,
+    source_event,
+    transaction,
+    write_tables,
+)
 from tests.compare import assert_rows
 
 
@@ -39,7 +50,41 @@ def test_a_load_that_rejects_a_project_finishes_and_says_so(store, tmp_path, cap
     def run(line: str) -> int:
         return cli.main([*line.split(), "--store", store.root], store.spark)
 
-    assert run(f"load-table --table site_pages --data-dir {data_dir}") == 0
+    assert run(f"load-table --table site_pages --source {data_dir}") == 0
     assert run(f"load-window --sources {data_dir} --end 2025-05-14T10:10") == cli.PARTLY_REJECTED
     assert "unknown_page" in capsys.readouterr().out
     assert_rows(store.read(marts.EVENT_COUNTS), [("shop", 1, 1, 1)])
+
+
+def test_a_warehouse_is_filled_from_databases_and_read_with_sql(store, tmp_path):
+    def source_list(name: str, **relations: tuple) -> str:
+        frames = {relation: frame(store.spark, *table) for relation, table in relations.items()}
+        path = tmp_path / f"{name}.json"
+        path.write_text(json.dumps([{"source_id": name, "url": embedded_database(**frames)}]))
+        return str(path)
+
+    shop = source_list(
+        "shop",
+        user_sessions=(schemas.SOURCE_SESSIONS, [session(1, 1, "10:00", "10:05")]),
+        events=(schemas.SOURCE_EVENTS, []),
+    )
+    billing = source_list(
+        "billing",
+        payments=(schemas.TRANSACTIONS, [transaction(1, 1, "10:01", 10, "EUR")]),
+        exchange_rates=(schemas.EXCHANGE_RATES, [("EUR", "USD", Decimal(2), date(2025, 5, 14))]),
+    )
+    for line in [
+        f"initial-load --sources {shop}",
+        f"load-table --table user_transactions --source {billing} --relation payments",
+        f"load-table --table exchange_rates --source {billing}",
+        "refresh-marts",
+        f"sql --statement 'SELECT sum_in_usd FROM session_analytics' --result {tmp_path}/r",
+    ]:
+        assert cli.main([*shlex.split(line), "--store", store.root], store.spark) == 0
+    assert_rows(store.spark.read.parquet(f"{tmp_path}/r"), [(20,)])
+
+
+@pytest.mark.parametrize("command", ["sql --statement SELECT", "compact", "refresh-marts"])
+def test_a_mistyped_store_is_an_error_and_not_an_empty_warehouse(store, command):
+    with pytest.raises(SystemExit, match="nothing has been stored"):
+        cli.main([*command.split(), "--store", store.root], store.spark)

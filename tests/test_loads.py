@@ -213,7 +213,7 @@ def test_a_patch_reports_a_row_that_another_users_new_session_changed(warehouse)
     assert_rows(warehouse.read(marts.FIRST_PAYMENTS), [(6, "shop", 1, at("08:00"))])
 
 
-def test_hand_fed_rows_that_break_a_constraint_are_all_refused(warehouse):
+def test_a_single_table_load_with_a_breach_is_refused_whole(warehouse):
     rows = [transaction(7, 7, "10:00", 1), transaction(7, 7, "10:00", 2, "ELEVEN_LONG")]
     rows += [("shop", 8, 8, None, Decimal(1), "USD", None), transaction(9, 9, "10:00", 1)]
     faulty = frame(warehouse.spark, schemas.TRANSACTIONS, rows)

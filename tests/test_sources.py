@@ -3,7 +3,6 @@
 import csv
 from datetime import timedelta
 from random import Random
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tallyhouse.sources.broker import messages_from_kafka
 from tallyhouse.sources.extraction import Entities, project_tag, recent_changes
 from tallyhouse.sources.jdbc import JdbcSource, project_databases
 from tallyhouse.sources.stage import csv_stage_read_typed, csv_stage_write
-from tests.builders import at, frame, session, source_event
+from tests.builders import at, embedded_database, frame, session, source_event
 from tests.compare import assert_rows, plan_of, rows_of
 
 
@@ -69,25 +68,17 @@ def test_an_extract_replaces_its_own_window_and_no_other(spark, tmp_path):
     assert (staged_ids(first), staged_ids(second)) == ([9], [3])
 
 
-@pytest.fixture
-def database(spark):
-    """Makes project databases in the Derby that Spark bundles, embedded and in memory."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-
-    def make(sessions, events) -> str:
-        url = f"jdbc:derby:memory:{uuid4().hex}"
-        for relation, rows in zip(["user_sessions", "events"], sources_of(spark, sessions, events)):
-            rows = rows.drop("source_id", "project").coalesce(1)
-            rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", relation)
-        return url
-
-    return make
+def project_database(spark, sessions, events) -> str:
+    sessions, events = (
+        rows.drop("source_id", "project") for rows in sources_of(spark, sessions, events)
+    )
+    return embedded_database(user_sessions=sessions, events=events)
 
 
-def test_databases_are_read_whole_and_tagged(spark, database):
+def test_databases_are_read_whole_and_tagged(spark):
     ids = [-(2**63), -1, 0, 1, 2, 3, 2**63 - 1]
     sessions = [session(u, i, "10:00:00.000001", "11:00", page=" É ") for u in ids for i in ids]
-    url = database(sessions, [])
+    url = project_database(spark, sessions, [])
     sources = [JdbcSource("project_a_main", url, connections=3), JdbcSource("b", url, label="game")]
     assert_rows(
         project_databases(spark, sources).sessions,
@@ -99,9 +90,9 @@ def test_databases_are_read_whole_and_tagged(spark, database):
     )
 
 
-def test_a_busy_user_is_shared_by_the_connections_and_the_window_is_pushed(spark, database):
+def test_a_busy_user_is_shared_by_the_connections_and_the_window_is_pushed(spark):
     events = [source_event(7, n, "10:05") for n in range(400)] + [source_event(8, 1, "09:00")]
-    source = JdbcSource("shop", database([], events), connections=4)
+    source = JdbcSource("shop", project_database(spark, [], events), connections=4)
     recent = recent_changes(project_databases(spark, [source]), at("10:10"), timedelta(hours=1))
     shares = recent.events.groupBy(F.spark_partition_id()).count()
     assert_rows(shares.select("count"), [(100,)] * 4)
