@@ -28,9 +28,11 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.changes import (
     BATCH,
     BATCH_KEY,
+    BATCH_REJECTED,
     batch_verdicts,
     check_extract,
     check_lines,
+    flag_rejected_batches,
     flag_repeated_keys,
     flag_unknown_pages,
     of_entity,
@@ -123,7 +125,7 @@ def warehouse_initial_load(sources: Entities, warehouse: Store) -> None:
     with warehouse.transaction() as transaction:
         for table in BASE_TABLES:
             transaction.create(table)
-        changes = _snapshot_of(transaction, check_extract(sources.side_by_side()))
+        changes = _read_once(transaction, check_extract(sources.side_by_side()))
         repeated = transaction.materialize(check_primary_key(changes, row_key))
         changes = flag_repeated_keys(changes, repeated, row_key)
         quarantine(transaction, changes)
@@ -149,21 +151,23 @@ def raw_lines(snapshot: Snapshot) -> DataFrame:
 def rejected_rows(snapshot: Snapshot) -> DataFrame:
     """The offending rows, with their reasons, of the batches that have not been accepted since."""
     rejected = snapshot.read(BATCH_LOG).where(~F.col("accepted")).select(BATCH)
-    return lookup_join(snapshot.read(QUARANTINE), rejected, BATCH, "left_semi", spread_by="id")
+    offending = snapshot.read(QUARANTINE).where(F.col("reason") != BATCH_REJECTED)
+    return lookup_join(offending, rejected, BATCH, "left_semi", spread_by="id")
 
 
-def _snapshot_of(transaction: Transaction, checked: DataFrame) -> DataFrame:
+def _read_once(transaction: Transaction, checked: DataFrame) -> DataFrame:
     """Read the changes once, so that what is validated is what is stored if a source moves on."""
     return transaction.materialize(flag_unknown_pages(checked, transaction.read(PAGES)))
 
 
 def _load_batches(transaction: Transaction, checked: DataFrame) -> None:
-    """Check and log each batch, apply the accepted ones and quarantine the offending rows."""
-    changes = _snapshot_of(transaction, checked)
+    """Check and log each batch, apply the accepted ones and quarantine the others whole."""
+    changes = _read_once(transaction, checked)
     transaction.upsert(BATCH_LOG, batch_verdicts(changes))
     repeated = transaction.materialize(check_primary_key(changes, BATCH_KEY))
-    quarantine(transaction, flag_repeated_keys(changes, repeated, BATCH_KEY))
-    passed = transaction.last_upsert(BATCH_LOG).where("accepted").select(BATCH)
-    accepted = lookup_join(changes, passed, BATCH, "left_semi", spread_by="id")
+    verdicts = transaction.last_upsert(BATCH_LOG)
+    accepted = usable(flag_rejected_batches(changes, verdicts))
     for entity, table in ENTITY_TABLES.items():
         overwrite_rows(transaction, table, last_changes(of_entity(accepted, entity), table))
+    explained = flag_repeated_keys(changes, repeated, BATCH_KEY)
+    quarantine(transaction, flag_rejected_batches(explained, verdicts))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import marts
+from tallyhouse.jobs.mart_tables import EVENT_COUNTS
 from tallyhouse.jobs.warehouse import BASE_TABLES, ENTITY_TABLES, EVENTS, PAGES, overwrite_rows
 from tallyhouse.plans.load_audits import constraint_breaches
 from tallyhouse.sources.dataset import TABLES
@@ -34,7 +35,7 @@ def load_table(warehouse: Store, table: Table, rows: DataFrame) -> None:
             details = "; ".join(f"{n} of {rule} on {column}" for rule, column, n in breaches)
             raise ConstraintError(f"rows for {table.name} have breaches: {details}")
         if table not in ENTITY_TABLES.values():
-            marts.keep_current(transaction, marts.EVENT_COUNTS)
+            marts.keep_current(transaction, EVENT_COUNTS)
 
 
 def check_warehouse(snapshot: Snapshot) -> DataFrame:

@@ -9,75 +9,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import USD_TOTAL, USD_VALUE
+from tallyhouse.functions.numbers import USD_TOTAL
+from tallyhouse.jobs.mart_tables import (
+    ANALYTICS_CHANGES,
+    ANALYTICS_VALUES,
+    EVENT_COUNTS,
+    FIRST_PAYMENTS,
+    FIRST_USD_PAYMENTS,
+    MARTS,
+    SESSION_ANALYTICS,
+    SESSION_SUMS,
+    USD_TRANSACTIONS,
+)
 from tallyhouse.jobs.warehouse import EVENTS, RATES, SESSIONS, TRANSACTIONS
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import change_between
+from tallyhouse.operators.spans import Span
 from tallyhouse.plans import marts
+from tallyhouse.plans.marts import ACTIVITY
 from tallyhouse.schemas import KEY, USER
 from tallyhouse.sources.store import DELETED, Snapshot, Store, Table, Transaction
 from tallyhouse.threads import concurrently
 
-COLUMN_TYPES = {
-    "project": "string",
-    "user_id": "bigint",
-    "id": "bigint",
-    "created_at": "timestamp_ntz",
-    "success": "boolean",
-    "currency": "string",
-    "amount_in_usd": USD_VALUE,
-    "amount_of_events_in_session": "bigint",
-    "last_event_at": "timestamp_ntz",
-    "sum_in_usd": USD_TOTAL,
-    "old_sum_in_usd": USD_TOTAL,
-    "first_successful_transaction": "timestamp_ntz",
-    "first_successful_transaction_in_usd": "timestamp_ntz",
-    "action": "string",
-}
-ANALYTICS_VALUES = [
-    "sum_in_usd",
-    "first_successful_transaction",
-    "first_successful_transaction_in_usd",
-]
-
-
-def _mart(name: str, *columns: str) -> Table:
-    return Table(name, {column: COLUMN_TYPES[column] for column in columns}, KEY)
-
-
-EVENT_COUNTS = _mart("user_sessions_with_events_count", *KEY, "amount_of_events_in_session")
-USD_TRANSACTIONS = _mart(
-    "transactions_in_usd",
-    "amount_in_usd",
-    "success",
-    "currency",
-    "created_at",
-    "user_id",
-    "id",
-    "project",
-)
-FIRST_PAYMENTS = _mart("first_successful_transaction", "user_id", "project", "id", "created_at")
-FIRST_USD_PAYMENTS = _mart("first_successful_transaction_in_usd", *FIRST_PAYMENTS.columns)
-SESSION_SUMS = _mart("sum_of_transactions_in_session", "user_id", "id", "project", "sum_in_usd")
-SESSION_ANALYTICS = _mart("session_analytics", "project", "id", "user_id", *ANALYTICS_VALUES)
-MARTS = [
-    EVENT_COUNTS,
-    USD_TRANSACTIONS,
-    FIRST_PAYMENTS,
-    FIRST_USD_PAYMENTS,
-    SESSION_SUMS,
-    SESSION_ANALYTICS,
-]
-
-SESSION_ACTIVITY = _mart("session_activity", *EVENT_COUNTS.columns, "last_event_at")
-# What the latest patch did to the flagship mart, for consumers that follow it.
-ANALYTICS_CHANGES = _mart(
-    "session_analytics_changes", *KEY, "action", *ANALYTICS_VALUES, "old_sum_in_usd"
-)
-USER_SKETCHES = Table(
-    "daily_user_sketches",
-    {"project": "string", "day": "date", "n_events": "bigint", "users": "binary"},
-)
+INSTANT = Span("created_at", "created_at")
 
 
 def refresh_marts(warehouse: Store) -> None:
@@ -146,12 +100,11 @@ def patch_event_counts(
     replaced_events = transaction.before().read(EVENTS).join(changed_events, KEY, "left_semi")
     both_versions = changed_events.unionByName(replaced_events)
     moments = transaction.materialize(both_versions.select(*KEY, "created_at"))
-    touched = marts.session_activity(_of_users(sessions, moments), moments)
+    touched = marts.session_activity(_near(sessions, ACTIVITY, moments, INSTANT), moments)
     scope = transaction.materialize(
         sessions.join(touched.select(KEY).union(changed_sessions.select(KEY)), KEY, "left_semi")
     )
-    since = scope.agg(F.min("created_at")).scalar()
-    events = _of_users(transaction.read(EVENTS).where(F.col("created_at") >= since), scope)
+    events = _near(transaction.read(EVENTS), INSTANT, scope, ACTIVITY)
     recounted = scope.select(KEY).join(marts.session_activity(scope, events), KEY, "left")
     _patch(transaction, mart, recounted, "amount_of_events_in_session")
     mark_current(transaction, mart)
@@ -239,6 +192,22 @@ def _control_figures(mart: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def _near(rows: DataFrame, span: Span, others: DataFrame, other_span: Span) -> DataFrame:
+    """The rows that touch the period which the other rows of their user cover.
+
+    A busy user is in every batch, so their history must not be swept again each time. The overall
+    bound repeats the test in a form that lets the scan skip old files.
+    """
+    since, until = F.min(other_span.start), F.max(other_span.end)
+    periods = others.groupBy(USER).agg(since.alias("_since"), until.alias("_until"))
+    recent = rows.where(F.col(span.end) >= others.agg(since).scalar())
+    return (
+        lookup_join(recent, periods, USER, spread_by="id")
+        .where((F.col(span.end) >= F.col("_since")) & (F.col(span.start) <= F.col("_until")))
+        .drop("_since", "_until")
+    )
+
+
 def _of_users(rows: DataFrame, others: DataFrame) -> DataFrame:
     users = others.select(USER).distinct()
     return lookup_join(rows, users, USER, "left_semi", spread_by="id")

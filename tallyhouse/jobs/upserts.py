@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import marts
+from tallyhouse.jobs.mart_tables import ANALYTICS_CHANGES, SESSION_ANALYTICS
 from tallyhouse.jobs.warehouse import (
     EVENTS,
     ORIGIN,
@@ -66,13 +67,13 @@ def incremental_mart_refresh(warehouse: Store, lines: DataFrame) -> DataFrame:
     Returns the rows of `session_analytics` that were inserted, updated or deleted. Marts that are
     missing or stale are first stored as they should have been before the lines.
     """
-    if not marts.is_current(warehouse.snapshot(), marts.SESSION_ANALYTICS):
+    if not marts.is_current(warehouse.snapshot(), SESSION_ANALYTICS):
         with warehouse.transaction() as transaction:
             marts.write_payment_marts(transaction)
     with warehouse.transaction() as transaction:
         _upsert_sessions(transaction, lines, None)
         marts.patch_payment_marts(transaction, transaction.last_upsert(SESSIONS))
-    return warehouse.read(marts.ANALYTICS_CHANGES)
+    return warehouse.read(ANALYTICS_CHANGES)
 
 
 def quarantine_invalid_lines(warehouse: Store, lines: DataFrame) -> None:

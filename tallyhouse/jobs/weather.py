@@ -29,7 +29,11 @@ SERIES = {
         ("wind", schemas.WIND_MEASURES),
     ]
 }
-REJECTED_RESPONSES = Table("rejected_responses", {**schemas.WEATHER_RESPONSES, "reason": "string"})
+REJECTED_RESPONSES = Table(
+    "rejected_responses",
+    {**schemas.WEATHER_RESPONSES, "reason": "string"},
+    ["location", "response_id"],
+)
 POLLS = Table(
     "polls",
     {
@@ -50,9 +54,7 @@ POLLS = Table(
 
 def store_polls(store: Store, polls: DataFrame) -> DataFrame:
     """Store the final answer of each poll, unparsed, and return these for `weather_ingest`."""
-    with store.transaction() as transaction:
-        transaction.upsert(POLLS, polls)
-    return store.snapshot().last_upsert(POLLS)
+    return store.upsert(POLLS, polls)
 
 
 def weather_ingest(store: Store, responses: DataFrame) -> None:
@@ -66,7 +68,7 @@ def append_responses(transaction: Transaction, responses: DataFrame) -> None:
     decoded = observations.decode_responses(responses)
     body_if_rejected = F.when(F.col("reason").isNotNull(), F.col("body"))
     decoded = transaction.materialize(decoded.withColumn("body", body_if_rejected))
-    transaction.append(REJECTED_RESPONSES, observations.rejected(decoded))
+    transaction.upsert(REJECTED_RESPONSES, observations.rejected(decoded))
     accepted = observations.accepted(decoded)
     readings = observations.weather_readings(accepted, keep=["response_id", "location"])
     parquet_daily_append(transaction, readings)

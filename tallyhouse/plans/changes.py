@@ -33,6 +33,7 @@ BATCH_KEY = ["entity", *BATCH, *IDS]
 ARRIVAL_ORDER = ["batch_end", "change_id"]
 UNKNOWN_PAGE = "unknown_page"
 REPEATED_KEY = "repeated_key"
+BATCH_REJECTED = "batch_rejected"
 
 
 def of_entity(rows: DataFrame, *entities: str) -> DataFrame:
@@ -64,12 +65,12 @@ def flag_unknown_pages(changes: DataFrame, pages: DataFrame) -> DataFrame:
 
 def flag_repeated_keys(changes: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give the reason `repeated_key` to otherwise valid rows whose key is among `repeated`."""
-    marked = repeated.select(*key, F.lit(REPEATED_KEY).alias("_repeated"))
-    return (
-        lookup_join(changes, marked, key, "left", spread_by="line")
-        .withColumn("reason", F.coalesce("reason", "_repeated"))
-        .select(changes.columns)
-    )
+    return _flag(changes, repeated, key, REPEATED_KEY)
+
+
+def flag_rejected_batches(changes: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Give the reason `batch_rejected` to the faultless rows of batches that were not accepted."""
+    return _flag(changes, verdicts.where(~F.col("accepted")), BATCH, BATCH_REJECTED)
 
 
 def usable(changes: DataFrame) -> DataFrame:
@@ -170,6 +171,15 @@ def session_version_history(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _flag(changes: DataFrame, listed: DataFrame, key: Sequence[str], reason: str) -> DataFrame:
+    marked = listed.select(*key, F.lit(reason).alias("_listed"))
+    return (
+        lookup_join(changes, marked, key, "left", spread_by="line")
+        .withColumn("reason", F.coalesce("reason", "_listed"))
+        .drop("_listed")
+    )
+
+
 def _typed(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     casts = {name: cast_padded(F.col(name), CHANGE_FIELDS[name]) for name in names}
     return with_columns_once(lines, casts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.marts import USER_SKETCHES
+from tallyhouse.jobs.mart_tables import USER_SKETCHES
 from tallyhouse.plans import audience, marts, pages, sessions
 from tallyhouse.queries.defaults import open_store
 from tallyhouse.sources.dataset import Dataset

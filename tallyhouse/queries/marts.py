@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import marts as stored_marts
 from tallyhouse.jobs import upserts
+from tallyhouse.jobs.mart_tables import SESSION_ANALYTICS
 from tallyhouse.plans import attribution, marts
 from tallyhouse.queries.defaults import open_store, open_warehouse
 from tallyhouse.sources.dataset import Dataset
@@ -13,7 +14,7 @@ def session_analytics(spark: SparkSession, data_dir: str, output: str | None = N
     """Store each paying session's USD revenue with its user's first payment times."""
     data = Dataset(spark, data_dir)
     mart = marts.session_analytics(data.sessions, data.transactions, data.rates)
-    return open_store(spark, output).replace(stored_marts.SESSION_ANALYTICS, mart)
+    return open_store(spark, output).replace(SESSION_ANALYTICS, mart)
 
 
 def session_analytics_within_session(spark: SparkSession, data_dir: str) -> DataFrame:

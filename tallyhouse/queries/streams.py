@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.jobs.marts import SESSION_ACTIVITY, refresh_stale_marts, sessions_with_marts
+from tallyhouse.jobs.mart_tables import SESSION_ACTIVITY
+from tallyhouse.jobs.marts import refresh_stale_marts, sessions_with_marts
 from tallyhouse.jobs.warehouse import EVENTS
 from tallyhouse.jobs.weather import both_series
 from tallyhouse.queries.defaults import open_store, open_warehouse

@@ -61,7 +61,7 @@ def weather_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the answers that cannot be stored, each with its reason."""
     rejects = observations.weather_rejects(Dataset(spark, data_dir).responses)
-    return open_store(spark, output).replace(weather.REJECTED_RESPONSES, rejects).drop("polled_at")
+    return open_store(spark, output).upsert(weather.REJECTED_RESPONSES, rejects).drop("polled_at")
 
 
 def weather_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,13 +61,10 @@ class Dataset:
             project_tag(self.read("source_sessions")), project_tag(self.read("source_events"))
         )
 
-    def stream(self, name: str, files_per_step: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that it has and those that arrive later."""
-        reader = self.spark.readStream.schema(schemas.ddl(TABLES[name]))
-        if files_per_step is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_step)
         path = self.path(name)
         if Files(self.spark, path).is_file(path):
             # A stream takes a folder or a pattern, so a single file is given as a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return reader.parquet(path)
+        return self.spark.readStream.schema(schemas.ddl(TABLES[name])).parquet(path)

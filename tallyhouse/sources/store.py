@@ -272,3 +272,9 @@ class Store:
         with self.transaction() as transaction:
             transaction.replace(table, rows)
         return self.read(table)
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Upsert into a single table and return these rows as stored."""
+        with self.transaction() as transaction:
+            transaction.upsert(table, rows)
+        return self.snapshot().last_upsert(table)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs import marts
+from tallyhouse.jobs.mart_tables import SESSION_ACTIVITY
 from tallyhouse.jobs.warehouse import (
     ENTITY_TABLES,
     EVENTS,
@@ -88,7 +89,7 @@ def stream_session_event_counts(
         for entity, table in ENTITY_TABLES.items():
             overwrite_rows(transaction, table, of_entity(step, entity))
         sessions, events = transaction.last_upsert(SESSIONS), transaction.last_upsert(EVENTS)
-        marts.patch_event_counts(transaction, sessions, events, marts.SESSION_ACTIVITY)
+        marts.patch_event_counts(transaction, sessions, events, SESSION_ACTIVITY)
 
     return start_stream(arriving.side_by_side(), store, "session_activity", recount, every)
 

@@ -1,6 +1,7 @@
 """Every table that the jobs and streams store, by name."""
 
-from tallyhouse.jobs import marts, upserts, warehouse, weather
+from tallyhouse.jobs import upserts, warehouse, weather
+from tallyhouse.jobs.mart_tables import ANALYTICS_CHANGES, MARTS, SESSION_ACTIVITY, USER_SKETCHES
 from tallyhouse.sources.store import Snapshot, Table
 from tallyhouse.streaming import metrics
 from tallyhouse.streaming.warehouse import REJECTED_MESSAGES
@@ -15,10 +16,10 @@ STORED_TABLES: dict[str, Table] = {
         warehouse.BATCH_LOG,
         upserts.SESSION_HISTORY,
         REJECTED_MESSAGES,
-        *marts.MARTS,
-        marts.SESSION_ACTIVITY,
-        marts.ANALYTICS_CHANGES,
-        marts.USER_SKETCHES,
+        *MARTS,
+        SESSION_ACTIVITY,
+        ANALYTICS_CHANGES,
+        USER_SKETCHES,
         metrics.DAILY_REVENUE,
         metrics.USER_FIRST_PAYMENTS,
         metrics.WINDOWED_EVENTS,

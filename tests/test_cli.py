@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse import cli, schemas
-from tallyhouse.jobs import marts
+from tallyhouse.jobs.mart_tables import EVENT_COUNTS
 from tests.builders import (
     at,
     embedded_database,
@@ -53,7 +53,7 @@ def test_a_load_that_rejects_a_project_finishes_and_says_so(store, tmp_path, cap
     assert run(f"load-table --table site_pages --source {data_dir}") == 0
     assert run(f"load-window --sources {data_dir} --end 2025-05-14T10:10") == cli.PARTLY_REJECTED
     assert "unknown_page" in capsys.readouterr().out
-    assert_rows(store.read(marts.EVENT_COUNTS), [("shop", 1, 1, 1)])
+    assert_rows(store.read(EVENT_COUNTS), [("shop", 1, 1, 1)])
 
 
 def test_a_warehouse_is_filled_from_databases_and_read_with_sql(store, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.jobs import load, maintenance, marts, upserts
+from tallyhouse.jobs.mart_tables import EVENT_COUNTS, FIRST_PAYMENTS, MARTS, SESSION_ANALYTICS
 from tallyhouse.jobs.warehouse import (
     BASE_TABLES,
     BATCH_LOG,
@@ -82,7 +83,7 @@ def test_a_load_rejects_one_project_and_can_be_stopped_and_repeated(warehouse, d
     with stopping_at(marts, "write_payment_marts"):
         run()
     assert content(warehouse) == before
-    assert not warehouse.snapshot().has(marts.EVENT_COUNTS)
+    assert not warehouse.snapshot().has(EVENT_COUNTS)
 
     assert_rows(run().select("project", "page_id", "reason"), [("game", "404", "unknown_page")])
     assert_rows(
@@ -93,7 +94,7 @@ def test_a_load_rejects_one_project_and_can_be_stopped_and_repeated(warehouse, d
         ],
     )
     assert load.raw_lines(warehouse.snapshot()).count() == 5
-    tables = [SESSIONS, EVENTS, QUARANTINE, BATCH_LOG, *marts.MARTS]
+    tables = [SESSIONS, EVENTS, QUARANTINE, BATCH_LOG, *MARTS]
     loaded = content(warehouse, *tables)
     run()
     assert content(warehouse, *tables) == loaded
@@ -152,10 +153,12 @@ def test_a_rejected_batch_loads_whole_once_its_page_exists(warehouse):
     load.load_staged_batches(warehouse, backlog)
     assert (warehouse.read(SESSIONS).count(), warehouse.read(EVENTS).count()) == (2, 2)
     assert_rows(load.rejected_rows(warehouse.snapshot()).select("change_id"), [(2,)])
+    kept_apart = warehouse.read(QUARANTINE).select("change_id", "reason")
+    assert_rows(kept_apart, [(1, "batch_rejected"), (2, "unknown_page")])
 
     new_page = frame(warehouse.spark, schemas.PAGES, [(2, "new", at("10:00"))])
     maintenance.load_table(warehouse, PAGES, new_page)
-    load.load_staged_batches(warehouse, backlog)
+    load.load_staged_batches(warehouse, warehouse.read(QUARANTINE).select(backlog.columns))
     assert (warehouse.read(SESSIONS).count(), warehouse.read(EVENTS).count()) == (3, 3)
     assert load.rejected_rows(warehouse.snapshot()).isEmpty()
 
@@ -209,8 +212,8 @@ def test_a_patch_reports_a_row_that_another_users_new_session_changed(warehouse)
         staged = lines(warehouse, staged_line(number, "13:00", "sessions", row))
         changes = upserts.incremental_mart_refresh(warehouse, staged)
         assert_rows(changes.drop("project", "id"), expected)
-    assert warehouse.read(marts.SESSION_ANALYTICS).isEmpty()
-    assert_rows(warehouse.read(marts.FIRST_PAYMENTS), [(6, "shop", 1, at("08:00"))])
+    assert warehouse.read(SESSION_ANALYTICS).isEmpty()
+    assert_rows(warehouse.read(FIRST_PAYMENTS), [(6, "shop", 1, at("08:00"))])
 
 
 def test_a_single_table_load_with_a_breach_is_refused_whole(warehouse):

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from tallyhouse.jobs import marts
+from tallyhouse.jobs.mart_tables import EVENT_COUNTS, MARTS, SESSION_ANALYTICS
 from tallyhouse.jobs.warehouse import BASE_TABLES, adopt_tables
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.definitions import definition
@@ -76,10 +77,10 @@ def test_all_six_patched_marts_equal_recomputed_ones(spark, tmp_path):
         arrivals.drain()
     store = Store(spark, arrivals.output)
     patched = store.snapshot()
-    assert patched.is_fragmented(marts.EVENT_COUNTS)
-    assert patched.is_fragmented(marts.SESSION_ANALYTICS)
+    assert patched.is_fragmented(EVENT_COUNTS)
+    assert patched.is_fragmented(SESSION_ANALYTICS)
     marts.refresh_marts(store)
-    for mart in marts.MARTS:
+    for mart in MARTS:
         assert_rows(patched.read(mart), rows_of(store.read(mart)))
 
 
@@ -94,7 +95,7 @@ def test_an_event_corrected_to_another_day_leaves_its_old_session(spark, tmp_pat
     adopt_tables(store, data, BASE_TABLES)
     marts.refresh_marts(store)
     warehouse.stream_warehouse_load(data.stream("staged_changes"), store, None).awaitTermination()
-    assert_rows(store.read(marts.EVENT_COUNTS), [("shop", 1, 2, 1)])
+    assert_rows(store.read(EVENT_COUNTS), [("shop", 1, 2, 1)])
 
 
 def test_each_bad_message_is_quarantined_once_with_its_reason(spark, awkward_data, store):
