@@ -66,11 +66,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     n_slices = min(1 << (wanted_slices - 1).bit_length(), MAX_SLICES)
     fraction = min(1.0, n_slices * SAMPLE_PER_SLICE / n_rows)
     key, place = F.xxhash64(*keys), F.struct(*order)
+    # Unlike `DataFrame.sample`, a test on a hash is pushed below unions and joins to the scans.
+    in_sample = F.xxhash64(*keys, *order) / 2.0**64 + 0.5 <= fraction
     quantiles = F.expr(
         f"transform(sequence(1, {n_slices - 1}), i -> get(places, int(i * n div {n_slices})))"
     )
     n_sampled, largest_keys, cuts = (
-        rows.sample(fraction, seed=1)
+        rows.where(in_sample)
         .agg(
             F.count("*").alias("n"),
             F.call_function("approx_top_k", key, F.lit(n_slices), F.lit(8 * n_slices)).alias("top"),

@@ -89,7 +89,7 @@ def first_successful_transaction(
     payments = successful_transactions(transactions, currency)
     return (
         session_user_transaction_join(sessions, payments)
-        .groupBy("project", "id")
+        .groupBy("id", "project")
         .agg(_first_payer("first_transaction_at").alias("payer"))
         .select("payer.user_id", "project", "id", "payer.created_at")
     )
@@ -197,7 +197,7 @@ def _both_first_payments(sessions: DataFrame, transactions: DataFrame) -> DataFr
     winners = F.array_distinct(F.array(in_any.user_id, F.coalesce(in_usd.user_id, in_any.user_id)))
     return (
         lookup_join(sessions, per_user, USER, spread_by="id")
-        .groupBy("project", "id")
+        .groupBy("id", "project")
         .agg(_first_payer("in_any").alias("in_any"), _first_payer("in_usd").alias("in_usd"))
         .withColumn("user_id", F.explode(winners))
         .select(
