@@ -9,14 +9,19 @@ from tallyhouse.operators.sizes import estimated_bytes
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
 SALTS_SETTING = "spark.tallyhouse.salts"
-DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 128 * 1024
 DEFAULT_SALTS = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are known to be small enough to send to every executor."""
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return estimated_bytes(rows) <= int(limit)
+    """Whether rows are known to be small enough to send to every executor.
+
+    Spark's own threshold decides. Clusters often turn that off because estimates of large inputs
+    can be far out, so `spark.tallyhouse.broadcastBytes` keeps a floor for tiny tables.
+    """
+    spark = rows.sparkSession
+    floor = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return estimated_bytes(rows) <= max(floor, spark._jconf.autoBroadcastJoinThreshold())
 
 
 def lookup_join(

@@ -85,6 +85,31 @@ def _reconcile(
     )
 
 
+def load_incidents(verdicts: DataFrame) -> DataFrame:
+    """Each unbroken run of a project's rejected batches: one thing to alert on instead of many.
+
+    `verdicts` has a row per batch, as the batch log does. `recovered_at` is the end of the next
+    accepted batch, and null while the incident lasts.
+    """
+    latest_first = Window.partitionBy("project").orderBy(F.desc("batch_end"))
+    next_accepted = F.min(F.when(F.col("accepted"), F.col("batch_end"))).over(latest_first)
+    faults = ["n_invalid", "n_unknown_page", "n_repeated_keys"]
+    period = ["first_batch_end", "last_batch_end", "recovered_at"]
+    return (
+        verdicts.withColumn("recovered_at", next_accepted)
+        .where(~F.col("accepted"))
+        .groupBy("project", "recovered_at")
+        .agg(
+            F.min("batch_end").alias("first_batch_end"),
+            F.max("batch_end").alias("last_batch_end"),
+            F.count("*").alias("n_batches"),
+            F.sum(F.col("n_sessions") + F.col("n_events")).alias("n_rows_held"),
+            *[F.sum(name).alias(name) for name in faults],
+        )
+        .select("project", *period, "n_batches", "n_rows_held", *faults)
+    )
+
+
 def missed_load_windows(
     batches: DataFrame, source_events: DataFrame, period: timedelta = LOAD_PERIOD
 ) -> DataFrame:

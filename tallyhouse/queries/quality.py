@@ -60,6 +60,11 @@ def staged_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.batch_verdicts(checked)
 
 
+def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of rejected batches to alert on, with the rows they hold up and when they ended."""
+    return load_audits.load_incidents(staged_batch_verdicts(spark, data_dir))
+
+
 def warehouse_constraints(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
