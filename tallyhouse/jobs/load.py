@@ -99,6 +99,8 @@ def warehouse_catch_up(
     Many windows are checked and applied in one pass. Each commit notes how far it got, and a later
     call with the same `first` goes on from there.
     """
+    if (last - first) % LOAD_PERIOD:
+        raise ValueError("a catch-up covers whole windows, or its last batch would be cut in two")
     mark = f"catch_up:{first.isoformat()}"
     reached = datetime.fromisoformat(warehouse.snapshot().progress.get(mark, first.isoformat()))
     changed_at = F.coalesce(
@@ -107,9 +109,7 @@ def warehouse_catch_up(
     windows_before = whole_periods(instant(first), changed_at, LOAD_PERIOD)
     window_end = instant(first) + duration(LOAD_PERIOD) * (windows_before + 1)
     while reached < last:
-        # A window that an earlier call saw only the beginning of is checked again as a whole.
-        start = reached - (reached - first) % LOAD_PERIOD
-        reached = min(start + LOAD_PERIOD * windows_per_commit, last)
+        start, reached = reached, min(reached + LOAD_PERIOD * windows_per_commit, last)
         extract = recent_changes(sources, reached, reached - start).side_by_side()
         with warehouse.transaction() as transaction:
             _load_batches(transaction, check_extract(extract.withColumn("batch_end", window_end)))

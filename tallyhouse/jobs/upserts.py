@@ -26,7 +26,6 @@ from tallyhouse.plans.changes import (
     usable,
 )
 from tallyhouse.schemas import IDS, KEY, SESSION_VALUES
-from tallyhouse.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Store, Table, Transaction
 
 SESSION_HISTORY = Table(
@@ -91,12 +90,11 @@ def with_actions(table: Table, before: Snapshot, after: Snapshot) -> DataFrame:
     """A table after one upsert, each row with its `action`: inserted, updated or unchanged."""
     columns = [name for name in table.columns if name not in ORIGIN]
     values = F.struct(*[name for name in columns if name not in KEY])
-    written = after.last_upsert(table)
-    replaced = before.read(table).join(written, KEY, "left_semi").select(*KEY, values.alias("old"))
+    old, written = before.read(table), after.last_upsert(table)
+    replaced = old.join(written, KEY, "left_semi").select(*KEY, values.alias("old"))
+    untouched = old.join(written, KEY, "left_anti").select(*columns, F.lit("unchanged"))
     action = change_between(F.col("old"), values).alias("action")
-    actions = materialize(written.join(replaced, KEY, "left").select(*KEY, action))
-    stored = after.read(table).join(actions, KEY, "left")
-    return stored.select(*columns, F.coalesce("action", F.lit("unchanged")).alias("action"))
+    return written.join(replaced, KEY, "left").select(*columns, action).union(untouched)
 
 
 def _upsert_sessions(transaction: Transaction, lines: DataFrame, version_col: str | None) -> None:

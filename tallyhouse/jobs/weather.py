@@ -12,6 +12,7 @@ from tallyhouse.plans import climate, observations
 from tallyhouse.schemas import Columns
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Store, Table, Transaction
+from tallyhouse.sources.weather_service import POLL, RESULT
 
 # `fingerprint` is a hash of all seven measures. It pairs a reading's two rows again where one
 # location and time has several readings. `response_id` is null for imported history.
@@ -34,22 +35,7 @@ REJECTED_RESPONSES = Table(
     {**schemas.WEATHER_RESPONSES, "reason": "string"},
     ["location", "response_id"],
 )
-POLLS = Table(
-    "polls",
-    {
-        "location": "string",
-        "polled_at": "timestamp_ntz",
-        "lat": "double",
-        "lon": "double",
-        "attempts": "int",
-        "response_id": "bigint",
-        "status": "int",
-        "body": "string",
-        "outcome": "string",
-        "error": "string",
-    },
-    ["location", "polled_at"],
-)
+POLLS = Table("polls", POLL | RESULT, ["location", "polled_at"])
 
 
 def store_polls(store: Store, polls: DataFrame) -> DataFrame:

@@ -57,6 +57,7 @@ def neighbour_median(
             )
             yield from measured.filter(table["_own"]).drop_columns(["_own", "_pause"]).to_batches()
 
+    # The window leaves each block's rows together and in order, which the kernel relies on.
     added = {"n_neighbours": F.lit(None).cast("bigint"), "median": F.lit(None).cast("double")}
     return blocks.mapInArrow(add_medians, rows.withColumns(added).schema)
 

@@ -19,23 +19,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, epoch_periods, instant
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.schemas import ddl
 
 # The polling loop travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-POLL = ["location", "polled_at", "lat", "lon"]
-POLL_SCHEMA = "location string, polled_at timestamp_ntz, lat double, lon double"
-RESULT_SCHEMA = (
-    "attempts int, response_id bigint, status int, body string, outcome string, error string"
-)
-RESULT_TYPES = {
-    "attempts": pa.int32(),
-    "response_id": pa.int64(),
-    "status": pa.int32(),
-    "body": pa.string(),
-    "outcome": pa.string(),
-    "error": pa.string(),
+POLL = {"location": "string", "polled_at": "timestamp_ntz", "lat": "double", "lon": "double"}
+RESULT = {
+    "attempts": "int",
+    "response_id": "bigint",
+    "status": "int",
+    "body": "string",
+    "outcome": "string",
+    "error": "string",
 }
+ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}
 CONNECTIONS = 8
 LOCATION_ID_BITS = 40
 
@@ -145,13 +143,13 @@ def run_polls(polls: DataFrame, transport: Transport, retries: Retries) -> DataF
     def poll_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = attempt_all(batch.to_pylist(), transport, retries)
-            answered = batch.select(POLL)
-            for name, arrow_type in RESULT_TYPES.items():
-                values = pa.array([result[name] for result in results], arrow_type)
+            answered = batch.select(list(POLL))
+            for name, data_type in RESULT.items():
+                values = pa.array([result[name] for result in results], ARROW_TYPES[data_type])
                 answered = answered.append_column(name, values)
             yield answered
 
-    return polls.mapInArrow(poll_batches, f"{POLL_SCHEMA}, {RESULT_SCHEMA}")
+    return polls.mapInArrow(poll_batches, ddl(POLL | RESULT))
 
 
 def weather_fetch(

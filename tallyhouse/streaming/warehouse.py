@@ -7,6 +7,7 @@ state, so a row is never dropped for being late. Each takes `every` as `start_st
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs import marts
@@ -69,7 +70,9 @@ def stream_events(
     """
 
     def load(transaction: Transaction, step: DataFrame) -> None:
-        decoded = transaction.materialize(decode_messages(step, transaction.read(PAGES)))
+        decoded = decode_messages(step, transaction.read(PAGES))
+        payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
+        decoded = transaction.materialize(decoded.withColumn("payload", payload_if_rejected))
         transaction.upsert(REJECTED_MESSAGES, decoded.dropna(subset="reason").distinct())
         _apply_in_order(transaction, EVENTS, usable_events(decoded), ["message_offset"])
 

@@ -125,6 +125,11 @@ def test_a_catch_up_resumes_after_the_last_committed_window(warehouse, data):
     assert_rows(warehouse.read(EVENTS).select("id"), [(1,), (2,)])
 
 
+def test_a_catch_up_refuses_to_end_inside_a_window(warehouse, data):
+    with pytest.raises(ValueError, match="whole windows"):
+        load.warehouse_catch_up(data.project_sources, warehouse, at("10:00"), at("10:25"))
+
+
 def test_an_initial_load_stores_or_quarantines_every_row_once(store, data):
     adopt_tables(store, data, [PAGES])
     for _ in range(2):
