@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizes import estimated_bytes
+from tallyhouse.operators.sizes import UNKNOWN_BYTES, estimated_bytes, input_bytes
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
 SALTS_SETTING = "spark.tallyhouse.salts"
 DEFAULT_BROADCAST_BYTES = 128 * 1024
 DEFAULT_SALTS = 8
+MAX_SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,7 +26,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | Column,
 ) -> DataFrame:
     """Join rows to a lookup table without sending all rows of a hot key to one task.
 
@@ -39,7 +45,18 @@ def lookup_join(
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+    salts = _salt_count(rows, lookup)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _salt_count(rows: DataFrame, lookup: DataFrame) -> int:
+    """The configured number of salts, or more while the copies stay smaller than the rows."""
+    settings = rows.sparkSession.conf
+    least = int(settings.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+    n_bytes = UNKNOWN_BYTES if rows.isStreaming else input_bytes(rows)
+    if n_bytes >= UNKNOWN_BYTES:
+        return least
+    useful = MAX_SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    return max(least, min(useful, n_bytes // max(1, estimated_bytes(lookup))))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+UNKNOWN_BYTES = 1 << 62
 # Compressed input is worth a task of its own from the first size. From the second size per core,
 # Spark's own file splits share the work evenly enough.
 TASK_WORTH_BYTES = 128 * 1024
@@ -14,7 +15,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of all that a DataFrame reads. A source of unknown size counts as vast."""
+    """The size of all that a DataFrame reads. It exceeds `UNKNOWN_BYTES` if a source has none."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_size_of(sources.apply(index)) for index in range(sources.size()))
 

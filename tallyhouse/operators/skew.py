@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.operators.sizes import input_bytes
+from tallyhouse.operators.sizes import UNKNOWN_BYTES, input_bytes
 
 HOT_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -21,7 +21,6 @@ MAX_SLICES = 1 << 15
 SAMPLE_PER_SLICE = 40
 # What a row of these tables takes in Parquet, roughly. It only sets the size of the sample.
 BYTES_PER_ROW = 16
-UNKNOWN_BYTES = 1 << 62
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 

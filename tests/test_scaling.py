@@ -73,6 +73,15 @@ def test_a_lookup_is_broadcast_only_while_small_and_salted_beyond(spark, small_d
         assert rows_of(small) == rows_of(large) == plain
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_spreads_one_key_over_all_partitions(spark):
+    rows = spark.range(80_000).withColumn("key", F.least("id", F.lit(1)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(rows, spark.range(10).toDF("key"), ["key"], spread_by="id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) < 80_000 / 3
+
+
 def test_a_lookup_join_never_keeps_unmatched_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full", spread_by="id")
