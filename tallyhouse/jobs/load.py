@@ -35,6 +35,7 @@ from tallyhouse.plans.changes import (
     flag_rejected_batches,
     flag_repeated_keys,
     flag_unknown_pages,
+    line_ids,
     of_entity,
     usable,
 )
@@ -136,10 +137,9 @@ def warehouse_initial_load(sources: Entities, warehouse: Store) -> None:
 def raw_table_replace(transaction: Transaction, lines: DataFrame) -> None:
     """Land staged lines, untyped, in place of all that their projects have in both raw tables."""
     projects = of_entity(lines, *ENTITIES).select("project").distinct()
-    line_ids = F.struct("change_id", "user_id", "id")
     for entity, table in RAW_TABLES.items():
         landed = transaction.read(table)
-        others = lookup_join(landed, projects, ["project"], "left_anti", spread_by=line_ids)
+        others = lookup_join(landed, projects, ["project"], "left_anti", spread_by=line_ids())
         arrived = of_entity(lines, entity).select(*table.columns)
         transaction.replace(table, others.unionByName(arrived))
 

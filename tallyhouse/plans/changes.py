@@ -8,7 +8,7 @@ and `reason`, which is null for a row that may be stored.
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import cast_padded
@@ -41,6 +41,11 @@ def of_entity(rows: DataFrame, *entities: str) -> DataFrame:
     return rows.where(F.col("entity").isin(*entities))
 
 
+def line_ids() -> Column:
+    """What tells lines apart: the change id of a staged one, and the ids of an extracted one."""
+    return F.struct("change_id", *IDS)
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Turn staged text lines into checked changes. Lines of other entities are ignored."""
     with_text = of_entity(lines, *ENTITIES).withColumn("line", F.struct(*CHANGE_FIELDS))
@@ -50,14 +55,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def check_extract(extract: DataFrame) -> DataFrame:
     """Turn typed sessions and events, side by side, into checked changes."""
     line = F.struct(*[F.col(name).cast("string").alias(name) for name in CHANGE_FIELDS])
-    return _with_reason(extract.withColumn("line", line))
+    unnumbered = F.lit(None).cast("bigint")
+    return _with_reason(extract.withColumns({"line": line, "change_id": unnumbered}))
 
 
 def flag_unknown_pages(changes: DataFrame, pages: DataFrame) -> DataFrame:
     """Give the reason `unknown_page` to otherwise valid events whose page does not exist."""
     unknown = (F.col("entity") == "events") & ~F.col("page_known")
     return (
-        with_page_known(changes, pages, spread_by="line")
+        with_page_known(changes, pages, spread_by=line_ids())
         .withColumn("reason", F.coalesce("reason", F.when(unknown, UNKNOWN_PAGE)))
         .select(changes.columns)
     )
@@ -174,7 +180,7 @@ def session_version_history(sessions: DataFrame) -> DataFrame:
 def _flag(changes: DataFrame, listed: DataFrame, key: Sequence[str], reason: str) -> DataFrame:
     marked = listed.select(*key, F.lit(reason).alias("_listed"))
     return (
-        lookup_join(changes, marked, key, "left", spread_by="line")
+        lookup_join(changes, marked, key, "left", spread_by=line_ids())
         .withColumn("reason", F.coalesce("reason", "_listed"))
         .drop("_listed")
     )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, duration
@@ -21,7 +21,7 @@ def with_page_name(rows: DataFrame, pages: DataFrame, *, spread_by: str) -> Data
     return lookup_join(rows, names, ["page_id"], "left", spread_by=spread_by)
 
 
-def with_page_known(rows: DataFrame, pages: DataFrame, *, spread_by: str) -> DataFrame:
+def with_page_known(rows: DataFrame, pages: DataFrame, *, spread_by: str | Column) -> DataFrame:
     """Add `page_known`: whether each row's `page_id` is the id of a page."""
     known = pages.select(F.col("id").alias("page_id"), F.lit(True).alias("page_known"))
     looked_up = lookup_join(rows, known, ["page_id"], "left", spread_by=spread_by)

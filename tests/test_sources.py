@@ -1,6 +1,7 @@
 """The CSV stage, the project databases and the message broker."""
 
 import csv
+import json
 from datetime import timedelta
 from random import Random
 
@@ -11,7 +12,7 @@ from tallyhouse import schemas
 from tallyhouse.jobs.load import extract_to_stage
 from tallyhouse.sources.broker import messages_from_kafka
 from tallyhouse.sources.extraction import Entities, project_tag, recent_changes
-from tallyhouse.sources.jdbc import JdbcSource, project_databases
+from tallyhouse.sources.jdbc import JdbcSource, project_databases, read_source_list
 from tallyhouse.sources.stage import csv_stage_read_typed, csv_stage_write
 from tests.builders import at, embedded_database, frame, session, source_event
 from tests.compare import assert_rows, plan_of, rows_of
@@ -108,3 +109,13 @@ def test_kafka_records_get_unique_ordered_offsets_and_utc_times(spark):
     offsets, times, payloads = zip(*messages_from_kafka(records).collect())
     assert offsets[0] < offsets[1] < offsets[2]
     assert (set(times), set(payloads)) == ({at("10:00")}, {"{}"})
+
+
+def test_a_source_list_takes_secrets_from_the_environment_and_hides_them(tmp_path, monkeypatch):
+    # The password is made up for this test.
+    monkeypatch.setenv("SHOP_PASSWORD", "made-up")
+    entry = {"source_id": "shop", "url": "jdbc:none", "properties": {"password": "$SHOP_PASSWORD"}}
+    (tmp_path / "sources.json").write_text(json.dumps([entry]))
+    (source,) = read_source_list(str(tmp_path / "sources.json"))
+    assert source.properties == {"password": "made-up"}
+    assert "made-up" not in repr(source)

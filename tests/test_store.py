@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -111,3 +112,12 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert_rows(scratch.materialize(spark.range(1)), [(0,)])
     assert not Path(scratch.folder).exists()
     assert_rows(other, [(0,), (1,)])
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        Scratch(cluster)

@@ -13,6 +13,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.jobs import weather
+from tallyhouse.jobs.maintenance import compact_tables
 from tallyhouse.plans import observations
 from tallyhouse.queries.weather import weather_fetch_live
 from tallyhouse.sources.dataset import Dataset
@@ -150,3 +151,16 @@ def test_compaction_keeps_whole_readings_survives_a_stop_and_can_be_repeated(sto
         assert_rows(weather.compact_series(store), [(*rows[1], n_copies)])
         stored = weather.both_series(store.snapshot()).select("metric", "temp", "speed")
         assert_rows(stored, [("temperature", 2.0, None), ("wind", None, 1.0)])
+
+
+def test_folding_appended_files_keeps_every_reading_under_its_day(store):
+    history = [reading("2025-05-14 10:00:00", 1.0, 1.0), reading("no time", 2.0, 2.0)] * 2
+    weather.start_series(store, frame(store.spark, schemas.WEATHER_HISTORY, history))
+    responses = [(1, "here", at("+00:00"), 200, BODY)]
+    weather.weather_ingest(store, frame(store.spark, schemas.WEATHER_RESPONSES, responses))
+    before = rows_of(weather.both_series(store.snapshot()))
+    compact_tables(store, list(weather.SERIES.values()))
+    folded = store.snapshot()
+    assert not folded.is_fragmented(weather.SERIES["wind"])
+    assert rows_of(weather.both_series(folded)) == before
+    assert weather.parquet_daily_scan(folded, "wind", [date(2025, 5, 14)]).count() == 3
