@@ -19,10 +19,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered(frame.collect())
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     """The physical plan of a result as text."""
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 

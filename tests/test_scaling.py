@@ -1,5 +1,6 @@
 """What keeps the jobs fast on large data: balanced slices, checked broadcasts and pushdown."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -41,6 +42,15 @@ def test_evenly_spread_keys_are_not_sliced(spark):
         assert find_hot_keys(rows, ["key"], ["time"]) is None
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_finest_slicing_generates_no_method_too_long_for_the_jvm_to_compile(spark, small_data):
+    huge = {"spark.sql.shuffle.partitions": "20000", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, huge):
+        code = plan_of(QUERIES["unattributed_events"](spark, small_data), "codegen")
+    assert "_slice" in code
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_sessions_that_all_overlap_are_counted_without_listing_their_billions_of_pairs(spark):
     n = 60_000
     start = instant(at("00:00")) + duration(SECOND) * F.col("id")
