@@ -1,17 +1,21 @@
 """Joins of a large, possibly skewed table with a table that has few rows per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizes import UNKNOWN_BYTES, estimated_bytes, input_bytes
+from tallyhouse.operators.skew import hot_key_parts
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
-SALTS_SETTING = "spark.tallyhouse.salts"
+STREAM_SALTS_SETTING = "spark.tallyhouse.streamSalts"
 DEFAULT_BROADCAST_BYTES = 128 * 1024
-DEFAULT_SALTS = 8
-MAX_SALTS_PER_PARTITION = 4
+DEFAULT_STREAM_SALTS = 8
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, which starts from the sizes of files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -32,12 +36,15 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: str | Column,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table without sending all rows of a hot key to one task.
 
-    A lookup that passes the size check is broadcast. A larger one is copied once per salt, and
-    the rows of each key are dealt over the salts by the hash of `spread_by`, a column that varies
-    within a key. Adaptive execution splits whatever skew remains.
+    A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
+    over several salts by the hash of `spread_by`, a column that varies within a key, and only the
+    lookup rows of those keys are copied. Finding the hot keys reads the rows once more. Where they
+    are costly, `skewed_like` names a cheaper table with the same hot keys. Those of a stream
+    cannot be known in advance, so all its keys are salted.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
@@ -45,18 +52,25 @@ def lookup_join(
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salts = _salt_count(rows, lookup)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if rows.isStreaming:
+        setting = rows.sparkSession.conf.get(STREAM_SALTS_SETTING, str(DEFAULT_STREAM_SALTS))
+        n_salts = F.lit(int(setting))
+    else:
+        sampled = rows if skewed_like is None else skewed_like
+        parts = hot_key_parts(sampled, on, spread_by)
+        if not parts:
+            return rows.join(lookup, list(on), how)
+        # Equal values of different types hash differently.
+        key = F.xxhash64(*[F.col(name).try_cast(sampled.schema[name].dataType) for name in on])
+        n_salts = _parts_of(key, parts)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _salt_count(rows: DataFrame, lookup: DataFrame) -> int:
-    """The configured number of salts, or more while the copies stay smaller than the rows."""
-    settings = rows.sparkSession.conf
-    least = int(settings.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-    n_bytes = UNKNOWN_BYTES if rows.isStreaming else input_bytes(rows)
-    if n_bytes >= UNKNOWN_BYTES:
-        return least
-    useful = MAX_SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    return max(least, min(useful, n_bytes // max(1, estimated_bytes(lookup))))
+def _parts_of(key: Column, parts: Mapping[int, int]) -> Column:
+    cases = [
+        F.when(key.isin([hot for hot in parts if parts[hot] == n_parts]), n_parts)
+        for n_parts in sorted(set(parts.values()))
+    ]
+    return F.coalesce(*cases, F.lit(1))

@@ -2,25 +2,29 @@
 
 Like Spark's own range partitioner, this looks at a sample in order to divide the work. It only
 decides which task a row goes to: every row is processed, and any division gives the same result.
+
+A key is hot if it would fill about half a shuffle partition and has more rows than the setting
+`spark.tallyhouse.hotKeyRows`. That setting also fixes the sampling rate, so a key is judged by
+its counted rows whatever the size or compression of the files. The sample stays distributed. What
+reaches the caller is bounded by the number of shuffle partitions.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.operators.sizes import UNKNOWN_BYTES, input_bytes
-
 HOT_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 1 << 15
-SAMPLE_PER_SLICE = 40
-# What a row of these tables takes in Parquet, roughly. It only sets the size of the sample.
-BYTES_PER_ROW = 16
+# The rows that the sample holds of a key that is just large enough to be hot.
+SAMPLE_PER_HOT_KEY = 200
+SAMPLE_PER_TASK = 100_000
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -49,37 +53,57 @@ class HotKeys(NamedTuple):
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
     """The hot keys and where to cut them along the `order` columns, or None if no key is hot.
 
-    A key is hot if it would fill about half a shuffle partition and has more rows than the setting
-    `spark.tallyhouse.hotKeyRows`. The cuts are quantiles, so a slice holds a fraction of a
-    partition even where rows come in a burst. The sample, the keys and the cuts are all bounded by
-    the number of shuffle partitions, not by the data.
+    The cuts are quantiles, so a slice holds a fraction of a partition even where rows come in a
+    burst. The rows are read once.
     """
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    n_bytes = input_bytes(rows)
-    n_rows = n_bytes // BYTES_PER_ROW if n_bytes < UNKNOWN_BYTES else rows.count()
-    if n_rows <= hot_rows:
-        return None
-
-    wanted_slices = int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
-    n_slices = min(1 << (wanted_slices - 1).bit_length(), MAX_SLICES)
-    fraction = min(1.0, n_slices * SAMPLE_PER_SLICE / n_rows)
     key, place = F.xxhash64(*keys), F.struct(*order)
-    # Unlike `DataFrame.sample`, a test on a hash is pushed below unions and joins to the scans.
-    in_sample = F.xxhash64(*keys, *order) / 2.0**64 + 0.5 <= fraction
-    quantiles = F.expr(
-        f"transform(sequence(1, {n_slices - 1}), i -> get(places, int(i * n div {n_slices})))"
-    )
-    n_sampled, largest_keys, cuts = (
-        rows.where(in_sample)
-        .agg(
-            F.count("*").alias("n"),
-            F.call_function("approx_top_k", key, F.lit(n_slices), F.lit(8 * n_slices)).alias("top"),
-            F.sort_array(F.collect_list(place)).alias("places"),
+    sample = _sample(rows, [*keys, *order]).select(key.alias("_key"), *order).persist()
+    try:
+        sizes, _ = _hot_key_sizes(sample)
+        if not sizes:
+            return None
+        n_slices, n_hot = _slice_count(rows.sparkSession), sum(sizes.values())
+        marks = (
+            sample.where(F.col("_key").isin(*sizes))
+            .repartitionByRange(math.ceil(n_hot / SAMPLE_PER_TASK), *order)
+            .sortWithinPartitions(*order)
+            .where(F.monotonically_increasing_id() % max(1, n_hot // n_slices) == 0)
+            .select(F.to_json(place, EXACT_TIMES))
+            .collect()
         )
-        .select("n", "top", F.to_json(quantiles, EXACT_TIMES))
-        .first()
-    )
-    least = max(hot_rows * fraction, 2 * n_sampled / n_slices)
-    hot_keys = [item for item, count in largest_keys if count > least]
-    return HotKeys(key.isin(hot_keys), place, json.loads(cuts)) if hot_keys else None
+    finally:
+        sample.unpersist()
+    cuts = [json.loads(marks[n * len(marks) // n_slices][0]) for n in range(1, n_slices)]
+    return HotKeys(key.isin(*sizes), place, cuts)
+
+
+def hot_key_parts(rows: DataFrame, keys: Sequence[str], spread_by: str | Column) -> dict[int, int]:
+    """Into how many parts, a power of two, to divide each hot key, by the key's `xxhash64`."""
+    sample = _sample(rows, [*keys, spread_by]).select(F.xxhash64(*keys).alias("_key"))
+    sizes, n_sampled = _hot_key_sizes(sample)
+    n_slices = _slice_count(rows.sparkSession)
+    return {key: 1 << (n_slices * size // n_sampled).bit_length() for key, size in sizes.items()}
+
+
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def _slice_count(spark: SparkSession) -> int:
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
+    return min(1 << (wanted - 1).bit_length(), MAX_SLICES)
+
+
+def _sample(rows: DataFrame, identity: Sequence[str | Column]) -> DataFrame:
+    rate = SAMPLE_PER_HOT_KEY / max(1, _hot_rows(rows.sparkSession))
+    # Unlike `DataFrame.sample`, a test on a hash is pushed below unions and joins to the scans.
+    return rows.where(F.xxhash64(*identity) / 2.0**64 + 0.5 <= rate)
+
+
+def _hot_key_sizes(sample: DataFrame) -> tuple[dict[int, int], int]:
+    """The sampled rows of each hot key, and of all keys."""
+    n_slices = _slice_count(sample.sparkSession)
+    top = F.call_function("approx_top_k", F.col("_key"), F.lit(n_slices), F.lit(8 * n_slices))
+    n_sampled, largest = sample.agg(F.count("*"), top).first()
+    least = max(min(SAMPLE_PER_HOT_KEY, _hot_rows(sample.sparkSession)), 2 * n_sampled / n_slices)
+    return {key: n for key, n in largest if n > least}, n_sampled

@@ -83,7 +83,7 @@ def unattributed_events(sessions: DataFrame, events: DataFrame) -> DataFrame:
         .when(F.col("n_open") > 0, "after_last_activity")
         .otherwise("outside")
     )
-    return lookup_join(strays, visitors, USER, "left", spread_by="id").select(
+    return lookup_join(strays, visitors, USER, "left", spread_by="id", skewed_like=events).select(
         *KEY, "created_at", reason.alias("reason")
     )
 

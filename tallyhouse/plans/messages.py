@@ -11,7 +11,6 @@ from tallyhouse.functions.casts import cast_exact
 from tallyhouse.functions.evaluation import with_columns_once
 from tallyhouse.functions.strict_json import is_disguised, is_json_object, with_json_object
 from tallyhouse.functions.times import HOUR, floor_time, seconds_between
-from tallyhouse.operators.sizes import spread_over_cores
 from tallyhouse.plans.changes import UNKNOWN_PAGE
 from tallyhouse.plans.pages import with_page_known
 from tallyhouse.schemas import EVENTS, KEY, MAX_LENGTHS, ddl
@@ -28,8 +27,7 @@ def decode_messages(messages: DataFrame, pages: DataFrame) -> DataFrame:
     long. `unknown_page`: the page does not exist.
     """
     fields = {name: _typed_field(name, data_type) for name, data_type in EVENTS.items()}
-    spread = spread_over_cores(messages)
-    parsed = with_json_object(spread, "payload", ddl(PAYLOAD_FIELDS), "_fields")
+    parsed = with_json_object(messages, "payload", ddl(PAYLOAD_FIELDS), "_fields")
     # A mistyped id fails the parse too, so only a parse without types proves a payload broken.
     malformed = F.when(F.isnull("_fields"), ~is_json_object("payload"))
     typed = with_columns_once(parsed, {"_malformed": malformed, **fields})

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROSECOND, SECOND, duration, instant
-from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING, lookup_join
-from tallyhouse.operators.skew import HOT_ROWS_SETTING, find_hot_keys
+from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING, estimated_bytes, lookup_join
+from tallyhouse.operators.skew import HOT_ROWS_SETTING, find_hot_keys, hot_key_parts
 from tallyhouse.plans import attribution, marts
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.dataset import Dataset
@@ -67,20 +67,42 @@ def test_sessions_that_all_overlap_are_counted_without_listing_their_billions_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_is_broadcast_only_while_small_and_salted_beyond(spark, small_data, how):
+def test_a_lookup_is_broadcast_only_while_small_and_salted_only_if_hot(spark, small_data, how):
     data = Dataset(spark, small_data)
     some_pages = data.pages.where("name < 'p'").select(F.col("id").alias("page_id"), "name")
 
-    def joined(limit: int) -> DataFrame:
-        with settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+    def joined(limit: str, hot_rows: str) -> DataFrame:
+        with settings(spark, {BROADCAST_BYTES_SETTING: limit, HOT_ROWS_SETTING: hot_rows}):
             return lookup_join(data.events, some_pages, ["page_id"], how, spread_by="id")
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        small, large = joined(1_000_000), joined(100)
+        small, even, hot = joined("1000000", "0"), joined("100", "100000"), joined("100", "0")
         assert "BroadcastHashJoin" in plan_of(small)
-        assert "Broadcast" not in plan_of(large) and "_salt" in plan_of(large)
+        assert "Broadcast" not in plan_of(even) and "_salt" not in plan_of(even)
+        assert "Broadcast" not in plan_of(hot) and "_salt" in plan_of(hot)
         plain = rows_of(data.events.join(some_pages, "page_id", how))
-        assert rows_of(small) == rows_of(large) == plain
+        assert rows_of(small) == rows_of(even) == rows_of(hot) == plain
+
+
+def test_only_hot_keys_are_divided(spark):
+    rows = spark.range(300_000).withColumn("key", F.greatest("id", F.lit(100_000)))
+    with settings(spark, {HOT_ROWS_SETTING: "1000"}):
+        parts = hot_key_parts(rows, ["key"], "id")
+    assert parts == {rows.select(F.xxhash64("key")).first()[0]: 16}
+
+
+def test_a_hot_key_is_found_however_well_its_file_compresses(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=1).select("id", F.lit(7).alias("key"))
+    rows.write.option("parquet.writer.version", "v2").parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert estimated_bytes(rows) < 100_000
+    assert find_hot_keys(rows, ["key"], ["id"]) is not None
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_matches_keys_of_different_types(spark):
+    rows = spark.range(1000).withColumn("key", F.lit(1))
+    assert lookup_join(rows, spark.range(3).toDF("key"), ["key"], spread_by="id").count() == 1000
 
 
 @pytest.mark.usefixtures("as_if_large")
