@@ -42,12 +42,16 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Make a new text file appear whole, by renaming a finished draft into place."""
+        """Make a new text file appear whole."""
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
+        """Make a new file appear whole, by renaming a finished draft into place."""
         target = self._path(path)
         draft = self._path(target.getParent(), f"draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
