@@ -1,0 +1,15 @@
+"""Remove judged documents from a table, whatever its other columns are."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def document_key() -> Column:
+    """A hash of `doc_id` and `text`. It tells documents apart where ids are null or repeated."""
+    return F.xxhash64("doc_id", "text").alias("document_key")
+
+
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, unchanged, whose `document_key` does not occur in `unwanted`."""
+    keys = unwanted.select("document_key")
+    return documents.join(keys, document_key() == keys["document_key"], "left_anti")
