@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import duration, instant, whole_periods
+from tallyhouse.functions.times import MICROSECOND, duration, instant, whole_periods
 from tallyhouse.jobs.marts import patch_marts
 from tallyhouse.jobs.warehouse import (
     BASE_TABLES,
@@ -40,9 +40,10 @@ from tallyhouse.plans.changes import (
     usable,
 )
 from tallyhouse.schemas import ENTITIES, KEY
+from tallyhouse.sources.daily_csv import read_daily_csv
 from tallyhouse.sources.extraction import CHANGE_TIMES, LOAD_PERIOD, Entities, recent_changes
 from tallyhouse.sources.stage import csv_stage_read, csv_stage_write
-from tallyhouse.sources.store import Snapshot, Store, Transaction
+from tallyhouse.sources.store import Snapshot, Store, Transaction, retried
 
 WINDOWS_PER_COMMIT = 288
 
@@ -57,6 +58,7 @@ def extract_to_stage(
     return batch_id
 
 
+@retried
 def warehouse_load(
     sources: Entities, warehouse: Store, end: datetime, lookback: timedelta = LOAD_PERIOD
 ) -> DataFrame:
@@ -81,6 +83,7 @@ def warehouse_load(
     return rejected_rows(warehouse.snapshot()).where(F.col("batch_end") == instant(end))
 
 
+@retried
 def load_staged_batches(warehouse: Store, lines: DataFrame) -> None:
     """Load a backlog of staged batches in one commit, as if one by one in order of their ends."""
     with warehouse.transaction() as transaction:
@@ -88,6 +91,7 @@ def load_staged_batches(warehouse: Store, lines: DataFrame) -> None:
         _load_batches(transaction, check_lines(lines))
 
 
+@retried
 def warehouse_catch_up(
     sources: Entities,
     warehouse: Store,
@@ -134,6 +138,30 @@ def warehouse_initial_load(sources: Entities, warehouse: Store) -> None:
             overwrite_rows(transaction, table, of_entity(usable(changes), entity))
 
 
+def load_daily_csv(folder: str, warehouse: Store) -> DataFrame:
+    """Load another extractor's daily CSV files in one commit, and return their offending rows.
+
+    A batch is one source's files of one day, and a faulty row or a repeated key rejects it whole.
+    Among the accepted rows of a key the latest day wins, and then the greatest source id.
+    """
+    batch = ["batch_end", "source_id"]
+    row_key = ["entity", *batch, *KEY]
+    day_end = F.col("day").cast("timestamp_ntz") + duration(timedelta(days=1) - MICROSECOND)
+    lines = read_daily_csv(warehouse.spark, folder).side_by_side()
+    lines = lines.withColumns({"batch_end": day_end, "change_id": F.lit(None).cast("bigint")})
+    with warehouse.transaction() as transaction:
+        changes = _read_once(transaction, check_lines(lines))
+        repeated = transaction.materialize(check_primary_key(changes, row_key))
+        changes = flag_repeated_keys(changes, repeated, row_key)
+        verdicts = changes.groupBy(batch).agg((F.count("reason") == 0).alias("accepted"))
+        changes = flag_rejected_batches(changes, transaction.materialize(verdicts), batch)
+        quarantine(transaction, changes)
+        for entity, table in ENTITY_TABLES.items():
+            winners = last_changes(of_entity(usable(changes), entity), table, batch)
+            overwrite_rows(transaction, table, winners)
+    return transaction.last_upsert(QUARANTINE).where(F.col("reason") != BATCH_REJECTED)
+
+
 def raw_table_replace(transaction: Transaction, lines: DataFrame) -> None:
     """Land staged lines, untyped, in place of all that their projects have in both raw tables."""
     projects = of_entity(lines, *ENTITIES).select("project").distinct()

@@ -6,12 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import marts
-from tallyhouse.jobs.mart_tables import EVENT_COUNTS
-from tallyhouse.jobs.warehouse import BASE_TABLES, ENTITY_TABLES, EVENTS, PAGES, overwrite_rows
+from tallyhouse.jobs.warehouse import BASE_TABLES, EVENTS, PAGES, overwrite_rows
 from tallyhouse.plans.load_audits import constraint_breaches
 from tallyhouse.sources.dataset import TABLES
-from tallyhouse.sources.store import Snapshot, Store, Table
+from tallyhouse.sources.store import Snapshot, Store, Table, retried
 
 TIME_COLUMNS = ["day", "created_at", "window_start", "polled_at"]
 
@@ -23,8 +21,7 @@ class ConstraintError(ValueError):
 def load_table(warehouse: Store, table: Table, rows: DataFrame) -> None:
     """Upsert typed rows into a base table, unless any of them breaks a constraint.
 
-    This is how transactions, rates and pages arrive, which come from no project database, and how
-    the sessions and events of another warehouse are taken over. The next load recomputes the marts
+    This is how the tables of another warehouse are taken over. The next load patches the marts
     that read the table.
     """
     with warehouse.transaction() as transaction:
@@ -34,8 +31,6 @@ def load_table(warehouse: Store, table: Table, rows: DataFrame) -> None:
         if breaches:
             details = "; ".join(f"{n} of {rule} on {column}" for rule, column, n in breaches)
             raise ConstraintError(f"rows for {table.name} have breaches: {details}")
-        if table not in ENTITY_TABLES.values():
-            marts.keep_current(transaction, EVENT_COUNTS)
 
 
 def check_warehouse(snapshot: Snapshot) -> DataFrame:
@@ -49,20 +44,21 @@ def check_warehouse(snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+@retried
 def compact_tables(store: Store, tables: Sequence[Table]) -> None:
     """Rewrite those of the tables that have gathered upserts or appends. No row changes.
 
-    Reads slow down as these pile up, so run this about daily. Rows are laid out by time, which
-    lets the jobs that look only at recent rows skip old files.
+    Reads slow down as these pile up, so run this about daily. Other writers may go on meanwhile.
+    Rows are laid out by time, which lets the jobs that look only at some days skip the others.
     """
     with store.transaction() as transaction:
-        for table in tables:
-            if transaction.is_fragmented(table):
+        for table in filter(transaction.is_fragmented, tables):
+            rows = transaction.read(table)
+            if not table.time:
                 times = [name for name in TIME_COLUMNS if name in table.columns]
                 layout = list(dict.fromkeys([*times, *(table.key or table.columns)]))
-                rows = transaction.read(table).repartitionByRange(*layout)
-                transaction.replace(table, rows.sortWithinPartitions(*layout))
-            marts.keep_current(transaction, table)
+                rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            transaction.rewrite(table, rows)
 
 
 def _breaches(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """How the marts are stored."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tallyhouse.functions.numbers import USD_TOTAL, USD_VALUE
-from tallyhouse.schemas import KEY
-from tallyhouse.sources.store import Table
+from tallyhouse.schemas import KEY, USER
+from tallyhouse.sources.store import DELETED, Table, Transaction
 
 COLUMN_TYPES = {
     "project": "string",
@@ -46,16 +49,28 @@ FIRST_PAYMENTS = _mart("first_successful_transaction", "user_id", "project", "id
 FIRST_USD_PAYMENTS = _mart("first_successful_transaction_in_usd", *FIRST_PAYMENTS.columns)
 SESSION_SUMS = _mart("sum_of_transactions_in_session", "user_id", "id", "project", "sum_in_usd")
 SESSION_ANALYTICS = _mart("session_analytics", "project", "id", "user_id", *ANALYTICS_VALUES)
-MARTS = [
-    EVENT_COUNTS,
+PAYMENT_MARTS = [
     USD_TRANSACTIONS,
     FIRST_PAYMENTS,
     FIRST_USD_PAYMENTS,
     SESSION_SUMS,
     SESSION_ANALYTICS,
 ]
+MARTS = [EVENT_COUNTS, *PAYMENT_MARTS]
 
 SESSION_ACTIVITY = _mart("session_activity", *EVENT_COUNTS.columns, "last_event_at")
+USER_DAY_COLUMNS = {
+    "project": "string",
+    "user_id": "bigint",
+    "day": "date",
+    **dict.fromkeys(["n_events", "min_id", "max_id"], "bigint"),
+    **dict.fromkeys(["first_at", "last_at"], "timestamp_ntz"),
+}
+# For each mart of event counts, a summary by user and day of the events that it has counted.
+EVENT_DAYS = {
+    mart.name: Table(f"{mart.name}_by_day", USER_DAY_COLUMNS, [*USER, "day"])
+    for mart in (EVENT_COUNTS, SESSION_ACTIVITY)
+}
 # What the latest patch did to the flagship mart, for consumers that follow it.
 ANALYTICS_CHANGES = _mart(
     "session_analytics_changes", *KEY, "action", *ANALYTICS_VALUES, "old_sum_in_usd"
@@ -64,3 +79,8 @@ USER_SKETCHES = Table(
     "daily_user_sketches",
     {"project": "string", "day": "date", "n_events": "bigint", "users": "binary"},
 )
+
+
+def patch_rows(transaction: Transaction, mart: Table, rows: DataFrame, value: str) -> None:
+    """Upsert recomputed rows into a mart. Those whose `value` is null leave it."""
+    transaction.upsert(mart, rows.withColumn(DELETED, F.col(value).isNull()))

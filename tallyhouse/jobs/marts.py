@@ -1,7 +1,8 @@
-"""Store the session marts, either in full or by patching the rows that a load can have changed.
+"""Keep the six session marts current, and report on them.
 
-A patch is only right for marts that were current before the load. Each commit therefore notes
-which marts it leaves current, and marts that missed a commit are recomputed in full.
+Each mart notes which rows of its inputs it reflects. A patch applies all upserts since then,
+whichever writer made them. A mart is recomputed in full only if it is missing, or if an input was
+replaced or compacted while the mart lagged behind.
 """
 
 from functools import reduce
@@ -10,147 +11,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import USD_TOTAL
-from tallyhouse.jobs.mart_tables import (
-    ANALYTICS_CHANGES,
-    ANALYTICS_VALUES,
-    EVENT_COUNTS,
-    FIRST_PAYMENTS,
-    FIRST_USD_PAYMENTS,
-    MARTS,
-    SESSION_ANALYTICS,
-    SESSION_SUMS,
-    USD_TRANSACTIONS,
-)
-from tallyhouse.jobs.warehouse import EVENTS, RATES, SESSIONS, TRANSACTIONS
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.merge import change_between
-from tallyhouse.operators.spans import Span
-from tallyhouse.plans import marts
-from tallyhouse.plans.marts import ACTIVITY
+from tallyhouse.jobs import event_counts, payment_marts
+from tallyhouse.jobs.mart_tables import EVENT_COUNTS, MARTS, SESSION_ANALYTICS
+from tallyhouse.jobs.warehouse import SESSIONS
 from tallyhouse.schemas import KEY, USER
-from tallyhouse.sources.store import DELETED, Snapshot, Store, Table, Transaction
+from tallyhouse.sources.store import Snapshot, Store, Table, Transaction, retried
 from tallyhouse.threads import concurrently
 
-INSTANT = Span("created_at", "created_at")
-
 
+@retried
 def refresh_marts(warehouse: Store) -> None:
     """Recompute all six marts and publish them together. A stop leaves the old ones in place."""
     with warehouse.transaction() as transaction:
-        write_marts(transaction)
+        concurrently(
+            warehouse.spark,
+            lambda: event_counts.write_event_counts(transaction),
+            lambda: payment_marts.write_payment_marts(transaction),
+        )
 
 
+@retried
 def refresh_stale_marts(warehouse: Store) -> None:
-    """Recompute the marts unless the latest commit left them up to date."""
-    snapshot = warehouse.snapshot()
-    if not (is_current(snapshot, EVENT_COUNTS) and is_current(snapshot, SESSION_ANALYTICS)):
-        refresh_marts(warehouse)
+    """Bring all six marts up to date. If they are, nothing is read or written."""
+    with warehouse.transaction() as transaction:
+        patch_marts(transaction)
 
 
-def write_marts(transaction: Transaction) -> None:
-    """Recompute all six marts as part of a larger transaction."""
-    concurrently(
-        transaction.spark,
-        lambda: write_event_counts(transaction),
-        lambda: write_payment_marts(transaction),
-    )
+@retried
+def refresh_stale_payment_marts(warehouse: Store) -> None:
+    """Bring the five payment marts up to date."""
+    with warehouse.transaction() as transaction:
+        payment_marts.patch_payment_marts(transaction)
 
 
 def patch_marts(transaction: Transaction) -> None:
-    """Bring all six marts up to date with the sessions and events that were just upserted."""
-    sessions, events = transaction.last_upsert(SESSIONS), transaction.last_upsert(EVENTS)
+    """Bring all six marts up to date as part of a larger transaction."""
     concurrently(
         transaction.spark,
-        lambda: patch_event_counts(transaction, sessions, events),
-        lambda: patch_payment_marts(transaction, sessions),
+        lambda: event_counts.patch_event_counts(transaction),
+        lambda: payment_marts.patch_payment_marts(transaction),
     )
 
 
-def write_event_counts(transaction: Transaction, mart: Table = EVENT_COUNTS) -> None:
-    """Recompute `EVENT_COUNTS` or `SESSION_ACTIVITY` for all sessions."""
-    activity = marts.session_activity(transaction.read(SESSIONS), transaction.read(EVENTS))
-    transaction.replace(mart, activity)
-    mark_current(transaction, mart)
-
-
-def write_payment_marts(transaction: Transaction) -> None:
-    """Recompute `session_analytics` and the four marts that it is made of, inputs first."""
-    read, replace = transaction.read, transaction.replace
-    sessions, transactions = read(SESSIONS), read(TRANSACTIONS)
-    replace(USD_TRANSACTIONS, marts.transactions_in_usd(transactions, read(RATES)))
-    replace(FIRST_PAYMENTS, marts.first_successful_transaction(sessions, transactions))
-    replace(FIRST_USD_PAYMENTS, marts.first_successful_transaction_in_usd(sessions, transactions))
-    replace(SESSION_SUMS, marts.sum_of_transactions_in_session(sessions, read(USD_TRANSACTIONS)))
-    parts = map(read, [SESSION_SUMS, FIRST_PAYMENTS, FIRST_USD_PAYMENTS])
-    replace(SESSION_ANALYTICS, marts.combine_session_marts(*parts))
-    mark_current(transaction, SESSION_ANALYTICS)
-
-
-def patch_event_counts(
-    transaction: Transaction,
-    changed_sessions: DataFrame,
-    changed_events: DataFrame,
-    mart: Table = EVENT_COUNTS,
-) -> None:
-    """Recount the sessions that changed, and those that gained or lost a changed event."""
-    if not is_current(transaction, mart):
-        write_event_counts(transaction, mart)
-        return
-    sessions = transaction.read(SESSIONS)
-    replaced_events = transaction.before().read(EVENTS).join(changed_events, KEY, "left_semi")
-    both_versions = changed_events.unionByName(replaced_events)
-    moments = transaction.materialize(both_versions.select(*KEY, "created_at"))
-    touched = marts.session_activity(_near(sessions, ACTIVITY, moments, INSTANT), moments)
-    scope = transaction.materialize(
-        sessions.join(touched.select(KEY).union(changed_sessions.select(KEY)), KEY, "left_semi")
-    )
-    events = _near(transaction.read(EVENTS), INSTANT, scope, ACTIVITY)
-    recounted = scope.select(KEY).join(marts.session_activity(scope, events), KEY, "left")
-    _patch(transaction, mart, recounted, "amount_of_events_in_session")
-    mark_current(transaction, mart)
-
-
-def patch_payment_marts(transaction: Transaction, changed_sessions: DataFrame) -> None:
-    """Bring the payment marts up to date with changed sessions, and note what that changed.
-
-    A new session can take the first payment away from another user's session with the same id,
-    so the present holders of the changed ids are recomputed too.
-    """
-    if not is_current(transaction, SESSION_ANALYTICS):
-        write_payment_marts(transaction)
-        return
-    read = transaction.read
-    holders = read(FIRST_PAYMENTS).union(read(FIRST_USD_PAYMENTS))
-    challenged = holders.join(changed_sessions, ["project", "id"], "left_semi")
-    affected = challenged.select(KEY).union(changed_sessions.select(KEY))
-    scope = transaction.materialize(read(SESSIONS).join(affected, KEY, "left_semi"))
-    recomputed = marts.payment_mart_values(scope, _of_users(read(TRANSACTIONS), scope), read(RATES))
-    stored = read(SESSION_ANALYTICS).join(scope, KEY, "left_semi")
-    values = transaction.materialize(
-        recomputed.join(stored.select(*KEY, F.struct(*ANALYTICS_VALUES).alias("old")), KEY, "left")
-    )
-    for mart in [FIRST_PAYMENTS, FIRST_USD_PAYMENTS]:
-        _patch(transaction, mart, values.withColumnRenamed(mart.name, "created_at"), "created_at")
-    for mart in [SESSION_SUMS, SESSION_ANALYTICS]:
-        _patch(transaction, mart, values, "sum_in_usd")
-    transaction.replace(ANALYTICS_CHANGES, _analytics_changes(values))
-    mark_current(transaction, SESSION_ANALYTICS)
-
-
 def is_current(snapshot: Snapshot, mart: Table) -> bool:
-    """Whether the latest commit left a mart, and the marts it is made of, up to date."""
-    return snapshot.progress.get(f"current:{mart.name}") == snapshot.version
-
-
-def mark_current(transaction: Transaction, mart: Table) -> None:
-    """Note that a mart is up to date once this transaction commits."""
-    transaction.progress[f"current:{mart.name}"] = transaction.version + 1
-
-
-def keep_current(transaction: Transaction, mart: Table) -> None:
-    """Note that a transaction changes nothing that a mart is computed from."""
-    if is_current(transaction, mart):
-        mark_current(transaction, mart)
+    """Whether an event count, or `session_analytics` with its parts, reflects all its inputs."""
+    inputs = payment_marts.INPUTS if mart is SESSION_ANALYTICS else event_counts.INPUTS
+    sources = snapshot.sources_of(mart)
+    return sources is not None and not snapshot.differs(sources, *inputs)
 
 
 def control_totals(snapshot: Snapshot) -> DataFrame:
@@ -190,40 +97,3 @@ def _control_figures(mart: Table, rows: DataFrame) -> DataFrame:
         amount.cast(USD_TOTAL).alias("amount"),
         time.cast("timestamp_ntz").alias("time"),
     )
-
-
-def _near(rows: DataFrame, span: Span, others: DataFrame, other_span: Span) -> DataFrame:
-    """The rows that touch the period which the other rows of their user cover.
-
-    A busy user is in every batch, so their history must not be swept again each time. The overall
-    bound repeats the test in a form that lets the scan skip old files.
-    """
-    since, until = F.min(other_span.start), F.max(other_span.end)
-    periods = others.groupBy(USER).agg(since.alias("_since"), until.alias("_until"))
-    recent = rows.where(F.col(span.end) >= others.agg(since).scalar())
-    return (
-        lookup_join(recent, periods, USER, spread_by="id")
-        .where((F.col(span.end) >= F.col("_since")) & (F.col(span.start) <= F.col("_until")))
-        .drop("_since", "_until")
-    )
-
-
-def _of_users(rows: DataFrame, others: DataFrame) -> DataFrame:
-    users = others.select(USER).distinct()
-    return lookup_join(rows, users, USER, "left_semi", spread_by="id")
-
-
-def _patch(transaction: Transaction, mart: Table, sessions: DataFrame, value: str) -> None:
-    """Upsert recomputed sessions into a mart. Those whose `value` is null leave it."""
-    transaction.upsert(mart, sessions.withColumn(DELETED, F.col(value).isNull()))
-
-
-def _analytics_changes(values: DataFrame) -> DataFrame:
-    """The sessions whose recomputed values differ from `old`, their stored row if they had one."""
-    new = F.when(F.col("sum_in_usd").isNotNull(), F.struct(*ANALYTICS_VALUES))
-    return (
-        values.select(*KEY, "old", new.alias("new"))
-        .withColumn("action", change_between(F.col("old"), F.col("new")))
-        .where(F.col("action") != "unchanged")
-        .select(*KEY, "action", "new.*", F.col("old.sum_in_usd").alias("old_sum_in_usd"))
-    )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import marts
-from tallyhouse.jobs.mart_tables import ANALYTICS_CHANGES, SESSION_ANALYTICS
+from tallyhouse.jobs.mart_tables import ANALYTICS_CHANGES
+from tallyhouse.jobs.marts import refresh_stale_payment_marts
+from tallyhouse.jobs.payment_marts import patch_payment_marts
 from tallyhouse.jobs.warehouse import (
     EVENTS,
     ORIGIN,
@@ -26,7 +27,7 @@ from tallyhouse.plans.changes import (
     usable,
 )
 from tallyhouse.schemas import IDS, KEY, SESSION_VALUES
-from tallyhouse.sources.store import Snapshot, Store, Table, Transaction
+from tallyhouse.sources.store import Snapshot, Store, Table, Transaction, retried
 
 SESSION_HISTORY = Table(
     "session_version_history",
@@ -41,6 +42,7 @@ SESSION_HISTORY = Table(
 )
 
 
+@retried
 def upsert_sessions(warehouse: Store, lines: DataFrame, version_col: str | None = None) -> None:
     """Merge staged session lines, and quarantine the invalid ones. Nothing is deleted.
 
@@ -60,19 +62,18 @@ def upsert_events(warehouse: Store, lines: DataFrame) -> None:
         overwrite_rows(transaction, EVENTS, last_changes(usable(changes), EVENTS))
 
 
+@retried
 def incremental_mart_refresh(warehouse: Store, lines: DataFrame) -> DataFrame:
     """Merge staged session lines and patch the payment marts in the same commit.
 
     Returns the rows of `session_analytics` that were inserted, updated or deleted. Marts that are
     missing or stale are first stored as they should have been before the lines.
     """
-    if not marts.is_current(warehouse.snapshot(), SESSION_ANALYTICS):
-        with warehouse.transaction() as transaction:
-            marts.write_payment_marts(transaction)
+    refresh_stale_payment_marts(warehouse)
     with warehouse.transaction() as transaction:
         _upsert_sessions(transaction, lines, None)
-        marts.patch_payment_marts(transaction, transaction.last_upsert(SESSIONS))
-    return warehouse.read(ANALYTICS_CHANGES)
+        patch_payment_marts(transaction)
+    return transaction.read(ANALYTICS_CHANGES)
 
 
 def quarantine_invalid_lines(warehouse: Store, lines: DataFrame) -> None:
@@ -90,11 +91,13 @@ def with_actions(table: Table, before: Snapshot, after: Snapshot) -> DataFrame:
     """A table after one upsert, each row with its `action`: inserted, updated or unchanged."""
     columns = [name for name in table.columns if name not in ORIGIN]
     values = F.struct(*[name for name in columns if name not in KEY])
-    old, written = before.read(table), after.last_upsert(table)
-    replaced = old.join(written, KEY, "left_semi").select(*KEY, values.alias("old"))
-    untouched = old.join(written, KEY, "left_anti").select(*columns, F.lit("unchanged"))
-    action = change_between(F.col("old"), values).alias("action")
-    return written.join(replaced, KEY, "left").select(*columns, action).union(untouched)
+    old = before.read(table).select(*KEY, values.alias("old"))
+    written = after.last_upsert(table).select(*KEY, values.alias("written"))
+    new = F.coalesce("written", "old")
+    return old.join(written.hint("shuffle_hash"), KEY, "full").select(
+        *[name if name in KEY else new[name].alias(name) for name in columns],
+        change_between(F.col("old"), new).alias("action"),
+    )
 
 
 def _upsert_sessions(transaction: Transaction, lines: DataFrame, version_col: str | None) -> None:

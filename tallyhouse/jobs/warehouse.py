@@ -10,19 +10,18 @@ from tallyhouse.operators.merge import latest_per_key
 from tallyhouse.plans.changes import ARRIVAL_ORDER, BATCH, unusable
 from tallyhouse.schemas import KEY, Columns
 from tallyhouse.sources.dataset import TABLES, Dataset
-from tallyhouse.sources.store import Store, Table, Transaction
+from tallyhouse.sources.store import Store, Table, Transaction, retried
 
-# Which staged line or message last wrote a row. Null where that does not apply.
-STAGED_ORIGIN = {"batch_end": "timestamp_ntz", "change_id": "bigint"}
+# Which arriving row, staged line or message last wrote a row. Null where that does not apply.
+FED_ORIGIN = {"change_id": "bigint"}
+STAGED_ORIGIN = {"batch_end": "timestamp_ntz", **FED_ORIGIN}
 ORIGIN = {**STAGED_ORIGIN, "message_offset": "bigint"}
 
-SESSIONS = Table("user_sessions", {**schemas.SESSIONS, **STAGED_ORIGIN}, KEY)
-EVENTS = Table("user_events", {**schemas.EVENTS, **ORIGIN}, KEY)
-TRANSACTIONS = Table("user_transactions", schemas.TRANSACTIONS, KEY)
-RATES = Table(
-    "exchange_rates", schemas.EXCHANGE_RATES, ["currency_from", "currency_to", "currency_date"]
-)
-PAGES = Table("site_pages", schemas.PAGES, ["id"])
+SESSIONS = Table("user_sessions", {**schemas.SESSIONS, **STAGED_ORIGIN}, KEY, time="created_at")
+EVENTS = Table("user_events", {**schemas.EVENTS, **ORIGIN}, KEY, time="created_at")
+TRANSACTIONS = Table("user_transactions", schemas.TRANSACTIONS | FED_ORIGIN, KEY, time="created_at")
+RATES = Table("exchange_rates", schemas.EXCHANGE_RATES | FED_ORIGIN, schemas.RATE_KEY)
+PAGES = Table("site_pages", schemas.PAGES | FED_ORIGIN, ["id"])
 BASE_TABLES = (SESSIONS, EVENTS, TRANSACTIONS, RATES, PAGES)
 ENTITY_TABLES = {"sessions": SESSIONS, "events": EVENTS}
 
@@ -48,6 +47,7 @@ BATCH_LOG = Table(
 )
 
 
+@retried
 def adopt_tables(warehouse: Store, dataset: Dataset, tables: Sequence[Table]) -> None:
     """Start warehouse tables from a data folder's tables of the same names, without a copy.
 
@@ -59,6 +59,15 @@ def adopt_tables(warehouse: Store, dataset: Dataset, tables: Sequence[Table]) ->
                 transaction.adopt(table, dataset.path(table.name), list(TABLES[table.name]))
 
 
+@retried
+def import_tables(warehouse: Store, dataset: Dataset, tables: Sequence[Table]) -> None:
+    """Like `adopt_tables`, but copy the rows into the layout that keeps later loads cheap."""
+    with warehouse.transaction() as transaction:
+        for table in tables:
+            if not transaction.has(table):
+                transaction.replace(table, _with_nulls_for(dataset.read(table.name), ORIGIN))
+
+
 def overwrite_rows(transaction: Transaction, table: Table, rows: DataFrame) -> None:
     """Upsert rows with distinct keys into a base table. The incoming row always wins."""
     transaction.upsert(table, _with_nulls_for(rows, ORIGIN))
@@ -68,19 +77,22 @@ def last_changes(
     changes: DataFrame, table: Table, order: Sequence[str] = tuple(ARRIVAL_ORDER)
 ) -> DataFrame:
     """The change of each key that is greatest in `order`, in the columns of a table."""
-    return latest_per_key(_with_nulls_for(changes, ORIGIN).select(*table.columns), KEY, order)
+    candidates = _with_nulls_for(changes, ORIGIN).select(*dict.fromkeys([*table.columns, *order]))
+    return latest_per_key(candidates, KEY, order).select(*table.columns)
 
 
-def not_superseded(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+def not_superseded(
+    rows: DataFrame, stored: DataFrame, order: Sequence[str], key: Sequence[str] = tuple(KEY)
+) -> DataFrame:
     """The rows that no stored row of the same key exceeds in the `order` columns.
 
     Only stored rows at least as recent as the oldest incoming one can win. That bound reaches the
     Parquet statistics, so old files are skipped and never shuffled.
     """
     oldest = rows.agg(F.min(order[0])).scalar()
-    rivals = stored.where(F.col(order[0]) >= oldest).select(*KEY, F.struct(*order).alias("_rival"))
+    rivals = stored.where(F.col(order[0]) >= oldest).select(*key, F.struct(*order).alias("_rival"))
     return (
-        rows.join(rivals, KEY, "left")
+        rows.join(rivals, list(key), "left")
         .where(F.col("_rival").isNull() | (F.col("_rival") <= F.struct(*order)))
         .select(rows.columns)
     )

@@ -1,6 +1,7 @@
 """Keyed merging: the winning row per key, and what a merge did to a row."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,16 @@ def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(taken, same_key, "left_anti")
 
 
+def overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newer rows, and those of `rows` that they do not replace, in the newer rows' columns."""
+    return without_keys(rows, newer, key).select(newer.columns).union(newer)
+
+
+def distinct_days(rows: DataFrame) -> list[date]:
+    """The values of the column `day`. The calendar bounds how many there are."""
+    return [day for (day,) in rows.select("day").distinct().dropna().collect()]
+
+
 def change_between(old: Column, new: Column) -> Column:
     """`unchanged`, `inserted`, `deleted` or `updated`, given a row's two versions or nulls."""
     return (

@@ -1,106 +1,71 @@
-"""PageRank over many weighted graphs at once."""
+"""PageRank over many weighted graphs at once, by joins."""
 
-import math
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.scratch import Scratch
-
-# The solver travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhouse.scratch import Scratch, materialize
 
-MAX_LINKS_PER_TASK = 1_000_000
+NODE = ["graph", "node"]
+STEPS_PER_WRITE = 5
 
 
-def visit_shares(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-6,
-    max_links_per_task: int = MAX_LINKS_PER_TASK,
-) -> DataFrame:
+def visit_shares(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """The long-run `score` of each `graph` and `node`, within a relative `tolerance`.
 
     `links` has `graph`, `source`, `target` and `weight`. Every node must be the target of a row,
     and a row with a null source only declares its target. The walk follows a link with chance
     `damping`, and otherwise, or from a node without links, jumps to any node of its graph.
 
-    Both kinds of jump are uniform, so the scores are proportional to the sum of the series
-    1 + dP1 + (dP)^2 1 + ..., which is cut off once its terms are negligible. If every graph is
-    measured to be small, each is summed within a task. Otherwise each term takes one join.
+    Both kinds of jump are uniform, so the scores are proportional to the solution of
+    visits = jump + damping * P * visits, for any constant `jump`. Visits that miss this equation
+    by a share of `jump` at every node are within that share of the solution. Every few steps
+    `jump` is set to what fits the visits best, which removes the slowest part of the error.
     """
-    scratch = Scratch(links.sparkSession)
-    links = scratch.materialize(links)
-    largest = links.groupBy("graph").count().agg(F.max("count")).first()[0] or 1
-    # What remains after a term is at most its largest entry times the whole sum, node by node.
-    # Entries add up to at most `largest` and shrink by the damping, which bounds the terms needed.
-    max_terms = math.ceil(math.log(tolerance / largest, damping))
-    if largest <= max_links_per_task:
-        return _sum_within_tasks(links, damping, tolerance, max_terms)
-    return _sum_by_joins(links, damping, tolerance, max_terms, scratch)
+    if not 0 <= damping < 1:
+        raise ValueError("the damping must be at least 0 and below 1")
+    with Scratch(links.sparkSession) as scratch:
+        chances = scratch.materialize(_chances(scratch.materialize(links), damping))
+        state = chances.where("own").selectExpr(*NODE, "1D AS visits", f"{1 - damping}D AS jump")
+        while True:
+            for _ in range(STEPS_PER_WRITE):
+                state = _step(state, chances)
+            state = scratch.materialize(state.withColumn("fit", F.expr("jump + previous - visits")))
+            graphs = scratch.materialize(
+                state.groupBy("graph").agg(
+                    F.avg("fit").alias("best_jump"),
+                    (F.max("fit") - F.min("fit")).alias("spread"),
+                    F.sum("previous").alias("total"),
+                )
+            )
+            state = lookup_join(state, graphs, ["graph"], spread_by="node")
+            if graphs.where(F.col("spread") > tolerance * F.col("best_jump")).isEmpty():
+                return materialize(state.selectExpr(*NODE, "previous / total AS score"))
+            state = state.selectExpr(*NODE, "visits - jump + best_jump AS visits", "best_jump AS jump")
 
 
-def _sum_within_tasks(
-    links: DataFrame, damping: float, tolerance: float, max_terms: int
-) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, target = np.unique(graph["target"], return_inverse=True)
-        source = np.searchsorted(nodes, graph["source"])
-        weight = graph["weight"].to_numpy()
-        weight_out = np.bincount(source, weight, len(nodes))[source]
-        chance = damping * weight / np.where(weight_out > 0, weight_out, 1)
-        term = visits = np.ones(len(nodes))
-        for _ in range(max_terms):
-            term = np.bincount(target, term[source] * chance, len(nodes))
-            visits = visits + term
-            if term.max() <= tolerance:
-                break
-        score = visits / visits.sum()
-        return pd.DataFrame({"graph": graph["graph"].iloc[0], "node": nodes, "score": score})
-
-    # A null would turn the ids into floats in pandas, so declarations become weightless loops.
-    declared = F.col("source").isNull()
-    dense = links.select(
-        "graph",
-        F.coalesce("source", "target").alias("source"),
-        "target",
-        F.when(declared, 0.0).otherwise(F.col("weight").cast("double")).alias("weight"),
+def _chances(links: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of each move from a `node` to a `target`, and each node's `own` row."""
+    moves = links.where(F.col("source").isNotNull()).withColumnRenamed("source", "node")
+    weights_out = moves.groupBy(NODE).agg(F.sum("weight").alias("weight_out"))
+    chance = damping * F.col("weight") / F.col("weight_out")
+    nodes = links.select("graph", "target").distinct()
+    return (
+        lookup_join(moves, weights_out, NODE, spread_by="target")
+        .select(*NODE, "target", chance.alias("chance"), F.lit(False).alias("own"))
+        .union(nodes.selectExpr("graph", "target", "target", "0D", "true"))
     )
-    schema = links.select("graph", F.col("target").alias("node"), F.lit(0.0).alias("score")).schema
-    return dense.groupBy("graph").applyInPandas(solve, schema)
 
 
-def _sum_by_joins(
-    links: DataFrame, damping: float, tolerance: float, max_terms: int, scratch: Scratch
-) -> DataFrame:
-    node = ["graph", "node"]
-    moves = links.where(F.col("source").isNotNull()).withColumnRenamed("source", "node")
-    weights_out = moves.groupBy(node).agg(F.sum("weight").alias("weight_out"))
-    chances = scratch.materialize(
-        lookup_join(moves, weights_out, node, spread_by="target").select(
-            *node, "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
-        )
-    )
-    nodes = links.select("graph", F.col("target").alias("node")).distinct()
-    state = nodes.withColumns({"term": F.lit(1.0), "visits": F.lit(1.0)})
-    for _ in range(max_terms):
-        flow = F.col("term") * F.col("chance")
-        flows = lookup_join(chances, state, node, spread_by="target").select(
-            "graph", F.col("target").alias("node"), flow.alias("term"), flow.alias("visits")
-        )
-        state = scratch.materialize(
-            flows.unionByName(state.withColumn("term", F.lit(0.0)))
-            .groupBy(node)
-            .agg(F.sum("term").alias("term"), F.sum("visits").alias("visits"))
+def _step(state: DataFrame, chances: DataFrame) -> DataFrame:
+    """One step. A node's own row carries its state along, so the plan uses the state only once."""
+    state = state.select(*NODE, "visits", "jump")
+    return (
+        lookup_join(chances, state, NODE, spread_by="target")
+        .groupBy("graph", F.col("target").alias("node"))
+        .agg(
+            (F.max("jump") + F.sum(F.col("chance") * F.col("visits"))).alias("visits"),
+            F.max("jump").alias("jump"),
+            F.max(F.when(F.col("own"), F.col("visits"))).alias("previous"),
         )
-        if state.where(F.col("term") > tolerance).isEmpty():
-            break
-    totals = state.groupBy("graph").agg(F.sum("visits").alias("all_visits"))
-    return lookup_join(state, totals, ["graph"], spread_by="node").select(
-        *node, (F.col("visits") / F.col("all_visits")).alias("score")
     )

@@ -11,10 +11,11 @@ an `id` that is unique within their key, and a point's time is its `created_at`.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROSECOND, duration
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.timeline import Measure, as_of, running, tally, total
 
 POINTS_PER_BLOCK = 32
@@ -123,27 +124,61 @@ def join_within(
     Returns the point's columns, the span's id as `span_id`, its `keep` columns, and `position`:
     the point's place in the span by time and id, from 1.
 
-    The points of a key are numbered in time order, which makes every span a range of numbers.
-    The join is then on small blocks of numbers, and these are equally full for every key.
+    One sweep numbers the points of a key in time order, which makes every span a range of numbers.
+    Spans and points then meet in small blocks of numbers, and these are equally full for every key.
     """
-    numbered = running(points, keys, "created_at", {"_number": tally()}, ties=["id"])
-    passed = F.coalesce("_passed", F.lit(0))
+    passed, is_span = F.coalesce("_passed", F.lit(0)), F.col("_turn") != 0
+    edges = [
+        F.struct(F.col(time).alias("_time"), F.lit(turn).alias("_turn"))
+        for time, turn in zip(span, (-1, 1))
+    ]
+    values = [name for name in points.columns if name not in keys]
+    timeline = (
+        spans.where(~span.is_empty())
+        .select(*keys, "id", *keep, F.inline(F.array(*edges)))
+        .unionByName(
+            points.select(*keys, "id", F.struct(*values).alias("_point")).withColumns(
+                {"_time": F.col("_point.created_at"), "_turn": F.lit(0)}
+            ),
+            allowMissingColumns=True,
+        )
+    )
+    # A span becomes one row with its range of numbers, and so does a block with its points.
     ranges = (
-        measure_at_edges(spans, points, keys, span, {"_passed": tally()})
-        .groupBy(*keys, F.col("id").alias("span_id"), *keep)
-        .agg((F.min(passed) + 1).alias("_first"), F.max(passed).alias("_last"))
+        running(timeline, keys, "_time", {"_passed": tally(~is_span)}, ties=["_turn", "id"])
+        .groupBy(
+            *keys,
+            F.when(is_span, F.col("id")).alias("span_id"),
+            F.when(~is_span, _div(passed, POINTS_PER_BLOCK)).alias("_own_block"),
+            *keep,
+        )
+        .agg(
+            F.min(passed + is_span.cast("int")).alias("_first"),
+            F.max(passed).alias("_last"),
+            F.collect_list(F.when(~is_span, F.struct("_passed", "_point"))).alias("_points"),
+        )
         .where(F.col("_first") <= F.col("_last"))
     )
-    number = F.col("_number")
+    points_first = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("span_id"))
+    points_of_block = F.first("_points").over(points_first.rowsBetween(Window.unboundedPreceding, 0))
     return (
         _with_blocks(ranges)
-        .join(numbered.withColumn("_block", _div(number, POINTS_PER_BLOCK)), [*keys, "_block"])
-        .where(number.between(F.col("_first"), F.col("_last")))
-        .withColumn("position", number - F.col("_first") + 1)
-        .drop("_block", "_first", "_last", "_number")
+        .withColumn("_points", points_of_block)
+        .where(F.isnotnull("span_id"))
+        .select(*keys, "span_id", *keep, "_first", "_last", F.inline("_points"))
+        .where("_passed BETWEEN _first AND _last")
+        .select(*keys, "span_id", *keep, "_point.*", F.expr("_passed - _first + 1 AS position"))
     )
 
 
+def touching_days(spans: DataFrame, days: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
+    """The spans that reach into a `day` which is listed for their key."""
+    listed = days.groupBy(*keys).agg(F.collect_set("day").alias("_days"))
+    first, last = (F.col(time).cast("date") for time in span)
+    touches = F.exists("_days", lambda day: day.between(first, last))
+    return lookup_join(spans, listed, keys, spread_by="id").where(touches).select(spans.columns)
+
+
 def _with_blocks(ranges: DataFrame) -> DataFrame:
     """One row per range and block it touches, made in two steps so that no array is huge."""
     first, last = _div(F.col("_first"), POINTS_PER_BLOCK), _div(F.col("_last"), POINTS_PER_BLOCK)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import HotKeys, find_hot_keys
 
 
 class Measure(NamedTuple):
@@ -61,8 +61,26 @@ def running(
     is null. Where many rows may tie in all of these, `spread_by` names columns that tell them
     apart, so that they can be sliced too.
 
-    The rows are read up to three times, so materialize costly ones first.
+    The rows are read twice, and a third time if a key is hot, so materialize costly ones first.
     """
+    hot = find_hot_keys(rows, keys, [time, *ties, *spread_by])
+    return running_sliced(
+        rows, keys, time, measures, hot, ties=ties, ahead=ahead, include_own_row=include_own_row
+    )
+
+
+def running_sliced(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    measures: Mapping[str, Measure],
+    hot_keys: HotKeys | None,
+    *,
+    ties: Sequence[str] = (),
+    ahead: bool = False,
+    include_own_row: bool = True,
+) -> DataFrame:
+    """Like `running`, with hot keys that were found before, so that sweeps can share them."""
     direction = F.desc_nulls_first if ahead else F.asc_nulls_first
     last_row = Window.currentRow if include_own_row else -1
 
@@ -78,7 +96,6 @@ def running(
         return accumulate(frame, window.orderBy(*map(direction, [time, *ties])), last_row)
 
     valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    hot_keys = find_hot_keys(rows, keys, [time, *ties, *spread_by])
     if hot_keys is None:
         return sweep(valued)
     sliced = hot_keys.with_slice(valued, "_slice")

@@ -74,9 +74,11 @@ def flag_repeated_keys(changes: DataFrame, repeated: DataFrame, key: Sequence[st
     return _flag(changes, repeated, key, REPEATED_KEY)
 
 
-def flag_rejected_batches(changes: DataFrame, verdicts: DataFrame) -> DataFrame:
+def flag_rejected_batches(
+    changes: DataFrame, verdicts: DataFrame, batch: Sequence[str] = tuple(BATCH)
+) -> DataFrame:
     """Give the reason `batch_rejected` to the faultless rows of batches that were not accepted."""
-    return _flag(changes, verdicts.where(~F.col("accepted")), BATCH, BATCH_REJECTED)
+    return _flag(changes, verdicts.where(~F.col("accepted")), batch, BATCH_REJECTED)
 
 
 def usable(changes: DataFrame) -> DataFrame:

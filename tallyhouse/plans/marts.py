@@ -100,6 +100,15 @@ def first_successful_transaction_in_usd(sessions: DataFrame, transactions: DataF
     return first_successful_transaction(sessions, transactions, USD)
 
 
+def user_first_payments(transactions: DataFrame) -> DataFrame:
+    """When each paying user first paid `in_any` currency, and first `in_usd`."""
+    return (
+        successful_transactions(transactions)
+        .groupBy(USER)
+        .agg(F.min("created_at").alias("in_any"), F.min(time_if_in_usd()).alias("in_usd"))
+    )
+
+
 def first_transaction_in_session(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     """The first payment inside each session itself, and the time of the first one in USD."""
     measures = {
@@ -188,15 +197,10 @@ def _session_sums(sessions: DataFrame, converted: DataFrame) -> DataFrame:
 
 def _both_first_payments(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     """The two first-payment marts side by side, from one pass over each table."""
-    per_user = (
-        successful_transactions(transactions)
-        .groupBy(USER)
-        .agg(F.min("created_at").alias("in_any"), F.min(time_if_in_usd()).alias("in_usd"))
-    )
     in_any, in_usd = F.col("in_any"), F.col("in_usd")
     winners = F.array_distinct(F.array(in_any.user_id, F.coalesce(in_usd.user_id, in_any.user_id)))
     return (
-        lookup_join(sessions, per_user, USER, spread_by="id")
+        lookup_join(sessions, user_first_payments(transactions), USER, spread_by="id")
         .groupBy("id", "project")
         .agg(_first_payer("in_any").alias("in_any"), _first_payer("in_usd").alias("in_usd"))
         .withColumn("user_id", F.explode(winners))

@@ -1,6 +1,7 @@
 """Reports on pages: their traffic and the flow of visitors between them."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import day_of, duration
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.random_walk import visit_shares
-from tallyhouse.operators.timeline import as_of, earliest, latest, running, total
-from tallyhouse.schemas import USER
-from tallyhouse.scratch import materialize
+from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.timeline import earliest, latest, running, running_sliced, total
+from tallyhouse.schemas import KEY, USER
 
 MOVE_GAP = timedelta(minutes=30)
 
@@ -55,29 +56,30 @@ def page_transitions(sessions: DataFrame, events: DataFrame) -> DataFrame:
     opened just after its first event and closed just after its end, so the number of sessions
     open at an event is the number of times that the move into it counts.
     """
-    first_event = {"first": earliest(F.struct("created_at", "id"))}
-    with_events = materialize(
-        as_of(sessions, events, USER, first_event, ahead=True)
-        .where(F.col("first.created_at") <= F.col("last_activity_at"))
-        .select(*USER, "first", "last_activity_at")
+    is_event = F.isnotnull("page_id")
+    timeline = events.select(*KEY, "created_at", F.lit(0).alias("turn"), "page_id").unionByName(
+        sessions.select(*KEY, "created_at", F.lit(-1).alias("turn"), "last_activity_at"), True
     )
-    steps = [
-        F.struct(time.alias("created_at"), F.col("first.id"), F.lit(step).alias("step"))
-        for time, step in [(F.col("first.created_at"), 1), (F.col("last_activity_at"), -1)]
-    ]
-    timeline = (
-        events.select(*USER, "created_at", "id", "page_id", F.lit(0).alias("step"))
-        .unionByName(with_events.select(*USER, F.inline(F.array(*steps))), True)
-        .withColumn("closes", F.col("step") < 0)
+    hot_keys = find_hot_keys(timeline, USER, ["created_at", "turn", "id"])
+    sweep = partial(running_sliced, keys=USER, time="created_at", hot_keys=hot_keys)
+    first_event = {"first": earliest(F.when(is_event, F.struct("created_at", "id")))}
+
+    def mark(time: str, turn: int, step: int) -> Column:
+        place = F.col(time).alias("created_at"), F.lit(turn).alias("turn"), F.col("first.id")
+        return F.struct(*place, F.lit(step).alias("step"))
+
+    marks = F.when(is_event, F.array(mark("created_at", 0, 0))).when(
+        F.col("first.created_at") <= F.col("last_activity_at"),
+        F.array(mark("first.created_at", 0, 1), mark("last_activity_at", 1, -1)),
+    )
+    stepped = sweep(timeline, measures=first_event, ties=["turn", "id"], ahead=True).select(
+        *USER, "page_id", F.inline(marks)
     )
-    is_event = F.col("step") == 0
     measures = {
         "n_open": total(F.col("step")),
         "previous": latest(F.when(is_event, F.struct("created_at", "id", "page_id"))),
     }
-    swept = running(
-        timeline, USER, "created_at", measures, ties=["closes", "id", "step"], include_own_row=False
-    )
+    swept = sweep(stepped, measures=measures, ties=["turn", "id", "step"], include_own_row=False)
     moves_out = F.sum("n_moves").over(Window.partitionBy("project", "from_page_id"))
     return (
         swept.where((F.col("n_open") > 0) & (F.col("previous.page_id") != F.col("page_id")))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.jobs.warehouse import BASE_TABLES, adopt_tables
+from tallyhouse.jobs.warehouse import BASE_TABLES, adopt_tables, import_tables
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.store import Store, Table
@@ -31,7 +31,11 @@ def open_store(spark: SparkSession, output: str | None) -> Store:
 def open_warehouse(
     spark: SparkSession, data_dir: str, output: str | None, tables: Sequence[Table] = BASE_TABLES
 ) -> Store:
-    """The warehouse in `output_folder`. Tables that it lacks start as those of the data folder."""
+    """The warehouse in `output_folder`. Tables that it lacks start as those of the data folder.
+
+    A warehouse that is kept in `output` gets its own copy. A scratch one reads them in place.
+    """
     warehouse = open_store(spark, output)
-    adopt_tables(warehouse, Dataset(spark, data_dir), tables)
+    start_tables = import_tables if output else adopt_tables
+    start_tables(warehouse, Dataset(spark, data_dir), tables)
     return warehouse

@@ -7,6 +7,7 @@ Columns = Mapping[str, str]
 # A user id means something only within its project, and a row id only within its user.
 USER = ["project", "user_id"]
 KEY = ["project", "user_id", "id"]
+RATE_KEY = ["currency_from", "currency_to", "currency_date"]
 
 # The longest text the warehouse accepts, in Unicode code points.
 MAX_LENGTHS = {
@@ -64,6 +65,8 @@ STAGED_CHANGES = {
     "project": "string",
     **dict.fromkeys(CHANGE_FIELDS, "string"),
 }
+# These precede a table's own columns in the feed of its new and corrected rows.
+ARRIVAL = {"change_id": "bigint", "received_at": "timestamp_ntz"}
 EVENT_MESSAGES = {"message_offset": "bigint", "received_at": "timestamp_ntz", "payload": "string"}
 
 TEMPERATURE_MEASURES = {

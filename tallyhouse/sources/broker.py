@@ -15,8 +15,10 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     it unique. Corrections keep their order if all messages about an event go to one partition.
     """
     in_utc = instant(EPOCH) + duration(MICROSECOND) * F.unix_micros("timestamp")
+    too_many = F.raise_error(f"offsets are unique only for up to {MAX_PARTITIONS} partitions")
+    partition = F.when(F.col("partition") < MAX_PARTITIONS, F.col("partition")).otherwise(too_many)
     return records.select(
-        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("message_offset"),
+        (F.col("offset") * MAX_PARTITIONS + partition).alias("message_offset"),
         in_utc.alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )

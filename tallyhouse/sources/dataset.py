@@ -21,7 +21,12 @@ TABLES = {
     "weather_locations": schemas.WEATHER_LOCATIONS,
     "weather_responses": schemas.WEATHER_RESPONSES,
     "weather_history": schemas.WEATHER_HISTORY,
+    "arriving_transactions": schemas.ARRIVAL | schemas.TRANSACTIONS,
+    "arriving_rates": schemas.ARRIVAL | schemas.EXCHANGE_RATES,
+    "arriving_pages": schemas.ARRIVAL | schemas.PAGES,
 }
+STEP_BYTES_SETTING = "spark.tallyhouse.stepBytes"
+DEFAULT_STEP_BYTES = 16 << 30
 
 
 def _table(name: str) -> property:
@@ -62,9 +67,14 @@ class Dataset:
         )
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of the files that it has and those that arrive later."""
+        """A table as a stream of the files that it has and those that arrive later.
+
+        A backlog is taken in steps of `spark.tallyhouse.stepBytes`, so a stop loses only one.
+        """
         path = self.path(name)
         if Files(self.spark, path).is_file(path):
             # A stream takes a folder or a pattern, so a single file is given as a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(schemas.ddl(TABLES[name])).parquet(path)
+        step_bytes = self.spark.conf.get(STEP_BYTES_SETTING, str(DEFAULT_STEP_BYTES))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", step_bytes)
+        return reader.schema(schemas.ddl(TABLES[name])).parquet(path)

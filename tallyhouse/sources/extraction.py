@@ -24,11 +24,13 @@ class Entities(NamedTuple):
 
     def side_by_side(self) -> DataFrame:
         """Both as one table with an `entity` column. The other entity's columns are null."""
-        sessions, events = (
-            rows.select(F.lit(entity).alias("entity"), "*")
-            for entity, rows in self._asdict().items()
-        )
-        return sessions.unionByName(events, allowMissingColumns=True)
+        return side_by_side(self._asdict())
+
+
+def side_by_side(tables: Mapping[str, DataFrame], label: str = "entity") -> DataFrame:
+    """Tables as one, each row with its table's name. Columns that a table lacks are null."""
+    named = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
 
 
 def project_tag(rows: DataFrame, label: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small operations on paths, on whichever file system Spark is configured for."""
 
+import time
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,12 +28,13 @@ class Files:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order."""
-        return [status.getPath().toString() for status in self._glob(pattern)]
+        statuses = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in statuses]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The greatest path that matches a glob pattern, if any does."""
-        statuses = self._glob(pattern)
-        return statuses[-1].getPath().toString() if len(statuses) else None
+    def age(self, path: str) -> timedelta:
+        """How long ago a file or folder was last changed."""
+        changed_at = self._system.getFileStatus(self._path(path)).getModificationTime() / 1000
+        return timedelta(seconds=time.time() - changed_at)
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -55,7 +58,5 @@ class Files:
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(path)
-
-    def _glob(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
+            self._system.delete(draft, False)
+            raise FileExistsError(path) if self.exists(path) else OSError(f"cannot publish {path}")

@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "multiLine": "true",
+    # Such a file is read by one task.
+    "maxRecordsPerFile": "1000000",
     "lineSep": "\n",
     "escape": '"',
     "nullValue": r"\N",

@@ -8,40 +8,50 @@ up each table:
     <root>/_commits/<version>.json
 
 Readers therefore see all of a job's writes or none. An upsert writes only the changed rows,
-which reads lay over the older ones, so a load writes its batch and not the whole table.
-A store has one writer at a time. Nothing in it is ever deleted or overwritten.
+which reads lay over the older ones, so a load writes its batch and not the whole table. Writers
+may overlap: the later commit is put behind the earlier one, and only a job whose decisions the
+other has overtaken runs again. Nothing in a store is ever deleted or overwritten.
 """
 
-import json
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import reduce
-from itertools import count
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, timedelta
+from functools import partial, reduce, wraps
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.merge import latest_per_key, without_keys
 from tallyhouse.schemas import Columns, ddl
 from tallyhouse.scratch import Scratch
+from tallyhouse.sources.buckets import DAY, read_bucketed, write_bucketed
+from tallyhouse.sources.commits import Commit, CommitConflict, CommitLog, Folders
 from tallyhouse.sources.files import Files
 
 log = logging.getLogger(__name__)
 
 WRITE = "write"
 DELETED = "_deleted"
-MAX_CHANGE_FOLDERS = 24
+# This many change folders of like age are folded into one, so a row is rewritten only a few times.
+FOLDERS_PER_FOLD = 8
 CONCURRENT_WRITES = 8
+MAX_ATTEMPTS = 10
+LONGEST_JOB = timedelta(days=2)
 
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is stored. Only a table with a `key` takes upserts."""
+    """How a table is stored. Only a table with a `key` takes upserts.
+
+    A table with a `time` is a large one whose key has no nulls. When written whole, it is divided
+    by the days of that column and bucketed by its key.
+    """
 
     name: str
     columns: Columns
@@ -49,16 +59,7 @@ class Table:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-
-
-@dataclass
-class Folders:
-    """Where the rows of a table lie: in adopted files, in its own, and in later changes."""
-
-    adopted: str | None = None
-    adopted_columns: list[str] = field(default_factory=list)
-    base: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
+    time: str | None = None
 
 
 def _padded(columns: Columns, present: Collection[str]) -> list[str]:
@@ -70,17 +71,14 @@ def _padded(columns: Columns, present: Collection[str]) -> list[str]:
 
 
 class Snapshot:
-    """The tables of a store as of its latest commit. Later commits do not change it."""
+    """The tables of a store as of one commit. Later commits do not change it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commit: Commit):
         self.spark = spark
         self.root = root
-        self._files = Files(spark, root)
-        commit_file = self._files.last_matching(f"{root}/_commits/*.json")
-        commit = json.loads(self._files.read_text(commit_file)) if commit_file else {}
-        self.version: int = commit.get("version", 0)
-        self.progress: dict[str, str | int] = commit.get("progress", {})
-        self._tables = {name: Folders(**entry) for name, entry in commit.get("tables", {}).items()}
+        self.version = commit.version
+        self.progress = dict(commit.progress)
+        self._tables = dict(commit.tables)
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever created."""
@@ -91,41 +89,76 @@ class Snapshot:
         folders = self._folders(table)
         return bool(folders.changes) or len(folders.base) > 1
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of a table. One that was never written is empty."""
+    def read(self, table: Table, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows of a table, or those of some days of its `time`. An unwritten table is empty."""
         folders = self._folders(table)
+        changes = self._scan_changes(table, list(folders.changes)) if folders.changes else None
+
+        def unchanged(rows: DataFrame) -> DataFrame:
+            if changes is None:
+                return rows
+            if not table.time:
+                return without_keys(rows, changes, table.key)
+            keys = changes.select(*table.key)
+            # Neither way sorts the older rows, nor shuffles them if they are bucketed.
+            strategy = "broadcast" if fits_broadcast(keys) else "shuffle_hash"
+            return rows.join(keys.hint(strategy), list(table.key), "left_anti")
+
         parts = []
         if folders.adopted:
             present = {name: table.columns[name] for name in folders.adopted_columns}
             adopted = self.spark.read.schema(ddl(present)).parquet(folders.adopted)
-            parts.append(adopted.selectExpr(*_padded(table.columns, present)))
-        if folders.base:
-            parts.append(self._scan(table, table.columns, folders.base).drop(WRITE))
+            parts.append(unchanged(adopted.selectExpr(*_padded(table.columns, present))))
+        if folders.n_buckets:
+            path = f"{self.root}/{table.name}/{folders.base[0]}"
+            base = read_bucketed(self.spark, path, table.columns, table.key, folders.n_buckets)
+            parts.append(unchanged(base if days is None else base.where(F.col(DAY).isin(*days))))
+        elif folders.base:
+            parts.append(unchanged(self._scan(table, table.columns, folders.base)))
         if folders.changes:
-            changes = self._scan_changes(table, folders.changes)
-            parts = [without_keys(older, changes, table.key) for older in parts]
-            if len(folders.changes) > 1:
-                changes = latest_per_key(changes, table.key, [WRITE])
-            parts.append(changes.where(f"NOT {DELETED}").drop(DELETED, WRITE))
-        return reduce(DataFrame.union, parts) if parts else self._empty(table.columns)
+            parts.append(self._latest_changes(table, list(folders.changes)).where(~F.col(DELETED)))
+        parts = [part.select(*table.columns) for part in parts] or [self._empty(table.columns)]
+        rows = reduce(DataFrame.union, parts)
+        return rows if days is None else rows.where(F.col(table.time).cast("date").isin(*days))
 
     def last_upsert(self, table: Table) -> DataFrame:
         """The rows that the latest upsert into a table wrote, unless it was replaced since."""
-        changes = self._scan_changes(table, self._folders(table).changes[-1:])
-        return changes.where(f"NOT {DELETED}").drop(DELETED, WRITE)
+        changes = self._latest_changes(table, list(self._folders(table).changes)[-1:])
+        return changes.where(~F.col(DELETED)).drop(DELETED)
+
+    def sources_of(self, derived: Table) -> "Snapshot | None":
+        """The tables that a derived one was last computed from, as they were then."""
+        tables = {name: Folders(**entry) for name, entry in self._folders(derived).sources.items()}
+        return Snapshot(self.spark, self.root, Commit(tables=tables)) if tables else None
+
+    def differs(self, earlier: "Snapshot", *tables: Table) -> bool:
+        """Whether rows were written to any of the tables since an earlier snapshot."""
+        return any(self._folders(table).stamp != earlier._folders(table).stamp for table in tables)
+
+    def knows_changes(self, earlier: "Snapshot | None", *tables: Table) -> bool:
+        """Whether all that was written to the tables since then is still there as upserts."""
+        return earlier is not None and all(
+            self._folders(table).base_stamp in (then.stamp, then.base_stamp)
+            for table, then in zip(tables, map(earlier._folders, tables))
+        )
+
+    def changes_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
+        """The present rows of at least the keys that were upserted since then."""
+        folders, seen = list(self._folders(table).changes), earlier._folders(table).changes
+        first_new = next((n for n, name in enumerate(folders) if name not in seen), len(folders))
+        return self._latest_changes(table, folders[first_new:]).where(~F.col(DELETED)).drop(DELETED)
 
     def unused_folders(self) -> list[str]:
         """The superseded and abandoned writes, for a retention policy to dispose of."""
-        used = {
-            self._files.absolute(f"{self.root}/{name}/{folder}")
-            for name, folders in self._tables.items()
-            for folder in folders.base + folders.changes
-        }
-        written = self._files.matching(f"{self.root}/*/{WRITE}=*")
-        # A folder numbered beyond this version may belong to a job that is still running.
-        next_version = f"{WRITE}={self.version + 1:012d}"
+        files = Files(self.spark, self.root)
+        paths = {path.rsplit("/", 1)[1]: path for path in files.matching(f"{self.root}/*/{WRITE}=*")}
+        unused = sorted(paths.keys() - _folder_names(self._tables))
+        oldest = min((int(name.split("=")[1].split("-")[0]) for name in unused), default=self.version)
+        commits = map(CommitLog(files, self.root).read, range(oldest, self.version))
+        superseded = {name for commit in commits for name in _folder_names(commit.tables)}
+        # A folder that was never published may belong to a job that is still running.
         return [
-            path for path in written if path not in used and path.rsplit("/", 1)[1] < next_version
+            paths[name] for name in unused if name in superseded or files.age(paths[name]) > LONGEST_JOB
         ]
 
     def _folders(self, table: Table) -> Folders:
@@ -146,25 +179,50 @@ class Snapshot:
     def _scan_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return self._scan(table, {**table.columns, DELETED: "boolean"}, folders)
 
+    def _latest_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        changes = self._scan_changes(table, folders)
+        if len(folders) > 1:
+            in_order = changes.withColumn(WRITE, F.array_position(F.lit(folders), F.col(WRITE)))
+            changes = latest_per_key(in_order, table.key, [WRITE])
+        return changes.drop(WRITE)
+
 
 class Transaction(Snapshot):
     """Writes that become visible together. It reads its own writes.
 
     Writes run side by side as separate Spark jobs, and reading a table waits for the writes to
-    it. `progress` is saved with the commit, so a job can note how far it got.
+    it. `progress` is saved with the commit, so a job can note how far it got. The commit conflicts
+    with another writer's if that changed a table which this one replaces, or both reads and writes.
     """
 
     def __init__(self, spark: SparkSession, root: str, pool: ThreadPoolExecutor, scratch: Scratch):
-        super().__init__(spark, root)
+        self._log = CommitLog(Files(spark, root), root)
+        self._start = self._log.latest()
+        super().__init__(spark, root, self._start)
         self._pool = pool
         self._scratch = scratch
         self._writes: dict[str, list[Future]] = {}
-        self._write_numbers = count()
-        self._initial_state = self._state()
+        self._consulted: set[str] = set()
+
+    def read(self, table: Table, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows of a table with this transaction's writes."""
+        self._consulted.add(table.name)
+        return super().read(table, days)
+
+    def sources_of(self, derived: Table) -> Snapshot | None:
+        """The tables that a derived one was last computed from, as they were then."""
+        self._consulted.add(derived.name)
+        return super().sources_of(derived)
 
-    def before(self) -> Snapshot:
-        """The tables without this transaction's writes."""
-        return Snapshot(self.spark, self.root)
+    def pin(self, *tables: Table) -> Snapshot:
+        """Tables as they are now, to derive another from. Others remain free to change them."""
+        pinned = {table.name: self._folders(table) for table in tables}
+        return Snapshot(self.spark, self.root, Commit(tables=pinned))
+
+    def note_sources(self, derived: Table, pinned: Snapshot) -> None:
+        """Record which rows a derived table now reflects."""
+        sources = {name: asdict(folders) for name, folders in pinned._tables.items()}
+        self._tables[derived.name] = replace(self._tables[derived.name], sources=sources)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for use in several writes. They last until the transaction ends."""
@@ -179,18 +237,25 @@ class Transaction(Snapshot):
 
         `columns` are those that the files have. The table's other columns are null.
         """
-        self._tables[table.name] = Folders(Files(self.spark, path).absolute(path), list(columns))
+        path, stamp = Files(self.spark, path).absolute(path), uuid4().hex
+        self._tables[table.name] = Folders(path, list(columns), stamp=stamp, base_stamp=stamp)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole content of a table."""
-        self._tables[table.name] = Folders(base=[self._write(table, rows.select(*table.columns))])
+        self._write_whole(table, rows, uuid4().hex, {})
+
+    def rewrite(self, table: Table, same_rows: DataFrame) -> None:
+        """Store a table's own rows anew. What was derived from it, and from what, still holds."""
+        folders = self._folders(table)
+        self._write_whole(table, same_rows, folders.stamp, folders.sources)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that has no key."""
         if table.key:
             raise ValueError(f"{table.name} has a key, so it takes upserts and not appends")
-        self.create(table)
-        self._tables[table.name].base.append(self._write(table, rows.select(*table.columns)))
+        folders = self._tables.get(table.name, Folders())
+        base = [*folders.base, self._write(table, rows.select(*table.columns))]
+        self._tables[table.name] = replace(folders, base=base, stamp=base[-1])
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, or replace those of equal key. No key may occur twice among them.
@@ -200,26 +265,43 @@ class Transaction(Snapshot):
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert on")
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        self.create(table)
-        folders = self._tables[table.name]
-        if len(folders.changes) >= MAX_CHANGE_FOLDERS:
-            self._await(table.name)
-            merged = latest_per_key(self._scan_changes(table, folders.changes), table.key, [WRITE])
-            folders.changes = [self._write(table, merged.drop(WRITE))]
-        folders.changes.append(self._write(table, rows.select(*table.columns, deleted)))
+        folders = self._tables.get(table.name, Folders())
+        # Only published folders are folded, so a fold can be given up without losing an upsert.
+        earlier = folders.changes if table.name in self._writes else self._folded(table)
+        written = self._write(table, rows.select(*table.columns, deleted))
+        self._tables[table.name] = replace(folders, changes=earlier | {written: 0}, stamp=written)
+
+    def _folded(self, table: Table) -> dict[str, int]:
+        """A table's change folders, the newest joined into one if enough of them are alike."""
+        changes = self._folders(table).changes
+        levels = list(changes.values())
+        level = max((n for n in levels if levels.count(n) >= FOLDERS_PER_FOLD), default=None)
+        if level is None:
+            return changes
+        recent = list(changes)[levels.index(level) :]
+        older = {name: n for name, n in changes.items() if name not in recent}
+        return older | {self._write(table, self._latest_changes(table, recent)): level + 1}
 
     def _folders(self, table: Table) -> Folders:
         self._await(table.name)
         return super()._folders(table)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        # Folder names sort in the order of their writes, which decides between upserts of a key.
-        number = f"{self.version + 1:012d}-{next(self._write_numbers):04d}"
-        folder = f"{WRITE}={number}-{uuid4().hex[:8]}"
-        writer = rows.write.options(**table.options).partitionBy(*table.partition_by)
+    def _write_whole(self, table: Table, rows: DataFrame, stamp: str, sources: dict) -> None:
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if table.time else 0
+        base = [self._write(table, rows.select(*table.columns), n_buckets)]
+        self._tables[table.name] = Folders(
+            base=base, n_buckets=n_buckets, stamp=stamp, base_stamp=stamp, sources=sources
+        )
+
+    def _write(self, table: Table, rows: DataFrame, n_buckets: int = 0) -> str:
+        folder = f"{WRITE}={self.version + 1:012d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{folder}"
-        save = inheritable_thread_target(self.spark)(writer.save)
-        job = self._pool.submit(save, path, table.file_format)
+        if n_buckets:
+            save = partial(write_bucketed, rows, path, table.time, table.key, n_buckets)
+        else:
+            writer = rows.write.options(**table.options).partitionBy(*table.partition_by)
+            save = partial(writer.save, path, table.file_format)
+        job = self._pool.submit(inheritable_thread_target(self.spark)(save))
         self._writes.setdefault(table.name, []).append(job)
         return folder
 
@@ -230,18 +312,30 @@ class Transaction(Snapshot):
     def _commit(self) -> None:
         for table_name in self._writes:
             self._await(table_name)
-        if self._state() != self._initial_state:
+        if Commit(self.version, self._tables, self.progress) != self._start:
             self._publish()
 
     def _publish(self) -> None:
-        version = self.version + 1
-        commit = json.dumps({"version": version, **self._state()})
-        self._files.publish_text(f"{self.root}/_commits/{version:012d}.json", commit)
-        log.info("published version %d of %s, writing %s", version, self.root, sorted(self._writes))
+        commit = own = Commit(self.version + 1, self._tables, self.progress)
+        while not self._log.try_publish(commit):
+            commit = own.after(self._log.latest(), self._start, self._consulted)
+        written = sorted(self._writes)
+        log.info("published version %d of %s, writing %s", commit.version, self.root, written)
+
 
-    def _state(self) -> dict:
-        tables = {name: asdict(folders) for name, folders in self._tables.items()}
-        return {"progress": dict(self.progress), "tables": tables}
+def retried(job: Callable) -> Callable:
+    """Make a job start over when another writer has overtaken it."""
+
+    @wraps(job)
+    def run(*args, **kwargs):
+        for _ in range(MAX_ATTEMPTS - 1):
+            try:
+                return job(*args, **kwargs)
+            except CommitConflict as conflict:
+                log.info("running %s again: %s", job.__name__, conflict)
+        return job(*args, **kwargs)
+
+    return run
 
 
 @dataclass(frozen=True)
@@ -253,7 +347,8 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now, consistent with each other."""
-        return Snapshot(self.spark, self.root)
+        commit = CommitLog(Files(self.spark, self.root), self.root).latest()
+        return Snapshot(self.spark, self.root, commit)
 
     def read(self, table: Table) -> DataFrame:
         """One table as it is now."""
@@ -267,14 +362,21 @@ class Store:
             yield transaction
             transaction._commit()
 
+    @retried
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a single table and return it as stored."""
         with self.transaction() as transaction:
             transaction.replace(table, rows)
-        return self.read(table)
+        return transaction.read(table)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Upsert into a single table and return these rows as stored."""
         with self.transaction() as transaction:
             transaction.upsert(table, rows)
-        return self.snapshot().last_upsert(table)
+        return transaction.last_upsert(table)
+
+
+def _folder_names(tables: Mapping[str, Folders]) -> set[str]:
+    """The folders that tables need, with those that their next patch compares against."""
+    sources = [Folders(**entry) for folders in tables.values() for entry in folders.sources.values()]
+    return {name for entry in [*tables.values(), *sources] for name in [*entry.base, *entry.changes]}

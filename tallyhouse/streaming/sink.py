@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.store import Store, Table, Transaction
+from tallyhouse.sources.store import Store, Table, Transaction, retried
 
 # The interval at which a step starts as soon as the one before it ends.
 AT_ONCE = timedelta(0)
@@ -27,6 +27,7 @@ def start_stream(
     short; the step's number is committed with its writes, so a repeat is never applied twice.
     """
 
+    @retried
     def apply_once(step: DataFrame, number: int) -> None:
         # Step numbers start again with a new checkpoint, and so does the query's id.
         mark = f"stream:{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs import marts
+from tallyhouse.jobs.event_counts import patch_event_counts
 from tallyhouse.jobs.mart_tables import SESSION_ACTIVITY
 from tallyhouse.jobs.warehouse import (
     ENTITY_TABLES,
@@ -30,8 +31,8 @@ from tallyhouse.plans.changes import (
     usable,
 )
 from tallyhouse.plans.messages import decode_messages, usable_events
-from tallyhouse.schemas import EVENT_MESSAGES
-from tallyhouse.sources.extraction import LOAD_PERIOD, Entities
+from tallyhouse.schemas import ENTITIES, EVENT_MESSAGES
+from tallyhouse.sources.extraction import CHANGE_TIMES, LOAD_PERIOD, Entities
 from tallyhouse.sources.store import Store, Table, Transaction
 from tallyhouse.streaming.sink import AT_ONCE, start_stream
 
@@ -86,13 +87,14 @@ def stream_session_event_counts(
 
     A join of the two streams would hold every row in memory for good, a busy user's all in one
     place. Both are stored instead, and each step recounts only the sessions that it touches.
+    Of the versions of a row within one step the last changed wins, and a later step replaces it.
     """
 
     def recount(transaction: Transaction, step: DataFrame) -> None:
         for entity, table in ENTITY_TABLES.items():
-            overwrite_rows(transaction, table, of_entity(step, entity))
-        sessions, events = transaction.last_upsert(SESSIONS), transaction.last_upsert(EVENTS)
-        marts.patch_event_counts(transaction, sessions, events, SESSION_ACTIVITY)
+            order = list(dict.fromkeys([CHANGE_TIMES[entity], *ENTITIES[entity]]))
+            overwrite_rows(transaction, table, last_changes(of_entity(step, entity), table, order))
+        patch_event_counts(transaction, SESSION_ACTIVITY)
 
     return start_stream(arriving.side_by_side(), store, "session_activity", recount, every)
 
