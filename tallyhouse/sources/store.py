@@ -182,7 +182,8 @@ class Snapshot:
     def _latest_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
         changes = self._scan_changes(table, folders)
         if len(folders) > 1:
-            in_order = changes.withColumn(WRITE, F.array_position(F.lit(folders), F.col(WRITE)))
+            writes = F.lit([folder.removeprefix(f"{WRITE}=") for folder in folders])
+            in_order = changes.withColumn(WRITE, F.array_position(writes, F.col(WRITE)))
             changes = latest_per_key(in_order, table.key, [WRITE])
         return changes.drop(WRITE)
 

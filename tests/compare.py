@@ -2,12 +2,14 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.dataset import TABLES
 
@@ -26,6 +28,26 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def records_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the records that the jobs of a `with` block `read` from files and `shuffled`."""
+    context, tag, moved = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if context.statusTracker().getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    assert moved["read"] > 0
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """Assert that a result has exactly these rows. Floats may differ in their last digits."""
     found, wanted = rows_of(frame), _ordered(expected)

@@ -14,7 +14,7 @@ from tallyhouse.plans import attribution, marts
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.dataset import Dataset
 from tests.builders import at, settings
-from tests.compare import assert_rows, plan_of, rows_of
+from tests.compare import assert_rows, plan_of, records_moved, rows_of
 
 
 @pytest.mark.parametrize("spacing", [MICROSECOND, timedelta(0)], ids=["burst", "one instant"])
@@ -148,3 +148,19 @@ def test_reports_need_no_nested_loop_single_task_or_python(spark, small_data, na
     plan = plan_of(QUERIES[name](spark, small_data))
     for operator in ["NestedLoop", "Cartesian", "SinglePartition", "Broadcast", "Python"]:
         assert operator not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("session_event_join", "user_events"),
+        ("session_transaction_join", "user_transactions"),
+        ("page_transitions", "user_events"),
+    ],
+)
+def test_sweeps_read_their_tables_twice_at_most(spark, medium_data, name, table):
+    data = Dataset(spark, medium_data)
+    with records_moved(spark) as moved:
+        QUERIES[name](spark, medium_data).write.format("noop").mode("append").save()
+    inputs = data.sessions, data.read(table), data.pages
+    assert moved["read"] <= 2 * sum(rows.count() for rows in inputs)

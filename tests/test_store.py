@@ -2,19 +2,23 @@
 
 from pathlib import Path
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.maintenance import compact_tables
 from tallyhouse.scratch import CHECKPOINT_SETTING, Scratch
-from tallyhouse.sources.store import DELETED, Store, Table
-from tests.builders import frame
-from tests.compare import assert_rows
+from tallyhouse.sources.commits import CommitConflict
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.store import DELETED, Store, Table, retried
+from tests.builders import at, frame
+from tests.compare import assert_rows, plan_of, records_moved
 
 PRICES = Table("prices", {"item": "string", "price": "bigint"}, ["item"])
 LOG = Table("log", PRICES.columns)
+SALES = Table("sales", {"id": "bigint", "sold_at": "timestamp_ntz"}, ["id"], time="sold_at")
 
 
 def prices(store: Store, *rows: tuple):
@@ -27,7 +31,7 @@ def test_a_table_that_was_never_written_is_empty_but_has_its_columns(store):
 
 
 def test_upserts_and_deletes_behave_like_a_dictionary_while_being_folded(store, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.store.MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr("tallyhouse.sources.store.FOLDERS_PER_FOLD", 3)
     random, expected = Random(2), {"a": -1, "b": -1, None: -1, "kept": -1}
     store.replace(PRICES, prices(store, *expected.items()))
     for step in range(7):
@@ -78,11 +82,84 @@ def test_only_superseded_folders_are_listed_as_unused(store):
     assert Path(unused).name == Path(old.inputFiles()[0]).parent.name
 
 
-def test_of_two_writers_the_later_one_fails(store):
-    with pytest.raises(FileExistsError), store.transaction() as slow:
-        slow.upsert(PRICES, prices(store, ("a", 1)))
-        store.replace(PRICES, prices(store, ("b", 2)))
-    assert_rows(store.read(PRICES), [("b", 2)])
+def test_a_fold_leaves_older_folds_alone(store, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store.FOLDERS_PER_FOLD", 3)
+    for step in range(7):
+        store.upsert(PRICES, prices(store, (str(step), step)))
+    written = store.spark.read.parquet(f"{store.root}/{PRICES.name}").groupBy("item").count()
+    assert written.agg(F.max("count")).first()[0] == 2
+
+
+def test_overlapping_writers_of_other_tables_or_other_rows_all_commit(store):
+    with store.transaction() as slow:
+        slow.upsert(PRICES, prices(store, ("a", 1), ("both", 1)))
+        store.replace(LOG, prices(store, ("x", 0)))
+        store.upsert(PRICES, prices(store, ("b", 2), ("both", 2)))
+    assert_rows(store.read(PRICES), [("a", 1), ("b", 2), ("both", 1)])
+    assert_rows(store.read(LOG), [("x", 0)])
+
+
+def test_a_writer_that_decided_on_overtaken_rows_conflicts_and_runs_again(store):
+    store.replace(PRICES, prices(store, ("a", 1)))
+    rivals = [20, 10]
+
+    def raise_price() -> None:
+        with store.transaction() as slow:
+            slow.upsert(PRICES, slow.read(PRICES).withColumn("price", F.col("price") + 1))
+            if rivals:
+                store.upsert(PRICES, prices(store, ("a", rivals.pop())))
+
+    with pytest.raises(CommitConflict):
+        raise_price()
+    assert_rows(store.read(PRICES), [("a", 10)])
+    retried(raise_price)()
+    assert_rows(store.read(PRICES), [("a", 21)])
+
+
+def test_a_compaction_and_an_upsert_may_overtake_each_other(store):
+    store.upsert(PRICES, prices(store, ("a", 1), ("b", 1)))
+    with store.transaction() as compaction:
+        compaction.rewrite(PRICES, compaction.read(PRICES))
+        store.upsert(PRICES, prices(store, ("a", 2)))
+    with store.transaction() as slow:
+        slow.upsert(PRICES, slow.read(PRICES).where("item = 'b'").withColumn("price", F.expr("3L")))
+        compact_tables(store, [PRICES])
+    assert_rows(store.read(PRICES), [("a", 2), ("b", 3)])
+
+
+def test_opening_a_store_does_not_go_through_all_its_commits(store):
+    for step in range(100):
+        with store.transaction() as transaction:
+            transaction.progress["step"] = step
+    with (
+        patch.object(Files, "exists", autospec=True, side_effect=Files.exists) as exists,
+        patch.object(Files, "matching", side_effect=AssertionError),
+    ):
+        assert store.snapshot().progress == {"step": 99}
+    assert exists.call_count < 20
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_table_is_read_by_day_and_its_older_rows_are_never_shuffled(store):
+    rows = [(n, at("+10:00" if n % 4 else "10:00")) for n in range(4000)]
+    store.replace(SALES, frame(store.spark, SALES.columns, rows))
+    store.upsert(SALES, frame(store.spark, SALES.columns, [(0, at("+11:00")), (-1, at("+11:00"))]))
+    with records_moved(store.spark) as moved:
+        assert len(store.read(SALES).collect()) == 4001
+    assert moved["shuffled"] < 10
+    first_day = store.snapshot().read(SALES, [at("10:00").date()])
+    with records_moved(store.spark) as moved:
+        assert len(first_day.collect()) == 999
+    assert moved["read"] < 1010 and "Broadcast" not in plan_of(first_day)
+
+
+def test_a_bucketed_table_can_be_read_by_a_session_that_did_not_write_it(store):
+    rows = [(1, at("10:00")), (2, at("+10:00"))]
+    known = set(store.spark.sql("SHOW TABLES").collect())
+    store.replace(SALES, frame(store.spark, SALES.columns, rows))
+    (entry,) = set(store.spark.sql("SHOW TABLES").collect()) - known
+    store.spark.sql(f"DROP TABLE {entry.tableName}")
+    assert_rows(store.read(SALES), rows)
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(store, tmp_path):
