@@ -48,10 +48,10 @@ class Classifier:
     @staticmethod
     def load(spark: SparkSession, folder: str) -> LogisticRegressionModel:
         """The latest model that `fit` stored completely."""
-        marker = Files(spark, folder).last_matching(f"{folder}/*{READY}")
-        if marker is None:
+        markers = Files(spark, folder).matching(f"{folder}/*{READY}")
+        if not markers:
             raise FileNotFoundError(f"no model is stored in {folder}")
-        return LogisticRegressionModel.load(marker.removesuffix(READY))
+        return LogisticRegressionModel.load(markers[-1].removesuffix(READY))
 
     def score(self, model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name`: the estimated chance that the label is true."""

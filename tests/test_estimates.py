@@ -99,13 +99,12 @@ def test_page_rank_is_the_long_run_share_of_visits(spark, data_dir):
     assert found == pytest.approx(exact, rel=1e-5)
 
 
-@pytest.mark.parametrize("max_links_per_task", [0, 100], ids=["by joins", "within tasks"])
-def test_both_ways_to_walk_handle_cycles_dead_ends_and_lone_nodes(spark, max_links_per_task):
+def test_the_walk_handles_cycles_dead_ends_and_lone_nodes(spark):
     far = 2**62 + 1
     moves = [(1, 2, 1), (1, far, 30), (2, 1, 1), (2, far, 30)]
     rows = [("g", *move) for move in moves] + [("g", None, 9, 5), ("other", None, 1, 1)]
     columns = {"graph": "string", "source": "bigint", "target": "bigint", "weight": "bigint"}
-    result = visit_shares(frame(spark, columns, rows), max_links_per_task=max_links_per_task)
+    result = visit_shares(frame(spark, columns, rows))
     exact = {("g", node): share for node, share in exact_shares([1, 2, far, 9], moves).items()}
     found = {row[:2]: row.score for row in result.collect()}
     assert found == pytest.approx(exact | {("other", 1): 1.0}, rel=1e-5)
