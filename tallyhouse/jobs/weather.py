@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.casts import cast_whole_seconds
+from tallyhouse.operators.merge import distinct_days, overlay
 from tallyhouse.plans import climate, observations
 from tallyhouse.schemas import Columns
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.store import Snapshot, Store, Table, Transaction
+from tallyhouse.sources.store import Snapshot, Store, Table, Transaction, retried
 from tallyhouse.sources.weather_service import POLL, RESULT
 
 # `fingerprint` is a hash of all seven measures. It pairs a reading's two rows again where one
@@ -30,19 +31,26 @@ SERIES = {
         ("wind", schemas.WIND_MEASURES),
     ]
 }
+RESPONSE = ["location", "response_id"]
+# The responses that have been added to the series. It outlasts the rows that compaction merges.
+INGESTED_RESPONSES = Table(
+    "ingested_responses", {name: READING[name] for name in [*RESPONSE, "day"]}, partition_by=["day"]
+)
 REJECTED_RESPONSES = Table(
-    "rejected_responses",
-    {**schemas.WEATHER_RESPONSES, "reason": "string"},
-    ["location", "response_id"],
+    "rejected_responses", {**schemas.WEATHER_RESPONSES, "reason": "string"}, RESPONSE
 )
 POLLS = Table("polls", POLL | RESULT, ["location", "polled_at"])
 
 
 def store_polls(store: Store, polls: DataFrame) -> DataFrame:
-    """Store the final answer of each poll, unparsed, and return these for `weather_ingest`."""
-    return store.upsert(POLLS, polls)
+    """Store the final answer of each poll, unparsed, and return these for `weather_ingest`.
+
+    A poll that fails when it is run again keeps the good answer that it had.
+    """
+    return _upsert_polls(store, materialize(polls))
 
 
+@retried
 def weather_ingest(store: Store, responses: DataFrame) -> None:
     """Append the usable answers to both series and set the others aside, in one commit."""
     with store.transaction() as transaction:
@@ -50,21 +58,28 @@ def weather_ingest(store: Store, responses: DataFrame) -> None:
 
 
 def append_responses(transaction: Transaction, responses: DataFrame) -> None:
-    """Parse answers once and divide them between the two series and the rejected responses."""
+    """Parse answers once and divide them between the two series and the rejected responses.
+
+    A response that was ingested before is skipped. Only the touched days are read to find out.
+    """
     decoded = observations.decode_responses(responses)
     body_if_rejected = F.when(F.col("reason").isNotNull(), F.col("body"))
     decoded = transaction.materialize(decoded.withColumn("body", body_if_rejected))
     transaction.upsert(REJECTED_RESPONSES, observations.rejected(decoded))
-    accepted = observations.accepted(decoded)
-    readings = observations.weather_readings(accepted, keep=["response_id", "location"])
+    readings = observations.weather_readings(observations.accepted(decoded), keep=RESPONSE)
+    earlier = transaction.read(INGESTED_RESPONSES).where(F.col("day").isin(distinct_days(readings)))
+    readings = readings.join(earlier, RESPONSE, "left_anti")
+    transaction.append(INGESTED_RESPONSES, readings.hint("rebalance", "day"))
     parquet_daily_append(transaction, readings)
 
 
+@retried
 def start_series(store: Store, history: DataFrame, metrics: Sequence[str] = tuple(SERIES)) -> None:
-    """Start the series that a store lacks from earlier readings, which hold both side by side."""
+    """Import earlier readings, which hold both series side by side, once into each series."""
     with store.transaction() as transaction:
-        lacking = [metric for metric in metrics if not transaction.has(SERIES[metric])]
+        lacking = [metric for metric in metrics if f"history:{metric}" not in transaction.progress]
         parquet_daily_append(transaction, _as_readings(history), lacking)
+        transaction.progress |= {f"history:{metric}": "imported" for metric in lacking}
 
 
 def parquet_daily_append(
@@ -72,7 +87,7 @@ def parquet_daily_append(
 ) -> None:
     """Add readings to their days in the series. The files that a day has are not rewritten."""
     for metric in metrics:
-        transaction.append(SERIES[metric], _with_fingerprint(readings))
+        transaction.append(SERIES[metric], _ready_to_store(readings))
 
 
 def parquet_daily_scan(snapshot: Snapshot, metric: str, days: Sequence[date]) -> DataFrame:
@@ -90,29 +105,50 @@ def both_series(snapshot: Snapshot) -> DataFrame:
 
 
 def stored_readings(snapshot: Snapshot) -> DataFrame:
-    """The distinct stored readings, both series side by side again, each with its `n_copies`."""
+    """The distinct stored readings, both series side by side again.
+
+    `n_temperature` and `n_wind` count a reading's copies, and are null if that series lacks it.
+    """
     pair = ["fingerprint", "location", "datetime"]
 
     def distinct_rows(metric: str, measures: Columns) -> DataFrame:
         values = [F.first(name).alias(name) for name in measures]
         copies = snapshot.read(SERIES[metric]).groupBy(pair)
-        return copies.agg(*values, F.count("*").alias("n_copies"))
+        return copies.agg(*values, F.count("*").alias(f"n_{metric}"))
 
     temperature = distinct_rows("temperature", schemas.TEMPERATURE_MEASURES)
-    wind = distinct_rows("wind", schemas.WIND_MEASURES).drop("n_copies")
-    return temperature.join(wind, pair).drop("fingerprint")
+    return temperature.join(distinct_rows("wind", schemas.WIND_MEASURES), pair, "full")
 
 
+@retried
 def compact_series(store: Store) -> DataFrame:
     """Rewrite both series with one reading per location and time. A stop leaves them as they were.
 
-    Returns the kept readings, each with the number of stored ones that it stands for.
+    Each series keeps the best of the readings that it holds, so none loses an observation that the
+    other lacks. Returns the best readings, each with the number of stored ones that it stands for.
     """
+    copies = {metric: F.col(f"n_{metric}") for metric in SERIES}
+    best_held = [climate.best_reading(n.isNotNull()).alias(metric) for metric, n in copies.items()]
+    n_copies = F.sum(F.greatest(*copies.values())).alias("n_copies")
+    with store.transaction() as transaction:
+        by_time = stored_readings(transaction).groupBy("location", "datetime")
+        kept = materialize(by_time.agg(*best_held, n_copies))
+        for metric, table in SERIES.items():
+            own = kept.where(F.isnotnull(metric)).select("location", "datetime", f"{metric}.*")
+            transaction.replace(table, _ready_to_store(_as_readings(own)))
+    best = F.greatest(*SERIES)
+    measures = [best[name].alias(name) for name in schemas.WEATHER_MEASURES]
+    return kept.select("location", "datetime", *measures, "n_copies")
+
+
+@retried
+def _upsert_polls(store: Store, polls: DataFrame) -> DataFrame:
+    is_good, since = F.col("outcome") == "ok", polls.agg(F.min("polled_at")).scalar()
     with store.transaction() as transaction:
-        kept = materialize(climate.best_readings(stored_readings(transaction)))
-        for table in SERIES.values():
-            transaction.replace(table, _with_fingerprint(_as_readings(kept)))
-    return kept
+        good_before = transaction.read(POLLS).where(is_good & (F.col("polled_at") >= since))
+        kept = good_before.join(polls.where(~is_good), list(POLLS.key), "left_semi")
+        transaction.upsert(POLLS, overlay(polls, kept, POLLS.key))
+    return transaction.last_upsert(POLLS)
 
 
 def _as_readings(history: DataFrame) -> DataFrame:
@@ -120,8 +156,9 @@ def _as_readings(history: DataFrame) -> DataFrame:
     return history.withColumns({"day": day, "response_id": F.lit(None).cast("bigint")})
 
 
-def _with_fingerprint(readings: DataFrame) -> DataFrame:
+def _ready_to_store(readings: DataFrame) -> DataFrame:
+    """Readings with their fingerprint, gathered so that a day gets as many files as it can fill."""
     # The hash skips nulls, so their places are hashed too.
     measures = ", ".join(f"{name}, {name} IS NULL" for name in schemas.WEATHER_MEASURES)
     fingerprint = F.expr(f"xxhash64({measures})")
-    return readings.withColumn("fingerprint", fingerprint)
+    return readings.withColumn("fingerprint", fingerprint).hint("rebalance", "day")

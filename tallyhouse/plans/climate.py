@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import cast_whole_seconds
@@ -24,19 +24,13 @@ def timed_readings(history: DataFrame) -> DataFrame:
     )
 
 
-def best_readings(counted: DataFrame) -> DataFrame:
-    """One whole reading per location and datetime, with the `n_copies` of all of them added up.
+def best_reading(among: Column) -> Column:
+    """An aggregate: the measures of one whole row of those that meet a condition, or null.
 
     The most complete row wins, and among those the greatest, so the choice is repeatable.
     """
     n_present = sum(F.col(name).isNotNull().cast("int") for name in WEATHER_MEASURES)
-    candidate = F.struct(n_present.alias("n_present"), *WEATHER_MEASURES)
-    return (
-        counted.groupBy("location", "datetime")
-        .agg(F.max(candidate).alias("best"), F.sum("n_copies").alias("n_copies"))
-        .select("location", "datetime", "best.*", "n_copies")
-        .drop("n_present")
-    )
+    return F.max(F.when(among, F.struct(n_present.alias("n_present"), *WEATHER_MEASURES)))
 
 
 def weather_daily_summary(history: DataFrame) -> DataFrame:

@@ -74,6 +74,8 @@ CURRENT_CONDITIONS = [
 
 # IANA zone names that Spark resolves although Java does not list them.
 UNLISTED_ZONES = ["EST", "GMT+0", "GMT-0", "HST", "MST"]
+# IANA zone names that Spark does not resolve, and zones with the same clock.
+ZONE_STAND_INS = {"Factory": "UTC", "ROC": "Asia/Taipei"}
 
 
 def decode_responses(responses: DataFrame, column: str = "body") -> DataFrame:
@@ -165,7 +167,10 @@ def weather_local_series(observations: DataFrame, locations: DataFrame) -> DataF
         "left",
         spread_by="response_id",
     ).fillna({"time_zone": "UTC"})
-    return weather_readings(zoned, F.col("time_zone"), ["response_id", "location", "time_zone"])
+    zone = F.col("time_zone")
+    stand_ins = [F.when(zone == name, other) for name, other in ZONE_STAND_INS.items()]
+    keep = ["response_id", "location", "time_zone"]
+    return weather_readings(zoned, F.coalesce(*stand_ins, zone), keep)
 
 
 def weather_poll_coverage(responses: DataFrame) -> DataFrame:
@@ -210,5 +215,5 @@ def _zone_names(spark: SparkSession) -> Column:
     """An array of the IANA names. Spark also takes offsets and abbreviations, which are none."""
     java = spark._jvm.java
     listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
-    names = [name for name in listed if not name.startswith("SystemV/")] + UNLISTED_ZONES
-    return F.split(F.lit(",".join(names)), ",")
+    names = [name for name in listed if not name.startswith("SystemV/")]
+    return F.split(F.lit(",".join([*names, *UNLISTED_ZONES, *ZONE_STAND_INS])), ",")

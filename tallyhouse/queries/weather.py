@@ -28,7 +28,8 @@ def weather_fetch_live(
     """Call the weather service for every location for this hour, and store the raw answers.
 
     The service's address is the Spark setting `spark.tallyhouse.weatherUrl`, and its key is in the
-    executors' variable `WEATHER_API_KEY`. Without them no call is made and each row says so.
+    executors' variable `WEATHER_API_KEY`. Without them no call is made, and each row has no
+    attempts and the outcome `not_sent`.
     """
     transport = HttpTransport(spark.conf.get(SERVICE_URL_SETTING, None))
     locations = Dataset(spark, data_dir).locations
@@ -42,7 +43,7 @@ def weather_fetch_retry(
     """Replay the recorded polls with bounded retries, and store the final answer of each."""
     data = Dataset(spark, data_dir)
     polls = replay_polls(data.locations, data.responses, Retries(wait_seconds=wait_seconds))
-    return weather.store_polls(open_store(spark, output), polls).drop("error")
+    return weather.store_polls(open_store(spark, output), polls).drop("error", "waited_seconds")
 
 
 def weather_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Poll a weather service from the executors, with bounded retries and failures kept as rows."""
 
 import os
-import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -13,16 +12,13 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, epoch_periods, instant
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schemas import ddl
-
-# The polling loop travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhouse.shipping import ship_package
 
 POLL = {"location": "string", "polled_at": "timestamp_ntz", "lat": "double", "lon": "double"}
 RESULT = {
@@ -32,8 +28,11 @@ RESULT = {
     "body": "string",
     "outcome": "string",
     "error": "string",
+    "waited_seconds": "double",
 }
-ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}
+ARROW_TYPES = {"int": "int32", "bigint": "int64", "double": "float64", "string": "string"}
+# The statuses of a service that is overloaded or broken.
+RETRIED_STATUSES = frozenset([429, *range(500, 600)])
 CONNECTIONS = 8
 LOCATION_ID_BITS = 40
 
@@ -41,23 +40,25 @@ LOCATION_ID_BITS = 40
 class Answer(NamedTuple):
     """What one attempt brought. There is no status if the connection failed.
 
-    `final` says that the transport has no further attempt to offer.
+    An attempt that could not even be `sent` does not count, and is not repeated.
     """
 
     status: int | None = None
     body: str | None = None
     response_id: int | None = None
     error: str | None = None
-    final: bool = False
+    sent: bool = True
 
     @property
     def worth_retrying(self) -> bool:
         """Whether the service was unreachable, overloaded or broken."""
-        return self.status is None or self.status == 429 or 500 <= self.status <= 599
+        return self.sent and (self.status is None or self.status in RETRIED_STATUSES)
 
     @property
     def outcome(self) -> str:
-        """How a poll that ends with this answer went: `ok`, `gave_up` or `refused`."""
+        """How a poll that ends with this answer went: `ok`, `gave_up`, `refused` or `not_sent`."""
+        if not self.sent:
+            return "not_sent"
         if self.worth_retrying:
             return "gave_up"
         return "ok" if 200 <= self.status <= 299 else "refused"
@@ -90,7 +91,7 @@ class HttpTransport:
         key = os.environ.get(self.key_variable)
         if not (self.url and key):
             missing = self.key_variable if self.url else "the service URL"
-            return Answer(error=f"not sent: {missing} is not set", final=True)
+            return Answer(error=f"{missing} is not set", sent=False)
         query = {
             "lat": f"{poll['lat']:.6f}",
             "lon": f"{poll['lon']:.6f}",
@@ -122,14 +123,19 @@ def attempt_all(
         unsettled = []
         for index in pending:
             answer = transport(polls[index], attempt)
-            latest[index] = (attempt, answer)
-            if answer.worth_retrying and not answer.final:
+            latest[index] = (attempt if answer.sent else attempt - 1, answer)
+            if answer.worth_retrying:
                 unsettled.append(index)
         pending = unsettled
         if not pending:
             break
     return [
-        {"attempts": attempts, "outcome": answer.outcome, **answer._asdict()}
+        {
+            "attempts": attempts,
+            "outcome": answer.outcome,
+            "waited_seconds": max(0, attempts - 1) * retries.wait_seconds,
+            **answer._asdict(),
+        }
         for attempts, answer in latest
     ]
 
@@ -149,6 +155,7 @@ def run_polls(polls: DataFrame, transport: Transport, retries: Retries) -> DataF
                 answered = answered.append_column(name, values)
             yield answered
 
+    ship_package(polls.sparkSession)
     return polls.mapInArrow(poll_batches, ddl(POLL | RESULT))
 
 
@@ -168,28 +175,34 @@ def weather_fetch(
     hour = F.shiftleft(epoch_periods(F.col("polled_at"), HOUR), LOCATION_ID_BITS)
     response_id = hour + F.pmod(F.xxhash64("location"), F.lit(1 << LOCATION_ID_BITS))
     answers = run_polls(polls.repartition(connections, "location"), transport, retries)
-    return answers.withColumn("response_id", response_id)
+    return answers.withColumn("response_id", F.when(F.col("attempts") > 0, response_id))
 
 
 def replay_polls(locations: DataFrame, responses: DataFrame, retries: Retries) -> DataFrame:
     """Run each listed location's recorded polls again, the recordings standing in for the service.
 
-    This shows which answer a retry policy would end with, without calling anything.
+    This shows which answer a retry policy would end with, and how long it would have waited,
+    without calling anything or waiting.
     """
     in_order = Window.partitionBy("location", "polled_at").orderBy("response_id")
-    answer = F.struct("response_id", "status", "body")
-    # Answers beyond the last attempt are never asked for, which bounds each poll's list.
-    recordings = (
-        responses.withColumn("attempt", F.row_number().over(in_order))
-        .where(F.col("attempt") <= retries.attempts)
+    attempts, status = F.col("attempts"), F.col("status")
+    worth_retrying = status.isNull() | status.isin(*RETRIED_STATUSES)
+    # The first answer that settles a poll ends it. Without one, the last attempt does.
+    precedence = F.when(worth_retrying, 2 * retries.attempts + 1 - attempts).otherwise(attempts)
+    final = F.min_by(F.struct("attempts", "response_id", "status", "body"), precedence)
+    endings = (
+        responses.withColumn("attempts", F.row_number().over(in_order))
+        .where(attempts <= retries.attempts)
         .groupBy("location", "polled_at")
-        .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+        .agg(final.alias("final"))
+        .select("location", "polled_at", "final.*")
     )
+    outcome = F.when(worth_retrying, "gave_up").when(status.between(200, 299), "ok")
+    results = {
+        "outcome": outcome.otherwise("refused"),
+        "error": F.lit(None).cast("string"),
+        "waited_seconds": (attempts - 1) * float(retries.wait_seconds),
+    }
     places = locations.select("location", "lat", "lon")
-    polls = lookup_join(recordings, places, ["location"], spread_by="polled_at")
-    return run_polls(polls, _recorded_answer, retries)
-
-
-def _recorded_answer(poll: dict[str, Any], attempt: int) -> Answer:
-    answers = poll["answers"]
-    return Answer(**answers[attempt - 1], final=attempt == len(answers))
+    polls = lookup_join(endings, places, ["location"], spread_by="polled_at", skewed_like=responses)
+    return polls.withColumns(results).select(*POLL, *RESULT)

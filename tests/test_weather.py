@@ -5,9 +5,11 @@ The service's address, key and answers are made up for the tests.
 
 import io
 import json
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
+from zoneinfo import ZoneInfo, available_timezones
 
 import pytest
 
@@ -15,7 +17,8 @@ from tallyhouse import schemas
 from tallyhouse.jobs import weather
 from tallyhouse.jobs.maintenance import compact_tables
 from tallyhouse.plans import observations
-from tallyhouse.queries.weather import weather_fetch_live
+from tallyhouse.queries.streams import stream_weather_ingest
+from tallyhouse.queries.weather import weather_compact_series, weather_day_scan, weather_fetch_live
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.store import Transaction
 from tallyhouse.sources.weather_service import (
@@ -23,6 +26,7 @@ from tallyhouse.sources.weather_service import (
     HttpTransport,
     Retries,
     attempt_all,
+    replay_polls,
     weather_fetch,
 )
 from tests.builders import at, frame, stopping_at
@@ -110,12 +114,55 @@ def test_fetched_answers_are_stored_and_then_reach_the_series_or_the_rejects(sto
 
 
 def test_without_a_configured_service_no_call_is_made_and_every_row_says_so(spark, small_data):
-    polls = weather_fetch_live(spark, small_data).select("location", "outcome", "error")
-    failure = ("gave_up", "not sent: the service URL is not set")
+    polls = weather_fetch_live(spark, small_data).select("location", "attempts", "outcome", "error")
+    failure = (0, "not_sent", "the service URL is not set")
     locations = Dataset(spark, small_data).locations.collect()
     assert_rows(polls, [(row.location, *failure) for row in locations])
 
 
+def test_a_good_answer_is_kept_when_its_poll_fails_on_a_rerun(store):
+    locations = frame(store.spark, schemas.WEATHER_LOCATIONS, [("here", 1.0, 2.0, None)])
+    runs = [
+        (lambda poll, attempt: Answer(404, "first"), "first"),
+        (lambda poll, attempt: Answer(200, "good"), "good"),
+        (HttpTransport(None), "good"),
+        (lambda poll, attempt: Answer(200, "newer"), "newer"),
+    ]
+    for transport, body in runs:
+        weather.store_polls(store, weather_fetch(locations, at("10:00"), transport))
+        assert_rows(store.read(weather.POLLS).select("body"), [(body,)])
+
+
+def test_a_replay_agrees_with_the_polling_loop_and_runs_no_python(spark, awkward_data):
+    data, retries, scripts = Dataset(spark, awkward_data), Retries(3, 2.5), {}
+    for row in data.responses.join(data.locations, "location").orderBy("response_id").collect():
+        answer = Answer(row.status, row.body, row.response_id)
+        scripts.setdefault((row.location, row.polled_at), []).append(answer)
+    columns = ["attempts", "response_id", "status", "body", "outcome", "waited_seconds"]
+
+    def polled(script: list[Answer]) -> list:
+        policy = Retries(min(retries.attempts, len(script)), 0)
+        (result,) = attempt_all([{}], lambda poll, attempt: script[attempt - 1], policy)
+        return [*map(result.get, columns[:-1]), (result["attempts"] - 1) * retries.wait_seconds]
+
+    replayed = replay_polls(data.locations, data.responses, retries)
+    expected = [(*poll, *polled(script)) for poll, script in scripts.items()]
+    assert_rows(replayed.select("location", "polled_at", *columns), expected)
+    assert "Arrow" not in plan_of(replayed)
+
+
+def test_every_iana_zone_gives_its_own_wall_clock(spark):
+    zones = sorted(available_timezones() - {"localtime"})
+    responses = [(n, zone, at("+00:00"), 200, BODY) for n, zone in enumerate(zones)]
+    parsed = observations.weather_parse(frame(spark, schemas.WEATHER_RESPONSES, responses))
+    locations = frame(spark, schemas.WEATHER_LOCATIONS, [(zone, 0.0, 0.0, zone) for zone in zones])
+    clocks = [datetime.fromtimestamp(json.loads(BODY)["dt"], ZoneInfo(zone)) for zone in zones]
+    assert_rows(
+        observations.weather_local_series(parsed, locations).select("time_zone", "datetime"),
+        [(zone, f"{clock:%Y-%m-%d %H:%M:%S}") for zone, clock in zip(zones, clocks)],
+    )
+
+
 def test_a_series_can_be_projected_in_any_zone(spark):
     responses = frame(spark, schemas.WEATHER_RESPONSES, [(1, "here", at("+00:00"), 200, BODY)])
     parsed = observations.weather_parse(responses)
@@ -164,3 +211,35 @@ def test_folding_appended_files_keeps_every_reading_under_its_day(store):
     assert not folded.is_fragmented(weather.SERIES["wind"])
     assert rows_of(weather.both_series(folded)) == before
     assert weather.parquet_daily_scan(folded, "wind", [date(2025, 5, 14)]).count() == 3
+
+
+def test_no_observation_is_lost_whichever_job_first_wrote_to_a_series(spark, small_data, store):
+    def observed(metric: str) -> list[tuple]:
+        return rows_of(store.read(weather.SERIES[metric]).select("location", "datetime").distinct())
+
+    weather_day_scan(spark, small_data, store.root)
+    stream_weather_ingest(spark, small_data, store.root)
+    wind, temperature = observed("wind"), observed("temperature")
+    assert len(wind) > len(temperature)
+    weather.compact_series(store)
+    assert (observed("wind"), observed("temperature")) == (wind, temperature)
+    weather_compact_series(spark, small_data, store.root)
+    assert observed("wind") == observed("temperature") == wind
+
+
+def test_responses_are_added_once_even_after_compaction_has_merged_them(store):
+    def ingest(*ids: int) -> int:
+        responses = [(number, "here", at("+00:00"), 200, BODY) for number in ids]
+        weather.weather_ingest(store, frame(store.spark, schemas.WEATHER_RESPONSES, responses))
+        return store.read(weather.SERIES["wind"]).count()
+
+    assert [ingest(1, 2), ingest(1, 2)] == [2, 2]
+    weather.compact_series(store)
+    assert [ingest(1, 2), ingest(2, 3)] == [1, 2]
+
+
+def test_the_files_of_a_day_do_not_grow_with_the_tasks_that_read_the_input(store):
+    rows = [reading(f"2025-05-1{n % 3} 10:00:00", 1.0, float(n)) for n in range(300)]
+    history = frame(store.spark, schemas.WEATHER_HISTORY, rows).repartition(16)
+    weather.start_series(store, history, ["wind"])
+    assert len(list(Path(store.root, "wind").rglob("*.parquet"))) == 3
