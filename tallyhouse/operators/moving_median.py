@@ -1,69 +1,123 @@
-"""The exact median of each row's neighbours in time."""
+"""The exact median of each row's neighbours in time.
+
+Each key's timeline is cut into blocks that borrow the rows within reach of their edges. A block
+with too many rows is cut again by value, into slices that are told how many of each second's
+neighbours lie below and above them. So a task holds a bounded number of rows however dense a key
+is. Neighbours are never listed: n rows take n log n steps.
+"""
 
-import sys
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import SECOND, epoch_periods
-
-# The kernel travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.timeline import running, tally
+from tallyhouse.scratch import materialize
+from tallyhouse.shipping import ship_package
 
 RADII_PER_BLOCK = 4
+SLICE_ROWS = 1 << 18
 
 
 def neighbour_median(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, radius: timedelta
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    radius: timedelta,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add `n_neighbours` and their `median`, which is null if there are none.
 
-    A row's neighbours are the rows of its key at other times at most `radius` away. Times are
-    whole seconds and values are finite doubles.
-
-    Each key's timeline is cut into blocks that borrow the rows within reach of their edges, so a
-    task holds a few hours of a key and not all of it. Neighbours are never listed: a block of n
-    rows takes n log n steps however dense it is.
+    A row's neighbours are the rows of its key at other times at most `radius` away. Keys are not
+    null, times are whole seconds and values are finite doubles.
     """
-    reach = radius // SECOND
-    second = F.col("_second")
+    reach, block, own = radius // SECOND, [*keys, "_block"], F.col("_own")
 
-    def block_at(offset: int):
-        return F.floor((second + offset) / (RADII_PER_BLOCK * reach))
+    def block_at(offset: int) -> Column:
+        return F.floor((F.col("_second") + offset) / (RADII_PER_BLOCK * reach))
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_second")
-    blocks = (
+    points = materialize(
         rows.withColumn("_second", epoch_periods(F.col(time), SECOND))
         .withColumn("_block", F.explode(F.sequence(block_at(-reach), block_at(reach))))
-        .select(
-            *rows.columns,
-            (F.col("_block") == block_at(0)).alias("_own"),
-            (second - F.lag(second).over(in_block)).alias("_pause"),
-        )
+        .withColumn("_own", F.col("_block") == block_at(0))
     )
+    sizes = points.groupBy(block).agg(F.ceil(F.count("*") / slice_rows).alias("_n_slices"))
+    crowded = materialize(sizes.where("_n_slices > 1"))
+    whole = lookup_join(points, crowded, block, "left_anti", spread_by=value)
+    alone = dict.fromkeys(["_n_below", "_n_above"], F.lit(0))
+    columns = [*rows.columns, "n_neighbours", "median"]
+    medians = _measure(whole.withColumns(alone), block, value, reach).select(columns)
+    if crowded.isEmpty():
+        return medians
+
+    dense = lookup_join(points, crowded, block, spread_by=value)
+    ranked = running(dense, block, value, {"_rank": tally()}, ties=["_second"])
+    sliced = materialize(ranked.withColumn("_slice", F.ceil(F.col("_rank") / slice_rows)))
+    questions = _questions(sliced, block, reach).where(own)
+    slices = sliced.withColumn("_own", F.lit(False)).unionByName(questions, True)
+    by_second = (
+        _measure(slices, [*block, "_slice"], value, reach)
+        .groupBy(*keys, "_second")
+        .agg(F.max("n_neighbours").alias("n_neighbours"), F.sum("median").alias("median"))
+    )
+    answered = lookup_join(sliced.where(own), by_second, [*keys, "_second"], spread_by="_rank")
+    return medians.union(answered.select(columns))
+
+
+def _questions(sliced: DataFrame, block: list[str], reach: int) -> DataFrame:
+    """A row per second and slice, with how many neighbours lie in the slices below and above."""
+    second = [*block, "_second"]
+    every_slice = F.explode(F.sequence(F.lit(1), "_n_slices")).alias("_slice")
+    grid = sliced.select(*second, "_own", "_n_slices").distinct().select("*", every_slice)
+    counted = grid.join(sliced.groupBy(*second, "_slice").count(), [*second, "_slice"], "left")
+    along_time = Window.partitionBy(*block, "_slice").orderBy("_second")
+    upwards = Window.partitionBy(*second).orderBy("_slice")
+
+    def up_to(offset: int) -> Column:
+        so_far = along_time.rangeBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("count").over(so_far))
+
+    near = counted.withColumn("_near", up_to(reach) - up_to(-reach - 1) - F.zeroifnull("count"))
+    n_up_to_here = F.sum("_near").over(upwards)
+    return near.select(
+        *second,
+        "_slice",
+        "_own",
+        (n_up_to_here - F.col("_near")).alias("_n_below"),
+        (F.sum("_near").over(Window.partitionBy(*second)) - n_up_to_here).alias("_n_above"),
+    )
+
+
+def _measure(rows: DataFrame, part: list[str], value: str, reach: int) -> DataFrame:
+    """The `_own` rows with their `n_neighbours`, and what their part adds to the `median`."""
 
     def add_medians(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_blocks(batches):
-            # A pause longer than the reach between blocks lets many be handled as one series.
+        for table in _whole_parts(batches):
+            # A pause longer than the reach between parts lets many be handled as one series.
             seconds = np.cumsum(table["_pause"].fill_null(reach + 1).to_numpy())
-            counts, medians = neighbour_medians(seconds, table[value].to_numpy(), reach)
+            outside = [table[name].fill_null(0).to_numpy() for name in ("_n_below", "_n_above")]
+            counts, medians = neighbour_medians(seconds, table[value].to_numpy(), reach, *outside)
             measured = table.append_column("n_neighbours", pa.array(counts)).append_column(
                 "median", pa.array(medians, mask=counts == 0)
             )
-            yield from measured.filter(table["_own"]).drop_columns(["_own", "_pause"]).to_batches()
+            yield from measured.filter(table["_own"]).to_batches()
 
-    # The window leaves each block's rows together and in order, which the kernel relies on.
+    # The window leaves each part's rows together and in order, which the kernel relies on.
+    in_part = Window.partitionBy(*part).orderBy("_second")
+    rows = rows.withColumn("_pause", F.col("_second") - F.lag("_second").over(in_part))
     added = {"n_neighbours": F.lit(None).cast("bigint"), "median": F.lit(None).cast("double")}
-    return blocks.mapInArrow(add_medians, rows.withColumns(added).schema)
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(add_medians, rows.withColumns(added).schema)
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches so that no block, which begins at a null pause, is cut in two."""
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches so that no part, which begins at a null pause, is cut in two."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         starts = np.flatnonzero(batch["_pause"].is_null().to_numpy(zero_copy_only=False))
@@ -76,25 +130,37 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def neighbour_medians(
-    times: np.ndarray, values: np.ndarray, reach: int
+    times: np.ndarray,
+    values: np.ndarray,
+    reach: int,
+    n_below: np.ndarray | int = 0,
+    n_above: np.ndarray | int = 0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The count and median of each value's neighbours in a series that is sorted by time."""
+    """The count and median of each value's neighbours in a series that is sorted by time.
+
+    A NaN has neighbours but is none. Where further neighbours lie below or above all these values,
+    a middle value among those adds nothing to the median here.
+    """
+    is_value = ~np.isnan(values)
+    series = times[is_value]
     # The neighbours are two runs of the series: [bounds[0], bounds[1]) and [bounds[2], bounds[3]).
     bounds = np.stack(
         [
-            np.searchsorted(times, times - reach, "left"),
-            np.searchsorted(times, times, "left"),
-            np.searchsorted(times, times, "right"),
-            np.searchsorted(times, times + reach, "right"),
+            np.searchsorted(series, times - reach, "left"),
+            np.searchsorted(series, times, "left"),
+            np.searchsorted(series, times, "right"),
+            np.searchsorted(series, times + reach, "right"),
         ]
     )
-    counts = bounds[1] - bounds[0] + bounds[3] - bounds[2]
-    distinct, ranks = np.unique(values, return_inverse=True)
-    lower, upper = (
-        distinct.take(_kth_smallest(ranks, bounds, k), mode="clip")
-        for k in ((counts - 1) // 2, counts // 2)
-    )
-    return counts, lower / 2 + upper / 2
+    n_here = bounds[1] - bounds[0] + bounds[3] - bounds[2]
+    counts = n_below + n_here + n_above
+    distinct, ranks = np.unique(values[is_value], return_inverse=True)
+
+    def half_of(k: np.ndarray) -> np.ndarray:
+        found = distinct.take(_kth_smallest(ranks, bounds, k), mode="clip")
+        return np.where((k >= 0) & (k < n_here), found / 2, 0)
+
+    return counts, half_of((counts - 1) // 2 - n_below) + half_of(counts // 2 - n_below)
 
 
 def _kth_smallest(ranks: np.ndarray, bounds: np.ndarray, k: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from random import Random
 from statistics import median
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
@@ -25,11 +26,14 @@ def test_the_kernel_gives_the_median_of_the_other_times_in_reach(series, reach):
         assert not near or found == median(near)
 
 
-def test_blocks_and_batches_do_not_show_in_the_result(spark):
+@pytest.mark.parametrize("slice_rows", [1000, 16], ids=["whole blocks", "dense blocks"])
+def test_blocks_slices_and_batches_do_not_show_in_the_result(spark, slice_rows):
     random, radius = Random(3), timedelta(minutes=5)
     times = [at("10:00") + timedelta(minutes=random.randrange(99)) for _ in range(200)]
     rows = [(random.choice("aab"), time, random.random()) for time in times]
     rows.append(("alone", at("10:00"), 1.0))
+    rows += [("one instant", at("10:00"), float(n)) for n in range(40)]
+    rows += [("ties", random.choice(times[:9]), float(random.randrange(3))) for _ in range(200)]
 
     def expected(key, time, value):
         near = [v for k, t, v in rows if k == key and t != time and abs(t - time) <= radius]
@@ -37,5 +41,5 @@ def test_blocks_and_batches_do_not_show_in_the_result(spark):
 
     readings = frame(spark, {"key": "string", "time": "timestamp_ntz", "value": "double"}, rows)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        result = neighbour_median(readings, ["key"], "time", "value", radius)
+        result = neighbour_median(readings, ["key"], "time", "value", radius, slice_rows)
         assert_rows(result, [expected(*row) for row in rows])
