@@ -4,7 +4,7 @@
 
 Files are UTF-8 with a header, and end in the column `project`. A field with a comma, quote or line
 break is quoted and its quotes are doubled. Nothing else is escaped, so there is no null: an empty
-name is the empty text. The files are all that a reader needs.
+name is the empty text. Lines end in LF, or all in CRLF. The files are all that a reader needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,14 @@ def read_daily_csv(spark: SparkSession, folder: str) -> Entities:
         if not Files(spark, path).exists(path):
             return spark.createDataFrame([], schema)
         reader = spark.read.schema(schema).options(**PLAIN_CSV, pathGlobFilter="*.csv")
-        return reader.csv(path, enforceSchema=False, mode="FAILFAST").fillna("")
+        line_end = _line_end(spark, path, FILE_COLUMNS[entity])
+        return reader.csv(path, enforceSchema=False, mode="FAILFAST", lineSep=line_end).fillna("")
 
     return Entities(*map(lines, FILE_COLUMNS))
+
+
+def _line_end(spark: SparkSession, path: str, columns: list[str]) -> str:
+    """How a header ends. Left to find that out itself, Spark would change quoted line breaks."""
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    header = text.where(F.col("value").contains(",".join(columns))).first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"

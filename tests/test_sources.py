@@ -6,11 +6,13 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.jobs.load import extract_to_stage
 from tallyhouse.sources.broker import messages_from_kafka
+from tallyhouse.sources.daily_csv import read_daily_csv, write_daily_csv
 from tallyhouse.sources.extraction import Entities, project_tag, recent_changes
 from tallyhouse.sources.jdbc import JdbcSource, project_databases, read_source_list
 from tallyhouse.sources.stage import csv_stage_read_typed, csv_stage_write
@@ -52,6 +54,27 @@ def test_staged_files_are_ordinary_csv_apart_for_each_source(spark, tmp_path):
         ]
 
 
+def test_daily_files_give_any_text_back_to_other_tools_and_take_theirs(spark, tmp_path):
+    random = Random(1)
+    pieces = ["\\", "N", '"', ",", "\n", "\r", " ", "\t", "#", "\ufeff", "é", "👍"]
+    names = ["", "\\N", "NA", "null", "event_name", '""', "a\r\nb"]
+    names += ["".join(random.choices(pieces, k=random.randrange(1, 6))) for _ in range(3000)]
+    rows = [source_event(1, n, "10:00:00.000001", name=name) for n, name in enumerate(names)]
+    write_daily_csv(sources_of(spark, [], rows), str(tmp_path / "ours"))
+    (file,) = tmp_path.glob("ours/events/source_id=shop/day=2025-05-14/*.csv")
+    with file.open(newline="", encoding="utf-8") as text:
+        header, *lines = csv.reader(text)
+    assert header == ["user_id", "id", "event_name", "page_id", "created_at", "project"]
+    assert {int(line[1]): line[2] for line in lines} == dict(enumerate(names))
+
+    copy = tmp_path / "theirs" / file.relative_to(tmp_path / "ours")
+    copy.parent.mkdir(parents=True)
+    with copy.open("w", newline="", encoding="utf-8") as text:
+        csv.writer(text).writerows([header, *lines])
+    for folder in ("ours", "theirs"):
+        assert_rows(read_daily_csv(spark, str(tmp_path / folder)).events.select(header), lines)
+
+
 def test_an_extract_replaces_its_own_window_and_no_other(spark, tmp_path):
     root = str(tmp_path)
     times = ["09:59:59.999999", "10:00", "10:09:59.999999", "10:10"]
@@ -76,13 +99,15 @@ def project_database(spark, sessions, events) -> str:
     return embedded_database(user_sessions=sessions, events=events)
 
 
-def test_databases_are_read_whole_and_tagged(spark):
+@pytest.mark.parametrize("key_ranges", [False, True])
+def test_databases_are_read_whole_and_tagged(spark, key_ranges):
     ids = [-(2**63), -1, 0, 1, 2, 3, 2**63 - 1]
     sessions = [session(u, i, "10:00:00.000001", "11:00", page=" É ") for u in ids for i in ids]
+    sessions += [session(None, 1, "10:00", "11:00"), session(1, None, "10:00", "11:00")]
     url = project_database(spark, sessions, [])
     sources = [JdbcSource("project_a_main", url, connections=3), JdbcSource("b", url, label="game")]
     assert_rows(
-        project_databases(spark, sources).sessions,
+        project_databases(spark, sources, key_ranges).sessions,
         [
             (source_id, *row[1:], project)
             for row in sessions
@@ -100,6 +125,20 @@ def test_a_busy_user_is_shared_by_the_connections_and_the_window_is_pushed(spark
     assert "*GreaterThanOrEqual(CREATED_AT,2025-05-14T09:10)" in plan_of(recent.events)
 
 
+def test_key_ranges_divide_a_busy_user_evenly(spark):
+    events = [source_event(7, n * n, "10:05") for n in range(398)]
+    events += [source_event(user, 1, "09:00") for user in (1, 10**15)]
+    source = JdbcSource("shop", project_database(spark, [], events), connections=4)
+    scan = project_databases(spark, [source], key_ranges=True).events
+    assert_rows(scan.groupBy(F.spark_partition_id()).count().select("count"), [(100,)] * 4)
+
+
+def test_a_topic_with_too_many_partitions_for_unique_offsets_is_an_error(spark):
+    records = spark.sql("SELECT 4096 AS partition, 0L AS offset, now() AS timestamp, '' AS value")
+    with pytest.raises(PySparkException, match="4096 partitions"):
+        messages_from_kafka(records).collect()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_kafka_records_get_unique_ordered_offsets_and_utc_times(spark):
     records = spark.sql(
