@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, instant, latest_multiple, zoneless
-from tallyhouse.jobs import load, maintenance, marts, weather
+from tallyhouse.jobs import arrivals, load, maintenance, marts, weather
 from tallyhouse.jobs.warehouse import BASE_TABLES
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import start_session
@@ -52,7 +52,7 @@ OPTION_TYPES = {
 
 def initial_load(spark: SparkSession, sources: str, store: str) -> int:
     """Create a warehouse and fill it with all that the project databases hold."""
-    load.warehouse_initial_load(_open_sources(spark, sources), Store(spark, store))
+    load.warehouse_initial_load(_open_sources(spark, sources, whole=True), Store(spark, store))
     return 0
 
 
@@ -74,7 +74,8 @@ def catch_up(spark: SparkSession, sources: str, store: str, first: datetime, las
     target = Store(spark, store)
     load.warehouse_catch_up(_open_sources(spark, sources), target, first, last)
     marts.refresh_stale_marts(target)
-    rejected = load.rejected_rows(target.snapshot()).where(F.col("batch_end") > instant(first))
+    in_range = (F.col("batch_end") > instant(first)) & (F.col("batch_end") <= instant(last))
+    rejected = load.rejected_rows(target.snapshot()).where(in_range)
     return _report(rejected, "project", "entity", "reason")
 
 
@@ -87,18 +88,36 @@ def load_table(
         raise SystemExit(f"--table must be one of {', '.join(targets)}")
     if source.endswith(".json"):
         (database,) = read_source_list(source)
-        rows = jdbc_source_scan(spark, database, relation or table, TABLES[table])
+        rows = jdbc_source_scan(spark, database, relation or table, TABLES[table], key_ranges=True)
     else:
         rows = Dataset(spark, source).read(table)
     maintenance.load_table(Store(spark, store), targets[table], rows)
     return 0
 
 
+def load_arrivals(spark: SparkSession, entity: str, source: str, store: str) -> int:
+    """Merge the arriving transactions, rates or pages of a data folder, and patch the marts."""
+    if entity not in arrivals.ARRIVING_TABLES:
+        raise SystemExit(f"--entity must be one of {', '.join(arrivals.ARRIVING_TABLES)}")
+    target, rows = Store(spark, store), Dataset(spark, source).arriving(entity)
+    arrivals.load_arrivals(target, {entity: rows})
+    marts.refresh_stale_marts(target)
+    rejected = target.read(arrivals.REJECTED_ARRIVALS[entity]).join(rows, "change_id", "left_semi")
+    return _report(rejected, "reason")
+
+
+def load_csv(spark: SparkSession, folder: str, store: str) -> int:
+    """Load a folder of plain daily CSV files of sessions and events, and patch the marts."""
+    rejected = load.load_daily_csv(folder, Store(spark, store))
+    marts.refresh_stale_marts(Store(spark, store))
+    return _report(rejected, "source_id", "batch_end", "entity", "reason")
+
+
 def refresh_marts(spark: SparkSession, store: str) -> int:
     """Recompute the six marts of a warehouse and show their control totals."""
     marts.refresh_marts(_existing(spark, store))
     totals = marts.control_totals(Store(spark, store).snapshot())
-    totals.orderBy("mart", "project").show(100, truncate=False)
+    _show_all(totals.orderBy("mart", "project"))
     return 0
 
 
@@ -129,7 +148,7 @@ def poll_weather(
     hour, transport = latest_multiple(HOUR), HttpTransport(url)
     polls = weather_fetch(locations, hour, transport, connections=connections)
     answers = weather.store_polls(target, polls)
-    weather.weather_ingest(target, answers)
+    weather.weather_ingest(target, answers.where(F.col("attempts") > 0))
     return _report(answers.where(F.col("outcome") != "ok"), "outcome", "status", "error")
 
 
@@ -138,6 +157,8 @@ JOBS = [
     load_window,
     catch_up,
     load_table,
+    load_arrivals,
+    load_csv,
     refresh_marts,
     sql,
     compact,
@@ -205,15 +226,21 @@ def _existing(spark: SparkSession, root: str) -> Store:
     return store
 
 
-def _open_sources(spark: SparkSession, sources: str) -> Entities:
+def _open_sources(spark: SparkSession, sources: str, whole: bool = False) -> Entities:
     """The databases listed in a JSON file, or else the copies of them in a data folder."""
     if sources.endswith(".json"):
-        return project_databases(spark, read_source_list(sources))
+        return project_databases(spark, read_source_list(sources), key_ranges=whole)
     return Dataset(spark, sources).project_sources
 
 
 def _report(failures: DataFrame, *by: str) -> int:
     if failures.isEmpty():
         return 0
-    failures.groupBy(*by).count().orderBy(F.desc("count")).show(truncate=False)
+    _show_all(failures.groupBy(*by).count().orderBy(F.desc("count")))
     return PARTLY_REJECTED
+
+
+def _show_all(summary: DataFrame) -> None:
+    print(*summary.columns, sep="\t")
+    for row in summary.toLocalIterator():
+        print(*row, sep="\t")

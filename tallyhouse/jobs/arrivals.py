@@ -1,34 +1,44 @@
 """Merge arriving transactions, rates and pages into the warehouse, row by row."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.warehouse import PAGES, RATES, TRANSACTIONS, not_superseded
 from tallyhouse.plans.arrivals import check_arrivals, winning_arrivals
 from tallyhouse.sources.dataset import TABLES
 from tallyhouse.sources.store import Store, Table, Transaction, retried
+from tallyhouse.threads import concurrently
 
 ARRIVING_TABLES = {"transactions": TRANSACTIONS, "rates": RATES, "pages": PAGES}
 REJECTED_ARRIVALS = {
-    table.name: Table(f"rejected_{entity}", {**table.columns, "reason": "string"}, ["change_id"])
+    entity: Table(f"rejected_{entity}", {**table.columns, "reason": "string"}, ["change_id"])
     for entity, table in ARRIVING_TABLES.items()
 }
 
 
 @retried
-def load_arrivals(warehouse: Store, table: Table, rows: DataFrame) -> None:
-    """Apply rows with a `change_id` to one of the `ARRIVING_TABLES`, in one commit."""
+def load_arrivals(warehouse: Store, arrivals: Mapping[str, DataFrame]) -> None:
+    """Apply rows with a `change_id` to some of the `ARRIVING_TABLES`, by name, in one commit."""
     with warehouse.transaction() as transaction:
-        apply_arrivals(transaction, table, rows)
+        apply_arrivals(transaction, arrivals)
 
 
-def apply_arrivals(transaction: Transaction, table: Table, rows: DataFrame) -> None:
+def apply_arrivals(transaction: Transaction, arrivals: Mapping[str, DataFrame]) -> None:
     """Set the faulty rows aside, and let each key's valid row with the greatest `change_id` win.
 
     Stored rows keep their change id, so neither redelivery nor the order of loads matters.
     """
+    steps = [partial(_apply, transaction, entity, rows) for entity, rows in arrivals.items()]
+    concurrently(transaction.spark, *steps)
+
+
+def _apply(transaction: Transaction, entity: str, rows: DataFrame) -> None:
+    table = ARRIVING_TABLES[entity]
     columns = TABLES[table.name]
     faulty = check_arrivals(rows, columns).dropna(subset="reason").distinct()
-    transaction.upsert(REJECTED_ARRIVALS[table.name], faulty)
+    transaction.upsert(REJECTED_ARRIVALS[entity], faulty)
     winners = transaction.materialize(winning_arrivals(rows, columns, table.key))
     stored = transaction.read(table)
     transaction.upsert(table, not_superseded(winners, stored, ["change_id"], table.key))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.arrivals import load_arrivals
 from tallyhouse.jobs.marts import refresh_stale_marts
 from tallyhouse.jobs.upserts import upsert_sessions
-from tallyhouse.jobs.warehouse import TRANSACTIONS
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.warehouse import stream_events
 from tallyhouse.threads import concurrently
@@ -35,6 +34,6 @@ def run_feeds(
         warehouse.spark,
         *[partial(upsert_sessions, warehouse, own) for own in shares],
         lambda: stream_events(messages, warehouse, None).awaitTermination(),
-        partial(load_arrivals, warehouse, TRANSACTIONS, transactions),
+        partial(load_arrivals, warehouse, {"transactions": transactions}),
     )
     refresh_stale_marts(warehouse)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import USD_TOTAL
 from tallyhouse.jobs import event_counts, payment_marts
-from tallyhouse.jobs.mart_tables import EVENT_COUNTS, MARTS, SESSION_ANALYTICS
+from tallyhouse.jobs.mart_tables import EVENT_COUNTS, MARTS, PAYMENT_MARTS, SESSION_ANALYTICS
 from tallyhouse.jobs.warehouse import SESSIONS
 from tallyhouse.schemas import KEY, USER
+from tallyhouse.sources.extraction import side_by_side
 from tallyhouse.sources.store import Snapshot, Store, Table, Transaction, retried
 from tallyhouse.threads import concurrently
 
@@ -85,6 +86,12 @@ def sessions_with_marts(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def payment_mart_rows(snapshot: Snapshot) -> DataFrame:
+    """The rows of the five payment marts, each with its `mart`. Columns that it lacks are null."""
+    rows = side_by_side({mart.name: snapshot.read(mart) for mart in PAYMENT_MARTS}, "mart")
+    return rows.select(*dict.fromkeys(["mart", *KEY, *rows.columns]))
+
+
 def _control_figures(mart: Table, rows: DataFrame) -> DataFrame:
     def first_present(*names: str):
         return next((F.col(name) for name in names if name in mart.columns), F.lit(None))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.jobs import load, marts, upserts
+from tallyhouse.jobs import arrivals, feeds, load, marts, upserts
 from tallyhouse.jobs.warehouse import EVENTS, PAGES, SESSIONS
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans import changes
@@ -19,6 +19,7 @@ from tallyhouse.queries.defaults import (
 )
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import extraction
+from tallyhouse.sources.daily_csv import write_daily_csv
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.extraction import LOAD_PERIOD, Entities
 from tallyhouse.sources.stage import csv_stage_read_typed, csv_stage_write
@@ -152,6 +153,39 @@ def session_version_history(
     return upserts.store_version_history(open_store(spark, output), lines)
 
 
+def load_arriving_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the arriving transactions, rates and pages, and return the three tables afterwards."""
+    data, tables = Dataset(spark, data_dir), arrivals.ARRIVING_TABLES
+    warehouse = open_warehouse(spark, data_dir, output, list(tables.values()))
+    arrivals.load_arrivals(warehouse, {entity: data.arriving(entity) for entity in tables})
+    snapshot = warehouse.snapshot()
+    stored = {entity: snapshot.read(table) for entity, table in tables.items()}
+    columns = [*schemas.KEY, *schemas.TRANSACTIONS, *schemas.RATE_KEY, "exchange_rate", "name"]
+    return extraction.side_by_side(stored).select("entity", *dict.fromkeys(columns))
+
+
+def external_csv_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
+    """Export the sources as plain daily CSV, load those files, and return sessions and events."""
+    folder, warehouse = output_folder(spark, csv_folder), open_warehouse(spark, data_dir, output)
+    write_daily_csv(Dataset(spark, data_dir).project_sources, folder)
+    load.load_daily_csv(folder, warehouse)
+    return _sessions_and_events(warehouse)
+
+
+def concurrent_warehouse_feeds(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run five writers at once on one warehouse, and return its sessions with their marts."""
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, data_dir, output)
+    messages = data.stream("event_messages")
+    feeds.run_feeds(warehouse, data.staged_changes, messages, data.arriving("transactions"))
+    return marts.sessions_with_marts(warehouse.snapshot())
+
+
 def _sessions_and_events(warehouse: Store) -> DataFrame:
     snapshot = warehouse.snapshot()
     stored = Entities(snapshot.read(SESSIONS), snapshot.read(EVENTS))

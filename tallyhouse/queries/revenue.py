@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import currency, revenue
+from tallyhouse.plans import arrivals, currency, revenue
 from tallyhouse.sources.dataset import Dataset
 
 
@@ -30,6 +30,13 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_reconciliation(data.sessions, data.transactions, data.rates)
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late transactions, corrections and revised rates change the reported daily revenue."""
+    data = Dataset(spark, data_dir)
+    arriving = data.arriving("transactions"), data.arriving("rates")
+    return arrivals.revenue_restatement(data.transactions, data.rates, *arriving)
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD revenue, outcomes and payers by project, day and currency, with subtotals."""
     data = Dataset(spark, data_dir)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.jobs.mart_tables import SESSION_ACTIVITY
-from tallyhouse.jobs.marts import refresh_stale_marts, sessions_with_marts
+from tallyhouse.jobs.marts import payment_mart_rows, refresh_stale_marts, sessions_with_marts
 from tallyhouse.jobs.warehouse import EVENTS
 from tallyhouse.jobs.weather import both_series
 from tallyhouse.queries.defaults import open_store, open_warehouse
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.extraction import Entities
-from tallyhouse.streaming import metrics, warehouse, weather
+from tallyhouse.streaming import metrics, payments, warehouse, weather
 
 
 def stream_warehouse_load(
@@ -41,6 +41,16 @@ def stream_event_upsert(
     return store.read(EVENTS).select(*schemas.EVENTS)
 
 
+def stream_payment_marts(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Keep the five payment marts current as transactions and rates arrive. Returns their rows."""
+    data, store = Dataset(spark, data_dir), open_warehouse(spark, data_dir, output)
+    arriving = data.stream("arriving_transactions"), data.stream("arriving_rates")
+    payments.stream_payment_marts(*arriving, store, every).awaitTermination()
+    return payment_mart_rows(store.snapshot())
+
+
 def stream_session_event_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:

@@ -59,6 +59,10 @@ class Dataset:
         """A table as it is now."""
         return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self.path(name))
 
+    def arriving(self, entity: str) -> DataFrame:
+        """The new and corrected `transactions`, `rates` or `pages` that wait to be loaded."""
+        return self.read(f"arriving_{entity}")
+
     @property
     def project_sources(self) -> Entities:
         """The copies of the project databases, tagged by project as the load jobs take them."""

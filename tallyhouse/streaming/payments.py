@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.jobs.arrivals import ARRIVING_TABLES, apply_arrivals
+from tallyhouse.jobs.arrivals import apply_arrivals
 from tallyhouse.jobs.marts import refresh_stale_payment_marts
 from tallyhouse.jobs.payment_marts import patch_payment_marts
 from tallyhouse.plans.changes import of_entity
@@ -25,8 +25,7 @@ def stream_payment_marts(
     feeds = {"transactions": transactions, "rates": rates}
 
     def apply(transaction: Transaction, step: DataFrame) -> None:
-        for entity in feeds:
-            apply_arrivals(transaction, ARRIVING_TABLES[entity], of_entity(step, entity))
+        apply_arrivals(transaction, {entity: of_entity(step, entity) for entity in feeds})
         patch_payment_marts(transaction)
 
     refresh_stale_payment_marts(warehouse)

@@ -1,7 +1,6 @@
 """Every table that the jobs and streams store, by name."""
 
-from tallyhouse.jobs import upserts, warehouse, weather
-from tallyhouse.jobs.mart_tables import ANALYTICS_CHANGES, MARTS, SESSION_ACTIVITY, USER_SKETCHES
+from tallyhouse.jobs import arrivals, mart_tables, upserts, warehouse, weather
 from tallyhouse.sources.store import Snapshot, Table
 from tallyhouse.streaming import metrics
 from tallyhouse.streaming.warehouse import REJECTED_MESSAGES
@@ -16,16 +15,19 @@ STORED_TABLES: dict[str, Table] = {
         warehouse.BATCH_LOG,
         upserts.SESSION_HISTORY,
         REJECTED_MESSAGES,
-        *MARTS,
-        SESSION_ACTIVITY,
-        ANALYTICS_CHANGES,
-        USER_SKETCHES,
+        *arrivals.REJECTED_ARRIVALS.values(),
+        *mart_tables.MARTS,
+        *mart_tables.EVENT_DAYS.values(),
+        mart_tables.SESSION_ACTIVITY,
+        mart_tables.ANALYTICS_CHANGES,
+        mart_tables.USER_SKETCHES,
         metrics.DAILY_REVENUE,
         metrics.USER_FIRST_PAYMENTS,
         metrics.WINDOWED_EVENTS,
         metrics.WINDOW_COUNTS,
         *weather.SERIES.values(),
         weather.POLLS,
+        weather.INGESTED_RESPONSES,
         weather.REJECTED_RESPONSES,
         LATEST_WEATHER,
     ]

@@ -55,7 +55,7 @@ JSON_VALUES += [[{}, 5], [None], [7], [[]], ["{}"], [{"main": "7"}, 5], "{}", "t
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     maker = _Maker(seed)
-    return {
+    tables = {
         "user_sessions": [(*key, *maker.session()) for key in maker.keys(PROJECTS, 160, 30)],
         "user_events": [(u, i, p, *maker.event()) for p, u, i in maker.keys(PROJECTS, 700, 300)],
         "user_transactions": maker.transactions(),
@@ -76,6 +76,14 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "weather_responses": [maker.response(number) for number in range(500)],
         "weather_history": maker.with_repeats([maker.reading() for _ in range(500)]),
     }
+    corrected = maker.choices(tables["user_transactions"], k=150)
+    known = [(*row[:3], *maker.payment()) for row in corrected]
+    pages = [(maker.choice([*PAGE_IDS, 404]), maker.name(), maker.time()) for _ in range(12)]
+    return tables | {
+        "arriving_transactions": maker.arrivals(known + maker.transactions()[:60]),
+        "arriving_rates": maker.arrivals(maker.choices(maker.rates(), k=60)),
+        "arriving_pages": maker.arrivals(pages),
+    }
 
 
 class _Maker(Random):
@@ -128,6 +136,14 @@ class _Maker(Random):
             if self.random() < 0.45
         ]
 
+    def arrivals(self, rows):
+        def spoiled(value):
+            faults = [None, "x" * self.choice([11, 21, 51])] if isinstance(value, str) else [None]
+            return self.sometimes(0.02, self.choice(faults), value)
+
+        numbered = [(number, self.time(), *map(spoiled, row)) for number, row in enumerate(rows)]
+        return self.with_repeats(numbered)
+
     def spelled(self, value, data_type):
         if self.random() < 0.025:
             return self.choice([None, *BAD_TEXT[data_type]])

@@ -54,6 +54,21 @@ def test_a_load_that_rejects_a_project_finishes_and_says_so(store, tmp_path, cap
     assert run(f"load-window --sources {data_dir} --end 2025-05-14T10:10") == cli.PARTLY_REJECTED
     assert "unknown_page" in capsys.readouterr().out
     assert_rows(store.read(EVENT_COUNTS), [("shop", 1, 1, 1)])
+    earlier = "--first 2025-05-14T09:00 --last 2025-05-14T10:00"
+    assert run(f"catch-up --sources {data_dir} {earlier}") == 0
+
+
+def test_control_totals_are_shown_for_every_project(store, tmp_path, capsys):
+    rates = [(1, at("00:00"), "USD", "USD", Decimal(1), date(2025, 5, 14))]
+    paid = [(n, at("10:00"), *transaction(1, 1, "10:00", 1, project=f"p{n}")) for n in range(120)]
+    paid.append((120, at("10:00"), *transaction(None, 1, "10:00", 1)))
+    tables = {"arriving_rates": rates, "arriving_transactions": paid}
+    options = ["--store", store.root, "--source", write_tables(tmp_path / "data", tables)]
+    for entity, status in [("rates", 0), ("transactions", cli.PARTLY_REJECTED)]:
+        assert cli.main(["load-arrivals", "--entity", entity, *options], store.spark) == status
+    assert "null:user_id" in capsys.readouterr().out
+    assert cli.main(["refresh-marts", *options[:2]], store.spark) == 0
+    assert capsys.readouterr().out.count("transactions_in_usd") == 120
 
 
 def test_a_warehouse_is_filled_from_databases_and_read_with_sql(store, tmp_path):

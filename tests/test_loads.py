@@ -1,12 +1,12 @@
 """The load jobs: what they reject, and that they survive stops and reruns."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.jobs import load, maintenance, marts, upserts
+from tallyhouse.jobs import arrivals, load, maintenance, marts, payment_marts, upserts
 from tallyhouse.jobs.mart_tables import EVENT_COUNTS, FIRST_PAYMENTS, MARTS, SESSION_ANALYTICS
 from tallyhouse.jobs.warehouse import (
     BASE_TABLES,
@@ -17,7 +17,9 @@ from tallyhouse.jobs.warehouse import (
     SESSIONS,
     TRANSACTIONS,
     adopt_tables,
+    import_tables,
 )
+from tallyhouse.sources.daily_csv import write_daily_csv
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.store import Store, Transaction
 from tallyhouse.tables import STORED_TABLES
@@ -32,7 +34,7 @@ from tests.builders import (
     transaction,
     write_tables,
 )
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, records_moved, rows_of
 
 TABLES = {
     "user_sessions": [session(1, 1, "09:00", "09:30"), session(2, 2, "09:00", "09:30", "23:00")],
@@ -80,7 +82,7 @@ def test_a_load_rejects_one_project_and_can_be_stopped_and_repeated(warehouse, d
         return load.warehouse_load(data.project_sources, warehouse, at("10:10"))
 
     before = content(warehouse)
-    with stopping_at(marts, "write_payment_marts"):
+    with stopping_at(payment_marts, "write_payment_marts"):
         run()
     assert content(warehouse) == before
     assert not warehouse.snapshot().has(EVENT_COUNTS)
@@ -229,7 +231,7 @@ def test_a_single_table_load_with_a_breach_is_refused_whole(warehouse):
         maintenance.load_table(warehouse, TRANSACTIONS, faulty)
     for breach in ["primary_key", "not_null on created_at", "max_length on currency"]:
         assert f"1 of {breach}" in str(refusal.value)
-    assert_rows(warehouse.read(TRANSACTIONS), TABLES["user_transactions"])
+    assert_rows(warehouse.read(TRANSACTIONS).drop("change_id"), TABLES["user_transactions"])
 
 
 def test_compaction_changes_no_row_and_keeps_the_marts_current(warehouse, data):
@@ -241,3 +243,73 @@ def test_compaction_changes_no_row_and_keeps_the_marts_current(warehouse, data):
     assert not compacted.is_fragmented(EVENTS)
     marts.refresh_stale_marts(warehouse)
     assert warehouse.snapshot().version == compacted.version
+
+
+def assert_equal_to_a_full_refresh(warehouse: Store) -> None:
+    patched = warehouse.snapshot()
+    marts.refresh_marts(warehouse)
+    for mart in MARTS:
+        assert_rows(patched.read(mart), rows_of(warehouse.read(mart)))
+
+
+def test_a_load_reads_no_more_when_old_days_hold_ten_times_the_events(spark, tmp_path):
+    def weeks_old_session(last_activity: str) -> tuple:
+        times = at(last_activity), at("00:00") - timedelta(20), at(last_activity)
+        return "shop", 1, 1, True, "home", *times
+
+    def records_read(n_old: int) -> int:
+        times = [at("12:00") - timedelta(1 + n % 20) for n in range(n_old)]
+        tables = TABLES | {
+            "user_sessions": [weeks_old_session("09:30")],
+            "user_events": [(1, n, "shop", "click", 1, time) for n, time in enumerate(times)],
+            "source_sessions": [weeks_old_session("10:05")],
+            "source_events": [source_event(1, n_old, "10:04")],
+        }
+        data = Dataset(spark, write_tables(tmp_path / f"data{n_old}", tables))
+        warehouse = Store(spark, str(tmp_path / f"warehouse{n_old}"))
+        import_tables(warehouse, data, BASE_TABLES)
+        marts.refresh_marts(warehouse)
+        with records_moved(spark) as moved:
+            load.warehouse_load(data.project_sources, warehouse, at("10:10"))
+        assert_rows(warehouse.read(EVENT_COUNTS), [("shop", 1, 1, n_old + 1)])
+        assert_equal_to_a_full_refresh(warehouse)
+        return moved["read"]
+
+    few, many = records_read(2_000), records_read(20_000)
+    assert many < min(1.1 * few, 1_000)
+
+
+def test_new_events_leave_the_payment_marts_current(warehouse):
+    marts.refresh_marts(warehouse)
+    line = staged_line(1, "10:10", "events", event(1, 2, "09:20"))
+    upserts.upsert_events(warehouse, lines(warehouse, line))
+    assert marts.is_current(warehouse.snapshot(), SESSION_ANALYTICS)
+    assert not marts.is_current(warehouse.snapshot(), EVENT_COUNTS)
+
+
+def test_arrivals_patch_the_marts_in_any_order_and_a_faulty_one_hides_no_other(warehouse):
+    def arrive(*rows: tuple) -> None:
+        numbered = [(change_id, at("12:00"), *row) for change_id, row in rows]
+        feed = frame(warehouse.spark, schemas.ARRIVAL | schemas.TRANSACTIONS, numbered)
+        arrivals.load_arrivals(warehouse, {"transactions": feed})
+        marts.refresh_stale_marts(warehouse)
+
+    marts.refresh_marts(warehouse)
+    arrive((2, transaction(2, 1, "12:00", 7)), (3, transaction(2, 1, "12:00", 9, "ELEVEN_LONG")))
+    arrive((1, transaction(2, 1, "12:00", 1)))
+    assert_rows(warehouse.read(SESSION_ANALYTICS), [("shop", 2, 2, 7, at("12:00"), at("12:00"))])
+    assert warehouse.snapshot().is_fragmented(SESSION_ANALYTICS)
+    rejected = warehouse.read(arrivals.REJECTED_ARRIVALS["transactions"])
+    assert_rows(rejected.select("change_id", "reason"), [(3, "too_long:currency")])
+
+
+def test_daily_files_load_by_source_and_day_and_can_be_loaded_again(warehouse, data, tmp_path):
+    write_daily_csv(data.project_sources, str(tmp_path / "csv"))
+    for _ in range(2):
+        offending = load.load_daily_csv(str(tmp_path / "csv"), warehouse)
+        assert_rows(
+            offending.select("source_id", "id", "reason"),
+            [("game", "3", "unknown_page"), ("shop", "4", "too_long:event_name")],
+        )
+        sessions = warehouse.read(SESSIONS).select("id", "last_activity_at")
+        assert_rows(sessions, [(1, at("09:30")), (2, at("09:30")), (5, at("10:26"))])

@@ -6,21 +6,32 @@ from random import Random
 
 import pytest
 
+from tallyhouse.jobs import arrivals as arrival_jobs
 from tallyhouse.jobs import marts
 from tallyhouse.jobs.mart_tables import EVENT_COUNTS, MARTS, SESSION_ANALYTICS
 from tallyhouse.jobs.warehouse import BASE_TABLES, adopt_tables
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.definitions import definition
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.dataset import STEP_BYTES_SETTING, Dataset
 from tallyhouse.sources.store import Store, Transaction
 from tallyhouse.streaming import metrics, warehouse
 from tests.awkward_data import awkward_tables
-from tests.builders import add_file, at, event, session, staged_line, stopping_at, write_tables
+from tests.builders import (
+    add_file,
+    at,
+    event,
+    session,
+    settings,
+    staged_line,
+    stopping_at,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 STREAMED_TABLES = {
     "stream_warehouse_load": ["staged_changes"],
     "stream_event_upsert": ["event_messages"],
+    "stream_payment_marts": ["arriving_transactions", "arriving_rates"],
     "stream_session_event_counts": ["user_sessions", "user_events"],
     "stream_event_window_counts": ["event_messages"],
     "stream_daily_revenue": ["user_transactions"],
@@ -121,3 +132,39 @@ def test_a_stream_on_an_interval_keeps_taking_new_files(spark, tmp_path, store):
         query.stop()
     stored = store.read(metrics.USER_FIRST_PAYMENTS)
     assert_matches_sql(stored, definition("stream_first_payment"), arrivals.data_dir)
+
+
+def test_a_backlog_drains_in_several_steps_and_resumes_in_the_middle(spark, tmp_path):
+    arrivals = Arrivals(spark, tmp_path, "stream_event_upsert", n_parts=3)
+    while arrivals.parts:
+        arrivals.deliver()
+
+    def last_step() -> int:
+        (number,) = Store(spark, arrivals.output).snapshot().progress.values()
+        return number
+
+    with settings(spark, {STEP_BYTES_SETTING: "1"}):
+        with stopping_at(warehouse, "decode_messages", call=3):
+            arrivals.drain()
+        assert last_step() == 1
+        arrivals.assert_ends_with_the_batch_result()
+    assert last_step() == 3
+
+
+def test_a_session_that_arrives_twice_in_one_step_is_counted_once(spark, tmp_path):
+    tables = {
+        "user_sessions": [session(1, 1, "10:00", "10:30"), session(1, 1, "10:00", "10:10")],
+        "user_events": [event(1, 1, "10:05"), event(1, 2, "10:20")],
+    }
+    counts = QUERIES["stream_session_event_counts"](spark, write_tables(tmp_path, tables))
+    assert_rows(counts, [("shop", 1, 1, 2, at("10:20"))])
+
+
+def test_a_stopped_feed_undoes_nothing_of_the_others_and_is_made_up(spark, awkward_data, store):
+    name = "concurrent_warehouse_feeds"
+    with stopping_at(arrival_jobs, "apply_arrivals", afterwards=True):
+        QUERIES[name](spark, awkward_data, store.root)
+    changed = [table.name for table in BASE_TABLES if store.snapshot().is_fragmented(table)]
+    assert changed == ["user_sessions", "user_events"]
+    resumed = QUERIES[name](spark, awkward_data, store.root)
+    assert_matches_sql(resumed, definition(name), awkward_data)
