@@ -1,14 +1,12 @@
 """Retrieve all entries of an inverted index that reach a score, with block-max WAND.
 
 See Ding and Suel (2011). Blocks are aligned on entry numbers, as in Dimopoulos, Nepomnyachiy and
-Suel (2013). That lets the blocks which could reach the threshold be found for thousands of queries
-at once, and the cursors then run only for the few queries that have such a live block.
+Suel (2013), so the blocks that could reach the threshold are known before any cursor moves. The
+cursors of thousands of queries then advance side by side, each query by one pivot per step.
 """
 
-import sys
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from operator import attrgetter
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 
@@ -19,7 +17,10 @@ BLOCK_ENTRIES = 4
 # every block, which saves reading the longest lists.
 COMMON_TERMS_SHARE = 0.1
 BOUNDS_AT_ONCE = 1 << 20
-_EXHAUSTED = sys.maxsize
+# Bounds are summed in another order than scores, and must not fall below them by rounding.
+_ROUNDING = 1e-9
+
+Hits = Iterator[tuple[int, int, float]]
 
 
 class InvertedIndex:
@@ -34,100 +35,95 @@ class InvertedIndex:
         self.first_posting = offsets_of(np.bincount(terms))
         self.list_maxima = np.maximum.reduceat(self.weights, self.first_posting[:-1])
         self.n_blocks = int(entries.max()) // BLOCK_ENTRIES + 1
-        blocks = self.entries // BLOCK_ENTRIES
-        starts = np.flatnonzero(np.diff(terms * self.n_blocks + blocks, prepend=-1))
-        self.blocks, self.block_maxima = blocks[starts], np.maximum.reduceat(self.weights, starts)
+        self.end = self.n_blocks * BLOCK_ENTRIES
+        # The keys ascend through all lists, so one binary search serves any number of cursors.
+        self.posting_keys = terms * self.end + self.entries
+        self.block_keys, starts = np.unique(self.posting_keys // BLOCK_ENTRIES, return_index=True)
+        self.blocks = self.block_keys % self.n_blocks
+        self.block_maxima = np.maximum.reduceat(self.weights, starts)
         self.first_block = np.searchsorted(starts, self.first_posting)
 
-    def search(
-        self, terms: np.ndarray, lengths: np.ndarray, threshold: float
-    ) -> Iterator[tuple[int, int, float]]:
-        """Each query, entry and score that reaches a positive threshold.
+    def search(self, terms: np.ndarray, lengths: np.ndarray, threshold: float) -> Hits:
+        """Each query, entry and score that reaches a positive threshold, in that order.
 
         The queries lie end to end in `terms`, each with ascending distinct terms.
         """
         first = offsets_of(lengths)
         n_bounds = np.diff(offsets_of(np.diff(self.first_block)[terms])[first]) + self.n_blocks
         for part in bounded_slices(n_bounds, BOUNDS_AT_ONCE):
-            asked = terms[first[part.start] : first[part.stop]]
-            live = self._block_bounds(asked, lengths[part], threshold) >= threshold
-            for row in np.flatnonzero(live.any(1)).tolist():
-                query = part.start + row
-                cursors = [_Cursor(self, term) for term in terms[first[query] : first[query + 1]]]
-                for hit in _block_max_wand(cursors, np.flatnonzero(live[row]).tolist(), threshold):
-                    yield query, *hit
-
-    def _block_bounds(self, terms: np.ndarray, lengths: np.ndarray, threshold: float) -> np.ndarray:
-        """For each query and block, a score that no entry of the block exceeds."""
-        queries, maxima = owners(lengths), self.list_maxima[terms]
-        so_far = np.concatenate([[0], np.cumsum(maxima)])
-        within_query = so_far[1:] - so_far[offsets_of(lengths)[queries]]
-        common = within_query <= COMMON_TERMS_SHARE * threshold
-        everywhere = np.bincount(queries, maxima * common, len(lengths))
+            asked, queries = terms[first[part.start] : first[part.stop]], owners(lengths[part])
+            live = self._live_blocks(asked, queries, part.stop - part.start, threshold)
+            for query, *hit in sorted(self._block_max_wand(asked, queries, live, threshold)):
+                yield part.start + query, *hit
+
+    def _live_blocks(
+        self, terms: np.ndarray, queries: np.ndarray, n_queries: int, threshold: float
+    ) -> np.ndarray:
+        """For each query and block, whether an entry of the block could reach the threshold."""
+        maxima = self.list_maxima[terms]
+        common = _totals_so_far(maxima, queries) <= COMMON_TERMS_SHARE * threshold
+        everywhere = np.bincount(queries, maxima * common, n_queries)
         n_blocks = np.diff(self.first_block)[terms] * ~common
         places = ranges(self.first_block[terms], n_blocks)
         cells = np.repeat(queries * self.n_blocks, n_blocks) + self.blocks[places]
-        bounds = np.bincount(cells, self.block_maxima[places], len(lengths) * self.n_blocks)
-        return bounds.reshape(len(lengths), self.n_blocks) + everywhere[:, None]
-
-
-class _Cursor:
-    """A place in one term's postings."""
-
-    __slots__ = ("entry", "maximum", "_index", "_place", "_end", "_blocks")
-
-    def __init__(self, index: InvertedIndex, term: int):
-        self._index, self.maximum = index, index.list_maxima.item(term)
-        self._place, self._end = index.first_posting[term : term + 2].tolist()
-        self._blocks = index.first_block[term : term + 2].tolist()
-        self.entry = index.entries.item(self._place)
-
-    def weight(self) -> float:
-        return self._index.weights.item(self._place)
-
-    def block_maximum(self, block: int) -> float:
-        place = bisect_left(self._index.blocks.data, block, *self._blocks)
-        present = place < self._blocks[1] and self._index.blocks.item(place) == block
-        return self._index.block_maxima.item(place) if present else 0.0
-
-    def skip_to(self, entry: int) -> None:
-        entries = self._index.entries.data
-        self._place = bisect_left(entries, entry, self._place, self._end)
-        self.entry = entries[self._place] if self._place < self._end else _EXHAUSTED
-
-
-def _block_max_wand(
-    cursors: list[_Cursor], live_blocks: Sequence[int], threshold: float
-) -> Iterator[tuple[int, float]]:
-    target = 0
-    while (place := bisect_left(live_blocks, target // BLOCK_ENTRIES)) < len(live_blocks):
-        target = max(target, live_blocks[place] * BLOCK_ENTRIES)
-        for cursor in cursors:
-            if cursor.entry < target:
-                cursor.skip_to(target)
-        cursors.sort(key=attrgetter("entry"))
-        pivot = _pivot(cursors, threshold)
-        if pivot == _EXHAUSTED:
-            return
-        block = pivot // BLOCK_ENTRIES
-        reaching = [cursor for cursor in cursors if cursor.entry <= pivot]
-        if sum(cursor.block_maximum(block) for cursor in reaching) < threshold:
-            ahead = [cursor.entry for cursor in cursors[len(reaching) :]]
-            target = min([(block + 1) * BLOCK_ENTRIES, *ahead])
-        elif cursors[0].entry < pivot:
-            target = pivot
-        else:
-            score = sum(cursor.weight() for cursor in reaching)
-            if score >= threshold:
-                yield pivot, score
-            target = pivot + 1
-
-
-def _pivot(cursors: Sequence[_Cursor], threshold: float) -> int:
-    """The first entry that could reach the threshold, going by the maxima of whole lists."""
-    bound = 0.0
-    for cursor in cursors:
-        bound += cursor.maximum
-        if bound >= threshold:
-            return cursor.entry
-    return _EXHAUSTED
+        bounds = np.bincount(cells, self.block_maxima[places], n_queries * self.n_blocks)
+        return bounds.reshape(n_queries, -1) + everywhere[:, None] >= threshold - _ROUNDING
+
+    def _block_max_wand(
+        self, terms: np.ndarray, queries: np.ndarray, live: np.ndarray, threshold: float
+    ) -> Hits:
+        """Run a cursor for each term of each query through the query's live blocks."""
+        everyone, enough = np.arange(len(live)), threshold - _ROUNDING
+        per_query = partial(np.bincount, minlength=len(live))
+        is_stop = np.pad(live, [(0, 0), (0, 1)], constant_values=True)
+        stops = np.where(is_stop, np.arange(0, self.end + 1, BLOCK_ENTRIES), self.end)
+        next_live = np.minimum.accumulate(stops[:, ::-1], axis=1)[:, ::-1]
+
+        def least_entry(chosen: np.ndarray) -> np.ndarray:
+            least = np.full(len(live), self.end)
+            np.minimum.at(least, queries[chosen], entries[chosen])
+            return least
+
+        targets = next_live[:, 0]
+        while (targets < self.end).any():
+            terms, queries, places = self._skip_to(terms, queries, targets)
+            entries = self.entries[places]
+            # The pivot is the first entry that could reach the threshold by the lists' maxima.
+            pivots = least_entry(_totals_so_far(self.list_maxima[terms], queries) >= enough)
+            pivot = pivots[queries]
+            reaching = (entries <= pivot) & (pivot < self.end)
+            in_block = self._block_maximum(terms[reaching], pivot[reaching] // BLOCK_ENTRIES)
+            promising = per_query(queries[reaching], in_block) >= enough
+            aligned = promising & (least_entry(reaching) == pivots)
+            scored = reaching & aligned[queries]
+            scores = per_query(queries[scored], self.weights[places[scored]])
+            hits = np.flatnonzero(scores >= threshold)
+            yield from zip(hits.tolist(), pivots[hits].tolist(), scores[hits].tolist())
+
+            block_ends = (pivots // BLOCK_ENTRIES + 1) * BLOCK_ENTRIES
+            beyond = np.minimum(block_ends, least_entry(entries > pivot))
+            targets = np.where(promising, pivots + aligned, beyond)
+            targets = np.maximum(targets, next_live[everyone, targets // BLOCK_ENTRIES])
+
+    def _skip_to(
+        self, terms: np.ndarray, queries: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The term, query and posting of each cursor that has one left, by query and entry."""
+        going_on = (targets < self.end)[queries]
+        terms, queries = terms[going_on], queries[going_on]
+        places = np.searchsorted(self.posting_keys, terms * self.end + targets[queries])
+        left = np.flatnonzero(places < self.first_posting[terms + 1])
+        # Ties keep their order, so a score is summed alike whatever queries run beside it.
+        order = np.argsort(queries[left] * self.end + self.entries[places[left]], kind="stable")
+        return terms[left[order]], queries[left[order]], places[left[order]]
+
+    def _block_maximum(self, terms: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        keys = terms * self.n_blocks + blocks
+        places = np.searchsorted(self.block_keys[:-1], keys)
+        return self.block_maxima[places] * (self.block_keys[places] == keys)
+
+
+def _totals_so_far(values: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The running total of the values within each query. The queries ascend."""
+    so_far = np.concatenate([[0], np.cumsum(values)])
+    return so_far[1:] - so_far[offsets_of(np.bincount(queries))[queries]]
