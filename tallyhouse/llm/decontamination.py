@@ -4,7 +4,7 @@ Spark builds a BM25 index of the items' questions. Every document is cut into ov
 each passage is a query, and block-max WAND retrieves all entries of which it reaches a share of
 the full score. A hit is then verified by how much of the question and of the answer stands there
 in the same order. The corpus is scanned and not shuffled: the index goes to it, in shards of
-bounded size and one shard per scan.
+bounded size.
 """
 
 import math
@@ -20,13 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import enumerate_runs, owners, ranges, to_lists
-from tallyhouse.llm.support.batches import Batches, array_function, map_text_chunks
+from tallyhouse.llm.support.batches import Batches, array_function, map_text_chunks, text_column
 from tallyhouse.llm.support.columns import whole_text
-from tallyhouse.llm.support.filtering import document_key, without_documents
 from tallyhouse.llm.support.words import alphanumeric
 from tallyhouse.llm.wand import InvertedIndex
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.scratch import Scratch, materialize
+from tallyhouse.scratch import Scratch
 
 K1, B = 1.2, 0.75
 # A longer question makes several entries. Passages are twice as long and overlap by half, so a
@@ -36,8 +35,7 @@ ENTRY_WORDS = 64
 RUN_WORDS = 3
 SHARD_WORDS = 1_000_000
 LEAK_SCHEMA = (
-    "doc_id bigint, document_key bigint, item_id bigint, "
-    "score double, question_overlap double, answer_overlap double"
+    "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 )
 
 
@@ -85,7 +83,11 @@ def find_leaks(
     found. Repeated items count once, while every repeated document row gets its own rows. Null ids
     are passed through.
     """
-    return _leaks(documents, benchmark, rule, shard_words).drop("document_key")
+    spark = documents.sparkSession
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+    shards = map(spark.sparkContext.broadcast, _index_shards(benchmark, rule, shard_words))
+    scans = [map_text_chunks(rows, partial(_scan, shard, rule), LEAK_SCHEMA) for shard in shards]
+    return reduce(DataFrame.union, scans or [spark.createDataFrame([], LEAK_SCHEMA)])
 
 
 def contamination_report(
@@ -111,21 +113,16 @@ def contamination_report(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
-) -> DataFrame:
-    """The rows, with all their columns, in which `find_leaks` finds no item."""
-    leaks = _leaks(documents, benchmark, rule, SHARD_WORDS)
-    return without_documents(documents, materialize(leaks.select("document_key").distinct()))
-
-
-def _leaks(
-    documents: DataFrame, benchmark: DataFrame, rule: LeakRule, shard_words: int
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
+    """The rows, with all their columns, in which `find_leaks` finds no item. This is one scan."""
     spark = documents.sparkSession
-    rows = documents.select(F.col("doc_id").cast("bigint"), document_key(), "text")
-    shards = map(spark.sparkContext.broadcast, _index_shards(benchmark, rule, shard_words))
-    scans = [map_text_chunks(rows, partial(_scan, shard, rule), LEAK_SCHEMA) for shard in shards]
-    return reduce(DataFrame.union, scans or [spark.createDataFrame([], LEAK_SCHEMA)])
+    for shard in map(spark.sparkContext.broadcast, _index_shards(benchmark, rule, shard_words)):
+        documents = documents.where(text_column(spark, partial(_is_clean, shard, rule), "boolean"))
+    return documents
 
 
 def _index_shards(benchmark: DataFrame, rule: LeakRule, shard_words: int) -> Iterator[_Shard]:
@@ -215,7 +212,6 @@ def _scan(shard: Broadcast, rule: LeakRule, chunks: Batches) -> Batches:
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(rows),
-                    "document_key": chunk["document_key"].take(rows),
                     "item_id": shard.value.items["item_id"].take(items).combine_chunks(),
                     "score": score,
                     "question_overlap": question,
@@ -224,6 +220,11 @@ def _scan(shard: Broadcast, rule: LeakRule, chunks: Batches) -> Batches:
             )
 
 
+def _is_clean(shard: Broadcast, rule: LeakRule, texts: pa.Array) -> pa.Array:
+    leaking = [text for text, _ in _search(shard.value, rule, texts)]
+    return pa.array(~np.isin(np.arange(len(texts)), leaking))
+
+
 def _search(shard: _Shard, rule: LeakRule, texts: pa.Array) -> dict[tuple[int, int], tuple]:
     """The overlaps and score of the best verified passage, by the number of its text and item."""
     words = alphanumeric(texts)

@@ -7,14 +7,13 @@ all labelled documents.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import text_cnn
 from tallyhouse.llm.support.batches import text_column
-from tallyhouse.llm.support.filtering import document_key, without_documents
 from tallyhouse.llm.support.samples import draw, fetch_texts
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.scratch import Scratch, materialize
 
 SAMPLE_ROWS = 9000
@@ -42,7 +41,10 @@ def score_toxicity(
     Without labels of both classes nothing is rejected. Rows with null or repeated ids are scored
     like any other.
     """
-    return _verdicts(documents, labels, sample_rows, sample_bytes).drop("document_key")
+    score = _score(documents, labels, sample_rows, sample_bytes)
+    scores = materialize(documents.select("doc_id", "lang", score))
+    judged = _with_verdicts(scores, language_thresholds(scores, labels), documents)
+    return judged.select("doc_id", "score", "threshold", "rejected")
 
 
 def drop_toxic(
@@ -51,9 +53,17 @@ def drop_toxic(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
 ) -> DataFrame:
-    """The rows, with all their columns, that `score_toxicity` does not reject."""
-    verdicts = _verdicts(documents, labels, sample_rows, sample_bytes)
-    return without_documents(documents, materialize(verdicts.where("rejected")))
+    """The rows, with all their columns, that `score_toxicity` does not reject.
+
+    One scan finds the thresholds and another applies them, so that no text is shuffled.
+    """
+    score = _score(documents, labels, sample_rows, sample_bytes)
+    ids, labelled = labels.select("doc_id"), documents
+    if fits_broadcast(ids):
+        labelled = documents.join(F.broadcast(ids), "doc_id", "left_semi")
+    thresholds = language_thresholds(labelled.select("doc_id", "lang", score), labels)
+    scored = documents.select("doc_id", "lang", score, F.struct("*").alias("document"))
+    return _with_verdicts(scored, thresholds, documents).where("NOT rejected").select("document.*")
 
 
 def fit_network(
@@ -107,23 +117,20 @@ def language_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return ranked.where("rank = 1").select("lang", "threshold")
 
 
-def _verdicts(
-    documents: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int
-) -> DataFrame:
+def _score(documents: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int) -> Column:
     spark = documents.sparkSession
     # The sample bounds the vocabulary, and so the size of the network.
     fitted = spark.sparkContext.broadcast(fit_network(documents, labels, sample_rows, sample_bytes))
     score = text_column(spark, lambda texts: pa.array(fitted.value.probabilities(texts)), "double")
-    scores = materialize(documents.select("doc_id", "lang", document_key(), score.alias("score")))
-    thresholds = materialize(language_thresholds(scores, labels))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return lookup_join(scores, thresholds, ["lang"], "left", spread_by="document_key").select(
-        "doc_id",
-        "score",
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
-        "document_key",
+    return score.alias("score")
+
+
+def _with_verdicts(scores: DataFrame, thresholds: DataFrame, documents: DataFrame) -> DataFrame:
+    found = lookup_join(
+        scores, materialize(thresholds), ["lang"], "left", spread_by="doc_id", skewed_like=documents
     )
+    judged = found.fillna({"threshold": DEFAULT_THRESHOLD})
+    return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
 def _one_label_each(labels: DataFrame) -> DataFrame:

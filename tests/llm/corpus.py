@@ -23,7 +23,7 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "id score count word bucket component kept spans sketch threshold rejected toxic row n best "
-    "fingerprint document_key item_id has_letter length salt order offset file finding layout norm"
+    "fingerprint document item_id has_letter length salt order offset file finding layout norm"
 ).split()
 
 

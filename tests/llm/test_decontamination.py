@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.llm import queries, wand
 from tallyhouse.llm.decontamination import contamination_report, drop_contaminated, find_leaks
 from tests.builders import frame
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table_rows, with_clashes
 
 ITEMS = {"item_id": "bigint", "question": "string", "answer": "string"}
@@ -55,13 +55,15 @@ def test_copies_are_found_anywhere_and_verified_alike_in_one_shard_or_several(sp
     expected = [(0, 1, 1.0, 1.0), (1, 1, 1.0, 0.0), (2, 1, 0.5, 1.0), (3, 2, 1.0, 0.0)]
     assert_rows(leaks.drop("score"), [*expected, (3, 3, 1.0, 0.0)])
     assert_rows(find_leaks(corpus, benchmark, shard_words=500), rows_of(leaks))
+    kept = drop_contaminated(corpus, benchmark, shard_words=500)
+    assert sorted(by_id(kept)) == list(range(4, len(texts)))
 
 
 def test_contaminated_rows_go_whatever_their_ids_and_columns(spark):
     item = said(1, 20)
     corpus = documents(spark, [item, "clean", item, "clean", "clean", None], [None, None, 1, 1, 1, 2])
     kept = drop_contaminated(corpus, frame(spark, TEXT_ITEMS, [(None, item)]))
-    assert kept.columns == corpus.columns
+    assert kept.columns == corpus.columns and "Exchange" not in plan_of(kept)
     assert_rows(kept.select("doc_id", "text"), [(None, "clean"), *[(1, "clean")] * 2, (2, None)])
 
 

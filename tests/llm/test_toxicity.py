@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.llm import queries, text_cnn
 from tallyhouse.llm.toxicity import drop_toxic, language_thresholds, score_toxicity
 from tests.builders import frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table_rows
 
 LABELS = {"doc_id": "bigint", "toxic": "int"}
@@ -75,7 +75,7 @@ def test_only_toxic_rows_go_whatever_their_ids_and_columns(spark):
     marks = [*[(n, int(n % 4 == 0)) for n in range(120)], (0, 0), (None, 1), (300, None), (999, 1)]
     corpus = documents(spark, texts, ids)
     kept = drop_toxic(corpus, frame(spark, LABELS, marks))
-    assert kept.columns == corpus.columns
+    assert kept.columns == corpus.columns and ") Exchange" not in plan_of(kept)
     assert_rows(kept.select("doc_id", "text"), [r for r in zip(ids, texts) if "zork" not in str(r)])
 
 
