@@ -6,6 +6,7 @@ No text can forge a turn. Where it holds a control string, the string's first ch
 entity, and so does the `&` of anything that looks like one of those entities. All else stays.
 """
 
+import codecs
 import re
 from collections.abc import Iterable
 
@@ -62,10 +63,15 @@ def read_turns(formatted: Column) -> Column:
 def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped text of all spans, with nothing between them."""
 
-    def text_of(span: Column) -> Column:
-        return unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    def texts(wide: Column) -> Column:
+        def text_of(span: Column) -> Column:
+            cut = F.substr(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+            return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32"))
 
-    return F.array_join(F.transform(loss_spans, text_of), "")
+        return F.array_join(F.transform(loss_spans, text_of), "")
+
+    # With four bytes per code point, finding a span costs no scan of the text before it.
+    return let(F.encode(formatted, "UTF-32"), texts)
 
 
 def escape(text: Column) -> Column:

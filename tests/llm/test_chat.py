@@ -95,7 +95,7 @@ def test_the_template_escapes_only_what_could_forge_a_turn(spark):
 def test_hostile_turns_and_their_loss_mask_are_read_back_exactly(spark):
     random = Random(1)
     parts = [*chat_template.CONTROL_STRINGS, *chat_template.ENTITIES.values(), *"&<[]/\n\\$😀"]
-    parts += ["amp;", "lt;", "s>", "INST]"]
+    parts += ["amp;", "lt;", "s>", "INST]", "\ufeff"]
 
     def hostile() -> str:
         return "".join(random.choices(parts, k=random.randrange(6)))
@@ -114,3 +114,13 @@ def test_hostile_turns_and_their_loss_mask_are_read_back_exactly(spark):
             for n, turns in enumerate(conversations)
         ],
     )
+
+
+def test_a_conversation_of_very_many_turns_is_read_back(spark):
+    n_turns, said = 40_000, "é" * 100
+    rows = spark.range(n_turns).selectExpr(
+        "0L AS conv_id", "id AS turn", "'assistant' AS role", f"'{said}' AS text"
+    )
+    formatted = format_conversations(turns_of_rows(rows))
+    trained = text_under_mask(F.col("formatted"), F.col("loss_spans"))
+    assert_rows(formatted.select(trained), [(said * n_turns,)])
