@@ -8,7 +8,7 @@ bounded size.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -127,15 +127,21 @@ def drop_contaminated(
 
 def _index_shards(benchmark: DataFrame, rule: LeakRule, shard_words: int) -> Iterator[_Shard]:
     """The index in parts of about `shard_words` words. Term statistics cover all parts."""
+    items = _items(benchmark, rule)
+    n_words, n_indexed, n_entries = items.agg(
+        F.sum(F.size("words")), F.sum("n_indexed"), F.sum("n_entries")
+    ).first()
+    if not n_words:
+        return
+    n_shards = math.ceil(n_words / shard_words)
     with Scratch(benchmark.sparkSession) as scratch:
-        items = scratch.materialize(_items(benchmark, rule))
-        n_words, n_indexed, n_entries = items.agg(
-            F.sum(F.size("words")), F.sum("n_indexed"), F.sum("n_entries")
-        ).first()
-        if not n_words:
-            return
-        postings = scratch.materialize(_postings(items, n_entries, n_indexed / n_entries, scratch))
-        n_shards = math.ceil(n_words / shard_words)
+
+        def keep(rows: DataFrame) -> DataFrame:
+            # Partitions sized for the corpus would scatter the index over countless tiny files.
+            return scratch.materialize(rows.coalesce(n_shards))
+
+        items = keep(items)
+        postings = keep(_postings(items, n_entries, n_indexed / n_entries, keep))
         for number in range(n_shards):
             in_shard = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
             own_items = items.where(in_shard).toArrow()
@@ -173,17 +179,19 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
     return to_lists(words.hashes().view(np.int64), words.counts)
 
 
-def _postings(items: DataFrame, n_entries: int, mean_length: float, scratch: Scratch) -> DataFrame:
+def _postings(
+    items: DataFrame, n_entries: int, mean_length: float, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The BM25 `weight` of each `term` in each `part` of an `item`, adding up to 1 per part."""
     start, end = (F.expr(f"(part + {step}) * n_indexed div n_entries") for step in (0, 1))
-    counts = scratch.materialize(
+    counts = keep(
         items.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_entries") - 1)))
         .withColumn("length", end - start)
         .withColumn("term", F.explode(F.slice("words", start + 1, F.col("length"))))
         .groupBy("item", "part", "length", "term")
         .agg(F.count("*").alias("tf"))
     )
-    frequencies = scratch.materialize(counts.groupBy("term").agg(F.count("*").alias("df")))
+    frequencies = keep(counts.groupBy("term").agg(F.count("*").alias("df")))
     tf, df = F.col("tf"), F.col("df")
     idf = F.log1p((n_entries - df + 0.5) / (df + 0.5))
     weight = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("length") / mean_length))
