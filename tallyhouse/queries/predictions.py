@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
-from tallyhouse.models import anomalies, failures, forecast, purchases, recommendations, segments
+from tallyhouse.models import (
+    anomalies,
+    failures,
+    forecast,
+    purchases,
+    recommendations,
+    reviews,
+    segments,
+)
+from tallyhouse.plans.changes import of_entity
 from tallyhouse.queries.defaults import FORECAST_CUTOFF, TRAINING_CUTOFF, output_folder
 from tallyhouse.sources.dataset import Dataset
 
@@ -63,3 +72,19 @@ def unusual_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each user's sessions, event pace and payments are, to find automated accounts."""
     data = Dataset(spark, data_dir)
     return anomalies.unusual_account_scores(data.sessions, data.events, data.transactions)
+
+
+def account_review_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Learn from reviewed accounts who is automated or abusive, and score every account."""
+    data = Dataset(spark, data_dir)
+    audit = data.read("audit_records")
+    events, transactions = (
+        own.union(of_entity(audit, entity).select(own.columns))
+        for entity, own in [("events", data.events), ("transactions", data.transactions)]
+    )
+    folder = f"{output_folder(spark, output)}/account_review_model"
+    return reviews.account_review_model(
+        events, transactions, data.rates, of_entity(audit, "reviews"), folder
+    )

@@ -68,6 +68,8 @@ STAGED_CHANGES = {
 # These precede a table's own columns in the feed of its new and corrected rows.
 ARRIVAL = {"change_id": "bigint", "received_at": "timestamp_ntz"}
 EVENT_MESSAGES = {"message_offset": "bigint", "received_at": "timestamp_ntz", "payload": "string"}
+# The sessions, events, transactions and reviews of audited accounts, side by side.
+AUDIT_RECORDS = {"entity": "string", **SESSIONS, **EVENTS, **TRANSACTIONS, "verdict": "string"}
 
 TEMPERATURE_MEASURES = {
     "temp": "double",

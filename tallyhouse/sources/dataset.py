@@ -24,6 +24,7 @@ TABLES = {
     "arriving_transactions": schemas.ARRIVAL | schemas.TRANSACTIONS,
     "arriving_rates": schemas.ARRIVAL | schemas.EXCHANGE_RATES,
     "arriving_pages": schemas.ARRIVAL | schemas.PAGES,
+    "audit_records": schemas.AUDIT_RECORDS,
 }
 STEP_BYTES_SETTING = "spark.tallyhouse.stepBytes"
 DEFAULT_STEP_BYTES = 16 << 30

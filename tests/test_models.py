@@ -203,6 +203,16 @@ def test_the_automated_account_scores_highest_and_few_are_flagged(spark, medium_
     assert len(scores) == len(ask(medium_data, USER_COUNTS))
 
 
+def test_held_out_accounts_are_ranked_as_their_reviews_say(spark, large_data):
+    scored = predictions.account_review_model(spark, large_data).toPandas()
+    held_out = scored[scored.held_out]
+    assert len(held_out) > 300 and not scored.duplicated(USER).any()
+    for finding in ["automated", "abusive"]:
+        chances = f"{finding}_probability"
+        assert scored[chances].between(0, 1).all()
+        assert area_under_roc(held_out[chances], held_out.verdict == finding) >= 0.85
+
+
 def test_a_card_tester_stands_out_by_failures(spark):
     ordinary = [transaction(user, n, "10:00", 5) for user in range(40) for n in range(1 + user % 2)]
     testing = [transaction(99, n, "10:00", 1, success=False) for n in range(60)]
