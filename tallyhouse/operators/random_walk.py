@@ -41,7 +41,8 @@ def visit_shares(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-
             state = lookup_join(state, graphs, ["graph"], spread_by="node")
             if graphs.where(F.col("spread") > tolerance * F.col("best_jump")).isEmpty():
                 return materialize(state.selectExpr(*NODE, "previous / total AS score"))
-            state = state.selectExpr(*NODE, "visits - jump + best_jump AS visits", "best_jump AS jump")
+            refitted = "visits - jump + best_jump AS visits", "best_jump AS jump"
+            state = state.selectExpr(*NODE, *refitted)
 
 
 def _chances(links: DataFrame, damping: float) -> DataFrame:

@@ -160,10 +160,10 @@ def join_within(
         .where(F.col("_first") <= F.col("_last"))
     )
     points_first = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("span_id"))
-    points_of_block = F.first("_points").over(points_first.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = points_first.rowsBetween(Window.unboundedPreceding, 0)
     return (
         _with_blocks(ranges)
-        .withColumn("_points", points_of_block)
+        .withColumn("_points", F.first("_points").over(so_far))
         .where(F.isnotnull("span_id"))
         .select(*keys, "span_id", *keep, "_first", "_last", F.inline("_points"))
         .where("_passed BETWEEN _first AND _last")

@@ -151,14 +151,17 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """The superseded and abandoned writes, for a retention policy to dispose of."""
         files = Files(self.spark, self.root)
-        paths = {path.rsplit("/", 1)[1]: path for path in files.matching(f"{self.root}/*/{WRITE}=*")}
+        written = files.matching(f"{self.root}/*/{WRITE}=*")
+        paths = {path.rsplit("/", 1)[1]: path for path in written}
         unused = sorted(paths.keys() - _folder_names(self._tables))
-        oldest = min((int(name.split("=")[1].split("-")[0]) for name in unused), default=self.version)
+        oldest = int(unused[0].split("=")[1].split("-")[0]) if unused else self.version
         commits = map(CommitLog(files, self.root).read, range(oldest, self.version))
         superseded = {name for commit in commits for name in _folder_names(commit.tables)}
         # A folder that was never published may belong to a job that is still running.
         return [
-            paths[name] for name in unused if name in superseded or files.age(paths[name]) > LONGEST_JOB
+            paths[name]
+            for name in unused
+            if name in superseded or files.age(paths[name]) > LONGEST_JOB
         ]
 
     def _folders(self, table: Table) -> Folders:
@@ -379,5 +382,6 @@ class Store:
 
 def _folder_names(tables: Mapping[str, Folders]) -> set[str]:
     """The folders that tables need, with those that their next patch compares against."""
-    sources = [Folders(**entry) for folders in tables.values() for entry in folders.sources.values()]
-    return {name for entry in [*tables.values(), *sources] for name in [*entry.base, *entry.changes]}
+    sources = [Folders(**entry) for table in tables.values() for entry in table.sources.values()]
+    needed = [*tables.values(), *sources]
+    return {name for folders in needed for name in [*folders.base, *folders.changes]}
