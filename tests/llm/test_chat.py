@@ -26,13 +26,14 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 
 def records(spark, values: list):
-    texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in values]
+    texts = [value if isinstance(value, str | None) else json.dumps(value) for value in values]
     return with_clashes(frame(spark, RECORDS, list(enumerate(texts))))
 
 
 def test_every_layout_gives_canonical_turns_and_unknown_records_keep_their_row(spark):
     messages = [{"role": role, "content": text} for role, text in EXCHANGE]
     in_parts = [{"role": "user", "content": [{"text": "Q"}, {"image": "x"}, {"text": "?"}]}]
+    long = "Q" * 300_000
     cases = [
         ({"messages": messages, "prompt": "Q", "meta": {"a": [1]}}, "messages", EXCHANGE),
         ({"messages": [{"content": None, "role": None}]}, "messages", [("", "")]),
@@ -49,7 +50,7 @@ def test_every_layout_gives_canonical_turns_and_unknown_records_keep_their_row(s
             [("user", "Q\n\nC"), EXCHANGE[1]],
         ),
         ({"completion": "A", "prompt": "Q", "system": None}, "completion", EXCHANGE),
-        ({"prompt": "Q" * 300_000, "response": ""}, "response", [("user", "Q" * 300_000), ("assistant", "")]),
+        ({"prompt": long, "response": ""}, "response", [("user", long), ("assistant", "")]),
         ({"question": "Q", "answer": 42}, "question", [EXCHANGE[0], ("assistant", "42")]),
         *[(odd, None, None) for odd in [{"prompt": "Q"}, {"messages": []}, {}, [1], "{", "", None]],
     ]
@@ -71,11 +72,12 @@ def test_a_fingerprint_depends_on_nested_paths_alone_and_selects_a_declared_layo
         [(["tags[].name", "task.a", "task.q"], 2, "task"), (["q", "task.a"], 1, None)],
     )
     repeated = records(spark, values[:1] * 2).withColumn("conv_id", F.lit(None).cast("bigint"))
-    assert_rows(canonical_turns(repeated, layouts).select("conv_id", "turns"), [(None, EXCHANGE)] * 2)
+    converted = canonical_turns(repeated, layouts)
+    assert_rows(converted.select("conv_id", "turns"), [(None, EXCHANGE)] * 2)
 
 
 def test_rows_become_turns_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     rows += [(1, 0, None, None), (None, 0, "user", "x")]
     columns = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
     turns = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
@@ -104,7 +106,8 @@ def test_hostile_turns_and_their_loss_mask_are_read_back_exactly(spark):
         return random.choice(["user", "assistant", "assistant", "system", hostile()]), hostile()
 
     conversations = [[turn() for _ in range(n % 7)] for n in range(600)]
-    conversations += [[("assistant", text or "") for text in ODD_TEXTS], [turn() for _ in range(400)]]
+    conversations.append([("assistant", text or "") for text in ODD_TEXTS])
+    conversations.append([turn() for _ in range(400)])
     formatted = format_conversations(spark.createDataFrame(enumerate(conversations), CONVERSATIONS))
     text, spans = F.col("formatted"), F.col("loss_spans")
     assert_rows(

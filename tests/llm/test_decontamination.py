@@ -23,7 +23,8 @@ def said(seed: int, n_words: int) -> str:
 def test_block_max_wand_retrieves_exactly_the_entries_above_the_threshold(threshold, monkeypatch):
     monkeypatch.setattr(wand, "BOUNDS_AT_ONCE", 2000)
     random, popularity = np.random.default_rng(1), 1 / np.arange(1, 81) ** 0.7
-    weights = random.random((203, 80)) * (random.random((203, 80)) < popularity) * (1.01 - popularity)
+    weights = random.random((203, 80)) * (1.01 - popularity)
+    weights *= random.random((203, 80)) < popularity
     asked = random.random((150, 80)) < random.random((150, 1)) * 0.7
     entries, terms = weights.nonzero()
     index = wand.InvertedIndex(terms, entries, weights[entries, terms])
@@ -61,7 +62,8 @@ def test_copies_are_found_anywhere_and_verified_alike_in_one_shard_or_several(sp
 
 def test_contaminated_rows_go_whatever_their_ids_and_columns(spark):
     item = said(1, 20)
-    corpus = documents(spark, [item, "clean", item, "clean", "clean", None], [None, None, 1, 1, 1, 2])
+    texts = [item, "clean", item, "clean", "clean", None]
+    corpus = documents(spark, texts, [None, None, 1, 1, 1, 2])
     kept = drop_contaminated(corpus, frame(spark, TEXT_ITEMS, [(None, item)]))
     assert kept.columns == corpus.columns and "Exchange" not in plan_of(kept)
     assert_rows(kept.select("doc_id", "text"), [(None, "clean"), *[(1, "clean")] * 2, (2, None)])
@@ -70,7 +72,8 @@ def test_contaminated_rows_go_whatever_their_ids_and_columns(spark):
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), frame(spark, TEXT_ITEMS, [(1, said(1, 20))])).isEmpty()
     report = contamination_report(documents(spark, ["a", "b"], [0, None]), frame(spark, ITEMS, []))
-    assert_rows(report.select("doc_id", "contaminated", "n_items"), [(0, False, 0), (None, None, 0)])
+    verdicts = report.select("doc_id", "contaminated", "n_items")
+    assert_rows(verdicts, [(0, False, 0), (None, None, 0)])
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_data):

@@ -8,7 +8,12 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.language_id import LONGEST_NGRAM, UNSEEN_COST, identify_languages, learn_profiles
+from tallyhouse.llm.language_id import (
+    LONGEST_NGRAM,
+    UNSEEN_COST,
+    identify_languages,
+    learn_profiles,
+)
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table_rows
 
@@ -81,5 +86,6 @@ def test_without_training_text_no_language_is_determined(spark):
 
 def test_held_out_documents_get_their_language(spark, medium_data):
     found = by_id(queries.document_languages(spark, medium_data))
-    held_out = [row for row in table_rows(medium_data, "documents") if found[row["doc_id"]].held_out]
+    rows = table_rows(medium_data, "documents")
+    held_out = [row for row in rows if found[row["doc_id"]].held_out]
     assert np.mean([found[row["doc_id"]].lang_pred == row["lang"] for row in held_out]) > 0.98

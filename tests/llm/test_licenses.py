@@ -41,12 +41,17 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
 
     def best(text: str) -> tuple[str, float]:
         own = vector(text)
-        cosines = [(sum(w * own.get(t, 0) for t, w in vector(x).items()), key) for key, x in TEMPLATES]
+        cosines = [
+            (sum(weight * own.get(term, 0) for term, weight in vector(template).items()), key)
+            for key, template in TEMPLATES
+        ]
         return max(cosines)[1], round(max(cosines)[0], 6)
 
-    texts = ["Released under the MIT License.", HOLDER + TEXTS["ISC"], "license of the the GNU gnu 3"]
+    texts = ["Released under the MIT License.", HOLDER + TEXTS["ISC"]]
+    texts.append("license of the the GNU gnu 3")
     columns = {"file": "bigint", "passage": "int", "text": "string"}
-    matches = best_matches(frame(spark, columns, [(n, 0, t) for n, t in enumerate(texts)]), TEMPLATES, 0)
+    passages = frame(spark, columns, [(n, 0, text) for n, text in enumerate(texts)])
+    matches = best_matches(passages, TEMPLATES, 0)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(matches))
     assert_rows(matches, [(n, *best(text)) for n, text in enumerate(texts)])
 

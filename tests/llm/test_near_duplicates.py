@@ -43,7 +43,8 @@ def test_the_estimate_is_corrected_for_chance_collisions(bits):
     originals = [prose(random, 200) for _ in range(200)]
     copies = [edited(words, random, n % 40) for n, words in enumerate(originals)]
     left, right = ([" ".join(words) for words in side] for side in (originals, copies))
-    signatures = [to_matrix(minhash.sketches(pa.array(s)).field("signature")) for s in (left, right)]
+    sketches = [minhash.sketches(pa.array(side)) for side in (left, right)]
+    signatures = [to_matrix(side.field("signature")) for side in sketches]
     estimates = minhash.estimate(minhash.differing_hashes(*signatures))
     sets = zip(map(shingles, left), map(shingles, right))
     errors = estimates.diagonal() - [len(a & b) / len(a | b) for a, b in sets]
@@ -66,7 +67,8 @@ def test_a_hot_group_around_the_threshold_a_chain_and_odd_texts(spark, monkeypat
     for _ in range(12):
         chain.append(edited(chain[-1], random, 1))
     group = [edited(original, random, random.randint(0, 4)) for _ in range(200)]
-    texts = [" ".join(words) for words in group + chain] + ODD_TEXTS * 2 + ["A  b", "a\nB", "É", "é"]
+    texts = [" ".join(words) for words in group + chain] + ODD_TEXTS * 2
+    texts += ["A  b", "a\nB", "É", "é"]
     random.shuffle(texts)
     result = near_duplicates(documents(spark, texts), MinHash(threshold=0.85))
     assert_rows(result, all_pairs_result(texts, 85))

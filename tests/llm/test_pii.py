@@ -43,7 +43,8 @@ def test_certain_spans_equal_those_of_the_plain_patterns_in_any_context(spark):
     texts = ["".join(random.choices(parts, k=random.randint(1, 14))) for _ in range(1500)]
     found = by_id(find_personal_data(documents(spark, texts)))
     for n, text in enumerate(texts):
-        assert [span[:3] for span in found[n].spans if span.kind in PLAIN_RULES] == plain_spans(text)
+        certain = [span[:3] for span in found[n].spans if span.kind in PLAIN_RULES]
+        assert certain == plain_spans(text)
         for _, start, end, start_byte, end_byte, _ in found[n].spans:
             assert text[start:end].encode() == text.encode()[start_byte:end_byte]
 

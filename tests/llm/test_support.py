@@ -61,7 +61,8 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     links = [*zip(chain, chain[1:]), *[(99, n) for n in range(50)], (7, 99), (200, 200)]
     with Scratch(spark) as scratch:
         found = connected_components(spark.createDataFrame(links, "id long, other long"), scratch)
-        assert_rows(found, [(n, 0) for n in [*range(1, 50), 99]] + [(n, 100) for n in range(101, 160)])
+        star = [(n, 0) for n in [*range(1, 50), 99]]
+        assert_rows(found, star + [(n, 100) for n in range(101, 160)])
 
 
 def test_a_hot_bucket_is_cut_into_small_tiles_that_cover_each_pair_once(spark):

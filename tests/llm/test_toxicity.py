@@ -41,7 +41,8 @@ def test_a_phrase_counts_anywhere_in_a_long_text_and_never_across_texts(network,
 def test_gradients_match_finite_differences(network):
     random = np.random.default_rng(0)
     parts = [network.embeddings, *network.layers]
-    probe = text_cnn.TextCnn(network.keys, *[random.normal(0, 0.2, p.shape) * (p != 0) for p in parts])
+    drawn = [random.normal(0, 0.2, part.shape) * (part != 0) for part in parts]
+    probe = text_cnn.TextCnn(network.keys, *drawn)
     texts, labels = pa.array(texts_with(["you zork", "my zork"], 3)), np.array([1.0, 0.0])
     of_layers, rows, of_rows = probe.gradients(probe.encode(texts), labels)
     of_embeddings = np.zeros_like(probe.embeddings)
@@ -60,7 +61,7 @@ def test_gradients_match_finite_differences(network):
 def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
     cases = [("low", 0.02, 0.155, 25), ("high", 0.605, 0.9, 25), ("wide", 0.1, 0.8, 25)]
     cases += [("rare", 0.7, 0.9, 3), (None, 0.7, 0.9, 25)]
-    rows = [(lang, score, toxic) for lang, *both, n in cases for toxic, score in [*enumerate(both)] * n]
+    rows = [(lang, both[toxic], toxic) for lang, *both, n in cases for toxic in (0, 1) * n]
     columns = {"doc_id": "bigint", "lang": "string", "score": "double", "toxic": "int"}
     scored = frame(spark, columns, [(n, *row) for n, row in enumerate(rows)])
     thresholds = language_thresholds(scored.drop("toxic"), scored)
@@ -89,5 +90,6 @@ def test_held_out_documents_are_classified_well(spark, large_data):
     scores = by_id(queries.toxicity_scores(spark, large_data))
     assert all(row.predicted == (row.score >= 0.3) for row in scores.values())
     labels = [row for row in table_rows(large_data, "labels") if scores[row["doc_id"]].held_out]
-    truth, verdicts = np.array([(row["toxic"], scores[row["doc_id"]].predicted) for row in labels]).T
+    truth = np.array([row["toxic"] for row in labels])
+    verdicts = np.array([scores[row["doc_id"]].predicted for row in labels])
     assert 2 * (truth & verdicts).sum() / (truth.sum() + verdicts.sum()) > 0.9
