@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bin_packing import Pattern, pack_histogram
 from tallyhouse.llm.support.arrays import enumerate_runs, offsets_of
 from tallyhouse.llm.support.batches import Batches, map_text_chunks
-from tallyhouse.llm.tokenizing import WordwiseEncoder, check_byte_level
+from tallyhouse.llm.tokenizing import check_byte_level, shared_encoder
 from tallyhouse.scratch import materialize
 
 CAPACITY = 2048
@@ -92,7 +92,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pieces(definition: Broadcast, capacity: int, end_id: int, chunks: Batches) -> Batches:
-    encoder = WordwiseEncoder(definition.value)
+    encoder = shared_encoder(definition.value)
     for chunk in chunks:
         ids, offsets = encoder.encode(chunk["text"])
         ids, n_ids = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE), np.diff(offsets) + 1

@@ -1,11 +1,13 @@
 """Token ids from a byte-level BPE tokenizer, encoding each distinct word only once.
 
-Such a tokenizer never makes a token across the end of a word and the white space after it. Texts
-are cut there, and the ids of their parts, laid end to end, are those of the whole texts.
+Such a tokenizer never makes a token across the end of a word and the white space or punctuation
+after it. Texts are cut there, and the ids of their parts, laid end to end, are those of the whole
+texts.
 """
 
 import json
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -13,11 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.support.arrays import bounded_slices, to_lists
+from tallyhouse.llm.support.arrays import bounded_slices, offsets_of, to_lists
 from tallyhouse.llm.support.words import BLANK, SPACE, byte_classes, to_bytes, to_strings
 
 REMEMBERED_BYTES = 8 << 20
-ENCODED_BYTES_AT_ONCE = 8 << 10
+ENCODED_BYTES_AT_ONCE = 32 << 10
+_IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 
 
 def check_byte_level(definition: str) -> None:
@@ -30,7 +33,11 @@ def check_byte_level(definition: str) -> None:
         and not splitter["add_prefix_space"]
     )
     spans_words = any(
-        token["rstrip"] or len(token["content"].split()) > 1 for token in parts["added_tokens"]
+        token["lstrip"]
+        or token["rstrip"]
+        or token["single_word"]
+        or _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
+        for token in parts["added_tokens"]
     )
     if not splits_at_words or spans_words or parts["normalizer"]:
         raise ValueError("the tokenizer must be a plain byte-level BPE")
@@ -40,16 +47,24 @@ class WordwiseEncoder:
     """Encodes chunks of texts, and remembers the ids of the first words that it meets."""
 
     def __init__(self, definition: str):
-        self._tokenizer = _load(definition)
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        # The vocabulary spells each byte as one character, except in added tokens.
+        vocabulary = self._tokenizer.get_vocab()
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._n_bytes[number] = len(token.content.encode())
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids begin and end."""
         data, offsets = to_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_break = (data == BLANK) | (data == ord("\n"))
-        is_cut[1:-1] = is_break[1:] & (byte_classes(data)[:-1] != SPACE)
+        is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_strings(data, cuts).dictionary_encode()
@@ -70,20 +85,25 @@ class WordwiseEncoder:
         return ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(
-            words.to_numpy(zero_copy_only=False).tolist(),
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        n_ids = np.bincount(encoding.word_ids, minlength=len(words))
-        return to_lists(np.array(encoding.ids, np.uint32), n_ids)
+        """Encode words as running text, which is faster, except where two would run together."""
+        data, offsets = to_bytes(words)
+        runs = to_strings(data, offsets[~_word_ends(data)[offsets]]).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.concatenate([encoding.ids for encoding in encodings]).astype(np.uint32)
+        return to_lists(ids, np.diff(np.searchsorted(offsets_of(self._n_bytes[ids]), offsets)))
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer
+def shared_encoder(definition: str) -> WordwiseEncoder:
+    """One encoder for all tasks of a worker, so that each task finds the common words encoded."""
+    return WordwiseEncoder(definition)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place in some UTF-8, from its start to its end, whether no token can span it."""
+    is_end = np.zeros(len(data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    is_end[1:-1] = ((after == BLANK) | (after == ord("\n"))) & (byte_classes(data)[:-1] != SPACE)
+    stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
+    is_end[stops + 1] = _IS_ALPHANUMERIC[before[stops]]
+    return is_end

@@ -56,7 +56,7 @@ def sequence_fills(pieces: list) -> list[int]:
     return list(fills.values())
 
 
-FRAGMENTS = [*" \n\t  \x1c\x85'.a1é😀", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  \x1c\x85'.a1é😀", ",", "'s", "word", "<|endoftext|>", "<|end", "oftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1))
@@ -103,7 +103,8 @@ def test_odd_documents_and_a_hot_length_come_back_from_their_sequences(spark):
     assert_rows(packed.select(pieces.columns), expected)
     rows = packed.collect()
     assert max(sequence_fills(rows)) == 64
-    sequences = dict(packing.assemble_sequences(packed).select("sequence_id", "token_ids").collect())
+    assembled = packing.assemble_sequences(packed)
+    sequences = dict(assembled.select("sequence_id", "token_ids").collect())
     for row in rows:
         assert sequences[row.sequence_id][4 * row.offset :].startswith(row.token_ids)
 
