@@ -61,7 +61,8 @@ def lookup_join(
         if not parts:
             return rows.join(lookup, list(on), how)
         # Equal values of different types hash differently.
-        key = F.xxhash64(*[F.col(name).try_cast(sampled.schema[name].dataType) for name in on])
+        types = dict(sampled.dtypes)
+        key = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on])
         n_salts = _parts_of(key, parts)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

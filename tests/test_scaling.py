@@ -103,6 +103,8 @@ def test_a_hot_key_is_found_however_well_its_file_compresses(spark, tmp_path):
 def test_a_salted_join_matches_keys_of_different_types(spark):
     rows = spark.range(1000).withColumn("key", F.lit(1))
     assert lookup_join(rows, spark.range(3).toDF("key"), ["key"], spread_by="id").count() == 1000
+    lists, lookup = rows.withColumn("key", F.array("key")), spark.createDataFrame([([1],)], ["key"])
+    assert lookup_join(lists, lookup, ["key"], spread_by="id").count() == 1000
 
 
 @pytest.mark.usefixtures("as_if_large")
