@@ -99,11 +99,31 @@ _NAMES = [
     ],
 ]
 
+# How the full texts of some licences begin.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+}
+
 # A reservation of rights is not a licence, and gives way to any licence that comes with it.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 TEMPLATES = [
     *TEXTS.items(),
+    *TITLES.items(),
     *[(key, f"Licensed under the {name}") for key, name in _NAMES],
     *[(key, f"SPDX-License-Identifier: {key}") for key in dict(_NAMES)],
     (RESERVED, "All rights reserved"),

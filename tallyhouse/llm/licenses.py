@@ -19,6 +19,7 @@ from tallyhouse.scratch import materialize
 MIN_SIMILARITY = 0.5
 UNRECOGNIZED = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 16 << 20
+SHORTEST_OPENING = 64
 LICENSE_FILE = (
     r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 )
@@ -41,7 +42,8 @@ def scan_licenses(
     wording. The evidence is `header` for a notice anywhere in the file, `license_file` for such a
     file itself, `inherited` or `none`. `license_path` is the file in which the wording stands.
 
-    A licence file that matches no template is `NOASSERTION`, and hides those above it. Of several
+    A licence file often goes on to mention or quote other licences, so the one that it opens with
+    comes first. If it matches no template it is `NOASSERTION`, and hides those above it. Of several
     matches in a file or licence files in a directory the most similar wins, and of equally similar
     ones the first by name. A null or empty text has no notice. A file with a null repo or path is
     judged by its own text alone. Repeated rows each get a result.
@@ -73,37 +75,51 @@ def scan_licenses(
 def best_matches(
     passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """For each `file` with a `passage` whose `text` is like a template: `license`, `similarity`.
+    """For each `file` with a passage whose `text` is like a template: `license`, `similarity`.
 
-    Terms are weighted by their rarity among the templates, so a file's result does not depend on
-    the other files. A term that no template has weighs as little as one that all of them have.
+    Matching passages of a lower `rank` win. Each distinct wording is compared once. Terms are
+    weighted by their rarity among the templates, so a file's result does not depend on the other
+    files. A term that no template has weighs as little as one that all of them have.
     """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates over {MAX_TEMPLATE_CHARS} characters cannot be broadcast")
     vectors = _template_vectors(passages.sparkSession, templates)
     rarities = F.broadcast(vectors.select("term", "idf").distinct())
-    # One shuffle of the passages by file serves every step from here on.
-    terms = _term_counts(passages.repartition("file").distinct(), ["file", "passage"])
+    passages = materialize(passages.withColumn("wording", F.xxhash64("text")))
+    # One shuffle by wording serves every step up to the similarities.
+    terms = _term_counts(passages.dropDuplicates(["wording"]), ["wording"])
     terms = terms.join(rarities, "term", "left").fillna({"idf": 1.0})
     template_weights = vectors.select("term", "template", "license", F.col("weight").alias("other"))
-    similarities = (
-        _unit_weights(terms, ["file", "passage"])
+    matches = materialize(
+        _unit_weights(terms, ["wording"])
         .join(F.broadcast(template_weights), "term")
-        .groupBy("file", "passage", "template", "license")
+        .groupBy("wording", "template", "license")
         .agg(F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .groupBy("wording")
+        .agg(_strongest(F.struct("license", "similarity")).alias("best"))
+    )
+    return (
+        lookup_join(passages, matches, ["wording"], spread_by="file")
+        .groupBy("file")
+        .agg(_strongest(F.col("best"), "rank").alias("best"))
+        .select("file", "best.*")
     )
-    best = _strongest(F.struct("license", "similarity"))
-    return similarities.groupBy("file").agg(best.alias("best")).select("file", "best.*")
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """Each file's notices, and the whole text of a licence file."""
-    text, nothing = F.col("text"), F.array().cast("array<string>")
+    """A licence file's openings, doubling in length up to its whole text, then all notices."""
+
+    def openings_of(text: Column) -> Column:
+        n_doublings = F.ceil(F.log2(F.greatest(F.length(text) / SHORTEST_OPENING, F.lit(1))))
+        doublings = F.sequence(F.lit(0), n_doublings)
+        return F.transform(doublings, lambda n: F.left(text, (SHORTEST_OPENING * 2**n).cast("int")))
+
+    text = F.col("text")
+    openings = F.when(_is_license_file(), let(F.regexp_replace(text, r"\s+", " "), openings_of))
     notices = F.when(text.rlike(_CUE), F.regexp_extract_all(text, F.lit(NOTICE), 0))
-    whole = F.when(_is_license_file(), F.array(text))
-    passages = F.concat(whole.otherwise(nothing), notices.otherwise(nothing))
-    return files.select("file", F.posexplode(passages).alias("passage", "text"))
+    ranked = files.select("file", F.posexplode(F.array(openings, notices)).alias("rank", "texts"))
+    return ranked.select("file", "rank", F.explode("texts").alias("text"))
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -135,9 +151,10 @@ def _unit_weights(terms: DataFrame, key: list[str]) -> DataFrame:
     return terms.withColumn("weight", weight / norm)
 
 
-def _strongest(finding: Column) -> Column:
+def _strongest(finding: Column, *ranks: str) -> Column:
     similarity, is_reservation = finding["similarity"], finding["license"] == RESERVED
-    return F.min_by(finding, F.struct(F.isnull(similarity), is_reservation, -similarity, finding))
+    order = F.struct(F.isnull(similarity), is_reservation, *ranks, -similarity, finding)
+    return F.min_by(finding, order)
 
 
 def _inherit(files: DataFrame, license_files: DataFrame) -> DataFrame:

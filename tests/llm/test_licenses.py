@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tallyhouse.llm.license_templates import RESERVED, TEMPLATES, TEXTS
+from tallyhouse.llm.license_templates import RESERVED, TEMPLATES, TEXTS, TITLES
 from tallyhouse.llm.licenses import UNRECOGNIZED, best_matches, scan_licenses
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of
@@ -49,7 +49,7 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
 
     texts = ["Released under the MIT License.", HOLDER + TEXTS["ISC"]]
     texts.append("license of the the GNU gnu 3")
-    columns = {"file": "bigint", "passage": "int", "text": "string"}
+    columns = {"file": "bigint", "rank": "int", "text": "string"}
     passages = frame(spark, columns, [(n, 0, text) for n, text in enumerate(texts)])
     matches = best_matches(passages, TEMPLATES, 0)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(matches))
@@ -72,6 +72,16 @@ def test_notices_are_told_apart_wherever_they_stand(spark):
     assert_rows(result.select("path", "license"), [(str(n), c[1]) for n, c in enumerate(cases)])
 
 
+def test_a_licence_file_is_what_it_opens_with_and_not_what_it_quotes(spark):
+    terms = "\n\n" + "".join(f"Clause {n} applies to part p{n}.\n" for n in range(300))
+    quoted = "Licensed under the ISC License"
+    openings = [*TITLES.items(), *[(key, HOLDER + text) for key, text in TEXTS.items()]]
+    cases = [(key, f"\n{' ' * 70}{opening}{terms}{quoted}") for key, opening in openings]
+    cases += [("ISC", terms + quoted), (UNRECOGNIZED, terms), (UNRECOGNIZED, None)]
+    result = scanned(spark, [(str(n), "LICENSE", text) for n, (_, text) in enumerate(cases)])
+    assert_rows(result.select("repo", "license"), [(str(n), c[0]) for n, c in enumerate(cases)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_file_inherits_from_the_nearest_licensed_directory_of_its_own_repo(spark):
     cases = [
