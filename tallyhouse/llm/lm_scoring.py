@@ -107,9 +107,10 @@ def train_mixer(training: DataFrame, slot_bits: int = SLOT_BITS) -> ContextMixer
     """Count the contexts of all documents, and tune the mixer's starting state on a sample.
 
     The sample has at most `TUNING_ROWS` documents and `TUNING_BYTES`. Its own counts are left out
-    while tuning, or the mixer would learn to trust contexts that have merely seen the answer.
+    while tuning, or the mixer would learn to trust contexts that have merely seen the answer. So it
+    is never more than a quarter of the documents.
     """
-    drawn = draw(training.select("doc_id"), TUNING_ROWS)
+    drawn = draw(training.select("doc_id"), min(TUNING_ROWS, training.count() // 4))
     sample = fetch_texts(training, drawn, TUNING_BYTES)["text"].combine_chunks()
     alphabet, n_cells = Alphabet.by_frequency(sample), context_mixing.count_cells(slot_bits)
     counts = _context_counts(training, alphabet, n_cells)
