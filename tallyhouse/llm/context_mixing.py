@@ -10,6 +10,8 @@ lane starts from the same trained state, so a text's score does not depend on th
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -31,15 +33,19 @@ LEAD_IN = 24
 N_GATES = 8
 MAP_BINS = 8
 PRIOR_COUNT = 0.3
+# A logit is stored in one byte, as a multiple of this.
+LOGIT_STEP = 1 / 16
 MIXER_RATE = 0.01
 MAP_RATE = 0.02
 TUNING_PACES = (5, 5, 5, 3, 3, 2, 1)
 
 # This byte never occurs in UTF-8, and ends every text.
 _END = 0xFF
-# A flag on the last symbol of a blank, and the filler of a code that is shorter than its row.
-_ENDS_WORD, _UNUSED = 0x10, 0xFF
+# Flags on the last symbol of a blank and of an end, and the filler of a short code.
+_ENDS_WORD, _ENDS_TEXT, _UNUSED = 0x10, 0x20, 0xFF
 _BITS = (np.arange(N_SYMBOLS)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.float32)
+# The root is node 1, and the children of node n are 2n and 2n + 1.
+_NODES = np.arange(N_SYMBOLS, 2 * N_SYMBOLS)[:, None] >> np.arange(4, 0, -1)
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _CERTAINTY = 0.9999
 
@@ -65,20 +71,20 @@ class Alphabet(NamedTuple):
         codes[common[:30]] = _UNUSED
         codes[common[:14], 0] = np.arange(14)
         codes[common[14:30], 0], codes[common[14:30], 1] = 14, np.arange(16)
-        codes[BLANK, np.count_nonzero(codes[BLANK] != _UNUSED) - 1] |= _ENDS_WORD
+        for byte, flag in [(BLANK, _ENDS_WORD), (_END, _ENDS_TEXT)]:
+            codes[byte, np.count_nonzero(codes[byte] != _UNUSED) - 1] |= flag
         return cls(codes)
 
     def lanes(self, words: Words) -> Lanes:
         """Code each text as its words, each followed by one blank, and an end."""
         in_word = words.data != BLANK
         data = words.data[1:][in_word[1:] | in_word[:-1]]
-        sizes = coded_bytes(words)
-        data = np.insert(data, np.cumsum(sizes - 1), _END)
-        coded = self.codes.view(np.uint32).ravel()[data].view(np.uint8)
-        widths = (self.codes != _UNUSED).sum(1, dtype=np.uint8)
-        n_symbols = np.add.reduceat(widths[data], offsets_of(sizes)[:-1], dtype=np.int64)
+        data = np.insert(data, np.cumsum(coded_bytes(words) - 1), _END)
+        padded = self.codes.view(np.uint32).ravel()[data].tobytes()
+        coded = np.frombuffer(padded.translate(None, bytes([_UNUSED])), np.uint8)
+        n_symbols = np.diff(np.flatnonzero(coded >= _ENDS_TEXT), prepend=-1)
         first = offsets_of(n_symbols)[:-1]
-        stream = np.insert(coded[coded != _UNUSED], np.repeat(first, LEAD_IN), _ENDS_WORD)
+        stream = np.insert(coded & _ENDS_TEXT - 1, np.repeat(first, LEAD_IN), _ENDS_WORD)
         texts, step = enumerate_runs(-(-n_symbols // LANE_SYMBOLS))
         lengths = np.minimum(n_symbols[texts] - step * LANE_SYMBOLS, LANE_SYMBOLS)
         order = np.argsort(-lengths, kind="stable")
@@ -87,17 +93,20 @@ class Alphabet(NamedTuple):
         return Lanes(windows[starts[order]].T.copy(), lengths[order], texts[order])
 
 
-class ContextMixer(NamedTuple):
+@dataclass
+class ContextMixer:
     """The trained model.
 
-    `logits` has, for each context slot and symbol, what the slot predicts at the four decisions on
-    the way to that symbol. `weights` and `corrections` are the state that every lane starts from.
+    `logits` has, for each context slot, what the slot predicts at each node of the tree of
+    decisions. `weights` and `corrections` are the state that every lane starts from.
     """
 
     alphabet: Alphabet
     logits: np.ndarray
-    weights: np.ndarray = np.full((N_CONTEXTS, N_GATES, 4), 1 / N_CONTEXTS, np.float32)
-    corrections: np.ndarray = np.zeros((4, MAP_BINS), np.float32)
+    weights: np.ndarray = field(
+        default_factory=lambda: np.full((N_GATES, N_CONTEXTS, 4), 1 / N_CONTEXTS, np.float32)
+    )
+    corrections: np.ndarray = field(default_factory=lambda: np.zeros((4, MAP_BINS), np.float32))
 
     def bits(self, words: Words) -> np.ndarray:
         """The number of bits that each text costs."""
@@ -106,12 +115,17 @@ class ContextMixer(NamedTuple):
 
     def learn_start(self, lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
         """Better `weights` and `corrections`, from lanes that the logits were not counted on."""
-        model = self
+        model = ContextMixer(self.alphabet, self.logits, self.weights, self.corrections)
         for pace in TUNING_PACES:
             _, weights, corrections = model._read(lanes, pace)
-            model = model._replace(weights=weights.mean(1), corrections=corrections.mean(0))
+            model.weights, model.corrections = weights.mean(0), corrections.mean(0)
         return model.weights, model.corrections
 
+    @cached_property
+    def _paths(self) -> np.ndarray:
+        """For each slot and symbol, the four logits on the way to that symbol, as one value."""
+        return self.logits.reshape(-1, N_SYMBOLS).take(_NODES, axis=1).view(np.int32).ravel()
+
     def _read(self, lanes: Lanes, pace: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each lane's cost in bits, and its weights and corrections at its end.
 
@@ -119,19 +133,20 @@ class ContextMixer(NamedTuple):
         once is the same as taking them in turn.
         """
         n_lanes = len(lanes.lengths)
-        weights = np.tile(self.weights[:, None], (1, n_lanes, 1, 1))
+        weights = np.tile(self.weights, (n_lanes, 1, 1, 1))
         corrections = np.tile(self.corrections, (n_lanes, 1, 1))
         # Four weights are fetched and stored as one value, which is much faster.
         weight_sets, bins = weights.view(np.complex128).ravel(), corrections.ravel()
-        first_set = N_GATES * np.arange(N_CONTEXTS * n_lanes).reshape(N_CONTEXTS, n_lanes)
+        first_set = N_GATES * N_CONTEXTS * np.arange(n_lanes) + np.arange(N_CONTEXTS)[:, None]
         first_bin = MAP_BINS * np.arange(4 * n_lanes).reshape(n_lanes, 4)
         costs = np.zeros(n_lanes)
         for symbols, cells, gates in _contexts(lanes, len(self.logits)):
             n = len(symbols)
-            bits, inputs = _BITS.take(symbols, axis=0), self.logits.take(cells, axis=0)
-            chosen_sets = first_set[:, :n] + gates
+            bits = _BITS.take(symbols, axis=0)
+            inputs = self._paths.take(cells)[..., None].view(np.int8).astype(np.float32)
+            chosen_sets = first_set[:, :n] + N_CONTEXTS * gates.astype(np.int64)
             mixing = weight_sets.take(chosen_sets).view(np.float32).reshape(inputs.shape)
-            mixed = 0.5 + 0.5 * _CERTAINTY * np.tanh(0.5 * (mixing * inputs).sum(0))
+            mixed = 0.5 + 0.5 * _CERTAINTY * np.tanh(LOGIT_STEP / 2 * (mixing * inputs).sum(0))
             chosen_bins = first_bin[:n] + (mixed * MAP_BINS).astype(np.int64)
             correction = bins.take(chosen_bins)
             miss = bits - mixed - correction * mixed * (1 - mixed)
@@ -139,7 +154,7 @@ class ContextMixer(NamedTuple):
             chance = 1 - np.abs(miss)
             costs[:n] -= np.log2(chance[:, 0] * chance[:, 1] * chance[:, 2] * chance[:, 3])
             bins[chosen_bins] = np.clip(correction + pace * MAP_RATE * miss, -0.9, 0.9)
-            inputs *= pace * MIXER_RATE * (bits - mixed)
+            inputs *= pace * MIXER_RATE * LOGIT_STEP * (bits - mixed)
             mixing += inputs
             weight_sets[chosen_sets] = mixing.view(np.complex128)[..., 0]
         return costs, weights, corrections
@@ -158,19 +173,20 @@ def count_cells(slot_bits: int) -> int:
 def add_counts(counts: np.ndarray, lanes: Lanes, amount: int = 1) -> None:
     """Count each symbol in the slot of each of its contexts."""
     for _, cells, _ in _contexts(lanes, len(counts)):
-        np.add.at(counts, cells.ravel(), amount)
+        np.add.at(counts, cells.ravel(), counts.dtype.type(amount))
 
 
 def to_logits(counts: np.ndarray) -> np.ndarray:
     """The `logits` of a model with these counts."""
-    logits = np.empty((len(counts), 4), np.float32)
-    for context, own in zip(np.split(counts, N_CONTEXTS), np.split(logits, N_CONTEXTS)):
-        for depth in reversed(range(4)):
-            zeros, ones = context[0::2], context[1::2]
-            odds = (ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)
-            own.reshape(len(odds), -1, 4)[:, :, depth] = np.log(odds)[:, None]
+    slots = counts.reshape(N_CONTEXTS, -1, N_SYMBOLS)
+    logits = np.zeros(slots.shape, np.int8)
+    for context, own in zip(slots, logits):
+        for first_node in (8, 4, 2, 1):
+            zeros, ones = context[:, 0::2], context[:, 1::2]
+            steps = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)) / LOGIT_STEP
+            own[:, first_node : 2 * first_node] = steps.round().clip(-127, 127)
             context = zeros + ones
-    return logits
+    return logits.ravel()
 
 
 def _contexts(lanes: Lanes, n_cells: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -27,6 +27,7 @@ from tallyhouse.scratch import Scratch, materialize
 
 SLOT_BITS = 17
 CELLS_PER_BLOCK = 1 << 13
+MAX_HELD_COUNT = 1 << 30
 FREQUENT_WORDS = 1 << 18
 TUNING_ROWS = 400
 TUNING_BYTES = 256 << 10
@@ -53,7 +54,7 @@ def score_documents(
     - `base_score`, the log10 probability of the tokens by their counts plus one;
     - `score`, the log10 probability of the text by context mixing, and its `bits_per_byte`.
 
-    Each context has 2 ** `slot_bits` slots of 256 bytes. Words are told apart by 64-bit hashes.
+    Each context has 2 ** `slot_bits` slots of 16 bytes. Words are told apart by 64-bit hashes.
     A null or empty text is only its end. Without training documents no token is known and every
     bit starts out as likely as not. Rows with null or repeated ids each count and get a score.
     """
@@ -139,12 +140,20 @@ def _context_counts(training: DataFrame, alphabet: Alphabet, n_cells: int) -> np
 
 
 def _count_contexts(alphabet: Alphabet, n_cells: int, chunks: Batches) -> Batches:
-    counts = np.zeros(n_cells, np.int64)
+    # Narrow counts stay in the processor's cache. They are handed on before they could overflow.
+    counts = np.zeros(n_cells, np.uint32)
     for chunk in chunks:
         context_mixing.add_counts(counts, alphabet.lanes(blank_separated(chunk["text"])))
-    for block, start in enumerate(range(0, n_cells, CELLS_PER_BLOCK)):
+        if counts.max() >= MAX_HELD_COUNT:
+            yield from _filled_blocks(counts)
+            counts[:] = 0
+    yield from _filled_blocks(counts)
+
+
+def _filled_blocks(counts: np.ndarray) -> Batches:
+    for block, start in enumerate(range(0, len(counts), CELLS_PER_BLOCK)):
         if (own := counts[start : start + CELLS_PER_BLOCK]).any():
-            yield _sparse_block(block, own)
+            yield _sparse_block(block, own.astype(np.int64))
 
 
 def _sum_block(
@@ -158,7 +167,7 @@ def _sum_block(
 
 
 def _sparse_block(block: int, counts: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(counts).astype(np.int16)
+    places = np.flatnonzero(counts > 0).astype(np.int16)
     lists = [to_lists(values, [len(places)]) for values in (places, counts[places])]
     return pa.record_batch([[block], *lists], names=["block", "places", "counts"])
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import context_mixing, queries
+from tallyhouse.llm import context_mixing, lm_scoring, queries
 from tallyhouse.llm.lm_scoring import score_documents, train_mixer
 from tallyhouse.llm.support.words import blank_separated
 from tests.compare import assert_rows
@@ -49,6 +49,17 @@ def test_counts_summed_across_tasks_equal_those_of_one_pass(mixer):
     assert np.array_equal(context_mixing.to_logits(counts), mixer.logits)
 
 
+def test_counts_that_are_handed_on_early_still_add_up(mixer, monkeypatch):
+    def total() -> int:
+        chunks = [pa.record_batch({"text": [text]}) for text in TRAINING[:5]]
+        blocks = lm_scoring._count_contexts(mixer.alphabet, 1 << 12, iter(chunks))
+        return sum(block["counts"].flatten().to_numpy().sum() for block in blocks)
+
+    at_the_end = total()
+    monkeypatch.setattr(lm_scoring, "MAX_HELD_COUNT", 2)
+    assert total() == at_the_end
+
+
 def test_the_chances_of_all_next_symbols_add_up_to_one(mixer):
     lane = mixer.alphabet.lanes(blank_separated(pa.array([TRAINING[0][:80]])))
     symbols = np.repeat(lane.symbols, 17, axis=1)
