@@ -70,17 +70,19 @@ def test_sessions_that_all_overlap_are_counted_without_listing_their_billions_of
 def test_a_lookup_is_broadcast_only_while_small_and_salted_only_if_hot(spark, small_data, how):
     data = Dataset(spark, small_data)
     some_pages = data.pages.where("name < 'p'").select(F.col("id").alias("page_id"), "name")
+    hot_page = F.when(F.col("id") % 3 == 0, some_pages.first().page_id)
+    events = data.events.withColumn("page_id", F.coalesce(hot_page, "page_id"))
 
     def joined(limit: str, hot_rows: str) -> DataFrame:
         with settings(spark, {BROADCAST_BYTES_SETTING: limit, HOT_ROWS_SETTING: hot_rows}):
-            return lookup_join(data.events, some_pages, ["page_id"], how, spread_by="id")
+            return lookup_join(events, some_pages, ["page_id"], how, spread_by="id")
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         small, even, hot = joined("1000000", "0"), joined("100", "100000"), joined("100", "0")
         assert "BroadcastHashJoin" in plan_of(small)
         assert "Broadcast" not in plan_of(even) and "_salt" not in plan_of(even)
         assert "Broadcast" not in plan_of(hot) and "_salt" in plan_of(hot)
-        plain = rows_of(data.events.join(some_pages, "page_id", how))
+        plain = rows_of(events.join(some_pages, "page_id", how))
         assert rows_of(small) == rows_of(even) == rows_of(hot) == plain
 
 
@@ -166,3 +168,10 @@ def test_sweeps_read_their_tables_twice_at_most(spark, medium_data, name, table)
         QUERIES[name](spark, medium_data).write.format("noop").mode("append").save()
     inputs = data.sessions, data.read(table), data.pages
     assert moved["read"] <= 2 * sum(rows.count() for rows in inputs)
+
+
+def test_an_upsert_reads_the_stored_table_once(spark, medium_data):
+    data = Dataset(spark, medium_data)
+    with records_moved(spark) as moved:
+        QUERIES["upsert_events"](spark, medium_data).write.format("noop").mode("append").save()
+    assert moved["read"] < 1.5 * data.events.count()
