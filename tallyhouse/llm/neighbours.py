@@ -8,11 +8,12 @@ The hashes work on distances. One more coordinate gives all vectors the same nor
 nearest vector is the one with the largest inner product (Bachrach et al., 2014).
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.stable_hashing import HashTables, cheapest_tables
@@ -26,7 +27,10 @@ N_TABLES = 8
 TARGET_RECALL = 0.96
 TUNING_QUERIES = 100
 TUNING_ROWS = 2000
-BLOCK_VECTORS = 1024
+# One side of a tile holds vectors with about this many components in all.
+BLOCK_COMPONENTS = 1 << 18
+BLOCKS_MERGED_AT_ONCE = 64
+QUERIES_SCORED_AT_ONCE = 16
 VECTORS_HASHED_AT_ONCE = 256
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 
@@ -100,16 +104,16 @@ class _Search:
 
     def run(self, queries: DataFrame, tables: HashTables) -> DataFrame:
         """The best of the candidates that these tables give each query."""
-        norm = self._norm
+        norm, block_rows = self._norm, math.ceil(BLOCK_COMPONENTS / self._size)
         visits = self._in_buckets(queries, lambda rows: tables.probes(_query_points(rows)))
         index = self._in_buckets(self._vectors, lambda rows: tables.buckets(_points(rows, norm)))
         shortlists = map_tiles(
-            tiles(visits, index, F.lit(1 / BLOCK_VECTORS), self._scratch),
+            tiles(visits, index, F.lit(1 / block_rows), self._scratch),
             partial(_shortlists, self._k),
             "query_id bigint, best array<struct<minus_score:double,vec_id:bigint>>",
             keep=["right_block"],
         )
-        return _merge(shortlists, self._k)
+        return _merge(shortlists, self._k, math.ceil(self._n_rows / block_rows))
 
     def _in_buckets(self, rows: DataFrame, buckets_of) -> DataFrame:
         def over_batch(vectors: pa.Array) -> pa.Array:
@@ -152,37 +156,53 @@ def _query_points(vectors: np.ndarray) -> np.ndarray:
 
 def _shortlists(k: int, queries: pa.StructArray, candidates: pa.StructArray) -> pa.RecordBatch:
     """The `k` best candidates of a tile for each of its queries."""
-    candidates = candidates.sort(by="id")
-    ids = candidates.field("id").to_numpy()
-    vectors = [to_matrix(side.field("vector")).astype(np.float64) for side in (queries, candidates)]
-    # Unlike a matrix product, this rounds a pair's score alike wherever the pair lies in a tile.
-    scores = np.einsum("qd,cd->qc", *vectors)
-    is_other = queries.field("id").to_numpy()[:, None] != ids
-    scores[~is_other] = -np.inf
-    last = max(0, len(ids) - k)
-    bar = np.partition(scores, last, axis=1)[:, last, None]
+    sides = queries, candidates.sort(by="id")
+    query_ids, ids = (side.field("id").to_numpy() for side in sides)
+    asked, vectors = (to_matrix(side.field("vector")).astype(np.float64) for side in sides)
+    rounding = 1e-9 * np.linalg.norm(asked, axis=1, keepdims=True) * np.abs(vectors).max()
+    lists = []
+    for start in range(0, len(asked), QUERIES_SCORED_AT_ONCE):
+        part = slice(start, start + QUERIES_SCORED_AT_ONCE)
+        # A matrix product is fast, but rounds a pair's score by where the pair lies in it. So it
+        # only rules candidates out, and leaves room for the query's own row.
+        rough = asked[part] @ vectors.T
+        close = (rough >= _kth_largest(rough, k + 1) - rounding[part]).any(0)
+        scores = np.einsum("qd,cd->qc", asked[part], vectors[close])
+        lists.append(_best(k, scores, query_ids[part], ids[close]))
+    return pa.record_batch({"query_id": query_ids, "best": pa.concat_arrays(lists)})
+
+
+def _best(k: int, scores: np.ndarray, query_ids: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    """For each query, the `k` highest scores with other ids. The ids ascend, and the first wins."""
+    is_other = query_ids[:, None] != ids
+    scores = np.where(is_other, scores, -np.inf)
+    bar = _kth_largest(scores, k)
     above, level = scores > bar, scores == bar
     n_free = k - above.sum(1, keepdims=True)
     chosen = (above | (level & (level.cumsum(1, np.int32) <= n_free))) & is_other
     best = struct(minus_score=-scores[chosen], vec_id=ids[chosen.nonzero()[1]])
-    return pa.record_batch({"query_id": queries.field("id"), "best": to_lists(best, chosen.sum(1))})
+    return to_lists(best, chosen.sum(1))
 
 
-def _merge(shortlists: DataFrame, k: int) -> DataFrame:
-    """Merge in two steps, so that a group holds a list per probe however many blocks there are."""
+def _kth_largest(scores: np.ndarray, k: int) -> np.ndarray:
+    place = max(0, scores.shape[1] - k)
+    return np.partition(scores, place, axis=1)[:, place, None]
+
+
+def _merge(shortlists: DataFrame, k: int, n_blocks: int) -> DataFrame:
+    """Merge each query's lists in a tree, so that a group is bounded however large a bucket is."""
 
     def is_new(entry: Column, place: Column) -> Column:
         return ~entry.eqNullSafe(F.get("best", place - 1))
 
-    per_block = (
-        shortlists.groupBy("query_id", "right_block")
+    n_groups = math.ceil(n_blocks / BLOCKS_MERGED_AT_ONCE)
+    merged = (
+        shortlists.groupBy("query_id", (F.col("right_block") % n_groups).alias("right_block"))
         .agg(F.sort_array(F.flatten(F.collect_list("best"))).alias("best"))
-        .select("query_id", F.inline(F.slice(F.filter("best", is_new), 1, k)))
+        .withColumn("best", F.slice(F.filter("best", is_new), 1, k))
     )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        per_block.groupBy("query_id", "vec_id")
-        .agg((-F.min("minus_score")).alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+    if n_groups > 1:
+        return _merge(merged, k, n_groups)
+    return merged.select("query_id", F.posexplode("best").alias("place", "found")).selectExpr(
+        "query_id", "place + 1 AS rank", "found.vec_id", "-found.minus_score AS score"
     )

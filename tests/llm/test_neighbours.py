@@ -55,13 +55,15 @@ def test_tuned_tables_visit_a_small_part_of_clustered_vectors():
     clusters = unit(random.normal(size=(300, 1, 32)) + 0.3 * random.normal(size=(300, 11, 32)))
     points = clusters.reshape(-1, 32)
     tables = cheapest_tables(clusters[:30, 0], list(clusters[:30, 1:]), points, 10**6, 8, 0.96)
-    met = np.array([np.isin(tables.buckets(points), row).any(1) for row in tables.probes(clusters[30:80, 0])])
+    probes = tables.probes(clusters[30:80, 0])
+    met = np.array([np.isin(tables.buckets(points), row).any(1) for row in probes])
     assert met.mean() < 0.03
     assert np.mean([row.reshape(300, 11)[30 + n] for n, row in enumerate(met)]) > 0.9
 
 
 def test_unequal_norms_and_a_third_of_the_rows_in_one_point(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 64)
+    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 64 * 16)
+    monkeypatch.setattr(neighbours, "BLOCKS_MERGED_AT_ONCE", 5)
     monkeypatch.setattr(neighbours, "TUNING_QUERIES", 40)
     random = np.random.default_rng(3)
     matrix = (random.normal(size=(1500, 16)) * random.uniform(0.2, 3, (1500, 1))).astype(np.float32)
@@ -72,7 +74,7 @@ def test_unequal_norms_and_a_third_of_the_rows_in_one_point(spark, monkeypatch):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(0, [1, 0]), (1, [-3, 0]), (2, [0, 2]), (3, [2]), (4, [2, 5]), (4, [2, 5]), (4, [1, 1])]
+    usable = [(0, [1, 0]), (1, [-3, 0]), (2, [0, 2]), (3, [2]), *[(4, [2, 5])] * 2, (4, [1, 1])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     table = vectors(spark, [*usable, *enumerate(odd, start=10), (None, [9, 9])])
     found = neighbours.nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 10"))
