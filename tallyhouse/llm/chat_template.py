@@ -36,20 +36,20 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     text. A null role or text counts as empty, no turns give only the beginning, and null turns
     give nulls. Other columns and repeated rows are passed through.
     """
-    written = F.transform("turns", _written)
 
-    def text_of(turns: Column) -> Column:
-        return F.concat(F.lit(BEGIN), F.array_join(F.transform(turns, _whole), ""))
+    def both(written: Column) -> Column:
+        text = F.concat(F.lit(BEGIN), F.array_join(F.transform(written, _whole), ""))
+        return F.struct(text.alias("formatted"), _loss_spans(written).alias("loss_spans"))
 
-    return conversations.withColumns(
-        {"formatted": text_of(written), "loss_spans": let(written, _loss_spans)}
-    )
+    results = F.array(let(F.transform("turns", _written), both))
+    return conversations.drop("formatted", "loss_spans").select("*", F.inline(results))
 
 
 def read_turns(formatted: Column) -> Column:
     """The turns that a formatted text was made from."""
     opener = f"{_any_of(_OPENERS)}|{re.escape(ROLE)}.*?{re.escape(ROLE_END)}"
-    pattern = F.lit(f"(?s)({opener})(.*?)(?:{_any_of([*_CLOSERS, TURN_END])})")
+    closer = _any_of([*_CLOSERS, TURN_END])
+    pattern = F.lit(rf"(?s)({opener})((?:[^<\[]++|(?!{closer}).)*+)(?:{closer})")
 
     def turn(opening: Column, text: Column) -> Column:
         marked = [F.when(opening == marker, role) for role, (marker, _) in MARKERS.items()]
