@@ -7,7 +7,8 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import Scratch, materialize
 
 NODE = ["graph", "node"]
-STEPS_PER_WRITE = 5
+STEPS_PER_WRITE = 8
+LINKS_PER_SALT = 10_000
 
 
 def visit_shares(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
@@ -26,7 +27,8 @@ def visit_shares(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-
         raise ValueError("the damping must be at least 0 and below 1")
     with Scratch(links.sparkSession) as scratch:
         chances = scratch.materialize(_chances(scratch.materialize(links), damping))
-        state = chances.where("own").selectExpr(*NODE, "1D AS visits", f"{1 - damping}D AS jump")
+        start = "1D AS visits", f"{1 - damping}D AS jump"
+        state = chances.dropna(subset="n_salts").selectExpr(*NODE, "n_salts", *start)
         while True:
             for _ in range(STEPS_PER_WRITE):
                 state = _step(state, chances)
@@ -42,31 +44,44 @@ def visit_shares(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-
             if graphs.where(F.col("spread") > tolerance * F.col("best_jump")).isEmpty():
                 return materialize(state.selectExpr(*NODE, "previous / total AS score"))
             refitted = "visits - jump + best_jump AS visits", "best_jump AS jump"
-            state = state.selectExpr(*NODE, *refitted)
+            state = state.selectExpr(*NODE, "n_salts", *refitted)
 
 
 def _chances(links: DataFrame, damping: float) -> DataFrame:
-    """The `chance` of each move from a `node` to a `target`, and each node's `own` row."""
+    """The `chance` of each move from a `node` to a `target`, a busy node's dealt by a `salt`.
+
+    Each node also has its own row, which leads to itself and alone has the node's `n_salts`.
+    """
     moves = links.where(F.col("source").isNotNull()).withColumnRenamed("source", "node")
-    weights_out = moves.groupBy(NODE).agg(F.sum("weight").alias("weight_out"))
-    chance = damping * F.col("weight") / F.col("weight_out")
-    nodes = links.select("graph", "target").distinct()
+    totals = moves.groupBy(NODE).agg(
+        F.sum("weight").alias("weight_out"), F.ceil(F.count("*") / LINKS_PER_SALT).alias("n_salts")
+    )
+    chance = (damping * F.col("weight") / F.col("weight_out")).alias("chance")
+    salt = F.pmod(F.xxhash64("target"), "n_salts").alias("salt")
+    own_rows = (
+        links.selectExpr("graph", "target AS node")
+        .distinct()
+        .join(totals, NODE, "left")
+        .fillna({"n_salts": 1})
+        .selectExpr(*NODE, "node AS target", "0D AS chance", "0L AS salt", "n_salts")
+    )
     return (
-        lookup_join(moves, weights_out, NODE, spread_by="target")
-        .select(*NODE, "target", chance.alias("chance"), F.lit(False).alias("own"))
-        .union(nodes.selectExpr("graph", "target", "target", "0D", "true"))
+        lookup_join(moves, totals, NODE, spread_by="target")
+        .select(*NODE, "target", chance, salt)
+        .unionByName(own_rows, allowMissingColumns=True)
     )
 
 
 def _step(state: DataFrame, chances: DataFrame) -> DataFrame:
     """One step. A node's own row carries its state along, so the plan uses the state only once."""
-    state = state.select(*NODE, "visits", "jump")
+    salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
     return (
-        lookup_join(chances, state, NODE, spread_by="target")
+        chances.join(state.select(*NODE, "visits", "jump", salts), [*NODE, "salt"])
         .groupBy("graph", F.col("target").alias("node"))
         .agg(
             (F.max("jump") + F.sum(F.col("chance") * F.col("visits"))).alias("visits"),
             F.max("jump").alias("jump"),
-            F.max(F.when(F.col("own"), F.col("visits"))).alias("previous"),
+            F.max("n_salts").alias("n_salts"),
+            F.max(F.when(F.isnotnull("n_salts"), F.col("visits"))).alias("previous"),
         )
     )

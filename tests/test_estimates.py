@@ -99,7 +99,8 @@ def test_page_rank_is_the_long_run_share_of_visits(spark, data_dir):
     assert found == pytest.approx(exact, rel=1e-5)
 
 
-def test_the_walk_handles_cycles_dead_ends_and_lone_nodes(spark):
+def test_the_walk_handles_cycles_dead_ends_lone_nodes_and_salted_ones(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.random_walk.LINKS_PER_SALT", 1)
     far = 2**62 + 1
     moves = [(1, 2, 1), (1, far, 30), (2, 1, 1), (2, far, 30)]
     rows = [("g", *move) for move in moves] + [("g", None, 9, 5), ("other", None, 1, 1)]
