@@ -17,7 +17,6 @@ from tallyhouse.jobs.warehouse import (
     ENTITY_TABLES,
     EVENTS,
     PAGES,
-    SESSIONS,
     last_changes,
     not_superseded,
     overwrite_rows,
