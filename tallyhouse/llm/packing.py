@@ -5,8 +5,9 @@ lengths, which has at most `capacity` rows. Each piece then finds its place from
 the pieces of its length. The result is one packing of the whole corpus, not one per partition.
 """
 
+import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -27,7 +28,7 @@ END_ID = 0
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 TOKENIZED_BYTES_AT_ONCE = 4 << 20
-SALTS_PER_PARTITION = 2
+SALTS_PER_PARTITION = 128
 _SLOT_COLUMNS = ["length", "_from", "_until", "_copies", "_first_sequence", "_first_offset"]
 
 
@@ -60,11 +61,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     of equal length are broken by a hash of their ids. No pieces give no sequences.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    patterns = pack_histogram(dict(pieces.groupBy("length").count().collect()), capacity)
+    counts = dict(pieces.groupBy("length").count().collect())
+    patterns = pack_histogram(counts, capacity)
     # The patterns, and with them their slots, are bounded by the capacity.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(patterns)))
     return (
-        _ranked_within_length(pieces)
+        _ranked_within_length(pieces, counts)
         .join(slots, "length")
         .where("_rank >= _from AND _rank < _until")
         .select(
@@ -113,17 +115,20 @@ def _pieces(definition: Broadcast, capacity: int, end_id: int, chunks: Batches)
         )
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
+def _ranked_within_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Each `_piece` with its `length` and its `_rank` from 0 among the pieces of that length.
 
-    One length may hold most pieces, so they are numbered within salted groups, and each group
-    continues from the counts of the groups before it.
+    One length may hold most pieces, so each is dealt into as many salted groups as its share asks
+    for. Pieces are numbered within their group, which continues from the groups before it.
     """
     n_partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_group = max(1, sum(counts.values()) / (SALTS_PER_PARTITION * n_partitions))
+    by_length = [math.ceil(counts.get(n, 0) / per_group) for n in range(max(counts, default=0) + 1)]
+    n_salts = F.from_json(F.lit(str(by_length)), "array<int>")[F.col("length")]
     order = F.xxhash64("doc_id", "piece")
     salted = pieces.select(
         "length",
-        F.pmod(order, F.lit(SALTS_PER_PARTITION * n_partitions)).alias("salt"),
+        F.pmod(order, n_salts).alias("salt"),
         order.alias("order"),
         F.struct("*").alias("_piece"),
     )
