@@ -170,22 +170,26 @@ def count_cells(slot_bits: int) -> int:
     return N_CONTEXTS * N_SYMBOLS << slot_bits
 
 
-def add_counts(counts: np.ndarray, lanes: Lanes, amount: int = 1) -> None:
+def add_counts(counts: np.ndarray, lanes: Lanes) -> None:
     """Count each symbol in the slot of each of its contexts."""
     for _, cells, _ in _contexts(lanes, len(counts)):
-        np.add.at(counts, cells.ravel(), counts.dtype.type(amount))
+        np.add.at(counts, cells.ravel(), counts.dtype.type(1))
+
+
+def counted_cells(lanes: Lanes, n_cells: int) -> np.ndarray:
+    """The cells that `add_counts` raises, in order and each as often as it does."""
+    return np.sort(np.concatenate([cells.ravel() for _, cells, _ in _contexts(lanes, n_cells)]))
 
 
 def to_logits(counts: np.ndarray) -> np.ndarray:
-    """The `logits` of a model with these counts."""
-    slots = counts.reshape(N_CONTEXTS, -1, N_SYMBOLS)
-    logits = np.zeros(slots.shape, np.int8)
-    for context, own in zip(slots, logits):
-        for first_node in (8, 4, 2, 1):
-            zeros, ones = context[:, 0::2], context[:, 1::2]
-            steps = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)) / LOGIT_STEP
-            own[:, first_node : 2 * first_node] = steps.round().clip(-127, 127)
-            context = zeros + ones
+    """The `logits` of the slots that have these counts."""
+    branches = counts.reshape(-1, N_SYMBOLS)
+    logits = np.zeros(branches.shape, np.int8)
+    for first_node in (8, 4, 2, 1):
+        zeros, ones = branches[:, 0::2], branches[:, 1::2]
+        steps = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)) / LOGIT_STEP
+        logits[:, first_node : 2 * first_node] = steps.round().clip(-127, 127)
+        branches = zeros + ones
     return logits.ravel()
 
 

@@ -7,7 +7,7 @@ the hot words out of the join.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -33,6 +33,8 @@ TUNING_ROWS = 400
 TUNING_BYTES = 256 << 10
 # Larger chunks give the model more lanes to advance at once.
 CHUNK_BYTES = 3 << 20
+# A bit for each cell of a block, and the 32-bit counts of the cells whose bit is set.
+COUNTS_SCHEMA = "block bigint, filled binary, counts binary"
 SCORED_SCHEMA = (
     "doc_id bigint, bits double, n_bytes bigint, n_words bigint, n_frequent bigint, "
     "frequent_log double, rare array<struct<word:bigint,n:bigint>>"
@@ -114,29 +116,28 @@ def train_mixer(training: DataFrame, slot_bits: int = SLOT_BITS) -> ContextMixer
     drawn = draw(training.select("doc_id"), min(TUNING_ROWS, training.count() // 4))
     sample = fetch_texts(training, drawn, TUNING_BYTES)["text"].combine_chunks()
     alphabet, n_cells = Alphabet.by_frequency(sample), context_mixing.count_cells(slot_bits)
-    counts = _context_counts(training, alphabet, n_cells)
-    start = ()
-    if len(sample):
-        lanes = alphabet.lanes(blank_separated(sample))
-        context_mixing.add_counts(counts, lanes, -1)
-        start = ContextMixer(alphabet, context_mixing.to_logits(counts)).learn_start(lanes)
-        context_mixing.add_counts(counts, lanes)
-    return ContextMixer(alphabet, context_mixing.to_logits(counts), *start)
-
-
-def _context_counts(training: DataFrame, alphabet: Alphabet, n_cells: int) -> np.ndarray:
-    schema = "block bigint, places array<smallint>, counts array<bigint>"
+    lanes = alphabet.lanes(blank_separated(sample)) if len(sample) else None
+    left_out = context_mixing.counted_cells(lanes, n_cells) if lanes else np.empty(0, np.uint32)
+    logits, without_sample = _learn_logits(training, alphabet, n_cells, left_out)
+    start = ContextMixer(alphabet, without_sample).learn_start(lanes) if lanes else ()
+    return ContextMixer(alphabet, logits, *start)
+
+
+def _learn_logits(
+    training: DataFrame, alphabet: Alphabet, n_cells: int, left_out: np.ndarray
+) -> np.ndarray:
+    """Two rows of logits: from all counts, and from those without the `left_out` cells."""
     count = partial(_count_contexts, alphabet, n_cells)
+    to_logits = partial(_block_logits, training.sparkSession.sparkContext.broadcast(left_out))
     blocks = (
-        map_text_chunks(training.select("text"), count, schema, CHUNK_BYTES)
-        .groupBy("block")
-        .applyInArrow(_sum_block, schema)
-        .toArrow()
+        map_text_chunks(training.select("text"), count, COUNTS_SCHEMA, CHUNK_BYTES)
+        .repartition("block")
+        .mapInArrow(to_logits, "block bigint, logits binary")
     )
-    totals = np.zeros((math.ceil(n_cells / CELLS_PER_BLOCK), CELLS_PER_BLOCK), np.int64)
-    for block, places, counts in zip(*blocks.columns):
-        totals[block.as_py(), places.values] = counts.values
-    return totals.ravel()[:n_cells]
+    logits = np.zeros((2, math.ceil(n_cells / CELLS_PER_BLOCK), CELLS_PER_BLOCK), np.int8)
+    for block, both in blocks.collect():
+        logits[:, block] = np.frombuffer(both, np.int8).reshape(2, -1)
+    return logits.reshape(2, -1)[:, :n_cells]
 
 
 def _count_contexts(alphabet: Alphabet, n_cells: int, chunks: Batches) -> Batches:
@@ -152,24 +153,25 @@ def _count_contexts(alphabet: Alphabet, n_cells: int, chunks: Batches) -> Batche
 
 def _filled_blocks(counts: np.ndarray) -> Batches:
     for block, start in enumerate(range(0, len(counts), CELLS_PER_BLOCK)):
-        if (own := counts[start : start + CELLS_PER_BLOCK]).any():
-            yield _sparse_block(block, own.astype(np.int64))
+        own = counts[start : start + CELLS_PER_BLOCK]
+        if (filled := own > 0).any():
+            columns = [[block], [np.packbits(filled).tobytes()], [own[filled].tobytes()]]
+            yield pa.record_batch(columns, names=["block", "filled", "counts"])
 
 
-def _sum_block(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add up what the tasks counted in a block, one batch at a time."""
-    totals = np.zeros(CELLS_PER_BLOCK, np.int64)
+def _block_logits(left_out: Broadcast, batches: Batches) -> Batches:
+    """Add up what the tasks counted in each block, a row at a time, and turn that into logits."""
+    totals = defaultdict(partial(np.zeros, CELLS_PER_BLOCK, np.int64))
     for batch in batches:
-        np.add.at(totals, batch["places"].flatten(), batch["counts"].flatten().to_numpy())
-    yield _sparse_block(key[0].as_py(), totals)
-
-
-def _sparse_block(block: int, counts: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(counts > 0).astype(np.int16)
-    lists = [to_lists(values, [len(places)]) for values in (places, counts[places])]
-    return pa.record_batch([[block], *lists], names=["block", "places", "counts"])
+        for block, filled, counts in zip(*batch.columns):
+            places = np.flatnonzero(np.unpackbits(np.frombuffer(filled.as_buffer(), np.uint8)) > 0)
+            totals[block.as_py()][places] += np.frombuffer(counts.as_buffer(), np.uint32)
+    for block, total in totals.items():
+        bounds = np.array([block, block + 1], np.uint32) * CELLS_PER_BLOCK
+        own = left_out.value[slice(*np.searchsorted(left_out.value, bounds))] - bounds[0]
+        both = np.stack([total, total - np.bincount(own, minlength=CELLS_PER_BLOCK)])
+        logits = context_mixing.to_logits(both).tobytes()
+        yield pa.record_batch({"block": [block], "logits": [logits]})
 
 
 def _count_words(chunks: Batches) -> Batches:

@@ -53,7 +53,7 @@ def test_counts_that_are_handed_on_early_still_add_up(mixer, monkeypatch):
     def total() -> int:
         chunks = [pa.record_batch({"text": [text]}) for text in TRAINING[:5]]
         blocks = lm_scoring._count_contexts(mixer.alphabet, 1 << 12, iter(chunks))
-        return sum(block["counts"].flatten().to_numpy().sum() for block in blocks)
+        return sum(np.frombuffer(block["counts"][0].as_py(), np.uint32).sum() for block in blocks)
 
     at_the_end = total()
     monkeypatch.setattr(lm_scoring, "MAX_HELD_COUNT", 2)
