@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bin_packing import Pattern, pack_histogram
@@ -132,8 +132,7 @@ def _ranked_within_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataF
         order.alias("order"),
         F.struct("*").alias("_piece"),
     )
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    groups = salted.groupBy("length", "salt").count().withColumn("before", before)
+    groups = _with_counts_before(salted.groupBy("length", "salt").count())
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order")) - 1
     return (
         salted.withColumn("in_group", in_group)
@@ -142,6 +141,19 @@ def _ranked_within_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataF
     )
 
 
+def _with_counts_before(groups: DataFrame) -> DataFrame:
+    """Add how many pieces of its length come `before` each group, summed in two levels."""
+
+    def preceding(order: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
+    run = ["length", "run"]
+    groups = groups.withColumn("run", F.floor(F.col("salt") / SALTS_PER_PARTITION))
+    runs = groups.groupBy(run).agg(F.sum("count").alias("count"))
+    starts = runs.select(*run, preceding("run", "length").alias("start"))
+    return groups.join(starts, run).withColumn("before", F.col("start") + preceding("salt", *run))
+
+
 def _slots(patterns: Sequence[Pattern]) -> pa.Table:
     """For each pattern and length in it, the ranks that it takes and where it puts them."""
     rows, n_placed, first_sequence = [], Counter(), 0
