@@ -1,7 +1,7 @@
 """A context-mixing model of text, as in the PAQ compressors (Mahoney, 2005), in NumPy.
 
 Text is coded as 4-bit symbols, common bytes as one symbol, and each symbol as four binary
-decisions. Several hashed contexts predict each decision from counts. A mixer adds their logits
+decisions. Several contexts predict each decision from their own counts. A mixer adds their logits
 with a set of weights that a gate selects, an adaptive map refines the result, and both learn from
 every decision as the text is read.
 
@@ -9,16 +9,15 @@ To make that sequential process fast, texts are cut into lanes that advance side
 lane starts from the same trained state, so a text's score does not depend on the texts beside it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyhouse.llm.support.arrays import enumerate_runs, offsets_of
+from tallyhouse.llm.support.arrays import GOLDEN, distinct, enumerate_runs, mix, offsets_of, ranges
 from tallyhouse.llm.support.words import BLANK, Words, blank_separated
 
 # The contexts: the last three symbols, the last five, the word so far, and that word together
@@ -27,8 +26,8 @@ SYMBOL_ORDERS = (3, 5)
 N_CONTEXTS = len(SYMBOL_ORDERS) + 2
 N_SYMBOLS = 16
 LANE_SYMBOLS = 768
-# The symbols before a lane that are read only to fill its contexts.
-LEAD_IN = 24
+# The symbols before a lane that are read only to fill its contexts of symbols.
+LEAD_IN = max(SYMBOL_ORDERS)
 # The gate is the number of symbols since the word began, up to this many values.
 N_GATES = 8
 MAP_BINS = 8
@@ -44,18 +43,25 @@ _END = 0xFF
 # Flags on the last symbol of a blank and of an end, and the filler of a short code.
 _ENDS_WORD, _ENDS_TEXT, _UNUSED = 0x10, 0x20, 0xFF
 _BITS = (np.arange(N_SYMBOLS)[:, None] >> np.arange(3, -1, -1) & 1).astype(np.float32)
-# The root is node 1, and the children of node n are 2n and 2n + 1.
-_NODES = np.arange(N_SYMBOLS, 2 * N_SYMBOLS)[:, None] >> np.arange(4, 0, -1)
-_HASH_FACTOR = np.uint32(0x9E3779B1)
 _CERTAINTY = 0.9999
 
 
 class Lanes(NamedTuple):
-    """Stretches of symbols in columns, longest first, and the text that each belongs to."""
+    """Stretches of symbols in columns, longest first, and the text that each belongs to.
+
+    `carried` has three rows: the hash of the word so far where a lane begins, that of the word
+    before it, and the number of symbols since the word began.
+    """
 
     symbols: np.ndarray
     lengths: np.ndarray
     texts: np.ndarray
+    carried: np.ndarray
+
+    @property
+    def n_active(self) -> np.ndarray:
+        """The number of unfinished lanes at each step."""
+        return np.searchsorted(-self.lengths, -np.arange(self.lengths[0]))
 
 
 class Alphabet(NamedTuple):
@@ -90,43 +96,39 @@ class Alphabet(NamedTuple):
         order = np.argsort(-lengths, kind="stable")
         starts = first[texts] + texts * LEAD_IN + step * LANE_SYMBOLS
         windows = sliding_window_view(np.pad(stream, (0, LANE_SYMBOLS)), LEAD_IN + lengths.max())
-        return Lanes(windows[starts[order]].T.copy(), lengths[order], texts[order])
+        carried = _words_so_far(coded, first[texts], step * LANE_SYMBOLS)[:, order]
+        return Lanes(windows[starts[order]].T.copy(), lengths[order], texts[order], carried)
 
 
 @dataclass
 class ContextMixer:
-    """The trained model.
+    """The trained mixer, whose `weights` and `corrections` are the state every lane starts from.
 
-    `logits` has, for each context slot, what the slot predicts at each node of the tree of
-    decisions. `weights` and `corrections` are the state that every lane starts from.
+    It reads lanes together with their `logits`: what `to_logits` gives for each context and symbol,
+    laid out like the places of `context_cells`.
     """
 
     alphabet: Alphabet
-    logits: np.ndarray
     weights: np.ndarray = field(
         default_factory=lambda: np.full((N_GATES, N_CONTEXTS, 4), 1 / N_CONTEXTS, np.float32)
     )
     corrections: np.ndarray = field(default_factory=lambda: np.zeros((4, MAP_BINS), np.float32))
 
-    def bits(self, words: Words) -> np.ndarray:
+    def bits(self, lanes: Lanes, logits: np.ndarray) -> np.ndarray:
         """The number of bits that each text costs."""
-        lanes = self.alphabet.lanes(words)
-        return np.bincount(lanes.texts, self._read(lanes, pace=1)[0])
+        return np.bincount(lanes.texts, self._read(lanes, logits, pace=1)[0])
 
-    def learn_start(self, lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
+    def learn_start(self, lanes: Lanes, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Better `weights` and `corrections`, from lanes that the logits were not counted on."""
-        model = ContextMixer(self.alphabet, self.logits, self.weights, self.corrections)
+        model = ContextMixer(self.alphabet, self.weights, self.corrections)
         for pace in TUNING_PACES:
-            _, weights, corrections = model._read(lanes, pace)
+            _, weights, corrections = model._read(lanes, logits, pace)
             model.weights, model.corrections = weights.mean(0), corrections.mean(0)
         return model.weights, model.corrections
 
-    @cached_property
-    def _paths(self) -> np.ndarray:
-        """For each slot and symbol, the four logits on the way to that symbol, as one value."""
-        return self.logits.reshape(-1, N_SYMBOLS).take(_NODES, axis=1).view(np.int32).ravel()
-
-    def _read(self, lanes: Lanes, pace: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _read(
+        self, lanes: Lanes, logits: np.ndarray, pace: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each lane's cost in bits, and its weights and corrections at its end.
 
         The four decisions of a symbol have separate weights and corrections, so taking them at
@@ -139,12 +141,13 @@ class ContextMixer:
         weight_sets, bins = weights.view(np.complex128).ravel(), corrections.ravel()
         first_set = N_GATES * N_CONTEXTS * np.arange(n_lanes) + np.arange(N_CONTEXTS)[:, None]
         first_bin = MAP_BINS * np.arange(4 * n_lanes).reshape(n_lanes, 4)
-        costs = np.zeros(n_lanes)
-        for symbols, cells, gates in _contexts(lanes, len(self.logits)):
-            n = len(symbols)
-            bits = _BITS.take(symbols, axis=0)
-            inputs = self._paths.take(cells)[..., None].view(np.int8).astype(np.float32)
-            chosen_sets = first_set[:, :n] + N_CONTEXTS * gates.astype(np.int64)
+        costs, gates = np.zeros(n_lanes), np.minimum(lanes.carried[2], N_GATES - 1).astype(np.int64)
+        n_active = lanes.n_active
+        for flagged, n, start in zip(lanes.symbols[LEAD_IN:], n_active, offsets_of(n_active)):
+            bits = _BITS.take(flagged[:n] & 15, axis=0)
+            inputs = logits[:, start : start + n, None].view(np.int8).astype(np.float32)
+            chosen_sets = first_set[:, :n] + N_CONTEXTS * gates[:n]
+            gates = np.minimum(gates[:n] + 1, N_GATES - 1) * (flagged[:n] < _ENDS_WORD)
             mixing = weight_sets.take(chosen_sets).view(np.float32).reshape(inputs.shape)
             mixed = 0.5 + 0.5 * _CERTAINTY * np.tanh(LOGIT_STEP / 2 * (mixing * inputs).sum(0))
             chosen_bins = first_bin[:n] + (mixed * MAP_BINS).astype(np.int64)
@@ -165,53 +168,90 @@ def coded_bytes(words: Words) -> np.ndarray:
     return np.diff(offsets_of(words.ends - words.starts + 1)[words.first]) + 1
 
 
-def count_cells(slot_bits: int) -> int:
-    """The number of counts in a model whose contexts each have 2 ** `slot_bits` slots."""
-    return N_CONTEXTS * N_SYMBOLS << slot_bits
-
-
-def add_counts(counts: np.ndarray, lanes: Lanes) -> None:
-    """Count each symbol in the slot of each of its contexts."""
-    for _, cells, _ in _contexts(lanes, len(counts)):
-        np.add.at(counts, cells.ravel(), counts.dtype.type(1))
-
-
-def counted_cells(lanes: Lanes, n_cells: int) -> np.ndarray:
-    """The cells that `add_counts` raises, in order and each as often as it does."""
-    return np.sort(np.concatenate([cells.ravel() for _, cells, _ in _contexts(lanes, n_cells)]))
-
-
-def to_logits(counts: np.ndarray) -> np.ndarray:
-    """The `logits` of the slots that have these counts."""
-    branches = counts.reshape(-1, N_SYMBOLS)
-    logits = np.zeros(branches.shape, np.int8)
-    for first_node in (8, 4, 2, 1):
-        zeros, ones = branches[:, 0::2], branches[:, 1::2]
-        steps = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)) / LOGIT_STEP
-        logits[:, first_node : 2 * first_node] = steps.round().clip(-127, 127)
-        branches = zeros + ones
-    return logits.ravel()
-
-
-def _contexts(lanes: Lanes, n_cells: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Step by step, the symbol of each unfinished lane, its cell in each context and its gate."""
-    per_context = n_cells // N_CONTEXTS
-    first_cells = (per_context * np.arange(N_CONTEXTS, dtype=np.uint32))[:, None]
-    shift, slot_mask = 32 - (per_context - 1).bit_length(), np.uint32(per_context - N_SYMBOLS)
-    n_active = np.searchsorted(-lanes.lengths, LEAD_IN - np.arange(len(lanes.symbols)))
-    recent, word, last_word, in_word = np.zeros((4, len(lanes.lengths)), np.uint32)
-    for step, n in enumerate(n_active):
-        recent, word, last_word, in_word = recent[:n], word[:n], last_word[:n], in_word[:n]
-        flagged = lanes.symbols[step, :n].astype(np.uint32)
-        symbols, ends_word = flagged & 15, flagged >> 4
-        if step >= LEAD_IN:
-            histories = [recent & (1 << 4 * order) - 1 for order in SYMBOL_ORDERS]
-            hashes = np.array([*histories, word, word + last_word * _HASH_FACTOR]) * _HASH_FACTOR
-            cells = (hashes >> shift & slot_mask) + first_cells + symbols
-            yield symbols, cells, np.minimum(in_word, N_GATES - 1)
-        goes_on = 1 - ends_word
-        recent = recent << 4 | symbols
-        word = (word + symbols + 1) * _HASH_FACTOR
-        word ^= word >> 15
-        last_word = last_word * goes_on + word * ends_word
+def context_cells(lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct cells of the lanes, and the place among them of each symbol's cells.
+
+    A cell is a 60-bit hash of a context, followed by the symbol that came next. The places have a
+    row per context, in which the symbols of all unfinished lanes stand step after step.
+    """
+    places, found = np.empty((N_CONTEXTS, lanes.lengths.sum()), np.int32), []
+    for context, keys in enumerate(_context_keys(lanes)):
+        firsts, codes = distinct(keys)
+        places[context], keys = codes + sum(map(len, found)), keys[firsts]
+        found.append(mix(keys >> 4 << 4 | context + 1) << 4 | keys & 15)
+    cells, ranks = np.unique(np.concatenate(found), return_inverse=True)
+    ranks = ranks.astype(np.int32)
+    for row in places:
+        row[:] = ranks[row]
+    return cells, places
+
+
+def cell_counts(lanes: Lanes, places: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How often each cell occurs if each text counts so many `times`."""
+    weights = times.astype(float)[lanes.texts][enumerate_runs(lanes.n_active)[1]]
+    n_cells = places.max() + 1
+    return sum(np.bincount(row, weights, n_cells) for row in places).astype(np.int64)
+
+
+def branch_counts(cells: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of a symbol's four decisions, the zeros and ones that its context has seen there.
+
+    The cells ascend, and all that were counted of their contexts must be among them.
+    """
+    changed, symbols = np.append(np.uint64(0), cells[1:] ^ cells[:-1]), cells.astype(np.uint8)
+    changed, counts = np.minimum(changed, N_SYMBOLS).astype(np.uint8), counts.astype(float)
+    for shift in (3, 2, 1, 0):
+        nodes = np.cumsum(changed >= 2 << shift)
+        totals = np.bincount(2 * nodes + (symbols >> shift & 1), counts, 2 * nodes[-1] + 2)
+        yield totals.reshape(-1, 2).take(nodes, axis=0)
+
+
+def to_logits(branches: Iterable[np.ndarray]) -> np.ndarray:
+    """The logits of the four decisions that have these `branch_counts`, as one value per cell."""
+    logits = []
+    for seen in branches:
+        steps = np.log((seen[:, 1] + PRIOR_COUNT) / (seen[:, 0] + PRIOR_COUNT)) / LOGIT_STEP
+        logits.append(steps.round().clip(-127, 127).astype(np.int8))
+    return np.stack(logits, axis=1).view(np.int32).ravel()
+
+
+def _context_keys(lanes: Lanes) -> Iterator[np.ndarray]:
+    """Context by context, each symbol in the low four bits and what it follows in the others."""
+    n_active, plain = lanes.n_active, lanes.symbols & 15
+    active = np.arange(len(lanes.lengths)) < n_active[:, None]
+    for order in SYMBOL_ORDERS:
+        recent = np.zeros(active.shape, np.uint32)
+        for start in range(LEAD_IN - order, LEAD_IN + 1):
+            recent <<= 4
+            recent |= plain[start : start + len(active)]
+        yield recent[active]
+    keys = np.empty((2, n_active.sum()), np.uint64)
+    word, last_word, in_word = lanes.carried
+    for flagged, n, start in zip(lanes.symbols[LEAD_IN:], n_active, offsets_of(n_active)):
+        word, last_word, in_word = word[:n], last_word[:n], in_word[:n]
+        symbols, goes_on = flagged[:n] & 15, flagged[:n] < _ENDS_WORD
+        keys[:, start : start + n] = np.array([word, word + last_word * GOLDEN]) << 4 | symbols
+        word = word + _mark(in_word, symbols)
+        last_word = np.where(goes_on, last_word, word)
         word, in_word = word * goes_on, (in_word + 1) * goes_on
+    yield from keys
+
+
+def _words_so_far(coded: np.ndarray, text_starts: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    """What is `carried` into the lanes that begin so many symbols after the start of their text."""
+    starts = text_starts + skipped
+    begins = np.append(0, np.flatnonzero(coded >= _ENDS_WORD) + 1)
+    word = np.searchsorted(begins, starts, "right") - 1
+    before = word - (begins[word] > text_starts)
+    needed = np.union1d(before, word)
+    lengths = begins[needed + 1] - begins[needed]
+    places = ranges(begins[needed], lengths)
+    marks = _mark(enumerate_runs(lengths)[1], coded[places] & 15)
+    sums = np.cumsum(np.append(np.uint64(0), marks))
+    edges = sums[np.searchsorted(places, [begins[before], begins[word], starts])]
+    return np.array([edges[2] - edges[1], edges[1] - edges[0], starts - begins[word]], np.uint64)
+
+
+def _mark(in_word: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """What a symbol at this place in a word adds to the word's hash."""
+    return mix(in_word + 1 << 4 | symbols)

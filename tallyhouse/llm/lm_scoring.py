@@ -1,13 +1,11 @@
 """Score documents by a context-mixing language model, next to a unigram baseline.
 
-Both models count all training documents. The mixer's counts fill a table of fixed size, which is
-summed across tasks block by block and then broadcast. The baseline's vocabulary grows with the
-corpus, so only its most frequent words are broadcast and all others are joined. That also keeps
-the hot words out of the join.
+Both models count all training documents and grow with them. The counts of the mixer's contexts stay
+in shards, which the texts are joined with. Of the baseline's vocabulary the most frequent words are
+broadcast and all others are joined. That also keeps the hot words out of the join.
 """
 
 import math
-from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -18,23 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import context_mixing
+from tallyhouse.llm.context_counts import Batch, context_logits, read_batches
 from tallyhouse.llm.context_mixing import Alphabet, ContextMixer
 from tallyhouse.llm.support.arrays import distinct, mix, to_lists
-from tallyhouse.llm.support.batches import Batches, map_text_chunks
+from tallyhouse.llm.support.batches import ROW_BYTES, Batches, map_text_chunks
+from tallyhouse.llm.support.columns import whole_text
 from tallyhouse.llm.support.samples import draw, fetch_texts
 from tallyhouse.llm.support.words import blank_separated
 from tallyhouse.scratch import Scratch, materialize
 
-SLOT_BITS = 17
-CELLS_PER_BLOCK = 1 << 13
-MAX_HELD_COUNT = 1 << 30
 FREQUENT_WORDS = 1 << 18
 TUNING_ROWS = 400
 TUNING_BYTES = 256 << 10
-# Larger chunks give the model more lanes to advance at once.
 CHUNK_BYTES = 3 << 20
-# A bit for each cell of a block, and the 32-bit counts of the cells whose bit is set.
-COUNTS_SCHEMA = "block bigint, filled binary, counts binary"
+# The bytes of scored and training text for which there is one batch, and one shard of counts.
+BATCH_BYTES = 3 << 20
+SHARD_BYTES = 1 << 20
+STATE_SCHEMA = "n bigint, state array<double>"
 SCORED_SCHEMA = (
     "doc_id bigint, bits double, n_bytes bigint, n_words bigint, n_frequent bigint, "
     "frequent_log double, rare array<struct<word:bigint,n:bigint>>"
@@ -42,10 +40,7 @@ SCORED_SCHEMA = (
 
 
 def score_documents(
-    documents: DataFrame,
-    training: DataFrame,
-    slot_bits: int = SLOT_BITS,
-    frequent_words: int = FREQUENT_WORDS,
+    documents: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
     """Score each row of `documents` by models learned from the documents in `training`.
 
@@ -56,7 +51,7 @@ def score_documents(
     - `base_score`, the log10 probability of the tokens by their counts plus one;
     - `score`, the log10 probability of the text by context mixing, and its `bits_per_byte`.
 
-    Each context has 2 ** `slot_bits` slots of 16 bytes. Words are told apart by 64-bit hashes.
+    Words are told apart by 64-bit hashes, and contexts by 60-bit hashes.
     A null or empty text is only its end. Without training documents no token is known and every
     bit starts out as likely as not. Rows with null or repeated ids each count and get a score.
     """
@@ -66,16 +61,11 @@ def score_documents(
         n_words, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         n_ends = training.count()
         frequent = vocabulary.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
-        models = (
-            context.broadcast(train_mixer(training, slot_bits)),
-            context.broadcast(frequent.to_pandas().set_index("word")["count"]),
-        )
-        rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-        scored = scratch.materialize(
-            map_text_chunks(rows, partial(_score, *models), SCORED_SCHEMA, CHUNK_BYTES).withColumn(
-                "row", F.monotonically_increasing_id()
-            )
-        )
+        counts = context.broadcast(frequent.to_pandas().set_index("word")["count"])
+        mixer, rows, logits = train_mixer(documents, training, scratch)
+        score = partial(_score, mixer, counts)
+        scored = read_batches(rows, logits, "of_all", mixer.alphabet, score, SCORED_SCHEMA)
+        scored = scratch.materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             scored.select("row", F.inline("rare"))
             .join(vocabulary, "word")
@@ -106,72 +96,48 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def train_mixer(training: DataFrame, slot_bits: int = SLOT_BITS) -> ContextMixer:
-    """Count the contexts of all documents, and tune the mixer's starting state on a sample.
+def train_mixer(
+    documents: DataFrame, training: DataFrame, scratch: Scratch
+) -> tuple[ContextMixer, DataFrame, DataFrame]:
+    """The tuned mixer, the rows of both tables in batches, and the logits of their contexts.
 
-    The sample has at most `TUNING_ROWS` documents and `TUNING_BYTES`. Its own counts are left out
-    while tuning, or the mixer would learn to trust contexts that have merely seen the answer. So it
-    is never more than a quarter of the documents.
+    The mixer's starting state is tuned on a sample of at most `TUNING_ROWS` documents and
+    `TUNING_BYTES`. Its own counts are left out while tuning, or the mixer would learn to trust
+    contexts that have merely seen the answer. So it is never more than a quarter of the documents.
     """
     drawn = draw(training.select("doc_id"), min(TUNING_ROWS, training.count() // 4))
-    sample = fetch_texts(training, drawn, TUNING_BYTES)["text"].combine_chunks()
-    alphabet, n_cells = Alphabet.by_frequency(sample), context_mixing.count_cells(slot_bits)
-    lanes = alphabet.lanes(blank_separated(sample)) if len(sample) else None
-    left_out = context_mixing.counted_cells(lanes, n_cells) if lanes else np.empty(0, np.uint32)
-    logits, without_sample = _learn_logits(training, alphabet, n_cells, left_out)
-    start = ContextMixer(alphabet, without_sample).learn_start(lanes) if lanes else ()
-    return ContextMixer(alphabet, logits, *start)
-
-
-def _learn_logits(
-    training: DataFrame, alphabet: Alphabet, n_cells: int, left_out: np.ndarray
-) -> np.ndarray:
-    """Two rows of logits: from all counts, and from those without the `left_out` cells."""
-    count = partial(_count_contexts, alphabet, n_cells)
-    to_logits = partial(_block_logits, training.sparkSession.sparkContext.broadcast(left_out))
-    blocks = (
-        map_text_chunks(training.select("text"), count, COUNTS_SCHEMA, CHUNK_BYTES)
-        .repartition("block")
-        .mapInArrow(to_logits, "block bigint, logits binary")
+    sample = fetch_texts(training, drawn, TUNING_BYTES)
+    alphabet = Alphabet.by_frequency(sample["text"].combine_chunks())
+    columns = F.col("doc_id").cast("bigint"), whole_text().alias("text")
+    rows = documents.select(*columns, F.lit(False).alias("trains"))
+    rows = rows.union(training.select(*columns, F.lit(True)))
+    n_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_bytes / BATCH_BYTES)))
+    in_sample = F.col("trains") & F.col("doc_id").isin(sample["doc_id"].to_pylist())
+    rows = rows.withColumn("batch", F.when(in_sample, -1).otherwise(batch))
+    logits = scratch.materialize(context_logits(rows, alphabet, math.ceil(n_bytes / SHARD_BYTES)))
+    return _tuned(rows.where("batch < 0"), logits.where("batch < 0"), alphabet), rows, logits
+
+
+def _tuned(rows: DataFrame, logits: DataFrame, alphabet: Alphabet) -> ContextMixer:
+    """The mixer that starts from the mean of the states that the batches learn."""
+    mixer = ContextMixer(alphabet)
+    states = read_batches(rows, logits, "of_others", alphabet, partial(_tune, mixer), STATE_SCHEMA)
+    means = (
+        states.select("n", F.posexplode("state"))
+        .groupBy("pos")
+        # Decimals add up alike in any order.
+        .agg(F.expr("double(sum(n * cast(col as decimal(15, 10)))) / sum(n)"))
     )
-    logits = np.zeros((2, math.ceil(n_cells / CELLS_PER_BLOCK), CELLS_PER_BLOCK), np.int8)
-    for block, both in blocks.collect():
-        logits[:, block] = np.frombuffer(both, np.int8).reshape(2, -1)
-    return logits.reshape(2, -1)[:, :n_cells]
+    state = np.array([mean for _, mean in sorted(means.collect())], np.float32)
+    if len(state):
+        mixer.weights.flat, mixer.corrections.flat = np.split(state, [mixer.weights.size])
+    return mixer
 
 
-def _count_contexts(alphabet: Alphabet, n_cells: int, chunks: Batches) -> Batches:
-    # Narrow counts stay in the processor's cache. They are handed on before they could overflow.
-    counts = np.zeros(n_cells, np.uint32)
-    for chunk in chunks:
-        context_mixing.add_counts(counts, alphabet.lanes(blank_separated(chunk["text"])))
-        if counts.max() >= MAX_HELD_COUNT:
-            yield from _filled_blocks(counts)
-            counts[:] = 0
-    yield from _filled_blocks(counts)
-
-
-def _filled_blocks(counts: np.ndarray) -> Batches:
-    for block, start in enumerate(range(0, len(counts), CELLS_PER_BLOCK)):
-        own = counts[start : start + CELLS_PER_BLOCK]
-        if (filled := own > 0).any():
-            columns = [[block], [np.packbits(filled).tobytes()], [own[filled].tobytes()]]
-            yield pa.record_batch(columns, names=["block", "filled", "counts"])
-
-
-def _block_logits(left_out: Broadcast, batches: Batches) -> Batches:
-    """Add up what the tasks counted in each block, a row at a time, and turn that into logits."""
-    totals = defaultdict(partial(np.zeros, CELLS_PER_BLOCK, np.int64))
-    for batch in batches:
-        for block, filled, counts in zip(*batch.columns):
-            places = np.flatnonzero(np.unpackbits(np.frombuffer(filled.as_buffer(), np.uint8)) > 0)
-            totals[block.as_py()][places] += np.frombuffer(counts.as_buffer(), np.uint32)
-    for block, total in totals.items():
-        bounds = np.array([block, block + 1], np.uint32) * CELLS_PER_BLOCK
-        own = left_out.value[slice(*np.searchsorted(left_out.value, bounds))] - bounds[0]
-        both = np.stack([total, total - np.bincount(own, minlength=CELLS_PER_BLOCK)])
-        logits = context_mixing.to_logits(both).tobytes()
-        yield pa.record_batch({"block": [block], "logits": [logits]})
+def _tune(mixer: ContextMixer, batch: Batch, logits: np.ndarray) -> pa.Table:
+    state = np.concatenate(mixer.learn_start(batch.lanes, logits), axis=None)
+    return pa.table({"n": [batch.lanes.lengths.sum()], "state": [state.tolist()]})
 
 
 def _count_words(chunks: Batches) -> Batches:
@@ -181,28 +147,28 @@ def _count_words(chunks: Batches) -> Batches:
         yield pa.record_batch({"word": hashes[places], "count": np.bincount(codes)})
 
 
-def _score(mixer: Broadcast, frequent: Broadcast, chunks: Batches) -> Batches:
+def _score(mixer: ContextMixer, frequent: Broadcast, batch: Batch, logits: np.ndarray) -> pa.Table:
     counts: pd.Series = frequent.value
-    log_counts = np.log10(counts.to_numpy() + 1)
-    for chunk in chunks:
-        words = blank_separated(chunk["text"])
-        bits = mixer.value.bits(words)
-        hashes, texts = words.hashes().view(np.int64), words.texts
-        rows = counts.index.get_indexer(hashes)
-        known, rare = rows >= 0, np.flatnonzero(rows < 0)
-        per_text = partial(np.bincount, minlength=len(chunk))
-        places, codes = distinct(mix(hashes[rare]) + texts[rare].astype(np.uint64))
-        rare_counts = pa.StructArray.from_arrays(
-            [hashes[rare[places]], np.bincount(codes)], names=["word", "n"]
-        )
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "bits": bits,
-                "n_bytes": context_mixing.coded_bytes(words),
-                "n_words": words.counts,
-                "n_frequent": per_text(texts[known]),
-                "frequent_log": per_text(texts[known], log_counts[rows[known]]).astype(float),
-                "rare": to_lists(rare_counts, per_text(texts[rare[places]])),
-            }
-        )
+    wanted = np.flatnonzero(~batch.rows["trains"].to_numpy())
+    documents = batch.rows.take(wanted)
+    words = blank_separated(documents["text"].combine_chunks())
+    hashes, texts = words.hashes().view(np.int64), words.texts
+    rows = counts.index.get_indexer(hashes)
+    known, rare = rows >= 0, np.flatnonzero(rows < 0)
+    log_counts = np.log10(counts.to_numpy()[rows[known]] + 1)
+    per_text = partial(np.bincount, minlength=len(documents))
+    places, codes = distinct(mix(hashes[rare]) + texts[rare].astype(np.uint64))
+    rare_counts = pa.StructArray.from_arrays(
+        [hashes[rare[places]], np.bincount(codes)], names=["word", "n"]
+    )
+    return pa.table(
+        {
+            "doc_id": documents["doc_id"],
+            "bits": mixer.bits(batch.lanes, logits)[batch.text_of_row[wanted]],
+            "n_bytes": context_mixing.coded_bytes(words),
+            "n_words": words.counts,
+            "n_frequent": per_text(texts[known]),
+            "frequent_log": per_text(texts[known], log_counts).astype(float),
+            "rare": to_lists(rare_counts, per_text(texts[rare[places]])),
+        }
+    )

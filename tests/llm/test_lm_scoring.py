@@ -3,18 +3,19 @@
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import context_mixing, lm_scoring, queries
+from tallyhouse.llm import context_counts, context_mixing, lm_scoring, queries
 from tallyhouse.llm.lm_scoring import score_documents, train_mixer
 from tallyhouse.llm.support.words import blank_separated
+from tallyhouse.scratch import Scratch
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table_rows
 
 BASE_COLUMNS = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 TRAINING = [" ".join(prose(Random(n), 150)) for n in range(60)]
@@ -36,36 +37,106 @@ def plain_baseline(ids, texts, training) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def mixer(spark):
-    return train_mixer(documents(spark, TRAINING), slot_bits=14)
+    with Scratch(spark) as scratch:
+        return train_mixer(documents(spark, []), documents(spark, TRAINING), scratch)[0]
+
+
+def plain_contexts(alphabet, text: str | None) -> list[tuple[list[tuple], int]]:
+    found, recent, last_word = [], (0,) * 5, ()
+    for token in tokens(text):
+        codes, word = alphabet.codes[list(token + b" " if token else b"\xff")], ()
+        for symbol in (codes[codes != 0xFF] & 15).tolist():
+            found.append((list(enumerate([recent[-3:], recent, word, (last_word, word)])), symbol))
+            recent, word = (*recent[1:], symbol), (*word, symbol)
+        last_word = word
+    return found
+
+
+def plain_counts(alphabet, training) -> dict[tuple, list[int]]:
+    counts = defaultdict(lambda: [0] * 16)
+    for text in training:
+        for contexts, symbol in plain_contexts(alphabet, text):
+            for context in contexts:
+                counts[context][symbol] += 1
+    return counts
+
+
+def plain_logits(seen: list[int], symbol: int) -> int:
+    steps = []
+    for width in (8, 4, 2, 1):
+        low = symbol - symbol % (2 * width)
+        zeros, ones = (sum(seen[n : n + width]) + 0.3 for n in (low, low + width))
+        steps.append(max(-127, min(127, round(16 * math.log(ones / zeros)))))
+    return np.array(steps, np.int8).view(np.int32)[0]
+
+
+def plain_inputs(alphabet, texts, training) -> tuple[context_mixing.Lanes, np.ndarray]:
+    counts, width = plain_counts(alphabet, training), context_mixing.LANE_SYMBOLS
+    lanes = alphabet.lanes(blank_separated(pa.array(texts)))
+    left, stretches = [plain_contexts(alphabet, text) for text in texts], []
+    for text in lanes.texts:
+        stretches.append(left[text][:width])
+        del left[text][:width]
+    steps = [lane[step] for step in range(width) for lane in stretches if step < len(lane)]
+    logits = [[plain_logits(counts[c], symbol) for c in contexts] for contexts, symbol in steps]
+    return lanes, np.array(logits, np.int32).T.copy()
 
 
 def bits(mixer, *texts: str) -> np.ndarray:
-    return mixer.bits(blank_separated(pa.array(texts)))
-
-
-def test_counts_summed_across_tasks_equal_those_of_one_pass(mixer):
-    counts = np.zeros(len(mixer.logits), np.int64)
-    context_mixing.add_counts(counts, mixer.alphabet.lanes(blank_separated(pa.array(TRAINING))))
-    assert np.array_equal(context_mixing.to_logits(counts), mixer.logits)
-
-
-def test_counts_that_are_handed_on_early_still_add_up(mixer, monkeypatch):
-    def total() -> int:
-        chunks = [pa.record_batch({"text": [text]}) for text in TRAINING[:5]]
-        blocks = lm_scoring._count_contexts(mixer.alphabet, 1 << 12, iter(chunks))
-        return sum(np.frombuffer(block["counts"][0].as_py(), np.uint32).sum() for block in blocks)
-
-    at_the_end = total()
-    monkeypatch.setattr(lm_scoring, "MAX_HELD_COUNT", 2)
-    assert total() == at_the_end
+    return mixer.bits(*plain_inputs(mixer.alphabet, texts, TRAINING))
+
+
+def test_counts_summed_across_tasks_equal_those_of_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BATCH_BYTES", 8000)
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 5000)
+    # Made up for the test: reversed words give unseen contexts, and a long word spans lanes.
+    texts = [TRAINING[0], TRAINING[1][::-1], f"a {'größe' * 150} b", "", None, TRAINING[0]]
+    training = [*TRAINING, texts[2], TRAINING[0]]
+    tables = documents(spark, texts), documents(spark, training)
+    with Scratch(spark) as scratch:
+        mixer = train_mixer(*tables, scratch)[0]
+    expected = mixer.bits(*plain_inputs(mixer.alphabet, texts, training)) * -math.log10(2)
+    scores = by_id(score_documents(*tables))
+    assert [scores[n].score for n in range(len(texts))] == pytest.approx(expected)
+
+
+def test_unseen_contexts_get_no_prediction_from_others(spark):
+    # Made up for the test: noise with some hundred thousand contexts, and a text of other bytes.
+    noise = [Random(n).randbytes(4000).hex(" ", 4) for n in range(40)]
+    alphabet = context_mixing.Alphabet.by_frequency(pa.array(noise))
+    table = [(0, text, True) for text in noise] + [(1, "zw" * 300, False)]
+    rows = spark.createDataFrame(table, "batch bigint, text string, trains boolean")
+    answers = context_counts.context_logits(rows, alphabet, 3).where("batch = 1").collect()
+    logits = np.frombuffer(b"".join(row.of_all for row in sorted(answers)), np.int32)
+    lanes, expected = plain_inputs(alphabet, ["zw" * 300], noise)
+    found = logits[context_mixing.context_cells(lanes)[1]]
+    assert np.array_equal(found, expected)
+    # Of the word contexts, only the start of the word and the end of the text were seen.
+    assert np.count_nonzero(found[2:]) < 10
+
+
+def test_large_counts_still_add_up_and_each_batch_can_be_left_out():
+    cells, most = np.array([16, 17], np.uint64).tobytes(), 2**32 - 1
+    counts = [[most, 0], [most, most], [most, 1]]
+    packed = [np.array(own, np.uint32).tobytes() for own in counts]
+    asked = {"batch": [0, 1, 2], "shard": [0] * 3, "cells": [cells] * 3, "counts": packed}
+    total = np.sum(counts, axis=0)
+    for own, answer in zip(counts, context_counts._answer(pa.table(asked)).to_pylist()):
+        for column, seen in [("of_all", total), ("of_others", total - own)]:
+            expected = [plain_logits(seen.tolist(), symbol) for symbol in (0, 1)]
+            assert np.frombuffer(answer[column], np.int32).tolist() == expected
 
 
 def test_the_chances_of_all_next_symbols_add_up_to_one(mixer):
-    lane = mixer.alphabet.lanes(blank_separated(pa.array([TRAINING[0][:80]])))
-    symbols = np.repeat(lane.symbols, 17, axis=1)
+    lane, logits = plain_inputs(mixer.alphabet, [TRAINING[0][:80]], TRAINING)
+    symbols, logits = np.repeat(lane.symbols, 17, axis=1), np.repeat(logits, 17, axis=1)[:, :-1]
     symbols[-1, :16] = np.arange(16)
+    counts = plain_counts(mixer.alphabet, TRAINING)
+    contexts, _ = plain_contexts(mixer.alphabet, TRAINING[0][:80])[-1]
+    logits[:, -16:] = [[plain_logits(counts[c], symbol) for symbol in range(16)] for c in contexts]
     lengths = lane.lengths[0] - (np.arange(17) == 16)
-    costs, *_ = mixer._read(context_mixing.Lanes(symbols, lengths, np.arange(17)), pace=1)
+    lanes = context_mixing.Lanes(symbols, lengths, np.arange(17), lane.carried.repeat(17, axis=1))
+    costs, *_ = mixer._read(lanes, logits, pace=1)
     assert (2 ** (costs[16] - costs[:16])).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -89,13 +160,13 @@ def test_the_baseline_of_odd_rows_with_most_words_joined(spark, n_training):
     texts = [*ODD_TEXTS, *TRAINING[:5], *TRAINING[4:8]]
     ids = [None, None, *range(12), *range(11, 15)]
     corpus, training = documents(spark, texts, ids), documents(spark, texts[:n_training])
-    scores = score_documents(corpus, training, slot_bits=10, frequent_words=5)
+    scores = score_documents(corpus, training, frequent_words=5)
     assert_rows(scores.select(BASE_COLUMNS), plain_baseline(ids, texts, texts[:n_training]))
     assert all(-math.inf < row.score < 0 < row.bits_per_byte for row in scores.collect())
 
 
 def test_an_empty_table_has_no_scores(spark):
-    assert score_documents(documents(spark, []), documents(spark, [None]), slot_bits=10).isEmpty()
+    assert score_documents(documents(spark, []), documents(spark, [None])).isEmpty()
 
 
 def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, small_data):
