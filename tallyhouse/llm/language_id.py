@@ -5,7 +5,8 @@ scored by the mean over its known n-grams of the greatest length at which it has
 the language with the best mean over its words.
 
 Words are counted over all training documents, and n-grams over the distinct words. The model keeps
-the most frequent of both up to a fixed number, so it can be broadcast and prediction is one scan.
+them all: the most frequent are broadcast and the others are joined. Where all can be broadcast,
+prediction is one scan.
 """
 
 from functools import partial
@@ -17,27 +18,30 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import (
     distinct,
     enumerate_runs,
+    from_matrix,
     hash_spans,
     mix,
     offsets_of,
     owners,
     ranges,
+    to_lists,
 )
 from tallyhouse.llm.support.batches import Batches, map_text_chunks, struct, text_column
 from tallyhouse.llm.support.words import Words, alphabetic
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.scratch import Scratch
+from tallyhouse.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
 MAX_FEATURES = 500_000
 # The cost of a feature is minus log10 of its relative frequency, or this if a language lacks it.
+# In a large corpus that rises to the cost of half an occurrence, so seen is always cheaper.
 UNSEEN_COST = 7.0
 COST_STEPS = 1000
 COUNTED_BYTES_AT_ONCE = 4 << 20
@@ -45,13 +49,16 @@ COUNTED_BYTES_AT_ONCE = 4 << 20
 _WORD = 0
 _WORD_SCHEMA = "lang string, text string, n bigint"
 _FEATURE_SCHEMA = "lang string, size int, feature bigint, n bigint"
+_READ_SCHEMA = "n_words bigint, gains array<double>, rare array<string>"
+_NGRAM_SCHEMA = "text string, size int, feature bigint"
 
 
 class LanguageProfiles(NamedTuple):
-    """For each known feature, the languages that have it and what it costs them less than unseen.
+    """For each frequent feature, its languages and what it costs them less than an unseen one.
 
     Feature `n` has the entries from `first[n]` up to `first[n + 1]`. Languages are ordered by their
-    amount of training text, most first.
+    amount of training text, most first. If there are further features, `table` has the `entries`
+    of every `feature`.
     """
 
     languages: list[str]
@@ -59,12 +66,13 @@ class LanguageProfiles(NamedTuple):
     first: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
+    table: DataFrame | None = None
 
     def mean_gains(self, words: Words) -> np.ndarray:
         """For each text and language, the mean gain of the text's words."""
         rows = self.features.get_indexer(words.hashes().view(np.int64))
         texts, known, unseen = words.texts, rows >= 0, np.flatnonzero(rows < 0)
-        total = partial(self._total, len(words.counts))
+        total = partial(self.total_gains, len(words.counts))
         gains = total(texts[known], rows[known], np.ones(known.sum()))
         for size in range(LONGEST_NGRAM, 0, -1):
             word, ngrams = character_ngrams(words, unseen, size)
@@ -75,9 +83,10 @@ class LanguageProfiles(NamedTuple):
             unseen = unseen[n_found == 0]
         return gains / np.maximum(1, words.counts)[:, None]
 
-    def _total(
+    def total_gains(
         self, n_texts: int, texts: np.ndarray, rows: np.ndarray, shares: np.ndarray
     ) -> np.ndarray:
+        """For each text and language, the sum of these shares of the gains of some features."""
         n_entries = self.first[rows + 1] - self.first[rows]
         entries, feature = ranges(self.first[rows], n_entries), owners(n_entries)
         cells = texts[feature] * len(self.languages) + self.entry_languages[entries]
@@ -94,12 +103,14 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     null or repeated ids are treated like any other.
     """
     spark = documents.sparkSession
-    predict = partial(_predict, spark.sparkContext.broadcast(profiles))
-    best = text_column(spark, predict, "language string, score double").alias("best")
+    rows = documents.select("doc_id", "text", F.col("text").rlike(r"\p{L}").alias("has_letter"))
+    if profiles.table is None:
+        predict = partial(_predict, spark.sparkContext.broadcast(profiles))
+        rows = rows.withColumn("best", text_column(spark, predict, "language string, score double"))
+    else:
+        rows = _predict_by_join(rows, profiles)
     has_letter = F.col("has_letter")
-    return documents.select(
-        "doc_id", F.col("text").rlike(r"\p{L}").alias("has_letter"), best
-    ).select(
+    return rows.select(
         "doc_id",
         F.when(has_letter, F.col("best.language")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(has_letter, F.col("best.score")).otherwise(0.0).alias("score"),
@@ -107,22 +118,34 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
 
 
 def learn_profiles(training: DataFrame, max_features: int = MAX_FEATURES) -> LanguageProfiles:
-    """Learn from the `text` and `lang` of all rows. Those without either add nothing."""
+    """Learn from the `text` and `lang` of all rows. Those without either add nothing.
+
+    At most `max_features` entries are broadcast, which has no effect on the predictions.
+    """
     with Scratch(training.sparkSession) as scratch:
         counts = scratch.materialize(_feature_counts(training.where(F.isnotnull("lang"))))
-        totals = scratch.materialize(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
-        costs = (
+        half_once = F.log10(2 * F.max("total").over(Window.partitionBy("size")))
+        totals = scratch.materialize(
+            counts.groupBy("lang", "size")
+            .agg(F.sum("n").alias("total"))
+            .withColumn("unseen", F.greatest(half_once, F.lit(UNSEEN_COST)))
+        )
+        cost = F.log10(F.col("total") / F.col("n"))
+        entry = F.struct("lang", (F.col("unseen") - cost).alias("gain"))
+        table = materialize(
             lookup_join(counts, totals, ["lang", "size"], spread_by="feature")
-            .select("feature", "lang", F.log10(F.col("total") / F.col("n")).alias("cost"))
-            .where(F.col("cost") < UNSEEN_COST)
+            .groupBy("feature")
+            .agg(F.min(cost).alias("cost"), F.collect_list(entry).alias("entries"))
         )
-        kept = _cheapest(costs, max_features).toArrow().sort_by("feature")
         by_amount = totals.where(F.col("size") == _WORD).orderBy(F.desc("total"), "lang")
         languages = [row.lang for row in by_amount.collect()]
+    frequent = _cheapest(table, max_features)
+    kept = frequent.select("feature", F.inline("entries")).toArrow().sort_by("feature")
     features, n_entries = np.unique(kept["feature"], return_counts=True)
     entry_languages = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
-    first, gains = offsets_of(n_entries), UNSEEN_COST - kept["cost"].to_numpy()
-    return LanguageProfiles(languages, pd.Index(features), first, entry_languages, gains)
+    first, gains = offsets_of(n_entries), kept["gain"].to_numpy()
+    table = None if frequent is table else table.drop("cost")
+    return LanguageProfiles(languages, pd.Index(features), first, entry_languages, gains, table)
 
 
 def character_ngrams(words: Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,13 +205,97 @@ def _distinct_by_language(
     return chunk["lang"].take(rows[places]), places, codes
 
 
-def _cheapest(costs: DataFrame, max_rows: int) -> DataFrame:
-    """The rows below the highest step of cost that leaves at most `max_rows`."""
+def _cheapest(table: DataFrame, max_entries: int) -> DataFrame:
+    """The features below the highest step of cost that leaves at most `max_entries`."""
     step = F.floor(F.col("cost") * COST_STEPS)
-    histogram = sorted(costs.groupBy(step).count().collect())
+    histogram = sorted(table.groupBy(step).agg(F.sum(F.size("entries"))).collect())
     so_far = accumulate(n for _, n in histogram)
-    too_high = [number for (number, _), n in zip(histogram, so_far) if n > max_rows]
-    return costs.where(step < too_high[0]) if too_high else costs
+    too_high = [number for (number, _), n in zip(histogram, so_far) if n > max_entries]
+    return table.where(step < too_high[0]) if too_high else table
+
+
+def _predict_by_join(rows: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Each row's `best` language and score, looking up the words that are not broadcast."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(profiles._replace(table=None))
+    read = text_column(spark, partial(_read_frequent, shared), _READ_SCHEMA)
+    with Scratch(spark) as scratch:
+        texts = scratch.materialize(
+            rows.withColumn("read", read).select(
+                "doc_id", "has_letter", "read.*", F.monotonically_increasing_id().alias("row")
+            )
+        )
+        rare = texts.select("row", F.explode("rare").alias("text"))
+        per_word = _word_gains(rare.select("text").distinct(), profiles.table, shared, scratch)
+        added = (
+            lookup_join(rare, per_word, ["text"], spread_by="row")
+            .groupBy("row", "lang")
+            .agg(F.sum("gain").alias("gain"))
+            .groupBy("row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("added"))
+        )
+        languages, top = F.lit(profiles.languages), F.array_max("gains")
+        n_words = F.greatest("n_words", F.lit(1))
+        means = F.zip_with(
+            "gains",
+            languages,
+            lambda gain, lang: (gain + F.zeroifnull(F.try_element_at("added", lang))) / n_words,
+        )
+        total = F.aggregate("gains", F.lit(0.0), lambda so_far, gain: so_far + 10 ** (gain - top))
+        language = F.element_at(languages, F.array_position("gains", top).cast("int"))
+        best = F.struct(language.alias("language"), (1 / total).alias("score"))
+        return materialize(
+            texts.join(added, "row", "left")
+            .withColumn("gains", means)
+            .select("doc_id", "has_letter", best.alias("best"))
+        )
+
+
+def _word_gains(
+    words: DataFrame, table: DataFrame, shared: Broadcast, scratch: Scratch
+) -> DataFrame:
+    """The `gain` of each distinct word in each `lang`, from the word itself or else its n-grams."""
+    hashed = map_text_chunks(words, _hash_words, "text string, feature bigint")
+    looked_up = scratch.materialize(hashed.join(table, "feature", "left").drop("feature"))
+    unseen = looked_up.where(F.isnull("entries")).select("text")
+    ngrams = scratch.materialize(map_text_chunks(unseen, partial(_back_off, shared), _NGRAM_SCHEMA))
+    word = Window.partitionBy("text")
+    backed_off = (
+        lookup_join(ngrams, table, ["feature"], spread_by="text")
+        .withColumn("longest", F.max("size").over(word))
+        .where(F.col("size") == F.col("longest"))
+        .withColumn("n_found", F.count("*").over(word))
+        .select("text", "n_found", F.inline("entries"))
+        .groupBy("text", "lang")
+        .agg(F.sum(F.col("gain") / F.col("n_found")))
+    )
+    return scratch.materialize(looked_up.select("text", F.inline("entries")).union(backed_off))
+
+
+def _read_frequent(shared: Broadcast, texts: pa.Array) -> pa.StructArray:
+    profiles, words = shared.value, alphabetic(texts)
+    rows = profiles.features.get_indexer(words.hashes().view(np.int64))
+    owner, known, rare = words.texts, rows >= 0, np.flatnonzero(rows < 0)
+    gains = profiles.total_gains(len(texts), owner[known], rows[known], np.ones(known.sum()))
+    rare_words = to_lists(words.strings(rare), np.bincount(owner[rare], minlength=len(texts)))
+    return struct(n_words=words.counts, gains=from_matrix(gains.astype(float)), rare=rare_words)
+
+
+def _hash_words(chunks: Batches) -> Batches:
+    for chunk in chunks:
+        features = alphabetic(chunk["text"]).hashes().view(np.int64)
+        yield pa.record_batch({"text": chunk["text"], "feature": features})
+
+
+def _back_off(shared: Broadcast, chunks: Batches) -> Batches:
+    """Each word's n-grams, down to the size at which one of them is sure to be known."""
+    for chunk in chunks:
+        words, left = alphabetic(chunk["text"]), np.arange(len(chunk))
+        for size in range(LONGEST_NGRAM, 0, -1):
+            word, ngrams = character_ngrams(words, left, size)
+            columns = [chunk["text"].take(left[word]), np.full(len(word), size, np.int32), ngrams]
+            yield pa.record_batch(columns, names=["text", "size", "feature"])
+            left = np.delete(left, word[shared.value.features.get_indexer(ngrams) >= 0])
 
 
 def _predict(shared: Broadcast, texts: pa.Array) -> pa.StructArray:

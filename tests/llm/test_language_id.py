@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import language_id, queries
 from tallyhouse.llm.language_id import (
     LONGEST_NGRAM,
     UNSEEN_COST,
@@ -79,6 +80,22 @@ def test_the_model_keeps_to_its_size(training):
     assert 50 < len(learn_profiles(training, max_features=150).entry_gains) <= 150
 
 
+def test_features_that_are_not_broadcast_still_count(spark, training):
+    texts = ["weather", "something", "Rechnung", "ö", "книги", "the die ist was was", "漢字", None]
+    expected = [(n, *plain_prediction(text)) for n, text in enumerate(texts)]
+    profiles = learn_profiles(training, max_features=20)
+    assert_rows(identify_languages(documents(spark, texts), profiles), expected)
+
+
+def test_a_word_seen_once_in_a_huge_corpus_still_counts(spark, monkeypatch):
+    training = documents(spark, ["the the the", "die die selten"], langs=["en", "de"])
+    scaled = F.when(F.col("n") > 1, F.col("n") * 10**8).otherwise(1)
+    counts = language_id._feature_counts(training).withColumn("n", scaled)
+    monkeypatch.setattr(language_id, "_feature_counts", lambda _: counts)
+    found = identify_languages(documents(spark, ["selten"]), learn_profiles(training))
+    assert found.first().lang_pred == "de"
+
+
 def test_without_training_text_no_language_is_determined(spark):
     profiles = learn_profiles(documents(spark, []))
     assert_rows(identify_languages(documents(spark, ["word"]), profiles), [(0, "und", 0.0)])
