@@ -14,11 +14,10 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhouse.llm.support.arrays import GOLDEN, distinct, enumerate_runs, mix, offsets_of, ranges
-from tallyhouse.llm.support.words import BLANK, Words, blank_separated
+from tallyhouse.llm.support.words import BLANK, Words
 
 # The contexts: the last three symbols, the last five, the word so far, and that word together
 # with the one before it.
@@ -70,9 +69,9 @@ class Alphabet(NamedTuple):
     codes: np.ndarray
 
     @classmethod
-    def by_frequency(cls, texts: pa.Array) -> "Alphabet":
-        """The alphabet that gives short codes to the bytes that are common in these texts."""
-        common = np.argsort(-np.bincount(blank_separated(texts).data, minlength=256), kind="stable")
+    def by_frequency(cls, byte_counts: np.ndarray) -> "Alphabet":
+        """The alphabet that gives short codes to the bytes with the greatest of 256 counts."""
+        common = np.argsort(-byte_counts, kind="stable")
         codes = np.array([[15, byte >> 4, byte & 15, _UNUSED] for byte in range(256)], np.uint8)
         codes[common[:30]] = _UNUSED
         codes[common[:14], 0] = np.arange(14)
@@ -118,11 +117,20 @@ class ContextMixer:
         """The number of bits that each text costs."""
         return np.bincount(lanes.texts, self._read(lanes, logits, pace=1)[0])
 
-    def learn_start(self, lanes: Lanes, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Better `weights` and `corrections`, from lanes that the logits were not counted on."""
+    def learn_start(
+        self, lanes: Lanes, logits: np.ndarray, chosen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Better `weights` and `corrections`, from lanes that the logits were not counted on.
+
+        The `chosen` lanes are dealt over the steps of the tuning, so that all of them are read.
+        """
         model = ContextMixer(self.alphabet, self.weights, self.corrections)
-        for pace in TUNING_PACES:
-            _, weights, corrections = model._read(lanes, logits, pace)
+        lane_of_symbol = enumerate_runs(lanes.n_active)[1]
+        for step, pace in enumerate(TUNING_PACES):
+            own = chosen[step % len(chosen) :: len(TUNING_PACES)]
+            part = Lanes(*(values.take(own, axis=-1) for values in lanes))
+            inputs = logits.compress(np.isin(lane_of_symbol, own), axis=1)
+            _, weights, corrections = model._read(part, inputs, pace)
             model.weights, model.corrections = weights.mean(0), corrections.mean(0)
         return model.weights, model.corrections
 
@@ -168,6 +176,13 @@ def coded_bytes(words: Words) -> np.ndarray:
     return np.diff(offsets_of(words.ends - words.starts + 1)[words.first]) + 1
 
 
+def byte_counts(words: Words) -> np.ndarray:
+    """How often each byte occurs in the words, with a blank after each."""
+    counts = np.bincount(words.data, minlength=256)
+    counts[BLANK] = len(words.starts)
+    return counts
+
+
 def context_cells(lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
     """The ascending distinct cells of the lanes, and the place among them of each symbol's cells.
 

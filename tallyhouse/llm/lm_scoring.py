@@ -21,17 +21,16 @@ from tallyhouse.llm.context_mixing import Alphabet, ContextMixer
 from tallyhouse.llm.support.arrays import distinct, mix, to_lists
 from tallyhouse.llm.support.batches import ROW_BYTES, Batches, map_text_chunks
 from tallyhouse.llm.support.columns import whole_text
-from tallyhouse.llm.support.samples import draw, fetch_texts
 from tallyhouse.llm.support.words import blank_separated
 from tallyhouse.scratch import Scratch, materialize
 
 FREQUENT_WORDS = 1 << 18
-TUNING_ROWS = 400
-TUNING_BYTES = 256 << 10
 CHUNK_BYTES = 3 << 20
 # The bytes of scored and training text for which there is one batch, and one shard of counts.
 BATCH_BYTES = 3 << 20
 SHARD_BYTES = 1 << 20
+# Tuning leaves out a batch at a time, which must leave most of a small corpus too.
+MIN_BATCHES = 4
 STATE_SCHEMA = "n bigint, state array<double>"
 SCORED_SCHEMA = (
     "doc_id bigint, bits double, n_bytes bigint, n_words bigint, n_frequent bigint, "
@@ -101,22 +100,27 @@ def train_mixer(
 ) -> tuple[ContextMixer, DataFrame, DataFrame]:
     """The tuned mixer, the rows of both tables in batches, and the logits of their contexts.
 
-    The mixer's starting state is tuned on a sample of at most `TUNING_ROWS` documents and
-    `TUNING_BYTES`. Its own counts are left out while tuning, or the mixer would learn to trust
-    contexts that have merely seen the answer. So it is never more than a quarter of the documents.
+    The mixer's starting state is tuned on all training texts. A batch's own counts are left out
+    while tuning on it, or the mixer would learn to trust contexts that have merely seen the answer.
     """
-    drawn = draw(training.select("doc_id"), min(TUNING_ROWS, training.count() // 4))
-    sample = fetch_texts(training, drawn, TUNING_BYTES)
-    alphabet = Alphabet.by_frequency(sample["text"].combine_chunks())
+    alphabet = learn_alphabet(training)
     columns = F.col("doc_id").cast("bigint"), whole_text().alias("text")
     rows = documents.select(*columns, F.lit(False).alias("trains"))
     rows = rows.union(training.select(*columns, F.lit(True)))
     n_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_bytes / BATCH_BYTES)))
-    in_sample = F.col("trains") & F.col("doc_id").isin(sample["doc_id"].to_pylist())
-    rows = rows.withColumn("batch", F.when(in_sample, -1).otherwise(batch))
+    n_batches = max(MIN_BATCHES, math.ceil(n_bytes / BATCH_BYTES))
+    rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches)))
     logits = scratch.materialize(context_logits(rows, alphabet, math.ceil(n_bytes / SHARD_BYTES)))
-    return _tuned(rows.where("batch < 0"), logits.where("batch < 0"), alphabet), rows, logits
+    return _tuned(rows, logits, alphabet), rows, logits
+
+
+def learn_alphabet(training: DataFrame) -> Alphabet:
+    """The alphabet for the bytes of all training texts."""
+    counted = map_text_chunks(training.select("text"), _count_bytes, "byte bigint, n bigint")
+    counts = np.zeros(256, np.int64)
+    for byte, n in counted.groupBy("byte").sum("n").collect():
+        counts[byte] = n
+    return Alphabet.by_frequency(counts)
 
 
 def _tuned(rows: DataFrame, logits: DataFrame, alphabet: Alphabet) -> ContextMixer:
@@ -136,8 +140,16 @@ def _tuned(rows: DataFrame, logits: DataFrame, alphabet: Alphabet) -> ContextMix
 
 
 def _tune(mixer: ContextMixer, batch: Batch, logits: np.ndarray) -> pa.Table:
-    state = np.concatenate(mixer.learn_start(batch.lanes, logits), axis=None)
-    return pa.table({"n": [batch.lanes.lengths.sum()], "state": [state.tolist()]})
+    chosen = np.flatnonzero(batch.times_trained[batch.lanes.texts])
+    learned = mixer.learn_start(batch.lanes, logits, chosen) if len(chosen) else [[]]
+    state = np.concatenate(learned, axis=None, dtype=float)
+    return pa.table({"n": [batch.lanes.lengths[chosen].sum()], "state": [state]})
+
+
+def _count_bytes(chunks: Batches) -> Batches:
+    for chunk in chunks:
+        counts = context_mixing.byte_counts(blank_separated(chunk["text"]))
+        yield pa.record_batch({"byte": np.arange(256), "n": counts})
 
 
 def _count_words(chunks: Batches) -> Batches:

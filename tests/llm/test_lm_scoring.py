@@ -103,7 +103,7 @@ def test_counts_summed_across_tasks_equal_those_of_one_pass(spark, monkeypatch):
 def test_unseen_contexts_get_no_prediction_from_others(spark):
     # Made up for the test: noise with some hundred thousand contexts, and a text of other bytes.
     noise = [Random(n).randbytes(4000).hex(" ", 4) for n in range(40)]
-    alphabet = context_mixing.Alphabet.by_frequency(pa.array(noise))
+    alphabet = lm_scoring.learn_alphabet(documents(spark, noise))
     table = [(0, text, True) for text in noise] + [(1, "zw" * 300, False)]
     rows = spark.createDataFrame(table, "batch bigint, text string, trains boolean")
     answers = context_counts.context_logits(rows, alphabet, 3).where("batch = 1").collect()
@@ -127,6 +127,15 @@ def test_large_counts_still_add_up_and_each_batch_can_be_left_out():
             assert np.frombuffer(answer[column], np.int32).tolist() == expected
 
 
+def test_the_alphabet_and_the_start_are_learned_from_long_documents_too(spark):
+    training = documents(spark, [f"zyzzy {n} " * 35_000 for n in range(4)])
+    with Scratch(spark) as scratch:
+        learned = train_mixer(documents(spark, []), training, scratch)[0]
+    untuned = context_mixing.ContextMixer(learned.alphabet)
+    assert learned.alphabet.codes[ord("z")].tolist() == [0, 0xFF, 0xFF, 0xFF]
+    assert not np.allclose(learned.weights, untuned.weights) and learned.corrections.any()
+
+
 def test_the_chances_of_all_next_symbols_add_up_to_one(mixer):
     lane, logits = plain_inputs(mixer.alphabet, [TRAINING[0][:80]], TRAINING)
     symbols, logits = np.repeat(lane.symbols, 17, axis=1), np.repeat(logits, 17, axis=1)[:, :-1]
