@@ -3,8 +3,9 @@
 Spark builds a BM25 index of the items' questions. Every document is cut into overlapping passages,
 each passage is a query, and block-max WAND retrieves all entries of which it reaches a share of
 the full score. A hit is then verified by how much of the question and of the answer stands there
-in the same order. The corpus is scanned and not shuffled: the index goes to it, in shards of
-bounded size.
+in the same order. A long verbatim run is a leak by itself. Its score can be as low as its words are
+common, so all such runs are looked up by their hash. The corpus is scanned and not shuffled: the
+index goes to it, in shards of bounded size.
 """
 
 import math
@@ -19,7 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.support.arrays import enumerate_runs, owners, ranges, to_lists
+from tallyhouse.llm.support.arrays import (
+    GOLDEN,
+    enumerate_runs,
+    offsets_of,
+    owners,
+    ranges,
+    to_lists,
+)
 from tallyhouse.llm.support.batches import Batches, array_function, map_text_chunks, text_column
 from tallyhouse.llm.support.columns import whole_text
 from tallyhouse.llm.support.words import alphanumeric
@@ -44,13 +52,15 @@ class LeakRule(NamedTuple):
 
     It must reach `min_score` of the BM25 score that an entry gives itself, and share `min_words`
     words with the item, since fewer could be chance. It must then have most of the question, or
-    part of the question together with most of the answer.
+    part of the question together with most of the answer. Whatever its score and shares, a run of
+    `long_run` consecutive words of the item is enough, if that is no fewer than `min_words`.
     """
 
     min_score: float = 0.4
     min_words: int = 8
     most: float = 0.7
     part: float = 0.4
+    long_run: int = 13
 
     def holds(self, n_words: int, question: float, answer: float) -> bool:
         """Whether so many shared words, and these shares of question and answer, make a leak."""
@@ -63,6 +73,10 @@ class _Shard(NamedTuple):
     index: InvertedIndex
     item_of_entry: np.ndarray
     items: pa.Table
+    # The items that have run `n` are those from `first_of_run[n]` up to `first_of_run[n + 1]`.
+    runs: pd.Index
+    first_of_run: np.ndarray
+    run_items: np.ndarray
 
 
 def find_leaks(
@@ -146,7 +160,7 @@ def _index_shards(benchmark: DataFrame, rule: LeakRule, shard_words: int) -> Ite
             in_shard = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
             own_items = items.where(in_shard).toArrow()
             if len(own_items):
-                yield _shard(own_items, postings.where(in_shard).toArrow().to_pandas())
+                yield _shard(own_items, postings.where(in_shard).toArrow().to_pandas(), rule)
 
 
 def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -201,7 +215,7 @@ def _postings(
     )
 
 
-def _shard(items: pa.Table, postings: pd.DataFrame) -> _Shard:
+def _shard(items: pa.Table, postings: pd.DataFrame, rule: LeakRule) -> _Shard:
     vocabulary = postings["term"].value_counts().index
     # Entries of like length have like weights, which keeps the maxima of their blocks tight.
     entries = postings.groupby(["length", "item", "part"]).ngroup().to_numpy()
@@ -209,7 +223,25 @@ def _shard(items: pa.Table, postings: pd.DataFrame) -> _Shard:
     item_of_entry[entries] = pd.Index(items["item"].to_numpy()).get_indexer(postings["item"])
     terms = vocabulary.get_indexer(postings["term"])
     index = InvertedIndex(terms, entries, postings["weight"].to_numpy())
-    return _Shard(vocabulary, index, item_of_entry, items)
+    words = items["words"].combine_chunks()
+    owner, _, hashes = _long_runs(words.flatten().to_numpy(), np.diff(words.offsets), rule)
+    hashes, owner = np.unique([hashes, owner], axis=1)
+    runs, n_items = np.unique(hashes, return_counts=True)
+    by_run = pd.Index(runs), offsets_of(n_items), owner
+    return _Shard(vocabulary, index, item_of_entry, items, *by_run)
+
+
+def _long_runs(
+    words: np.ndarray, counts: np.ndarray, rule: LeakRule
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the place in it and the hash of each long run in texts of so many words."""
+    width = max(1, rule.long_run, rule.min_words)
+    hashes = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for shift in range(width):
+        hashes *= GOLDEN
+        hashes += words[shift : shift + len(hashes)].view(np.uint64)
+    texts, places = enumerate_runs(np.maximum(0, counts - width + 1))
+    return texts, places, hashes.view(np.int64)[offsets_of(counts)[texts] + places]
 
 
 def _scan(shard: Broadcast, rule: LeakRule, chunks: Batches) -> Batches:
@@ -241,10 +273,19 @@ def _search(shard: _Shard, rule: LeakRule, texts: pa.Array) -> dict[tuple[int, i
     text_of, step = enumerate_runs(n_passages)
     starts = words.first[text_of] + step * ENTRY_WORDS
     ends = np.minimum(starts + 2 * ENTRY_WORDS, words.first[text_of + 1])
-    queries = _queries(shard.vocabulary.get_indexer(hashes), starts, ends)
+    terms, n_terms = _queries(shard.vocabulary.get_indexer(hashes), starts, ends)
+    hits = {}
+    for passage, entry, score in shard.index.search(terms, n_terms, rule.min_score):
+        hit = passage, int(shard.item_of_entry[entry])
+        hits[hit] = max(hits.get(hit, 0.0), score)
+    quotes, first_term = _quotes(shard, rule, hashes, words.counts, n_passages), offsets_of(n_terms)
+    for passage, item in quotes - hits.keys():
+        asked = terms[first_term[passage] : first_term[passage + 1]]
+        entries = np.flatnonzero(shard.item_of_entry == item)
+        hits[passage, item] = float(shard.index.scores(asked, entries).max())
     leaks = {}
-    for passage, entry, score in shard.index.search(*queries, rule.min_score):
-        text, item = int(text_of[passage]), int(shard.item_of_entry[entry])
+    for (passage, item), score in hits.items():
+        text = int(text_of[passage])
         item_words = shard.items["words"][item].as_py()
         # The hit may be any part of the item, so the rest is looked for on both sides.
         start = max(words.first[text], starts[passage] - len(item_words))
@@ -253,11 +294,25 @@ def _search(shard: _Shard, rule: LeakRule, texts: pa.Array) -> dict[tuple[int, i
         parts = item_words[:n_question], item_words[n_question:]
         found = [_words_found(part, nearby) for part in parts]
         overlaps = [n / max(1, len(part)) for n, part in zip(found, parts)]
-        if rule.holds(sum(found), *overlaps):
+        if (passage, item) in quotes or rule.holds(sum(found), *overlaps):
             leaks[text, item] = max(leaks.get((text, item), ()), (*overlaps, min(score, 1.0)))
     return leaks
 
 
+def _quotes(
+    shard: _Shard, rule: LeakRule, words: np.ndarray, counts: np.ndarray, n_passages: np.ndarray
+) -> set[tuple[int, int]]:
+    """Each passage in which a long run of an item begins, together with that item."""
+    texts, places, hashes = _long_runs(words, counts, rule)
+    runs = shard.runs.get_indexer(hashes)
+    texts, places, runs = (values[runs >= 0] for values in (texts, places, runs))
+    steps = np.minimum(places // ENTRY_WORDS, n_passages[texts] - 1)
+    n_items = shard.first_of_run[runs + 1] - shard.first_of_run[runs]
+    passages = np.repeat(offsets_of(n_passages)[texts] + steps, n_items)
+    items = shard.run_items[ranges(shard.first_of_run[runs], n_items)]
+    return set(zip(passages.tolist(), items.tolist()))
+
+
 def _queries(
     terms: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,12 @@ class InvertedIndex:
             for query, *hit in sorted(self._block_max_wand(asked, queries, live, threshold)):
                 yield part.start + query, *hit
 
+    def scores(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The score of each of these entries for one query of distinct terms."""
+        keys = terms[:, None] * self.end + entries
+        places = np.searchsorted(self.posting_keys[:-1], keys)
+        return (self.weights[places] * (self.posting_keys[places] == keys)).sum(0)
+
     def _live_blocks(
         self, terms: np.ndarray, queries: np.ndarray, n_queries: int, threshold: float
     ) -> np.ndarray:

@@ -46,6 +46,7 @@ def test_copies_are_found_anywhere_and_verified_alike_in_one_shard_or_several(sp
         f"{half} {answer}",
         f"{said(53, 70)} {long_question} {said(4, 12)}",
         half,
+        " ".join(question.split()[:12]),
         answer,
         f"{scrambled} {answer}",
         "too short yes",
@@ -54,10 +55,23 @@ def test_copies_are_found_anywhere_and_verified_alike_in_one_shard_or_several(sp
     corpus, benchmark = documents(spark, texts), with_clashes(frame(spark, ITEMS, items))
     leaks = find_leaks(corpus, benchmark)
     expected = [(0, 1, 1.0, 1.0), (1, 1, 1.0, 0.0), (2, 1, 0.5, 1.0), (3, 2, 1.0, 0.0)]
-    assert_rows(leaks.drop("score"), [*expected, (3, 3, 1.0, 0.0)])
+    assert_rows(leaks.drop("score"), [*expected, (3, 3, 1.0, 0.0), (4, 1, 0.5, 0.0)])
     assert_rows(find_leaks(corpus, benchmark, shard_words=500), rows_of(leaks))
     kept = drop_contaminated(corpus, benchmark, shard_words=500)
-    assert sorted(by_id(kept)) == list(range(4, len(texts)))
+    assert sorted(by_id(kept)) == list(range(5, len(texts)))
+
+
+def test_a_long_verbatim_run_is_a_leak_whatever_its_share_of_the_item(spark):
+    short, long = said(1, 59).split(), said(2, 400).split()
+    quotes = [short[:31], short[-31:], long[50:250], long[55:68], long[-13:]]
+    texts = [f"{said(60 + n, 70 * n)} {' '.join(quote)}" for n, quote in enumerate(quotes)]
+    # No run reaches from one document into the next.
+    texts += [" ".join(long[55:67]), " ".join(long[67:79])]
+    corpus = documents(spark, texts).coalesce(1)
+    benchmark = frame(spark, TEXT_ITEMS, [(1, " ".join(short)), (2, " ".join(long))])
+    leaks = find_leaks(corpus, benchmark).select("doc_id", "item_id")
+    assert_rows(leaks, [(0, 1), (1, 1), (2, 2), (3, 2), (4, 2)])
+    assert sorted(by_id(drop_contaminated(corpus, benchmark))) == [5, 6]
 
 
 def test_contaminated_rows_go_whatever_their_ids_and_columns(spark):
