@@ -1,11 +1,15 @@
 """The counts of all contexts of a corpus, in shards whose number grows with it.
 
-Texts are dealt into batches. A batch sends each of its distinct cells once to the shard of the
-cell's context, with the count that its training texts give it, so a common context makes no shard
-hot. The shard adds up the counts and answers with logits. No process holds the whole model.
+Texts are dealt into batches. A batch sends each of its distinct runs of symbols once to the shard
+of the run's context, with the count that its training texts give it, so a common context makes no
+shard hot. The shard answers with logits. No process holds the whole model.
+
+Those messages are many times larger than the texts, while the summed counts are not. So a large
+corpus is counted, and then answered, one wave of batches at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -14,14 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm import context_mixing
-from tallyhouse.llm.context_mixing import Alphabet, Lanes, branch_counts, to_logits
-from tallyhouse.llm.support.arrays import offsets_of, owners
+from tallyhouse.llm.context_mixing import Alphabet, Lanes
+from tallyhouse.llm.support.arrays import offsets_of
+from tallyhouse.llm.support.staging import bucketed
 from tallyhouse.llm.support.words import blank_separated
+from tallyhouse.llm.symbol_runs import Runs, run_logits
 from tallyhouse.shipping import ship_package
 
 # The arrays travel as bytes, which Spark moves without looking at each element.
-CELLS_SCHEMA = "batch bigint, shard bigint, cells binary, counts binary"
-LOGITS_SCHEMA = "batch bigint, shard bigint, of_all binary, of_others binary"
+TOTALS_SCHEMA = "shard bigint, cells binary, tails binary, counts binary"
+RUNS_SCHEMA = f"batch bigint, {TOTALS_SCHEMA}"
+LOGIT_COLUMNS = ("of_all", "of_others")
+SHARDS_PER_BUCKET = 4
 
 
 class Batch(NamedTuple):
@@ -45,16 +53,47 @@ class Batch(NamedTuple):
         return np.bincount(self.text_of_row, self.rows["trains"].to_numpy())
 
 
-def context_logits(rows: DataFrame, alphabet: Alphabet, n_shards: int) -> DataFrame:
+@contextmanager
+def context_totals(
+    waves: Sequence[DataFrame], alphabet: Alphabet, n_shards: int
+) -> Iterator[DataFrame]:
+    """One row per shard, with its counts from the rows of all waves that `trains` marks."""
+    n_cores = waves[0].sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(min(n_shards, 2 * n_cores), n_shards // SHARDS_PER_BUCKET)
+    totals = None
+    with ExitStack() as stored:
+        for wave in waves:
+            runs = _counted_runs(wave.where("trains"), alphabet, n_shards)
+            if totals is None:
+                shards = runs.repartition(n_buckets, "shard").groupBy("shard")
+                summed = shards.applyInArrow(lambda new: _add(new), TOTALS_SCHEMA)
+            else:
+                shards = runs.groupBy("shard").cogroup(totals.groupBy("shard"))
+                summed = shards.applyInArrow(lambda new, old: _add(new, old), TOTALS_SCHEMA)
+            # The earlier totals are released as soon as the new ones are written.
+            with stored.pop_all():
+                totals = stored.enter_context(bucketed(summed, "shard", n_buckets))
+        yield totals
+
+
+def context_logits(
+    rows: DataFrame,
+    alphabet: Alphabet,
+    n_shards: int,
+    totals: DataFrame | None = None,
+    columns: Sequence[str] = LOGIT_COLUMNS,
+) -> DataFrame:
     """What the contexts of each `batch` predict, by the `text` of every row that `trains`.
 
     `of_all` has the logits from all those rows, and `of_others` from those of the other batches.
+    If the rows are only one wave of a corpus, pass its `context_totals`.
     """
-    ship_package(rows.sparkSession)
-    cells = rows.groupBy("batch").applyInArrow(
-        lambda own: _count(alphabet, n_shards, own), CELLS_SCHEMA
-    )
-    return cells.groupBy("shard").applyInArrow(_answer, LOGITS_SCHEMA)
+    schema = ", ".join(["batch bigint, shard bigint", *(f"{name} binary" for name in columns)])
+    shards = _counted_runs(rows, alphabet, n_shards).groupBy("shard")
+    if totals is None:
+        return shards.applyInArrow(lambda asked: _answer(asked, None, columns), schema)
+    shards = shards.cogroup(totals.groupBy("shard"))
+    return shards.applyInArrow(lambda asked, known: _answer(asked, known, columns), schema)
 
 
 def read_batches(
@@ -69,47 +108,61 @@ def read_batches(
 
     def with_logits(own: pa.Table, answers: pa.Table) -> pa.Table:
         batch = Batch.of(own, alphabet)
-        # Shards are ranges of cells, so their answers in turn are in the order of the cells.
-        of_cells = _unpack(answers.sort_by("shard")[column], np.int32)[0]
-        return read(batch, of_cells[context_mixing.context_cells(batch.lanes)[1]])
+        # Shards are ranges of cells, so their answers in turn are in the order of the runs.
+        of_runs = _unpack(answers.sort_by("shard")[column], np.int32)
+        return read(batch, of_runs[context_mixing.context_cells(batch.lanes)[1]])
 
     answered = logits.select("batch", "shard", column).groupBy("batch")
     return rows.groupBy("batch").cogroup(answered).applyInArrow(with_logits, schema)
 
 
+def _counted_runs(rows: DataFrame, alphabet: Alphabet, n_shards: int) -> DataFrame:
+    ship_package(rows.sparkSession)
+    batches = rows.groupBy("batch")
+    return batches.applyInArrow(lambda own: _count(alphabet, n_shards, own), RUNS_SCHEMA)
+
+
 def _count(alphabet: Alphabet, n_shards: int, rows: pa.Table) -> pa.Table:
     batch = Batch.of(rows, alphabet)
-    cells, places = context_mixing.context_cells(batch.lanes)
-    counts = context_mixing.cell_counts(batch.lanes, places, batch.times_trained)
-    shards, lengths = np.unique((cells >> 32) * n_shards >> 32, return_counts=True)
+    runs, counts = context_mixing.counted_runs(batch.lanes, batch.times_trained)
+    shards, lengths = np.unique((runs.cells >> 32) * n_shards >> 32, return_counts=True)
     return pa.table(
         {
             "batch": pa.repeat(rows["batch"][0], len(shards)),
             "shard": shards.astype(np.int64),
-            "cells": _pack(cells, lengths),
+            "cells": _pack(runs.cells, lengths),
+            "tails": _pack(runs.tails, lengths),
             "counts": _pack(pa.array(counts).cast(pa.uint32()).to_numpy(), lengths),
         }
     )
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    cells, lengths = _unpack(asked["cells"], np.uint64)
-    counts = _unpack(asked["counts"], np.uint32)[0]
-    cells, places = np.unique(cells, return_inverse=True)
-    totals = list(branch_counts(cells, np.bincount(places, counts)))
-    # Numbered contexts leave room for the batch, which keeps the counts of each batch apart.
-    contexts = np.cumsum(np.append(False, cells[1:] >> 4 != cells[:-1] >> 4))
-    numbered = contexts << 4 | (cells & 15).astype(np.int64)
-    own = branch_counts((owners(lengths) << 36 | numbered[places]).view(np.uint64), counts)
-    others = (total.take(places, axis=0) - part for total, part in zip(totals, own))
-    return pa.table(
-        {
-            "batch": asked["batch"],
-            "shard": asked["shard"],
-            "of_all": _pack(to_logits(totals)[places], lengths),
-            "of_others": _pack(to_logits(others), lengths),
-        }
-    )
+def _add(new: pa.Table, *stored: pa.Table) -> pa.Table:
+    parts, counts = zip(_runs_of(new, np.uint32), *(_runs_of(old, np.int64) for old in stored))
+    runs, totals = Runs.joined(parts).summed(np.concatenate(counts))
+    arrays = {"cells": runs.cells, "tails": runs.tails, "counts": totals}
+    packed = {name: _pack(values, np.array([len(values)])) for name, values in arrays.items()}
+    return pa.table({"shard": max([new, *stored], key=len)["shard"][:1], **packed})
+
+
+def _answer(
+    asked: pa.Table, totals: pa.Table | None = None, columns: Sequence[str] = LOGIT_COLUMNS
+) -> pa.Table:
+    runs, counts = _runs_of(asked, np.uint32)
+    known = runs.summed(counts) if totals is None else _runs_of(totals, np.int64)
+    n_runs = pc.binary_length(asked["cells"]).to_numpy() // runs.cells.itemsize
+    n_symbols = np.diff(offsets_of(runs.lengths)[offsets_of(n_runs)])
+    left_out = {"of_all": None, "of_others": (counts, n_runs)}
+    logits = {name: _pack(run_logits(runs, *known, left_out[name]), n_symbols) for name in columns}
+    return pa.table({"batch": asked["batch"], "shard": asked["shard"], **logits})
+
+
+def _runs_of(rows: pa.Table, count_type: type) -> tuple[Runs, np.ndarray]:
+    """The runs and counts that the rows hold. Without `tails` every run is one symbol."""
+    cells, counts = _unpack(rows["cells"], np.uint64), _unpack(rows["counts"], count_type)
+    if "tails" not in rows.column_names:
+        return Runs.single(cells), counts
+    return Runs(cells, _unpack(rows["tails"], np.uint32)), counts
 
 
 def _pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -117,6 +170,5 @@ def _pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
-def _unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    values = np.frombuffer(b"".join(column.to_pylist()), dtype)
-    return values, pc.binary_length(column).to_numpy() // values.itemsize
+def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)

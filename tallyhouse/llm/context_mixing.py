@@ -9,20 +9,32 @@ To make that sequential process fast, texts are cut into lanes that advance side
 lane starts from the same trained state, so a text's score does not depend on the texts beside it.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyhouse.llm.support.arrays import GOLDEN, distinct, enumerate_runs, mix, offsets_of, ranges
+from tallyhouse.llm.support.arrays import (
+    GOLDEN,
+    distinct,
+    enumerate_runs,
+    hash_spans,
+    mix,
+    offsets_of,
+    ranges,
+)
 from tallyhouse.llm.support.words import BLANK, Words
+from tallyhouse.llm.symbol_runs import LOGIT_STEP, RUN_SYMBOLS, Runs
 
 # The contexts: the last three symbols, the last five, the word so far, and that word together
 # with the one before it.
 SYMBOL_ORDERS = (3, 5)
 N_CONTEXTS = len(SYMBOL_ORDERS) + 2
+# Where the first runs of a word begin, for the two contexts of words. They are short because so
+# many words follow their contexts, whose runs all meet in one shard.
+WORD_CUTS, PAIR_CUTS = (0, 2, 4), (0, 1)
 N_SYMBOLS = 16
 LANE_SYMBOLS = 768
 # The symbols before a lane that are read only to fill its contexts of symbols.
@@ -30,9 +42,6 @@ LEAD_IN = max(SYMBOL_ORDERS)
 # The gate is the number of symbols since the word began, up to this many values.
 N_GATES = 8
 MAP_BINS = 8
-PRIOR_COUNT = 0.3
-# A logit is stored in one byte, as a multiple of this.
-LOGIT_STEP = 1 / 16
 MIXER_RATE = 0.01
 MAP_RATE = 0.02
 TUNING_PACES = (5, 5, 5, 3, 3, 2, 1)
@@ -48,8 +57,7 @@ _CERTAINTY = 0.9999
 class Lanes(NamedTuple):
     """Stretches of symbols in columns, longest first, and the text that each belongs to.
 
-    `carried` has three rows: the hash of the word so far where a lane begins, that of the word
-    before it, and the number of symbols since the word began.
+    `carried` has one row: the number of symbols since the word began, where a lane begins.
     """
 
     symbols: np.ndarray
@@ -62,6 +70,11 @@ class Lanes(NamedTuple):
         """The number of unfinished lanes at each step."""
         return np.searchsorted(-self.lengths, -np.arange(self.lengths[0]))
 
+    @property
+    def active(self) -> np.ndarray:
+        """For each step and lane, whether the lane is unfinished."""
+        return np.arange(self.lengths[0])[:, None] < self.lengths
+
 
 class Alphabet(NamedTuple):
     """The symbols that stand for each byte: one for 14 bytes, two for 16, three for the rest."""
@@ -95,7 +108,7 @@ class Alphabet(NamedTuple):
         order = np.argsort(-lengths, kind="stable")
         starts = first[texts] + texts * LEAD_IN + step * LANE_SYMBOLS
         windows = sliding_window_view(np.pad(stream, (0, LANE_SYMBOLS)), LEAD_IN + lengths.max())
-        carried = _words_so_far(coded, first[texts], step * LANE_SYMBOLS)[:, order]
+        carried = _in_word(coded, first[texts] + step * LANE_SYMBOLS)[None, order]
         return Lanes(windows[starts[order]].T.copy(), lengths[order], texts[order], carried)
 
 
@@ -103,8 +116,8 @@ class Alphabet(NamedTuple):
 class ContextMixer:
     """The trained mixer, whose `weights` and `corrections` are the state every lane starts from.
 
-    It reads lanes together with their `logits`: what `to_logits` gives for each context and symbol,
-    laid out like the places of `context_cells`.
+    It reads lanes together with their `logits`: what `run_logits` gives for each context and
+    symbol, laid out like the places of `context_cells`.
     """
 
     alphabet: Alphabet
@@ -125,11 +138,11 @@ class ContextMixer:
         The `chosen` lanes are dealt over the steps of the tuning, so that all of them are read.
         """
         model = ContextMixer(self.alphabet, self.weights, self.corrections)
-        lane_of_symbol = enumerate_runs(lanes.n_active)[1]
+        step_starts = offsets_of(lanes.n_active)[:, None]
         for step, pace in enumerate(TUNING_PACES):
             own = chosen[step % len(chosen) :: len(TUNING_PACES)]
             part = Lanes(*(values.take(own, axis=-1) for values in lanes))
-            inputs = logits.compress(np.isin(lane_of_symbol, own), axis=1)
+            inputs = logits.take((step_starts[: part.lengths[0]] + own)[part.active], axis=1)
             _, weights, corrections = model._read(part, inputs, pace)
             model.weights, model.corrections = weights.mean(0), corrections.mean(0)
         return model.weights, model.corrections
@@ -149,7 +162,7 @@ class ContextMixer:
         weight_sets, bins = weights.view(np.complex128).ravel(), corrections.ravel()
         first_set = N_GATES * N_CONTEXTS * np.arange(n_lanes) + np.arange(N_CONTEXTS)[:, None]
         first_bin = MAP_BINS * np.arange(4 * n_lanes).reshape(n_lanes, 4)
-        costs, gates = np.zeros(n_lanes), np.minimum(lanes.carried[2], N_GATES - 1).astype(np.int64)
+        costs, gates = np.zeros(n_lanes), np.minimum(lanes.carried[0], N_GATES - 1).astype(np.int64)
         n_active = lanes.n_active
         for flagged, n, start in zip(lanes.symbols[LEAD_IN:], n_active, offsets_of(n_active)):
             bits = _BITS.take(flagged[:n] & 15, axis=0)
@@ -183,90 +196,126 @@ def byte_counts(words: Words) -> np.ndarray:
     return counts
 
 
-def context_cells(lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending distinct cells of the lanes, and the place among them of each symbol's cells.
+def context_cells(lanes: Lanes) -> tuple[Runs, np.ndarray]:
+    """The ascending distinct runs of the lanes, and each symbol's places among their symbols.
 
-    A cell is a 60-bit hash of a context, followed by the symbol that came next. The places have a
-    row per context, in which the symbols of all unfinished lanes stand step after step.
+    The places have a row per context, in which the symbols of all unfinished lanes stand step
+    after step.
     """
-    places, found = np.empty((N_CONTEXTS, lanes.lengths.sum()), np.int32), []
-    for context, keys in enumerate(_context_keys(lanes)):
-        firsts, codes = distinct(keys)
-        places[context], keys = codes + sum(map(len, found)), keys[firsts]
-        found.append(mix(keys >> 4 << 4 | context + 1) << 4 | keys & 15)
-    cells, ranks = np.unique(np.concatenate(found), return_inverse=True)
-    ranks = ranks.astype(np.int32)
-    for row in places:
-        row[:] = ranks[row]
-    return cells, places
-
-
-def cell_counts(lanes: Lanes, places: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """How often each cell occurs if each text counts so many `times`."""
-    weights = times.astype(float)[lanes.texts][enumerate_runs(lanes.n_active)[1]]
-    n_cells = places.max() + 1
-    return sum(np.bincount(row, weights, n_cells) for row in places).astype(np.int64)
-
-
-def branch_counts(cells: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each of a symbol's four decisions, the zeros and ones that its context has seen there.
-
-    The cells ascend, and all that were counted of their contexts must be among them.
+    histories, by_symbols = _symbol_contexts(lanes)
+    _, by_words = _word_contexts(lanes)
+    parts = [context.runs for context in by_symbols + by_words]
+    runs, ranks = Runs.joined(parts).unique()
+    starts = offsets_of(runs.lengths).astype(np.int32)[ranks]
+    starts = np.split(starts, np.cumsum([len(part.cells) for part in parts]))
+    places = np.empty((N_CONTEXTS, len(histories)), np.int32)
+    for row, context in enumerate(by_symbols):
+        places[row] = starts[row][context.of_history][histories]
+
+    in_text_order = np.argsort(lanes.texts, kind="stable")
+    lane_starts = offsets_of(lanes.lengths[in_text_order])[np.argsort(in_text_order)]
+    stepwise = (lane_starts + np.arange(lanes.lengths[0])[:, None])[lanes.active]
+    for row, (own, sizes, of_word) in enumerate(by_words, len(by_symbols)):
+        used = ranges(offsets_of(sizes)[of_word], sizes[of_word])
+        lengths = own.lengths[used]
+        moved = (starts[row][used] - offsets_of(lengths)[:-1]).astype(np.int32)
+        np.add(moved.repeat(lengths)[stepwise], stepwise, out=places[row])
+    return runs, places
+
+
+def counted_runs(lanes: Lanes, times: np.ndarray) -> tuple[Runs, np.ndarray]:
+    """The runs of `context_cells`, and how often each occurs if the texts count so many `times`."""
+    histories, by_symbols = _symbol_contexts(lanes)
+    n_words, by_words = _word_contexts(lanes)
+    active = lanes.active
+    seen = np.bincount(histories, np.broadcast_to(times[lanes.texts], active.shape)[active])
+    counts = [np.bincount(context.of_history, seen) for context in by_symbols]
+    for _, sizes, of_word in by_words:
+        counts.append(np.bincount(of_word, times.repeat(n_words)).repeat(sizes))
+    runs = Runs.joined(context.runs for context in by_symbols + by_words)
+    return runs.summed(np.concatenate(counts))
+
+
+class _SymbolContext(NamedTuple):
+    """Runs of one symbol, and which of them each distinct history ends in."""
+
+    runs: Runs
+    of_history: np.ndarray
+
+
+class _WordContext(NamedTuple):
+    """Runs in groups of these `sizes`, and the group that spells each word of the texts."""
+
+    runs: Runs
+    sizes: np.ndarray
+    of_word: np.ndarray
+
+
+def _symbol_contexts(lanes: Lanes) -> tuple[np.ndarray, list[_SymbolContext]]:
+    """The number of each symbol's history, step after step, and the contexts of symbols.
+
+    A history is a symbol together with its longest context of symbols.
     """
-    changed, symbols = np.append(np.uint64(0), cells[1:] ^ cells[:-1]), cells.astype(np.uint8)
-    changed, counts = np.minimum(changed, N_SYMBOLS).astype(np.uint8), counts.astype(float)
-    for shift in (3, 2, 1, 0):
-        nodes = np.cumsum(changed >= 2 << shift)
-        totals = np.bincount(2 * nodes + (symbols >> shift & 1), counts, 2 * nodes[-1] + 2)
-        yield totals.reshape(-1, 2).take(nodes, axis=0)
-
-
-def to_logits(branches: Iterable[np.ndarray]) -> np.ndarray:
-    """The logits of the four decisions that have these `branch_counts`, as one value per cell."""
-    logits = []
-    for seen in branches:
-        steps = np.log((seen[:, 1] + PRIOR_COUNT) / (seen[:, 0] + PRIOR_COUNT)) / LOGIT_STEP
-        logits.append(steps.round().clip(-127, 127).astype(np.int8))
-    return np.stack(logits, axis=1).view(np.int32).ravel()
-
-
-def _context_keys(lanes: Lanes) -> Iterator[np.ndarray]:
-    """Context by context, each symbol in the low four bits and what it follows in the others."""
-    n_active, plain = lanes.n_active, lanes.symbols & 15
-    active = np.arange(len(lanes.lengths)) < n_active[:, None]
+    active, plain = lanes.active, lanes.symbols & 15
+    recent = np.zeros(active.shape, np.uint32)
+    for start in range(LEAD_IN + 1):
+        recent <<= 4
+        recent |= plain[start : start + len(active)]
+    histories, recent = pd.factorize(recent[active], size_hint=active.size // 8)
+    found = []
     for order in SYMBOL_ORDERS:
-        recent = np.zeros(active.shape, np.uint32)
-        for start in range(LEAD_IN - order, LEAD_IN + 1):
-            recent <<= 4
-            recent |= plain[start : start + len(active)]
-        yield recent[active]
-    keys = np.empty((2, n_active.sum()), np.uint64)
-    word, last_word, in_word = lanes.carried
-    for flagged, n, start in zip(lanes.symbols[LEAD_IN:], n_active, offsets_of(n_active)):
-        word, last_word, in_word = word[:n], last_word[:n], in_word[:n]
-        symbols, goes_on = flagged[:n] & 15, flagged[:n] < _ENDS_WORD
-        keys[:, start : start + n] = np.array([word, word + last_word * GOLDEN]) << 4 | symbols
-        word = word + _mark(in_word, symbols)
-        last_word = np.where(goes_on, last_word, word)
-        word, in_word = word * goes_on, (in_word + 1) * goes_on
-    yield from keys
-
-
-def _words_so_far(coded: np.ndarray, text_starts: np.ndarray, skipped: np.ndarray) -> np.ndarray:
-    """What is `carried` into the lanes that begin so many symbols after the start of their text."""
-    starts = text_starts + skipped
+        of_history, keys = pd.factorize(recent & N_SYMBOLS ** (order + 1) - 1)
+        cells = mix(keys >> 4 << 4 | order) << 4 | keys & 15
+        found.append(_SymbolContext(Runs.single(cells), of_history))
+    return histories, found
+
+
+def _word_contexts(lanes: Lanes) -> tuple[np.ndarray, list[_WordContext]]:
+    """The number of words of each text, counting its end, and the contexts of words."""
+    in_text_order = np.argsort(lanes.texts, kind="stable")
+    coded = lanes.symbols[LEAD_IN:].T[in_text_order][lanes.active.T[in_text_order]]
+    text_ends = np.cumsum(np.bincount(lanes.texts, lanes.lengths)).astype(np.int64)
+    coded[text_ends - 1] |= _ENDS_TEXT
+    edges = np.append(0, np.flatnonzero(coded >= _ENDS_WORD) + 1)
+    coded = np.pad(coded, (0, RUN_SYMBOLS))
+    hashes = hash_spans(coded, edges[:-1], edges[1:])
+    firsts, words = distinct(hashes)
+    spans = coded & 15, edges[firsts], np.diff(edges)[firsts]
+
+    def after(before: np.ndarray, groups: tuple, cuts: tuple[int, ...]) -> _WordContext:
+        (chosen, of_word), (pieces, n_pieces) = groups, _cut_words(*spans, cuts)
+        sizes = n_pieces[words[chosen]]
+        own = ranges(offsets_of(n_pieces)[words[chosen]], sizes)
+        cells = pieces.cells[own]
+        contexts = mix((cells >> 4) + mix(before[chosen] + GOLDEN).repeat(sizes))
+        return _WordContext(Runs(contexts << 4 | cells & 15, pieces.tails[own]), sizes, of_word)
+
+    # A text's first word follows the end of another text, and all ends are alike.
+    previous = np.roll(hashes, 1)
+    return np.diff(np.searchsorted(edges, text_ends), prepend=0), [
+        after(np.zeros_like(hashes), (firsts, words), WORD_CUTS),
+        after(previous, distinct(np.roll(words, 1) * len(firsts) + words), PAIR_CUTS),
+    ]
+
+
+def _cut_words(
+    symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, cuts: tuple[int, ...]
+) -> tuple[Runs, np.ndarray]:
+    """The runs of some words, in the context of the word so far, and how many each word has."""
+    cuts = np.append(cuts[:-1], np.arange(cuts[-1], lengths.max() + RUN_SYMBOLS, RUN_SYMBOLS))
+    n_pieces = np.searchsorted(cuts, lengths)
+    word, piece = enumerate_runs(n_pieces)
+    sizes = (np.minimum(cuts[piece + 1], lengths[word]) - cuts[piece]).astype(np.uint32)
+    first, packed = starts[word] + cuts[piece], np.zeros(len(word), np.uint32)
+    for step in range(RUN_SYMBOLS):
+        packed = packed << 4 | symbols[first + step] * (step < sizes)
+    marks = mix(piece + 1 << 32 | packed)
+    so_far = np.cumsum(marks) - marks
+    so_far -= so_far[np.arange(len(word)) - piece]
+    return Runs(so_far << 4 | packed >> 28, packed << 4 | sizes - 1), n_pieces
+
+
+def _in_word(coded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The number of symbols since the word began, at each of these places."""
     begins = np.append(0, np.flatnonzero(coded >= _ENDS_WORD) + 1)
-    word = np.searchsorted(begins, starts, "right") - 1
-    before = word - (begins[word] > text_starts)
-    needed = np.union1d(before, word)
-    lengths = begins[needed + 1] - begins[needed]
-    places = ranges(begins[needed], lengths)
-    marks = _mark(enumerate_runs(lengths)[1], coded[places] & 15)
-    sums = np.cumsum(np.append(np.uint64(0), marks))
-    edges = sums[np.searchsorted(places, [begins[before], begins[word], starts])]
-    return np.array([edges[2] - edges[1], edges[1] - edges[0], starts - begins[word]], np.uint64)
-
-
-def _mark(in_word: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """What a symbol at this place in a word adds to the word's hash."""
-    return mix(in_word + 1 << 4 | symbols)
+    return places - begins[np.searchsorted(begins, places, "right") - 1]

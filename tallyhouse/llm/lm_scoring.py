@@ -6,7 +6,8 @@ broadcast and all others are joined. That also keeps the hot words out of the jo
 """
 
 import math
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import context_mixing
-from tallyhouse.llm.context_counts import Batch, context_logits, read_batches
+from tallyhouse.llm.context_counts import Batch, context_logits, context_totals, read_batches
 from tallyhouse.llm.context_mixing import Alphabet, ContextMixer
 from tallyhouse.llm.support.arrays import distinct, mix, to_lists
 from tallyhouse.llm.support.batches import ROW_BYTES, Batches, map_text_chunks
 from tallyhouse.llm.support.columns import whole_text
+from tallyhouse.llm.support.staging import short_lived_shuffles
 from tallyhouse.llm.support.words import blank_separated
 from tallyhouse.scratch import Scratch, materialize
 
@@ -31,12 +33,21 @@ BATCH_BYTES = 3 << 20
 SHARD_BYTES = 1 << 20
 # Tuning leaves out a batch at a time, which must leave most of a small corpus too.
 MIN_BATCHES = 4
+# Only one wave's messages are on disk at a time. Every wave reads all counts, so a larger corpus
+# gets larger waves and not more of them.
+WAVE_BATCHES = 18
+MAX_WAVES = 16
+TASK_BATCHES = 4
 STATE_SCHEMA = "n bigint, state array<double>"
+ROW_KEY = ["batch", "row"]
 SCORED_SCHEMA = (
-    "doc_id bigint, bits double, n_bytes bigint, n_words bigint, n_frequent bigint, "
-    "frequent_log double, rare array<struct<word:bigint,n:bigint>>"
+    "batch bigint, row bigint, doc_id bigint, bits double, n_bytes bigint, n_words bigint, "
+    "n_frequent bigint, frequent_log double, rare array<struct<word:bigint,n:bigint>>"
 )
 
+# Takes a column of `context_logits`, a function of each batch and its logits, and its schema.
+CorpusReader = Callable[[str, Callable[[Batch, np.ndarray], pa.Table], str], DataFrame]
+
 
 def score_documents(
     documents: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS
@@ -54,28 +65,26 @@ def score_documents(
     A null or empty text is only its end. Without training documents no token is known and every
     bit starts out as likely as not. Rows with null or repeated ids each count and get a score.
     """
-    context = documents.sparkSession.sparkContext
-    with Scratch(documents.sparkSession) as scratch:
+    spark = documents.sparkSession
+    with short_lived_shuffles(spark), Scratch(spark) as scratch:
         vocabulary = scratch.materialize(word_counts(training))
         n_words, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         n_ends = training.count()
         frequent = vocabulary.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
-        counts = context.broadcast(frequent.to_pandas().set_index("word")["count"])
-        mixer, rows, logits = train_mixer(documents, training, scratch)
-        score = partial(_score, mixer, counts)
-        scored = read_batches(rows, logits, "of_all", mixer.alphabet, score, SCORED_SCHEMA)
-        scored = scratch.materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        counts = spark.sparkContext.broadcast(frequent.to_pandas().set_index("word")["count"])
+        mixer, read_corpus = train_mixer(documents, training, scratch)
+        scored = read_corpus("of_all", partial(_score, mixer, counts), SCORED_SCHEMA)
         rare = (
-            scored.select("row", F.inline("rare"))
+            scored.select(*ROW_KEY, F.inline("rare"))
             .join(vocabulary, "word")
-            .groupBy("row")
+            .groupBy(ROW_KEY)
             .agg(F.sum("n").alias("n_rare"), F.expr("sum(n * log10(count + 1))").alias("rare_log"))
         )
         n_tokens = F.col("n_words") + 1
         numerators = F.col("frequent_log") + F.zeroifnull("rare_log") + math.log10(n_ends + 1)
         denominator = n_words + n_ends + n_distinct + bool(n_ends) + 1
         return materialize(
-            scored.join(rare, "row", "left").select(
+            scored.join(rare, ROW_KEY, "left").select(
                 "doc_id",
                 n_tokens.alias("n_tokens"),
                 (F.col("n_frequent") + F.zeroifnull("n_rare") + min(n_ends, 1)).alias("n_known"),
@@ -97,8 +106,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 def train_mixer(
     documents: DataFrame, training: DataFrame, scratch: Scratch
-) -> tuple[ContextMixer, DataFrame, DataFrame]:
-    """The tuned mixer, the rows of both tables in batches, and the logits of their contexts.
+) -> tuple[ContextMixer, CorpusReader]:
+    """The tuned mixer, and a reader of both tables in batches that lasts as long as `scratch`.
 
     The mixer's starting state is tuned on all training texts. A batch's own counts are left out
     while tuning on it, or the mixer would learn to trust contexts that have merely seen the answer.
@@ -110,8 +119,21 @@ def train_mixer(
     n_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     n_batches = max(MIN_BATCHES, math.ceil(n_bytes / BATCH_BYTES))
     rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches)))
-    logits = scratch.materialize(context_logits(rows, alphabet, math.ceil(n_bytes / SHARD_BYTES)))
-    return _tuned(rows, logits, alphabet), rows, logits
+    waves = _in_waves(rows, n_batches, scratch)
+    n_shards, totals = math.ceil(n_bytes / len(waves) / SHARD_BYTES), None
+    if len(waves) > 1:
+        totals = scratch.hold(context_totals(waves, alphabet, n_shards))
+
+    def read_waves(chosen: list[DataFrame], column: str, read: Callable, schema: str) -> DataFrame:
+        parts = []
+        for wave in chosen:
+            logits = context_logits(wave, alphabet, n_shards, totals, [column])
+            part = read_batches(wave, logits, column, alphabet, read, schema)
+            parts.append(scratch.materialize(part))
+        return reduce(DataFrame.union, parts)
+
+    read_training = partial(read_waves, [wave.where("trains") for wave in waves])
+    return _tuned(read_training, alphabet), partial(read_waves, waves)
 
 
 def learn_alphabet(training: DataFrame) -> Alphabet:
@@ -123,10 +145,25 @@ def learn_alphabet(training: DataFrame) -> Alphabet:
     return Alphabet.by_frequency(counts)
 
 
-def _tuned(rows: DataFrame, logits: DataFrame, alphabet: Alphabet) -> ContextMixer:
+def _in_waves(rows: DataFrame, n_batches: int, scratch: Scratch) -> list[DataFrame]:
+    """The rows in groups of whole batches, each of which can be read without the others."""
+    n_waves = min(MAX_WAVES, math.ceil(n_batches / WAVE_BATCHES))
+    if n_waves == 1:
+        return [rows]
+    rows = rows.withColumn("wave", F.col("batch") % n_waves)
+    path = f"{scratch.hold(Scratch(rows.sparkSession)).folder}/waves"
+    dealt = rows.repartition(math.ceil(n_batches / TASK_BATCHES), "batch")
+    # Side by side, the scored and the training copy of a text take the room of one.
+    dealt = dealt.sortWithinPartitions("wave", "batch", "doc_id")
+    dealt.write.parquet(path, partitionBy="wave", compression="zstd")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves)]
+
+
+def _tuned(read_training: CorpusReader, alphabet: Alphabet) -> ContextMixer:
     """The mixer that starts from the mean of the states that the batches learn."""
     mixer = ContextMixer(alphabet)
-    states = read_batches(rows, logits, "of_others", alphabet, partial(_tune, mixer), STATE_SCHEMA)
+    states = read_training("of_others", partial(_tune, mixer), STATE_SCHEMA)
     means = (
         states.select("n", F.posexplode("state"))
         .groupBy("pos")
@@ -175,6 +212,8 @@ def _score(mixer: ContextMixer, frequent: Broadcast, batch: Batch, logits: np.nd
     )
     return pa.table(
         {
+            "batch": documents["batch"],
+            "row": wanted,
             "doc_id": documents["doc_id"],
             "bits": mixer.bits(batch.lanes, logits)[batch.text_of_row[wanted]],
             "n_bytes": context_mixing.coded_bytes(words),

@@ -1,12 +1,16 @@
 """Working space for intermediate tables, in the cluster's shared checkpoint folder."""
 
 import tempfile
+from contextlib import AbstractContextManager, ExitStack
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Held = TypeVar("Held")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -28,6 +32,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
+        self._held = ExitStack()
         self.folder = f"{shared_folder(spark).rstrip('/')}/tallyhouse-{uuid4().hex}"
         self._own_folder = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         self._system = self._own_folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,10 +48,15 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def hold(self, resource: AbstractContextManager[Held]) -> Held:
+        """Open a resource and keep it until the end of this folder's `with` block."""
+        return self._held.enter_context(resource)
+
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
+        self._held.close()
         self._system.cancelDeleteOnExit(self._own_folder)
         self._system.delete(self._own_folder, True)
 

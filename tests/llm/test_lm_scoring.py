@@ -4,6 +4,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -100,6 +101,31 @@ def test_counts_summed_across_tasks_equal_those_of_one_pass(spark, monkeypatch):
     assert [scores[n].score for n in range(len(texts))] == pytest.approx(expected)
 
 
+def test_waves_give_the_same_scores_and_leave_no_shuffles_or_tables(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {file for top in manager.localDirsString() for file in Path(top).rglob("*.data")}
+
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 20_000)
+    tables = documents(spark, [*ODD_TEXTS, *TRAINING]), documents(spark, TRAINING[:40])
+    at_once = by_id(score_documents(*tables))
+    monkeypatch.setattr(lm_scoring, "WAVE_BATCHES", 2, raising=False)
+    files, names = shuffle_files(), spark.catalog.listTables()
+    in_waves = score_documents(*tables)
+    assert shuffle_files() <= files and spark.catalog.listTables() == names
+    assert by_id(in_waves) == at_once
+
+
+def test_a_batch_sends_less_than_half_a_counted_cell_per_byte_of_new_word_pairs():
+    # Made up for the test: long words in random order, so that nearly every pair is new.
+    words = [Random(n).randbytes(8).hex() for n in range(300)]
+    texts = pa.array([" ".join(Random(1).choices(words, k=20_000))])
+    byte_counts = context_mixing.byte_counts(blank_separated(texts))
+    rows = pa.table({"batch": [0], "text": texts, "trains": [True]})
+    sent = context_counts._count(context_mixing.Alphabet.by_frequency(byte_counts), 1, rows)
+    assert sent.nbytes < (8 + 4) / 2 * texts.nbytes
+
+
 def test_unseen_contexts_get_no_prediction_from_others(spark):
     # Made up for the test: noise with some hundred thousand contexts, and a text of other bytes.
     noise = [Random(n).randbytes(4000).hex(" ", 4) for n in range(40)]
@@ -127,6 +153,17 @@ def test_large_counts_still_add_up_and_each_batch_can_be_left_out():
             assert np.frombuffer(answer[column], np.int32).tolist() == expected
 
 
+def test_a_shard_may_lack_new_runs_or_earlier_counts():
+    rows = pa.table({"batch": [0], "text": [TRAINING[0]], "trains": [True]})
+    asked = context_counts._count(context_mixing.Alphabet.by_frequency(np.zeros(256)), 1, rows)
+    totals = context_counts._add(asked)
+    assert context_counts._add(asked[:0], totals) == totals
+    assert context_counts._add(asked, totals[:0]) == totals
+    assert context_counts._answer(asked, totals) == context_counts._answer(asked)
+    assert len(context_counts._answer(asked[:0], totals)) == 0
+    assert set(context_counts._answer(asked, totals[:0], ["of_all"])["of_all"][0].as_py()) == {0}
+
+
 def test_the_alphabet_and_the_start_are_learned_from_long_documents_too(spark):
     training = documents(spark, [f"zyzzy {n} " * 35_000 for n in range(4)])
     with Scratch(spark) as scratch:
