@@ -37,16 +37,20 @@ def page_recommendations(
     page_lists = visits.groupBy(USER).agg(F.collect_list("known_page").alias("seen"))
     users = scratch.materialize(_with_taste(scratch.materialize(page_lists), n_tastes))
     rankings = scratch.materialize(_rank_pages(users, catalogue, n_tastes))
-    candidates = users.select(
-        *USER, "taste", F.explode(F.sequence(F.lit(1), F.size("seen") + places)).alias("rank")
+    deepest = users.agg(F.zeroifnull(F.max(F.size("seen")))).first()[0] + places
+    shortlists = scratch.materialize(
+        rankings.where(F.col("rank") <= deepest)
+        .groupBy("taste")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "page_id")))["page_id"].alias("best"))
     )
-    seen = users.select(*USER, F.explode("seen").alias("page_id"))
+    candidates = F.slice("best", 1, F.size("seen") + places)
+    # Events without a project or user id are not known to be one user's, and rule out no page.
+    anonymous = F.col("project").isNull() | F.col("user_id").isNull()
+    unseen = F.when(anonymous, candidates).otherwise(F.array_except(candidates, "seen"))
     return (
-        lookup_join(candidates, rankings, ["taste", "rank"], spread_by="user_id")
-        .join(seen, [*USER, "page_id"], "left_anti")
-        .withColumn("place", F.row_number().over(Window.partitionBy(USER).orderBy("rank")))
-        .where(F.col("place") <= places)
-        .select(*USER, "place", "page_id")
+        lookup_join(users, shortlists, ["taste"], spread_by="user_id")
+        .select(*USER, F.posexplode(F.slice(unseen, 1, places)).alias("index", "page_id"))
+        .select(*USER, (F.col("index") + 1).alias("place"), "page_id")
     )
 
 

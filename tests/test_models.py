@@ -17,7 +17,7 @@ from tallyhouse.queries.definitions import definition
 from tallyhouse.schemas import KEY, USER
 from tallyhouse.sources.dataset import Dataset
 from tests.builders import at, event, frame, session, transaction
-from tests.compare import assert_matches_sql, assert_rows, open_database, rows_of
+from tests.compare import assert_matches_sql, assert_rows, open_database, plan_of, rows_of
 
 LABELLED_SESSIONS = f"""
     SELECT project, user_id, id, first_successful_transaction NOTNULL AS paid, created_at
@@ -174,6 +174,15 @@ def test_recommendations_are_all_that_remains_of_a_small_catalogue(spark):
     assert_rows(lists, expected)
 
 
+def test_recommendations_are_picked_without_joining_or_sorting_all_visits(spark):
+    pages = frame(spark, schemas.PAGES, [(page, "page", at("00:00")) for page in range(1, 9)])
+    rows = [event(user, n, "10:00", page=n) for user in (1, 3, 5) for n in range(1, user + 1)]
+    result = recommendations.page_recommendations(frame(spark, schemas.EVENTS, rows), pages, 2)
+    assert_rows(result, [("shop", user, n, user + n) for user in (1, 3, 5) for n in (1, 2)])
+    plan = plan_of(result, "simple")
+    assert not any(step in plan for step in ("LeftAnti", "Window", "Sort", "hashpartitioning"))
+
+
 def test_forecast_is_much_better_than_the_earlier_temperature(spark, medium_data):
     result = predictions.temperature_forecast(spark, medium_data)
     assert_matches_sql(result.drop("forecast_temp"), FORECAST_HOURS, medium_data)
