@@ -27,7 +27,9 @@ def text_column(
     """A column with a value per row, computed from the column `text`. Null counts as empty."""
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in chunks(texts)])
+        values = pa.concat_arrays([compute(texts[part]) for part in chunks(texts)])
+        release_memory()
+        return values
 
     return array_function(spark, over_batch, result_type)(whole_text())
 
@@ -53,6 +55,7 @@ def map_text_chunks(
         yield from transform(
             batch[part] for batch in batches for part in chunks(batch["text"], chunk_bytes)
         )
+        release_memory()
 
     ship_package(rows.sparkSession)
     return rows.withColumn("text", whole_text()).mapInArrow(over_partition, schema)
@@ -63,6 +66,12 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, chunk_bytes)
 
 
+def release_memory() -> None:
+    """Return what Arrow and NumPy have freed, which a reused worker would keep while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def struct(**fields) -> pa.StructArray:
     """An Arrow column of structs from the columns of its fields."""
     return pa.record_batch(fields).to_struct_array()

@@ -1,20 +1,39 @@
 """Repeatable samples of whole documents, bounded in rows and bytes, for fitting small models."""
 
+import pickle
+from collections.abc import Callable
+from typing import TypeVar
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.support.batches import Batches, map_text_chunks
 from tallyhouse.llm.support.columns import whole_text
 from tallyhouse.scratch import Scratch
 
+Fitted = TypeVar("Fitted")
+
 
 def draw(rows: DataFrame, n_rows: int, by: str = "doc_id") -> DataFrame:
     """At most `n_rows` rows, chosen by the hash of a column."""
     return rows.orderBy(F.xxhash64(by)).limit(n_rows)
 
 
-def fetch_texts(documents: DataFrame, drawn: DataFrame, max_bytes: int) -> pa.Table:
-    """Collect drawn rows with the `text` of their `doc_id`, as many as fit into `max_bytes`."""
+def fetch_texts(
+    documents: DataFrame,
+    drawn: DataFrame,
+    max_bytes: int,
+    fit: Callable[[pa.Table], Fitted] = lambda sample: sample,
+) -> Fitted:
+    """What `fit` makes of drawn rows with the `text` of their `doc_id`, up to `max_bytes` of it.
+
+    It gets them in the order of their ids and runs in a task, so only its result is collected.
+    """
+
+    def in_task(chunks: Batches) -> Batches:
+        yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.Table.from_batches(chunks)))]})
+
     found = (
         documents.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(drawn), "doc_id")
@@ -29,5 +48,9 @@ def fetch_texts(documents: DataFrame, drawn: DataFrame, max_bytes: int) -> pa.Ta
             if size <= room:
                 chosen.append(doc_id)
                 room -= size
+        if not chosen:
+            return fit(found.limit(0).toArrow())
         ids = found.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen, pa.int64())}))
-        return found.join(F.broadcast(ids), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+        sample = found.join(F.broadcast(ids), "doc_id", "left_semi").repartition(1)
+        fitted = map_text_chunks(sample.sortWithinPartitions("doc_id"), in_task, "fitted binary")
+        return pickle.loads(fitted.collect()[0].fitted)

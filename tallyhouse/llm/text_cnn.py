@@ -5,6 +5,7 @@ Filters of several widths slide over the whole text, each keeps its strongest re
 logistic unit turns the responses into a probability.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ STEM_BYTES = 6
 KEY_BITS = 40
 MIN_CONTEXTS = 3
 WINDOWS_AT_ONCE = 1 << 16
+COUNTING_PASSES = 4
 
 STEPS = 400
 TEXTS_PER_CLASS = 12
@@ -36,6 +38,7 @@ WEIGHT_DECAY = 1e-3
 TELLING_SHARE = 1e-4
 TELLING_PURITY = 0.95
 
+_SPARE_BITS, _RANGE_BITS = 64 - KEY_BITS, 4
 _REACH = max(WIDTHS) - 1
 _FILTER_MASK = (
     np.arange(max(WIDTHS) * DIMENSIONS)
@@ -176,31 +179,39 @@ def _telling_keys(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.n
     A key counts once for each distinct run of three words around it, so that copied passages
     count once.
     """
-    spare_bits = 64 - KEY_BITS
-    sightings = []
-    for part in chunks(texts):
-        words = alphanumeric(texts[part])
-        keys = _keys(words)
-        context = mix((np.roll(keys[0], 1) * GOLDEN + keys[0]) * GOLDEN + np.roll(keys[0], -1))
-        tail = context >> (KEY_BITS + 1) << 1 | labels[part][words.texts]
-        sightings.append(np.sort((keys << spare_bits | tail).ravel()))
-
-    # One range of keys at a time, so that the sightings are never held twice.
-    keys, counts = [], []
-    bounds = np.arange(1, 16, dtype=np.uint64) << 60
-    for parts in zip(*[np.split(seen, np.searchsorted(seen, bounds)) for seen in sightings]):
-        seen = pd.unique(np.concatenate(parts))
-        codes, found = pd.factorize(seen >> spare_bits)
+    keys, counts, totals = [], [], np.zeros(2, np.int64)
+    for seen in _sightings(texts, labels):
+        codes, found = pd.factorize(seen >> _SPARE_BITS)
         cells = 2 * codes + (seen & 1).astype(np.int64)
-        keys.append(found)
-        counts.append(np.bincount(cells, minlength=2 * len(found)).reshape(-1, 2))
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+        by_class = np.bincount(cells, minlength=2 * len(found)).reshape(-1, 2)
+        common = by_class.sum(1) >= MIN_CONTEXTS
+        keys.append(found[common])
+        counts.append(by_class[common])
+        totals += by_class.sum(0)
 
-    ordinary = (counts.sum(0) + 1) / (counts.sum() + 2)
+    ordinary = (totals + 1) / (totals.sum() + 2)
     telling = (1 - TELLING_PURITY) * ordinary + [0, TELLING_PURITY]
-    chance = _sigmoid(counts @ np.log(telling / ordinary) + np.log(TELLING_SHARE))
-    common = counts.sum(1) >= MIN_CONTEXTS
-    return keys[common], chance[common]
+    evidence = np.concatenate(counts) @ np.log(telling / ordinary)
+    return np.concatenate(keys), _sigmoid(evidence + np.log(TELLING_SHARE))
+
+
+def _sightings(texts: pa.Array, labels: np.ndarray) -> Iterator[np.ndarray]:
+    """The distinct triples of key, context and label as integers, for each range of keys in turn.
+
+    Together they are larger than the texts, which are therefore read once for every few ranges.
+    """
+    for wanted in np.split(np.arange(1 << _RANGE_BITS, dtype=np.uint64), COUNTING_PASSES):
+        found = {number: [] for number in wanted}
+        for part in chunks(texts):
+            words = alphanumeric(texts[part])
+            keys = _keys(words)
+            context = mix((np.roll(keys[0], 1) * GOLDEN + keys[0]) * GOLDEN + np.roll(keys[0], -1))
+            keys <<= _SPARE_BITS
+            keys |= context >> (KEY_BITS + 1) << 1 | labels[part][words.texts]
+            for number, parts in found.items():
+                parts.append(np.sort(keys[keys >> (64 - _RANGE_BITS) == number]))
+        for number in wanted:
+            yield pd.unique(np.concatenate(found.pop(number)))
 
 
 def _keys(words: Words) -> np.ndarray:

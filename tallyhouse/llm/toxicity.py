@@ -5,6 +5,8 @@ Its scores do not mean the same in every language, so each language gets its own
 all labelled documents.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -79,9 +81,8 @@ def fit_network(
         drawn = draw(usable.where("toxic"), n_drawn).union(
             draw(usable.where("NOT toxic"), sample_rows - n_drawn)
         )
-        sample = fetch_texts(documents, drawn, sample_bytes)
-    prior = n_toxic / n_all if 0 < n_toxic < n_all else 1 / THRESHOLD_STEPS**2
-    return text_cnn.train(sample["text"].combine_chunks(), np.array(sample["toxic"], bool), prior)
+        prior = n_toxic / n_all if 0 < n_toxic < n_all else 1 / THRESHOLD_STEPS**2
+        return fetch_texts(documents, drawn, sample_bytes, partial(_train, prior))
 
 
 def language_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -117,6 +118,10 @@ def language_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return ranked.where("rank = 1").select("lang", "threshold")
 
 
+def _train(prior: float, sample: pa.Table) -> text_cnn.TextCnn:
+    return text_cnn.train(sample["text"].combine_chunks(), np.array(sample["toxic"], bool), prior)
+
+
 def _score(documents: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int) -> Column:
     spark = documents.sparkSession
     # The sample bounds the vocabulary, and so the size of the network.

@@ -1,5 +1,6 @@
 """The toxicity classifier. The insults here are nonsense words made up for the tests."""
 
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries, text_cnn
-from tallyhouse.llm.toxicity import drop_toxic, language_thresholds, score_toxicity
+from tallyhouse.llm.toxicity import drop_toxic, fit_network, language_thresholds, score_toxicity
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table_rows
@@ -58,6 +59,30 @@ def test_gradients_match_finite_differences(network):
         values.flat[place] -= 1e-3
 
 
+def test_the_network_is_fitted_in_a_task_and_equals_a_local_fit(spark, monkeypatch):
+    texts, marks = texts_with(["zork", "", "", ""] * 10, seed=6), np.arange(40) % 4 == 0
+    expected = text_cnn.train(pa.array(texts), marks, prior=0.25)
+    # Tasks import the module afresh, so this holds in the submitting process only.
+    monkeypatch.setattr(text_cnn, "train", lambda *_: pytest.fail("the sample was collected"))
+    labels = frame(spark, LABELS, list(enumerate(marks.astype(int).tolist())))
+    fitted = fit_network(documents(spark, texts), labels, 100, 1 << 20)
+    assert fitted.keys.equals(expected.keys)
+    assert fitted.embeddings == pytest.approx(expected.embeddings, abs=1e-5)
+
+
+def test_counting_words_takes_less_memory_than_their_keys():
+    n_texts, n_words = 4000, 1000
+    texts = pa.array([" ".join(prose(Random(7), n_words))] * n_texts)
+    text_cnn._telling_keys(texts[:2], np.array([True, False]))
+    tracemalloc.start()
+    try:
+        text_cnn._telling_keys(texts, np.arange(n_texts) % 4 == 0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 8 * n_texts * n_words
+
+
 def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
     cases = [("low", 0.02, 0.155, 25), ("high", 0.605, 0.9, 25), ("wide", 0.1, 0.8, 25)]
     cases += [("rare", 0.7, 0.9, 3), (None, 0.7, 0.9, 25)]
