@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm import context_mixing
 from tallyhouse.llm.context_mixing import Alphabet, Lanes
 from tallyhouse.llm.support.arrays import offsets_of
+from tallyhouse.llm.support.batches import release_memory
 from tallyhouse.llm.support.staging import bucketed
 from tallyhouse.llm.support.words import blank_separated
 from tallyhouse.llm.symbol_runs import Runs, run_logits
@@ -108,9 +109,13 @@ def read_batches(
 
     def with_logits(own: pa.Table, answers: pa.Table) -> pa.Table:
         batch = Batch.of(own, alphabet)
+        release_memory()
         # Shards are ranges of cells, so their answers in turn are in the order of the runs.
         of_runs = _unpack(answers.sort_by("shard")[column], np.int32)
-        return read(batch, of_runs[context_mixing.context_cells(batch.lanes)[1]])
+        inputs = context_mixing.context_cells(batch.lanes)[1]
+        for places in inputs:
+            places[:] = of_runs[places]
+        return read(batch, inputs)
 
     answered = logits.select("batch", "shard", column).groupBy("batch")
     return rows.groupBy("batch").cogroup(answered).applyInArrow(with_logits, schema)
@@ -124,6 +129,7 @@ def _counted_runs(rows: DataFrame, alphabet: Alphabet, n_shards: int) -> DataFra
 
 def _count(alphabet: Alphabet, n_shards: int, rows: pa.Table) -> pa.Table:
     batch = Batch.of(rows, alphabet)
+    release_memory()
     runs, counts = context_mixing.counted_runs(batch.lanes, batch.times_trained)
     shards, lengths = np.unique((runs.cells >> 32) * n_shards >> 32, return_counts=True)
     return pa.table(

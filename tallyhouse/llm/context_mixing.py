@@ -202,8 +202,8 @@ def context_cells(lanes: Lanes) -> tuple[Runs, np.ndarray]:
     The places have a row per context, in which the symbols of all unfinished lanes stand step
     after step.
     """
-    histories, by_symbols = _symbol_contexts(lanes)
     _, by_words = _word_contexts(lanes)
+    histories, by_symbols = _symbol_contexts(lanes)
     parts = [context.runs for context in by_symbols + by_words]
     runs, ranks = Runs.joined(parts).unique()
     starts = offsets_of(runs.lengths).astype(np.int32)[ranks]
@@ -211,24 +211,27 @@ def context_cells(lanes: Lanes) -> tuple[Runs, np.ndarray]:
     places = np.empty((N_CONTEXTS, len(histories)), np.int32)
     for row, context in enumerate(by_symbols):
         places[row] = starts[row][context.of_history][histories]
+    del histories, ranks
 
     in_text_order = np.argsort(lanes.texts, kind="stable")
     lane_starts = offsets_of(lanes.lengths[in_text_order])[np.argsort(in_text_order)]
-    stepwise = (lane_starts + np.arange(lanes.lengths[0])[:, None])[lanes.active]
+    steps = np.arange(lanes.lengths[0], dtype=np.int32)[:, None]
+    stepwise = (lane_starts.astype(np.int32) + steps)[lanes.active]
     for row, (own, sizes, of_word) in enumerate(by_words, len(by_symbols)):
-        used = ranges(offsets_of(sizes)[of_word], sizes[of_word])
-        lengths = own.lengths[used]
-        moved = (starts[row][used] - offsets_of(lengths)[:-1]).astype(np.int32)
+        used = ranges(offsets_of(sizes)[of_word], sizes[of_word]).astype(np.int32)
+        lengths = own.lengths.astype(np.uint8)[used]
+        moved = starts[row][used] + lengths - np.cumsum(lengths, dtype=np.int32)
         np.add(moved.repeat(lengths)[stepwise], stepwise, out=places[row])
     return runs, places
 
 
 def counted_runs(lanes: Lanes, times: np.ndarray) -> tuple[Runs, np.ndarray]:
     """The runs of `context_cells`, and how often each occurs if the texts count so many `times`."""
-    histories, by_symbols = _symbol_contexts(lanes)
     n_words, by_words = _word_contexts(lanes)
+    histories, by_symbols = _symbol_contexts(lanes)
     active = lanes.active
     seen = np.bincount(histories, np.broadcast_to(times[lanes.texts], active.shape)[active])
+    del histories
     counts = [np.bincount(context.of_history, seen) for context in by_symbols]
     for _, sizes, of_word in by_words:
         counts.append(np.bincount(of_word, times.repeat(n_words)).repeat(sizes))
@@ -267,7 +270,7 @@ def _symbol_contexts(lanes: Lanes) -> tuple[np.ndarray, list[_SymbolContext]]:
         of_history, keys = pd.factorize(recent & N_SYMBOLS ** (order + 1) - 1)
         cells = mix(keys >> 4 << 4 | order) << 4 | keys & 15
         found.append(_SymbolContext(Runs.single(cells), of_history))
-    return histories, found
+    return histories.astype(np.int32), found
 
 
 def _word_contexts(lanes: Lanes) -> tuple[np.ndarray, list[_WordContext]]:

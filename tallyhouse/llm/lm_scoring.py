@@ -31,6 +31,8 @@ CHUNK_BYTES = 3 << 20
 # The bytes of scored and training text for which there is one batch, and one shard of counts.
 BATCH_BYTES = 3 << 20
 SHARD_BYTES = 1 << 20
+# A shard keeps the counts of all waves, which may together give it only so many times those bytes.
+SHARD_GROWTH = 4
 # Tuning leaves out a batch at a time, which must leave most of a small corpus too.
 MIN_BATCHES = 4
 # Only one wave's messages are on disk at a time. Every wave reads all counts, so a larger corpus
@@ -120,7 +122,7 @@ def train_mixer(
     n_batches = max(MIN_BATCHES, math.ceil(n_bytes / BATCH_BYTES))
     rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches)))
     waves = _in_waves(rows, n_batches, scratch)
-    n_shards, totals = math.ceil(n_bytes / len(waves) / SHARD_BYTES), None
+    n_shards, totals = math.ceil(n_bytes / min(len(waves), SHARD_GROWTH) / SHARD_BYTES), None
     if len(waves) > 1:
         totals = scratch.hold(context_totals(waves, alphabet, n_shards))
 

@@ -2,10 +2,12 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +118,33 @@ def test_waves_give_the_same_scores_and_leave_no_shuffles_or_tables(spark, monke
     assert by_id(in_waves) == at_once
 
 
+def test_a_shard_does_not_grow_with_the_number_of_waves(spark, monkeypatch):
+    def largest_shard(n_waves: int) -> int:
+        texts = TRAINING[: 3 * n_waves]
+        monkeypatch.setattr(lm_scoring, "_in_waves", lambda rows, *_: [rows] * n_waves)
+        counting = patch.object(lm_scoring, "context_totals")
+        with counting as totals, patch.object(lm_scoring, "_tuned"), Scratch(spark) as scratch:
+            train_mixer(documents(spark, []), documents(spark, texts), scratch)
+        _, alphabet, n_shards = totals.call_args.args
+        rows = pa.table({"batch": [0] * len(texts), "text": texts, "trains": [True] * len(texts)})
+        return max(map(len, context_counts._count(alphabet, n_shards, rows)["cells"].to_pylist()))
+
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 1000)
+    assert largest_shard(16) <= largest_shard(4)
+
+
+def test_placing_the_symbols_of_a_batch_takes_a_small_multiple_of_their_places():
+    words = blank_separated(pa.array([" ".join(prose(Random(n), 500)) for n in range(300)]))
+    lanes = context_mixing.Alphabet.by_frequency(context_mixing.byte_counts(words)).lanes(words)
+    tracemalloc.start()
+    try:
+        _, places = context_mixing.context_cells(lanes)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3.5 * places.nbytes
+
+
 def test_a_batch_sends_less_than_half_a_counted_cell_per_byte_of_new_word_pairs():
     # Made up for the test: long words in random order, so that nearly every pair is new.
     words = [Random(n).randbytes(8).hex() for n in range(300)]
