@@ -10,12 +10,14 @@ corpus is counted, and then answered, one wave of batches at a time.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import context_mixing
 from tallyhouse.llm.context_mixing import Alphabet, Lanes
@@ -23,12 +25,12 @@ from tallyhouse.llm.support.arrays import offsets_of
 from tallyhouse.llm.support.batches import release_memory
 from tallyhouse.llm.support.staging import bucketed
 from tallyhouse.llm.support.words import blank_separated
-from tallyhouse.llm.symbol_runs import Runs, run_logits
+from tallyhouse.llm.symbol_runs import COMPACT_TYPES, Counts, Runs, run_logits
 from tallyhouse.shipping import ship_package
 
 # The arrays travel as bytes, which Spark moves without looking at each element.
-TOTALS_SCHEMA = "shard bigint, cells binary, tails binary, counts binary"
-RUNS_SCHEMA = f"batch bigint, {TOTALS_SCHEMA}"
+TOTALS_SCHEMA = ", ".join(["shard bigint", *(f"{name} binary" for name in COMPACT_TYPES)])
+RUNS_SCHEMA = "batch bigint, shard bigint, cells binary, tails binary, counts binary"
 LOGIT_COLUMNS = ("of_all", "of_others")
 SHARDS_PER_BUCKET = 4
 
@@ -56,7 +58,7 @@ class Batch(NamedTuple):
 
 @contextmanager
 def context_totals(
-    waves: Sequence[DataFrame], alphabet: Alphabet, n_shards: int
+    waves: Sequence[DataFrame], alphabet: Alphabet, n_shards: int, n_tasks: int | None = None
 ) -> Iterator[DataFrame]:
     """One row per shard, with its counts from the rows of all waves that `trains` marks."""
     n_cores = waves[0].sparkSession.sparkContext.defaultParallelism
@@ -64,7 +66,7 @@ def context_totals(
     totals = None
     with ExitStack() as stored:
         for wave in waves:
-            runs = _counted_runs(wave.where("trains"), alphabet, n_shards)
+            runs = _counted_runs(wave.where("trains"), alphabet, n_shards, n_tasks)
             if totals is None:
                 shards = runs.repartition(n_buckets, "shard").groupBy("shard")
                 summed = shards.applyInArrow(lambda new: _add(new), TOTALS_SCHEMA)
@@ -83,6 +85,7 @@ def context_logits(
     n_shards: int,
     totals: DataFrame | None = None,
     columns: Sequence[str] = LOGIT_COLUMNS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """What the contexts of each `batch` predict, by the `text` of every row that `trains`.
 
@@ -90,10 +93,13 @@ def context_logits(
     If the rows are only one wave of a corpus, pass its `context_totals`.
     """
     schema = ", ".join(["batch bigint, shard bigint", *(f"{name} binary" for name in columns)])
-    shards = _counted_runs(rows, alphabet, n_shards).groupBy("shard")
+    runs = _counted_runs(rows, alphabet, n_shards, n_tasks)
     if totals is None:
+        shards = runs.groupBy("shard")
         return shards.applyInArrow(lambda asked: _answer(asked, None, columns), schema)
-    shards = shards.cogroup(totals.groupBy("shard"))
+    if "of_others" not in columns:
+        runs = runs.drop("counts")
+    shards = runs.groupBy("shard").cogroup(totals.groupBy("shard"))
     return shards.applyInArrow(lambda asked, known: _answer(asked, known, columns), schema)
 
 
@@ -104,6 +110,7 @@ def read_batches(
     alphabet: Alphabet,
     read: Callable[[Batch, np.ndarray], pa.Table],
     schema: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Call `read` with each batch and its symbols' logits from one column of `context_logits`."""
 
@@ -112,18 +119,24 @@ def read_batches(
         release_memory()
         # Shards are ranges of cells, so their answers in turn are in the order of the runs.
         of_runs = _unpack(answers.sort_by("shard")[column], np.int32)
-        inputs = context_mixing.context_cells(batch.lanes)[1]
-        for places in inputs:
-            places[:] = of_runs[places]
-        return read(batch, inputs)
+        return read(batch, context_mixing.context_cells(batch.lanes, of_runs)[1])
 
-    answered = logits.select("batch", "shard", column).groupBy("batch")
-    return rows.groupBy("batch").cogroup(answered).applyInArrow(with_logits, schema)
+    answered = _by_batch(logits.select("batch", "shard", column), n_tasks)
+    return _by_batch(rows, n_tasks).cogroup(answered).applyInArrow(with_logits, schema)
 
 
-def _counted_runs(rows: DataFrame, alphabet: Alphabet, n_shards: int) -> DataFrame:
+def _by_batch(rows: DataFrame, n_tasks: int | None) -> GroupedData:
+    """The batches, dealt to the tasks in turn. Hashing so few keys would leave many tasks idle."""
+    n_tasks = n_tasks or rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.withColumn("turn", F.col("batch").cast("int"))
+    return rows.repartitionById(n_tasks, "turn").groupBy("turn")
+
+
+def _counted_runs(
+    rows: DataFrame, alphabet: Alphabet, n_shards: int, n_tasks: int | None
+) -> DataFrame:
     ship_package(rows.sparkSession)
-    batches = rows.groupBy("batch")
+    batches = _by_batch(rows, n_tasks)
     return batches.applyInArrow(lambda own: _count(alphabet, n_shards, own), RUNS_SCHEMA)
 
 
@@ -144,9 +157,7 @@ def _count(alphabet: Alphabet, n_shards: int, rows: pa.Table) -> pa.Table:
 
 
 def _add(new: pa.Table, *stored: pa.Table) -> pa.Table:
-    parts, counts = zip(_runs_of(new, np.uint32), *(_runs_of(old, np.int64) for old in stored))
-    runs, totals = Runs.joined(parts).summed(np.concatenate(counts))
-    arrays = {"cells": runs.cells, "tails": runs.tails, "counts": totals}
+    arrays = reduce(Counts.plus, map(_stored_counts, stored), _sent_counts(new)).compact()
     packed = {name: _pack(values, np.array([len(values)])) for name, values in arrays.items()}
     return pa.table({"shard": max([new, *stored], key=len)["shard"][:1], **packed})
 
@@ -154,21 +165,30 @@ def _add(new: pa.Table, *stored: pa.Table) -> pa.Table:
 def _answer(
     asked: pa.Table, totals: pa.Table | None = None, columns: Sequence[str] = LOGIT_COLUMNS
 ) -> pa.Table:
-    runs, counts = _runs_of(asked, np.uint32)
-    known = runs.summed(counts) if totals is None else _runs_of(totals, np.int64)
+    runs, logits = _runs_of(asked), {}
+    known = _sent_counts(asked) if totals is None else _stored_counts(totals)
     n_runs = pc.binary_length(asked["cells"]).to_numpy() // runs.cells.itemsize
     n_symbols = np.diff(offsets_of(runs.lengths)[offsets_of(n_runs)])
-    left_out = {"of_all": None, "of_others": (counts, n_runs)}
-    logits = {name: _pack(run_logits(runs, *known, left_out[name]), n_symbols) for name in columns}
+    for name in columns:
+        left_out = (_unpack(asked["counts"], np.uint32), n_runs) if name == "of_others" else None
+        logits[name] = _pack(run_logits(runs, known, left_out), n_symbols)
     return pa.table({"batch": asked["batch"], "shard": asked["shard"], **logits})
 
 
-def _runs_of(rows: pa.Table, count_type: type) -> tuple[Runs, np.ndarray]:
-    """The runs and counts that the rows hold. Without `tails` every run is one symbol."""
-    cells, counts = _unpack(rows["cells"], np.uint64), _unpack(rows["counts"], count_type)
+def _runs_of(rows: pa.Table) -> Runs:
+    """The runs that the rows hold. Without `tails` every run is one symbol."""
+    cells = _unpack(rows["cells"], np.uint64)
     if "tails" not in rows.column_names:
-        return Runs.single(cells), counts
-    return Runs(cells, _unpack(rows["tails"], np.uint32)), counts
+        return Runs.single(cells)
+    return Runs(cells, _unpack(rows["tails"], np.uint32))
+
+
+def _sent_counts(rows: pa.Table) -> Counts:
+    return Counts.of(_runs_of(rows), _unpack(rows["counts"], np.uint32))
+
+
+def _stored_counts(shard: pa.Table) -> Counts:
+    return Counts.expanded(*(_unpack(shard[name], kind) for name, kind in COMPACT_TYPES.items()))
 
 
 def _pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -176,5 +196,5 @@ def _pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
-def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def _unpack(column: pa.ChunkedArray, dtype: type | str) -> np.ndarray:
+    return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype)

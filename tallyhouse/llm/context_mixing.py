@@ -10,6 +10,7 @@ lane starts from the same trained state, so a text's score does not depend on th
 """
 
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhouse.llm.support.arrays import (
     GOLDEN,
+    bounded_slices,
     distinct,
     enumerate_runs,
     hash_spans,
@@ -45,6 +47,8 @@ MAP_BINS = 8
 MIXER_RATE = 0.01
 MAP_RATE = 0.02
 TUNING_PACES = (5, 5, 5, 3, 3, 2, 1)
+# What does not depend on the step before is computed for so many symbols at once.
+BLOCK_SYMBOLS = 1 << 14
 
 # This byte never occurs in UTF-8, and ends every text.
 _END = 0xFF
@@ -65,6 +69,10 @@ class Lanes(NamedTuple):
     texts: np.ndarray
     carried: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Lanes":
+        """The lanes with these ascending numbers."""
+        return Lanes(*(values.take(chosen, axis=-1) for values in self))
+
     @property
     def n_active(self) -> np.ndarray:
         """The number of unfinished lanes at each step."""
@@ -73,7 +81,17 @@ class Lanes(NamedTuple):
     @property
     def active(self) -> np.ndarray:
         """For each step and lane, whether the lane is unfinished."""
-        return np.arange(self.lengths[0])[:, None] < self.lengths
+        return np.arange(self.lengths[0], dtype=np.int16)[:, None] < self.lengths.astype(np.int16)
+
+    @property
+    def gates(self) -> np.ndarray:
+        """For each step and lane, the number of the set of weights that mixes its symbol."""
+        in_word = (self.symbols[LEAD_IN:-1] < _ENDS_WORD).view(np.uint8)
+        gates = np.zeros((len(in_word) + 1, len(self.lengths)), np.uint8)
+        gates[0] = np.minimum(self.carried[0], N_GATES - 1)
+        for _ in range(N_GATES - 1):
+            np.multiply(gates[:-1] + 1, in_word, out=gates[1:])
+        return gates.clip(np.uint8(0), np.uint8(N_GATES - 1))
 
 
 class Alphabet(NamedTuple):
@@ -141,7 +159,7 @@ class ContextMixer:
         step_starts = offsets_of(lanes.n_active)[:, None]
         for step, pace in enumerate(TUNING_PACES):
             own = chosen[step % len(chosen) :: len(TUNING_PACES)]
-            part = Lanes(*(values.take(own, axis=-1) for values in lanes))
+            part = lanes.take(own)
             inputs = logits.take((step_starts[: part.lengths[0]] + own)[part.active], axis=1)
             _, weights, corrections = model._read(part, inputs, pace)
             model.weights, model.corrections = weights.mean(0), corrections.mean(0)
@@ -155,35 +173,85 @@ class ContextMixer:
         The four decisions of a symbol have separate weights and corrections, so taking them at
         once is the same as taking them in turn.
         """
-        n_lanes = len(lanes.lengths)
+        n_lanes, n_active, active = len(lanes.lengths), lanes.n_active, lanes.active
         weights = np.tile(self.weights, (n_lanes, 1, 1, 1))
         corrections = np.tile(self.corrections, (n_lanes, 1, 1))
-        # Four weights are fetched and stored as one value, which is much faster.
-        weight_sets, bins = weights.view(np.complex128).ravel(), corrections.ravel()
-        first_set = N_GATES * N_CONTEXTS * np.arange(n_lanes) + np.arange(N_CONTEXTS)[:, None]
-        first_bin = MAP_BINS * np.arange(4 * n_lanes).reshape(n_lanes, 4)
-        costs, gates = np.zeros(n_lanes), np.minimum(lanes.carried[0], N_GATES - 1).astype(np.int64)
-        n_active = lanes.n_active
-        for flagged, n, start in zip(lanes.symbols[LEAD_IN:], n_active, offsets_of(n_active)):
-            bits = _BITS.take(flagged[:n] & 15, axis=0)
-            inputs = logits[:, start : start + n, None].view(np.int8).astype(np.float32)
-            chosen_sets = first_set[:, :n] + N_CONTEXTS * gates[:n]
-            gates = np.minimum(gates[:n] + 1, N_GATES - 1) * (flagged[:n] < _ENDS_WORD)
-            mixing = weight_sets.take(chosen_sets).view(np.float32).reshape(inputs.shape)
-            mixed = 0.5 + 0.5 * _CERTAINTY * np.tanh(LOGIT_STEP / 2 * (mixing * inputs).sum(0))
-            chosen_bins = first_bin[:n] + (mixed * MAP_BINS).astype(np.int64)
-            correction = bins.take(chosen_bins)
-            miss = bits - mixed - correction * mixed * (1 - mixed)
-
-            chance = 1 - np.abs(miss)
-            costs[:n] -= np.log2(chance[:, 0] * chance[:, 1] * chance[:, 2] * chance[:, 3])
-            bins[chosen_bins] = np.clip(correction + pace * MAP_RATE * miss, -0.9, 0.9)
-            inputs *= pace * MIXER_RATE * LOGIT_STEP * (bits - mixed)
-            mixing += inputs
-            weight_sets[chosen_sets] = mixing.view(np.complex128)[..., 0]
+        costs, gates, starts = np.zeros(n_lanes), lanes.gates, offsets_of(n_active)
+        for steps in bounded_slices(n_active, BLOCK_SYMBOLS):
+            live, edges = active[steps], starts[steps.start : steps.stop + 1]
+            lane = np.broadcast_to(np.arange(n_lanes), live.shape)[live]
+            bits = _BITS.take(lanes.symbols[LEAD_IN:][steps][live] & 15, axis=0).ravel()
+            inputs = logits[:, edges[0] : edges[-1]].view(np.int8)
+            turns = list(pairwise((edges - edges[0]).tolist()))
+            mixed = _mix(weights, N_GATES * lane + gates[steps][live], inputs, bits, turns, pace)
+            chance = 1 - np.abs(_refine(corrections, mixed, bits, turns, pace))
+            logs = np.log2(chance[0::4] * chance[1::4] * chance[2::4] * chance[3::4])
+            costs -= np.bincount(lane, logs, n_lanes)
         return costs, weights, corrections
 
 
+def _mix(
+    weights: np.ndarray,
+    sets: np.ndarray,
+    logits: np.ndarray,
+    bits: np.ndarray,
+    turns: list[tuple[int, int]],
+    pace: float,
+) -> np.ndarray:
+    """The chance of a one at each decision, while the `weights` learn turn by turn."""
+    mixed = np.empty_like(bits)
+    # A set is fetched as one value and transposed four weights at a time, which is much faster.
+    stored = weights.reshape(-1).view(f"V{weights[0, 0].nbytes}")
+    half, slope, reach, rate = _constants(
+        0.5, LOGIT_STEP / 2, 0.5 * _CERTAINTY, pace * MIXER_RATE * LOGIT_STEP
+    )
+    for start, end in turns:
+        chosen, decisions = sets[start:end], slice(4 * start, 4 * end)
+        fetched = stored.take(chosen, mode="wrap")
+        by_context = fetched.view(np.complex128).reshape(-1, N_CONTEXTS).T
+        mixing = by_context.copy().view(np.float32)
+        inputs = logits[:, decisions].astype(np.float32)
+        chance = np.add.reduce(mixing * inputs, out=mixed[decisions])
+        chance *= slope
+        np.tanh(chance, out=chance)
+        chance *= reach
+        chance += half
+        inputs *= rate * (bits[decisions] - chance)
+        mixing += inputs
+        for row, learned in zip(by_context, mixing.view(np.complex128)):
+            row[:] = learned
+        stored[chosen] = fetched
+    return mixed
+
+
+def _refine(
+    corrections: np.ndarray,
+    mixed: np.ndarray,
+    bits: np.ndarray,
+    turns: list[tuple[int, int]],
+    pace: float,
+) -> np.ndarray:
+    """How far each corrected chance misses its bit, while the `corrections` learn turn by turn."""
+    stored, first_bin = corrections.reshape(-1), np.arange(0, corrections.size, MAP_BINS)
+    bins = np.concatenate([first_bin[: 4 * (end - start)] for start, end in turns])
+    bins += (mixed * MAP_BINS).astype(np.int64)
+    misses, against = bits - mixed, 1 - mixed
+    rate, least, most = _constants(pace * MAP_RATE, -0.9, 0.9)
+    for start, end in turns:
+        decisions = slice(4 * start, 4 * end)
+        chosen, miss = bins[decisions], misses[decisions]
+        correction = stored.take(chosen, mode="wrap")
+        miss -= correction * mixed[decisions] * against[decisions]
+        correction += rate * miss
+        stored[chosen] = correction.clip(least, most, out=correction)
+    return misses
+
+
+def _constants(*values: float) -> list[np.ndarray]:
+    """The values as arrays, which NumPy need not convert each time they are used."""
+    return [np.array(value, np.float32) for value in values]
+
+
 def coded_bytes(words: Words) -> np.ndarray:
     """The bytes that each text is coded as: its words with a blank after each, and its end."""
     return np.diff(offsets_of(words.ends - words.starts + 1)[words.first]) + 1
@@ -196,21 +264,26 @@ def byte_counts(words: Words) -> np.ndarray:
     return counts
 
 
-def context_cells(lanes: Lanes) -> tuple[Runs, np.ndarray]:
+def context_cells(lanes: Lanes, values: np.ndarray | None = None) -> tuple[Runs, np.ndarray]:
     """The ascending distinct runs of the lanes, and each symbol's places among their symbols.
 
     The places have a row per context, in which the symbols of all unfinished lanes stand step
-    after step.
+    after step. Given 32-bit `values` for the symbols of the runs, it has those instead.
     """
+
+    def found(at: np.ndarray) -> np.ndarray:
+        return at if values is None else values[at]
+
     _, by_words = _word_contexts(lanes)
-    histories, by_symbols = _symbol_contexts(lanes)
+    histories, recent = pd.factorize(_histories(lanes), size_hint=lanes.lengths.sum() // 8)
+    histories, by_symbols = histories.astype(np.int32), _symbol_contexts(recent)
     parts = [context.runs for context in by_symbols + by_words]
     runs, ranks = Runs.joined(parts).unique()
     starts = offsets_of(runs.lengths).astype(np.int32)[ranks]
     starts = np.split(starts, np.cumsum([len(part.cells) for part in parts]))
     places = np.empty((N_CONTEXTS, len(histories)), np.int32)
     for row, context in enumerate(by_symbols):
-        places[row] = starts[row][context.of_history][histories]
+        places[row] = found(starts[row][context.of_history])[histories]
     del histories, ranks
 
     in_text_order = np.argsort(lanes.texts, kind="stable")
@@ -221,17 +294,20 @@ def context_cells(lanes: Lanes) -> tuple[Runs, np.ndarray]:
         used = ranges(offsets_of(sizes)[of_word], sizes[of_word]).astype(np.int32)
         lengths = own.lengths.astype(np.uint8)[used]
         moved = starts[row][used] + lengths - np.cumsum(lengths, dtype=np.int32)
-        np.add(moved.repeat(lengths)[stepwise], stepwise, out=places[row])
+        np.add(moved.repeat(lengths), np.arange(len(stepwise), dtype=np.int32), out=places[row])
+        places[row] = found(places[row])[stepwise]
     return runs, places
 
 
 def counted_runs(lanes: Lanes, times: np.ndarray) -> tuple[Runs, np.ndarray]:
     """The runs of `context_cells`, and how often each occurs if the texts count so many `times`."""
     n_words, by_words = _word_contexts(lanes)
-    histories, by_symbols = _symbol_contexts(lanes)
-    active = lanes.active
-    seen = np.bincount(histories, np.broadcast_to(times[lanes.texts], active.shape)[active])
-    del histories
+    recent, seen, of_lane = [], [], times[lanes.texts]
+    for n in np.unique(of_lane):
+        alike = np.unique_counts(_histories(lanes.take(np.flatnonzero(of_lane == n))))
+        recent.append(alike.values)
+        seen.append(n * alike.counts)
+    by_symbols, seen = _symbol_contexts(np.concatenate(recent)), np.concatenate(seen)
     counts = [np.bincount(context.of_history, seen) for context in by_symbols]
     for _, sizes, of_word in by_words:
         counts.append(np.bincount(of_word, times.repeat(n_words)).repeat(sizes))
@@ -240,7 +316,7 @@ def counted_runs(lanes: Lanes, times: np.ndarray) -> tuple[Runs, np.ndarray]:
 
 
 class _SymbolContext(NamedTuple):
-    """Runs of one symbol, and which of them each distinct history ends in."""
+    """Runs of one symbol, and which of them each history ends in."""
 
     runs: Runs
     of_history: np.ndarray
@@ -254,23 +330,25 @@ class _WordContext(NamedTuple):
     of_word: np.ndarray
 
 
-def _symbol_contexts(lanes: Lanes) -> tuple[np.ndarray, list[_SymbolContext]]:
-    """The number of each symbol's history, step after step, and the contexts of symbols.
-
-    A history is a symbol together with its longest context of symbols.
-    """
-    active, plain = lanes.active, lanes.symbols & 15
+def _histories(lanes: Lanes) -> np.ndarray:
+    """Each symbol together with its longest context of symbols, step after step."""
+    active, pairs = lanes.active, lanes.symbols & 15
+    pairs[1:] += N_SYMBOLS * pairs[:-1]
     recent = np.zeros(active.shape, np.uint32)
-    for start in range(LEAD_IN + 1):
-        recent <<= 4
-        recent |= plain[start : start + len(active)]
-    histories, recent = pd.factorize(recent[active], size_hint=active.size // 8)
+    for start in range(LEAD_IN % 2, LEAD_IN + 1, 2):
+        recent <<= 8
+        recent |= pairs[start : start + len(active)]
+    return recent[active]
+
+
+def _symbol_contexts(recent: np.ndarray) -> list[_SymbolContext]:
+    """The contexts of symbols that these histories end in."""
     found = []
     for order in SYMBOL_ORDERS:
         of_history, keys = pd.factorize(recent & N_SYMBOLS ** (order + 1) - 1)
         cells = mix(keys >> 4 << 4 | order) << 4 | keys & 15
         found.append(_SymbolContext(Runs.single(cells), of_history))
-    return histories.astype(np.int32), found
+    return found
 
 
 def _word_contexts(lanes: Lanes) -> tuple[np.ndarray, list[_WordContext]]:
@@ -309,9 +387,13 @@ def _cut_words(
     n_pieces = np.searchsorted(cuts, lengths)
     word, piece = enumerate_runs(n_pieces)
     sizes = (np.minimum(cuts[piece + 1], lengths[word]) - cuts[piece]).astype(np.uint32)
-    first, packed = starts[word] + cuts[piece], np.zeros(len(word), np.uint32)
-    for step in range(RUN_SYMBOLS):
-        packed = packed << 4 | symbols[first + step] * (step < sizes)
+    # Eight symbols are read at once, and the gaps between them closed.
+    octets = np.ndarray(len(symbols) - 7, ">u8", symbols, strides=(1,))
+    packed = octets[starts[word] + cuts[piece]].astype(np.uint64)
+    for gap, kept in [(4, 0x00FF00FF00FF00FF), (8, 0x0000FFFF0000FFFF), (16, 0xFFFFFFFF)]:
+        packed |= packed >> gap
+        packed &= kept
+    packed = packed.astype(np.uint32) & np.uint32(0xFFFFFFFF) << 4 * (RUN_SYMBOLS - sizes)
     marks = mix(piece + 1 << 32 | packed)
     so_far = np.cumsum(marks) - marks
     so_far -= so_far[np.arange(len(word)) - piece]

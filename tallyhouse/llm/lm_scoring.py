@@ -123,14 +123,15 @@ def train_mixer(
     rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches)))
     waves = _in_waves(rows, n_batches, scratch)
     n_shards, totals = math.ceil(n_bytes / min(len(waves), SHARD_GROWTH) / SHARD_BYTES), None
+    n_tasks = math.ceil(n_batches / len(waves))
     if len(waves) > 1:
-        totals = scratch.hold(context_totals(waves, alphabet, n_shards))
+        totals = scratch.hold(context_totals(waves, alphabet, n_shards, n_tasks=n_tasks))
 
     def read_waves(chosen: list[DataFrame], column: str, read: Callable, schema: str) -> DataFrame:
         parts = []
         for wave in chosen:
-            logits = context_logits(wave, alphabet, n_shards, totals, [column])
-            part = read_batches(wave, logits, column, alphabet, read, schema)
+            logits = context_logits(wave, alphabet, n_shards, totals, [column], n_tasks)
+            part = read_batches(wave, logits, column, alphabet, read, schema, n_tasks)
             parts.append(scratch.materialize(part))
         return reduce(DataFrame.union, parts)
 
@@ -148,11 +149,11 @@ def learn_alphabet(training: DataFrame) -> Alphabet:
 
 
 def _in_waves(rows: DataFrame, n_batches: int, scratch: Scratch) -> list[DataFrame]:
-    """The rows in groups of whole batches, each of which can be read without the others."""
+    """The rows in groups of consecutive batches, each of which can be read on its own."""
     n_waves = min(MAX_WAVES, math.ceil(n_batches / WAVE_BATCHES))
     if n_waves == 1:
         return [rows]
-    rows = rows.withColumn("wave", F.col("batch") % n_waves)
+    rows = rows.withColumn("wave", F.expr(f"batch * {n_waves} div {n_batches}"))
     path = f"{scratch.hold(Scratch(rows.sparkSession)).folder}/waves"
     dealt = rows.repartition(math.ceil(n_batches / TASK_BATCHES), "batch")
     # Side by side, the scored and the training copy of a text take the room of one.

@@ -4,12 +4,13 @@ Within a word, each context is the one before it and one more symbol. So the cou
 the sum over the runs that begin alike, and those lie side by side once the runs are sorted.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.support.arrays import enumerate_runs, offsets_of, owners, ranges
+from tallyhouse.llm.support.arrays import offsets_of, owners, ranges
 
 RUN_SYMBOLS = 8
 PRIOR_COUNT = 0.3
@@ -20,6 +21,10 @@ LOGIT_STEP = 1 / 16
 _FIRST_SYMBOL = 4 * RUN_SYMBOLS
 _CONTEXT = _FIRST_SYMBOL + 4
 
+# A head is the first symbol, and 16 more for a context's first run. Large counts stand apart.
+COMPACT_TYPES = {"contexts": "u8", "heads": "u1", "tails": "u4", "counts": "u1", "large": "i8"}
+_LARGE = 255
+
 
 class Runs(NamedTuple):
     """Up to eight symbols that follow a context. No run of a context is the start of another.
@@ -46,15 +51,25 @@ class Runs(NamedTuple):
         """The number of symbols of each run."""
         return (self.tails & 15).astype(np.int64) + 1
 
+    def decisions(self) -> np.ndarray:
+        """The four bits of each symbol, run after run."""
+        symbols = (self.cells.astype(np.uint32) << 28 | self.tails >> 4).astype(">u4")
+        used = _IS_USED.take(self.tails & 15, axis=0).ravel()
+        return np.unpackbits(symbols.view(np.uint8)).view(np.int32).compress(used).view(np.int8)
+
     def unique(self) -> tuple["Runs", np.ndarray]:
         """The ascending distinct runs, and which of those each run is."""
-        order = np.argsort(self.cells)
-        keys = np.cumsum(_changes(self.cells[order])) << 32 | self.tails[order]
-        by_tail = np.argsort(keys, kind="stable")
-        order, first = order[by_tail], _changes(keys[by_tail])
-        places = np.empty(len(order), np.int64)
+        order = _leading_order(self.cells << 60 | self.tails.astype(np.uint64) << 28)
+        order = order[_leading_order(self.cells[order])]
+        cells = self.cells[order]
+        if np.any(cells[1:] < cells[:-1]):
+            # Now and then two contexts differ in their last bits only.
+            order = order[np.argsort(cells, kind="stable")]
+            cells = self.cells[order]
+        tails, places = self.tails[order], np.empty(len(order), np.int64)
+        first = _changes(cells) | _changes(tails)
         places[order] = np.cumsum(first) - 1
-        return Runs(self.cells[order[first]], self.tails[order[first]]), places
+        return Runs(cells.compress(first), tails.compress(first)), places
 
     def summed(self, counts: np.ndarray) -> tuple["Runs", np.ndarray]:
         """The ascending distinct runs, and the sum of the counts of each."""
@@ -66,95 +81,159 @@ class Runs(NamedTuple):
         return contexts << _CONTEXT | (self.cells & 15).view(np.int64) << _FIRST_SYMBOL | self.tails
 
 
+class Counts(NamedTuple):
+    """Ascending distinct runs and their `totals`. Their sort `keys` number the `contexts`."""
+
+    contexts: np.ndarray
+    keys: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, runs: Runs, counts: np.ndarray) -> "Counts":
+        """The sums of the counts of runs in any order."""
+        runs, totals = runs.summed(counts)
+        contexts, numbers = _numbered(runs.cells >> 4)
+        return cls(contexts, runs.sort_keys(numbers), totals)
+
+    @classmethod
+    def expanded(cls, contexts, heads, tails, counts, large) -> "Counts":
+        """The counts that `compact` gave these arrays for."""
+        numbers, totals = np.cumsum(heads >> 4, dtype=np.int64) - 1, counts.astype(np.int64)
+        totals[counts == _LARGE] = large
+        keys = (numbers << 4 | heads & 15) << _FIRST_SYMBOL | tails
+        return cls(contexts, keys, totals)
+
+    def compact(self) -> dict[str, np.ndarray]:
+        """Arrays of the `COMPACT_TYPES`, which hold a context once and most counts in a byte."""
+        heads = (self.keys >> _FIRST_SYMBOL).astype(np.uint8) & 15
+        return {
+            "contexts": self.contexts,
+            "heads": heads | _changes(self.keys >> _CONTEXT) * np.uint8(16),
+            "tails": self.keys.astype(np.uint32),
+            "counts": np.minimum(self.totals, _LARGE).astype(np.uint8),
+            "large": self.totals[self.totals >= _LARGE],
+        }
+
+    def plus(self, other: "Counts") -> "Counts":
+        """The sums of both. A stable sort merely merges two ascending parts."""
+        both = np.concatenate([self.contexts, other.contexts])
+        order, numbers = np.argsort(both, kind="stable"), np.empty(len(both), np.int64)
+        contexts, numbers[order] = _numbered(both[order])
+        keys = np.concatenate([self.keys, other.keys + (len(self.contexts) << _CONTEXT)])
+        keys += (numbers - np.arange(len(both)) << _CONTEXT)[keys >> _CONTEXT]
+        order = np.argsort(keys, kind="stable")
+        keys, totals = keys[order], np.concatenate([self.totals, other.totals])[order]
+        edges = _edges(keys)
+        return Counts(contexts, keys[edges[:-1]], _sums(totals, edges))
+
+
 def run_logits(
-    asked: Runs,
-    known: Runs,
-    totals: np.ndarray,
-    left_out: tuple[np.ndarray, np.ndarray] | None = None,
+    asked: Runs, known: Counts, left_out: tuple[np.ndarray, np.ndarray] | None = None
 ) -> np.ndarray:
     """The logits of the four decisions of each symbol of the `asked` runs, as one value each.
 
-    The `known` runs ascend and were seen `totals` times. `left_out` has the counts of the asked
-    runs and the sizes of the ascending groups that they come in; a group's own counts are ignored.
+    `left_out` has the counts of the asked runs and the sizes of the ascending groups that they
+    come in; a group's own counts, which are part of the `known` ones, are ignored.
     """
-    first = _changes(known.cells >> 4)
-    contexts = np.append(known.cells[first] >> 4, np.uint64(1 << 60))
     runs, places = asked.unique()
-    numbers = np.searchsorted(contexts, runs.cells >> 4)
-    numbers[contexts[numbers] != runs.cells >> 4] = len(contexts)
-    matches = _Matches(known.sort_keys(np.cumsum(first) - 1), totals, runs.sort_keys(numbers))
-    if left_out is None:
-        logits = _logits(matches, np.arange(len(numbers)), runs.lengths)
-        return logits[ranges(offsets_of(runs.lengths)[places], asked.lengths)]
-    counts, sizes = left_out
-    own = asked.sort_keys(np.cumsum(_changes(asked.cells >> 4) | _changes(owners(sizes))))
-    return _logits(matches, places, asked.lengths, _Matches(own, counts, own))
-
-
-class _Matches:
-    """For each asked key, the range of the sorted keys that agree with it in the bits read."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, asked: np.ndarray):
-        contexts = asked >> _CONTEXT
-        edges = offsets_of(np.bincount(keys >> _CONTEXT, minlength=contexts.max(initial=0) + 1))
-        # The extra key is where an empty range at the end begins.
-        self.keys = np.append(keys, np.iinfo(np.int64).max)
-        self.before, self.asked = offsets_of(counts), asked
-        self.low, self.high = edges[contexts], edges[contexts + 1]
-
-    def seen(self, chosen: np.ndarray) -> np.ndarray:
-        """The summed counts of the chosen ranges."""
-        return self.before[self.high[chosen]] - self.before[self.low[chosen]]
-
-    def keep(self, chosen: np.ndarray) -> None:
-        """Go on with the chosen asked keys only."""
-        self.asked, self.low, self.high = self.asked[chosen], self.low[chosen], self.high[chosen]
-
-    def read(self, bit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Narrow the ranges by the next bit, and return how often they had a zero and a one."""
-        low, high, mask = self.low, self.high, 1 << bit
-        middle = high - (high - low) * (self.keys[low] >> bit & 1)
-        mixed = np.flatnonzero((middle > low) & (self.keys[high - 1] & mask != 0))
-        middle[mixed] = np.searchsorted(self.keys, self.asked[mixed] & -mask | mask)
-        is_one = self.asked >> bit & 1
-        self.low, self.high = low + (middle - low) * is_one, middle + (high - middle) * is_one
-        between = self.before[middle]
-        return between - self.before[low], self.before[high] - between
-
-
-def _logits(
-    matches: _Matches, places: np.ndarray, lengths: np.ndarray, own: _Matches | None = None
-) -> np.ndarray:
-    """The logits of runs that have these `places` among the matches, less their `own` counts."""
-    logits, starts = np.empty(lengths.sum(), np.int32), offsets_of(lengths)[:-1]
-    for step in range(RUN_SYMBOLS):
-        shift, decisions = _FIRST_SYMBOL - 4 * step, np.empty((len(places), 4), np.int8)
-        for decision, bit in enumerate(range(shift + 3, shift - 1, -1)):
-            seen = matches.read(bit)
-            if own:
-                seen = [total[places] - part for total, part in zip(seen, own.read(bit))]
-            decisions[:, decision] = _steps(*seen)
-        logits[starts + step] = decisions.view(np.int32).ravel()
-
-        # Most runs soon match one known run or none, and the rest of those is looked up.
-        n_left, settled = (matches.asked & 15) - step, matches.high - matches.low < 2
-        done = np.flatnonzero((settled & (n_left > 0))[places])
-        match = places[done]
-        strength = _steps(0, matches.seen(match) - (own.seen(done) if own else 0))
-        run, further = enumerate_runs(n_left[match])
-        shifts = shift - 4 - 4 * further
-        known = matches.keys[matches.low[match]][run] >> shifts
-        differing = np.minimum(known ^ matches.asked[match][run] >> shifts, 16)
-        looked_up = _LONE_LOGITS[strength[run], known & 15, differing]
-        logits[(starts[done] + step + 1)[run] + further] = looked_up
-
-        goes_on = ~settled & (n_left > 0)
-        kept = np.flatnonzero(goes_on[places])
-        places, starts = (np.cumsum(goes_on) - 1)[places[kept]], starts[kept]
-        matches.keep(np.flatnonzero(goes_on))
-        if own:
-            own.keep(kept)
-    return logits
+    seen, forks = _follow(runs, known)
+    if left_out is not None:
+        return _logits(asked, *_without_own(asked, places, seen, forks, *left_out))
+    return _logits(runs, seen, forks)[ranges(offsets_of(runs.lengths)[places], asked.lengths)]
+
+
+class _Forks(NamedTuple):
+    """The next decision at which each of some runs parts from a known run that began like it.
+
+    `runs` has their ascending numbers. `splits` are the least keys that agree up to there and then
+    have a one, and `ones` is how often that was seen.
+    """
+
+    runs: np.ndarray
+    decisions: np.ndarray
+    splits: np.ndarray
+    is_one: np.ndarray
+    ones: np.ndarray
+
+
+def _follow(runs: Runs, known: Counts) -> tuple[np.ndarray, list[_Forks]]:
+    """How often the context of each ascending run was seen, and the runs' forks in turn."""
+    contexts, of_run = _numbered(runs.cells >> 4)
+    numbers = np.searchsorted(known.contexts, contexts)
+    is_known = np.append(known.contexts, np.uint64(1 << 60))[numbers] == contexts
+    edges, before = _edges(known.keys >> _CONTEXT), offsets_of(known.totals)
+    low, high = edges[numbers][of_run], edges[numbers + is_known][of_run]
+    seen, forks = before[high] - before[low], []
+    chosen, keys = np.arange(len(low)), runs.sort_keys(numbers[of_run])
+    while len(chosen) and len(known.keys):
+        first, last = (known.keys.take(end, mode="clip") for end in (low, high - 1))
+        bits = _top_bit(first ^ keys | last ^ keys)
+        kept = np.flatnonzero((low < high) & (bits >= _FIRST_SYMBOL - 4 * (keys & 15)))
+        chosen, keys, bits, low, high = (values[kept] for values in (chosen, keys, bits, low, high))
+        splits = (keys >> bits | 1) << bits
+        searched, of_split = _numbered(splits)
+        middle, is_one = np.searchsorted(known.keys, searched)[of_split], keys >= splits
+        ones = before[high] - before[middle]
+        forks.append(_Forks(chosen, _CONTEXT - 1 - bits, splits, is_one, ones))
+        low, high = low + (middle - low) * is_one, middle + (high - middle) * is_one
+    return seen, forks
+
+
+def _without_own(
+    asked: Runs,
+    places: np.ndarray,
+    seen: np.ndarray,
+    forks: list[_Forks],
+    counts: np.ndarray,
+    sizes: np.ndarray,
+) -> tuple[np.ndarray, Iterator[_Forks]]:
+    """What `_follow` found at the `places` of the asked runs, less the counts of their group."""
+    groups = owners(sizes)
+
+    def own(values: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+        edges = _edges(*keys)
+        return _sums(values, edges).repeat(np.diff(edges))
+
+    def of_others() -> Iterator[_Forks]:
+        chosen = np.arange(len(places))
+        for fork in forks:
+            rows = np.full(len(seen), -1)
+            rows[fork.runs] = np.arange(len(fork.runs))
+            rows = rows[places[chosen]]
+            kept = np.flatnonzero(rows >= 0)
+            chosen, rows = chosen[kept], rows[kept]
+            decisions, splits, is_one, ones = (values[rows] for values in fork[1:])
+            ones -= own(counts[chosen] * is_one, groups[chosen], splits)
+            yield _Forks(chosen, decisions, splits, is_one, ones)
+
+    return seen[places] - own(counts, groups, asked.cells >> 4), of_others()
+
+
+def _logits(runs: Runs, seen: np.ndarray, forks: Iterable[_Forks]) -> np.ndarray:
+    """The logits of runs whose contexts were `seen` so often.
+
+    Between two forks all that is still seen agrees with the run, so those logits are of one size.
+    """
+    lengths, seen = runs.lengths, seen.copy()
+    starts, sizes = 4 * offsets_of(lengths), _SIZES.take(seen, mode="clip")
+    changes, at_forks = np.zeros(starts[-1] + 1, np.int8), []
+    changes[starts[:-1]] = sizes
+    for fork in forks:
+        total, places = seen[fork.runs], starts[fork.runs] + fork.decisions
+        # Where a run leaves all known ones, `ones` may still include counts that were left out.
+        ones = np.minimum(fork.ones, total)
+        zeros = total - ones
+        at_forks.append((places, _steps(zeros, ones)))
+        seen[fork.runs] = total = zeros + (ones - zeros) * fork.is_one
+        after = _SIZES.take(total, mode="clip")
+        changes[places] += after - sizes[fork.runs]
+        sizes[fork.runs] = after
+    changes[starts[1:]] -= sizes
+    logits = np.cumsum(changes[:-1], dtype=np.int8)
+    logits *= 2 * runs.decisions() - 1
+    for places, steps in at_forks:
+        logits[places] = steps
+    return logits.view(np.int32)
 
 
 def _steps(zeros: np.ndarray | int, ones: np.ndarray) -> np.ndarray:
@@ -162,7 +241,12 @@ def _steps(zeros: np.ndarray | int, ones: np.ndarray) -> np.ndarray:
     steps /= zeros + PRIOR_COUNT
     np.log(steps, out=steps)
     steps *= 1 / LOGIT_STEP
-    return np.rint(steps, out=steps).astype(np.int16).clip(-127, 127)
+    return np.rint(steps, out=steps).clip(-127, 127, out=steps).astype(np.int8)
+
+
+def _top_bit(values: np.ndarray) -> np.ndarray:
+    """The number of the highest set bit of values under 2 ** 53, and a negative one for zero."""
+    return (values.astype(np.float64).view(np.int64) >> 52) - 1023
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -170,11 +254,34 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.append(True, values[1:] != values[:-1])[: len(values)]
 
 
-def _lone_logits() -> np.ndarray:
-    """The logits from a single known symbol, by their size, that symbol and the differing bits."""
-    strength, symbol, differing, bit = np.ogrid[:128, :16, :17, 3:-1:-1]
-    steps = strength * (2 * (symbol >> bit & 1) - 1) * (differing >> bit < 2)
-    return steps.astype(np.int8).view(np.int32)[..., 0]
+def _edges(*keys: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal keys begins, and where the last one ends."""
+    return np.flatnonzero(np.append(reduce(np.logical_or, map(_changes, keys)), True))
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each stretch of equal values, and the number of the stretch that each is in."""
+    first = _changes(values)
+    return values.compress(first), np.cumsum(first) - 1
+
+
+def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(values)[edges])
+
+
+def _leading_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit keys by all their bits but as many as number them.
+
+    Sorting keys that carry their own place is several times faster than `argsort`.
+    """
+    spare = np.uint64((1 << len(keys).bit_length()) - 1)
+    keys = keys & ~spare
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= spare
+    return keys.view(np.int64)
 
 
-_LONE_LOGITS = _lone_logits()
+# The size of a logit by the count that all agrees with it. Larger counts give no larger logit.
+_SIZES = _steps(0, np.arange(np.ceil(PRIOR_COUNT * np.exp(128 * LOGIT_STEP))))
+_IS_USED = np.arange(RUN_SYMBOLS) <= np.arange(RUN_SYMBOLS)[:, None]

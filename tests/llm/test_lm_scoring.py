@@ -12,10 +12,12 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.llm import context_counts, context_mixing, lm_scoring, queries
 from tallyhouse.llm.lm_scoring import score_documents, train_mixer
 from tallyhouse.llm.support.words import blank_separated
+from tallyhouse.llm.symbol_runs import Counts, Runs
 from tallyhouse.scratch import Scratch
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table_rows
@@ -133,6 +135,61 @@ def test_a_shard_does_not_grow_with_the_number_of_waves(spark, monkeypatch):
     assert largest_shard(16) <= largest_shard(4)
 
 
+def test_each_batch_of_a_wave_is_read_by_a_task_of_its_own(spark, monkeypatch):
+    def task_number(*_) -> pa.Table:
+        return pa.table({"task": [TaskContext.get().taskAttemptId()]})
+
+    monkeypatch.setattr(lm_scoring, "MIN_BATCHES", 8)
+    monkeypatch.setattr(lm_scoring, "WAVE_BATCHES", 4)
+    with patch.object(lm_scoring, "_tuned"), Scratch(spark) as scratch:
+        _, read_corpus = train_mixer(documents(spark, []), documents(spark, TRAINING), scratch)
+        tasks = read_corpus("of_all", task_number, "task bigint").collect()
+    assert len(set(tasks)) == len(tasks) == 8
+
+
+def test_stored_counts_are_smaller_than_the_runs_that_were_sent():
+    rows = pa.table({"batch": [0], "text": [" ".join(TRAINING)], "trains": [True]})
+    sent = context_counts._count(context_mixing.Alphabet.by_frequency(np.zeros(256)), 1, rows)
+    assert context_counts._add(sent).nbytes < 0.8 * sent.nbytes
+
+
+def test_stored_counts_of_any_size_stay_exact_when_more_are_added():
+    def stored(counts: Counts) -> Counts:
+        return Counts.expanded(**counts.compact())
+
+    cells = np.array([16, 17, 32, 47, 48, 64], np.uint64)
+    earlier = Counts.of(Runs.single(cells[1:]), np.array([0, 254, 255, 256, 2**40]))
+    later = Counts.of(Runs.single(cells[[5, 2, 0]]), np.array([1, 1, 254]))
+    expected = Counts.of(Runs.single(cells), np.array([254, 0, 255, 255, 256, 2**40 + 1]))
+    assert all(map(np.array_equal, stored(later.plus(stored(earlier))), expected))
+
+
+def test_contexts_whose_hashes_differ_in_the_last_bits_stay_apart():
+    random = Random(1)
+    pairs = [(2**63 + random.randrange(200), random.randrange(3) << 28 | 1) for _ in range(2000)]
+    cells, tails = zip(*pairs)
+    runs, places = Runs(np.array(cells, np.uint64), np.array(tails, np.uint32)).unique()
+    found = list(zip(runs.cells.tolist(), runs.tails.tolist()))
+    assert found == sorted(set(pairs)) and [found[n] for n in places] == pairs
+
+
+def test_a_batch_that_is_left_out_gets_the_logits_of_the_other_texts():
+    # Made up for the test: long words that part late, in trained and in merely scored text.
+    own = [f"{TRAINING[0]} ba kolamonepuri", "ba kolamonepuso kolamoneti", TRAINING[0][::-1]]
+    others = [*TRAINING[1:9], "ba kolamonepuri kolamonepura"]
+    byte_counts = context_mixing.byte_counts(blank_separated(pa.array(others)))
+    alphabet = context_mixing.Alphabet.by_frequency(byte_counts)
+    batches = [
+        pa.table({"batch": [0] * 3, "text": own, "trains": [True, False, False]}),
+        pa.table({"batch": [1] * 9, "text": others, "trains": [True] * 9}),
+    ]
+    asked = pa.concat_tables(context_counts._count(alphabet, 1, rows) for rows in batches)
+    answer = context_counts._answer(asked, context_counts._add(asked))["of_others"][0]
+    lanes, expected = plain_inputs(alphabet, own, others)
+    _, found = context_mixing.context_cells(lanes, np.frombuffer(answer.as_py(), np.int32))
+    assert np.array_equal(found, expected)
+
+
 def test_placing_the_symbols_of_a_batch_takes_a_small_multiple_of_their_places():
     words = blank_separated(pa.array([" ".join(prose(Random(n), 500)) for n in range(300)]))
     lanes = context_mixing.Alphabet.by_frequency(context_mixing.byte_counts(words)).lanes(words)
