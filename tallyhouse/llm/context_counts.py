@@ -5,12 +5,13 @@ of the run's context, with the count that its training texts give it, so a commo
 shard hot. The shard answers with logits. No process holds the whole model.
 
 Those messages are many times larger than the texts, while the summed counts are not. So a large
-corpus is counted, and then answered, one wave of batches at a time.
+corpus is counted one wave of batches at a time. The shards note what each batch sent, and later
+answer from those notes, so the runs are sent only once however often the corpus is read.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,15 +22,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import context_mixing
 from tallyhouse.llm.context_mixing import Alphabet, Lanes
-from tallyhouse.llm.support.arrays import offsets_of
-from tallyhouse.llm.support.batches import release_memory
-from tallyhouse.llm.support.staging import bucketed
+from tallyhouse.llm.run_requests import MAX_WAVES, NOTE_TYPES, WAVE_BITS, Requests, marked, unmarked
+from tallyhouse.llm.support.arrays import from_planes, offsets_of, to_planes
+from tallyhouse.llm.support.batches import release_memory, settle_worker
+from tallyhouse.llm.support.staging import bucketed, compressed
 from tallyhouse.llm.support.words import blank_separated
 from tallyhouse.llm.symbol_runs import COMPACT_TYPES, Counts, Runs, run_logits
+from tallyhouse.scratch import Scratch
 from tallyhouse.shipping import ship_package
 
 # The arrays travel as bytes, which Spark moves without looking at each element.
-TOTALS_SCHEMA = ", ".join(["shard bigint", *(f"{name} binary" for name in COMPACT_TYPES)])
+TOTAL_COLUMNS = (*COMPACT_TYPES, "waves")
+TOTALS_SCHEMA = "shard bigint, " + ", ".join(f"{n} binary" for n in (*TOTAL_COLUMNS, *NOTE_TYPES))
 RUNS_SCHEMA = "batch bigint, shard bigint, cells binary, tails binary, counts binary"
 LOGIT_COLUMNS = ("of_all", "of_others")
 SHARDS_PER_BUCKET = 4
@@ -56,51 +60,65 @@ class Batch(NamedTuple):
         return np.bincount(self.text_of_row, self.rows["trains"].to_numpy())
 
 
+class Totals(NamedTuple):
+    """One row per shard with its `counts`, and for each wave one with the `notes` of its runs."""
+
+    counts: DataFrame
+    notes: list[DataFrame]
+
+    def logits(self, waves: slice, column: str, only_training: bool) -> DataFrame:
+        """One column of `context_logits` for the rows of some waves, or for those that train."""
+
+        def answer(notes: pa.Table, known: pa.Table) -> pa.Table:
+            settle_worker()
+            return _answer(notes, known, [column], only_training)
+
+        noted = reduce(DataFrame.union, self.notes[waves]).groupBy("shard")
+        shards = noted.cogroup(self.counts.groupBy("shard"))
+        return shards.applyInArrow(answer, _logits_schema([column]))
+
+
 @contextmanager
 def context_totals(
     waves: Sequence[DataFrame], alphabet: Alphabet, n_shards: int, n_tasks: int | None = None
-) -> Iterator[DataFrame]:
-    """One row per shard, with its counts from the rows of all waves that `trains` marks."""
-    n_cores = waves[0].sparkSession.sparkContext.defaultParallelism
+) -> Iterator[Totals]:
+    """The runs of all rows of the waves, with their counts in the rows that `trains` marks."""
+    if len(waves) > MAX_WAVES:
+        raise ValueError(f"at most {MAX_WAVES} waves can be counted together")
+    spark, totals, notes = waves[0].sparkSession, None, []
+    n_cores = spark.sparkContext.defaultParallelism
     n_buckets = max(min(n_shards, 2 * n_cores), n_shards // SHARDS_PER_BUCKET)
-    totals = None
-    with ExitStack() as stored:
-        for wave in waves:
-            runs = _counted_runs(wave.where("trains"), alphabet, n_shards, n_tasks)
+    with Scratch(spark) as scratch, ExitStack() as stored:
+        for number, wave in enumerate(waves):
+            runs, add = _counted_runs(wave, alphabet, n_shards, n_tasks), partial(_add, wave=number)
             if totals is None:
                 shards = runs.repartition(n_buckets, "shard").groupBy("shard")
-                summed = shards.applyInArrow(lambda new: _add(new), TOTALS_SCHEMA)
+                summed = shards.applyInArrow(lambda new: add(new), TOTALS_SCHEMA)
             else:
                 shards = runs.groupBy("shard").cogroup(totals.groupBy("shard"))
-                summed = shards.applyInArrow(lambda new, old: _add(new, old), TOTALS_SCHEMA)
+                summed = shards.applyInArrow(lambda new, old: add(new, old), TOTALS_SCHEMA)
             # The earlier totals are released as soon as the new ones are written.
             with stored.pop_all():
-                totals = stored.enter_context(bucketed(summed, "shard", n_buckets))
-        yield totals
+                written = stored.enter_context(bucketed(summed, "shard", n_buckets))
+            totals = written.select("shard", *TOTAL_COLUMNS)
+            notes.append(compressed(written.select("shard", *NOTE_TYPES), scratch))
+        yield Totals(totals, notes)
 
 
 def context_logits(
     rows: DataFrame,
     alphabet: Alphabet,
     n_shards: int,
-    totals: DataFrame | None = None,
     columns: Sequence[str] = LOGIT_COLUMNS,
     n_tasks: int | None = None,
 ) -> DataFrame:
     """What the contexts of each `batch` predict, by the `text` of every row that `trains`.
 
     `of_all` has the logits from all those rows, and `of_others` from those of the other batches.
-    If the rows are only one wave of a corpus, pass its `context_totals`.
+    A corpus of several waves gets them from its `context_totals`.
     """
-    schema = ", ".join(["batch bigint, shard bigint", *(f"{name} binary" for name in columns)])
-    runs = _counted_runs(rows, alphabet, n_shards, n_tasks)
-    if totals is None:
-        shards = runs.groupBy("shard")
-        return shards.applyInArrow(lambda asked: _answer(asked, None, columns), schema)
-    if "of_others" not in columns:
-        runs = runs.drop("counts")
-    shards = runs.groupBy("shard").cogroup(totals.groupBy("shard"))
-    return shards.applyInArrow(lambda asked, known: _answer(asked, known, columns), schema)
+    shards = _counted_runs(rows, alphabet, n_shards, n_tasks).groupBy("shard")
+    return shards.applyInArrow(lambda asked: _answer(asked, None, columns), _logits_schema(columns))
 
 
 def read_batches(
@@ -115,6 +133,7 @@ def read_batches(
     """Call `read` with each batch and its symbols' logits from one column of `context_logits`."""
 
     def with_logits(own: pa.Table, answers: pa.Table) -> pa.Table:
+        settle_worker()
         batch = Batch.of(own, alphabet)
         release_memory()
         # Shards are ranges of cells, so their answers in turn are in the order of the runs.
@@ -125,6 +144,10 @@ def read_batches(
     return _by_batch(rows, n_tasks).cogroup(answered).applyInArrow(with_logits, schema)
 
 
+def _logits_schema(columns: Sequence[str]) -> str:
+    return ", ".join(["batch bigint, shard bigint", *(f"{name} binary" for name in columns)])
+
+
 def _by_batch(rows: DataFrame, n_tasks: int | None) -> GroupedData:
     """The batches, dealt to the tasks in turn. Hashing so few keys would leave many tasks idle."""
     n_tasks = n_tasks or rows.sparkSession.sparkContext.defaultParallelism
@@ -135,9 +158,12 @@ def _by_batch(rows: DataFrame, n_tasks: int | None) -> GroupedData:
 def _counted_runs(
     rows: DataFrame, alphabet: Alphabet, n_shards: int, n_tasks: int | None
 ) -> DataFrame:
+    def count(own: pa.Table) -> pa.Table:
+        settle_worker()
+        return _count(alphabet, n_shards, own)
+
     ship_package(rows.sparkSession)
-    batches = _by_batch(rows, n_tasks)
-    return batches.applyInArrow(lambda own: _count(alphabet, n_shards, own), RUNS_SCHEMA)
+    return _by_batch(rows, n_tasks).applyInArrow(count, RUNS_SCHEMA)
 
 
 def _count(alphabet: Alphabet, n_shards: int, rows: pa.Table) -> pa.Table:
@@ -156,23 +182,42 @@ def _count(alphabet: Alphabet, n_shards: int, rows: pa.Table) -> pa.Table:
     )
 
 
-def _add(new: pa.Table, *stored: pa.Table) -> pa.Table:
-    arrays = reduce(Counts.plus, map(_stored_counts, stored), _sent_counts(new)).compact()
+def _add(new: pa.Table, *stored: pa.Table, wave: int | None = None) -> pa.Table:
+    """A shard with new runs added. Given their `wave`, it marks them and keeps a note of them."""
+    requests, earlier = _sent_requests(new), map(_stored_counts, stored)
+    if wave is None:
+        arrays = reduce(Counts.plus, earlier, requests.summed()).compact()
+    else:
+        earlier = map(marked, earlier, map(_stored_waves, stored))
+        counts, waves = unmarked(reduce(Counts.plus, earlier, marked(requests.summed(), 1 << wave)))
+        arrays = {**counts.compact(), "waves": to_planes(waves), **requests.note(wave)}
     packed = {name: _pack(values, np.array([len(values)])) for name, values in arrays.items()}
     return pa.table({"shard": max([new, *stored], key=len)["shard"][:1], **packed})
 
 
 def _answer(
-    asked: pa.Table, totals: pa.Table | None = None, columns: Sequence[str] = LOGIT_COLUMNS
+    asked: pa.Table,
+    totals: pa.Table | None = None,
+    columns: Sequence[str] = LOGIT_COLUMNS,
+    only_training: bool = False,
 ) -> pa.Table:
-    runs, logits = _runs_of(asked), {}
-    known = _sent_counts(asked) if totals is None else _stored_counts(totals)
-    n_runs = pc.binary_length(asked["cells"]).to_numpy() // runs.cells.itemsize
-    n_symbols = np.diff(offsets_of(runs.lengths)[offsets_of(n_runs)])
+    """A shard's logits for each batch that `asked`, which has either runs or notes of them."""
+    if "wave" in asked.column_names and len(asked):
+        known, waves = _stored_counts(totals), _stored_waves(totals)
+        notes = [_arrays(asked[row : row + 1], NOTE_TYPES) for row in range(len(asked))]
+        requests = Requests.recalled(notes, known, waves, least=int(only_training))
+    elif len(asked):
+        requests = _sent_requests(asked)
+        known = requests.summed() if totals is None else _stored_counts(totals)
+    else:
+        logits = dict.fromkeys(columns, pa.array([], pa.binary()))
+        return pa.table({"batch": asked["shard"], "shard": asked["shard"], **logits})
+    batches, sizes, counts, runs, places = requests
+    n_symbols, logits = np.diff(offsets_of(runs.lengths[places])[offsets_of(sizes)]), {}
     for name in columns:
-        left_out = (_unpack(asked["counts"], np.uint32), n_runs) if name == "of_others" else None
-        logits[name] = _pack(run_logits(runs, known, left_out), n_symbols)
-    return pa.table({"batch": asked["batch"], "shard": asked["shard"], **logits})
+        left_out = (counts, sizes) if name == "of_others" else None
+        logits[name] = _pack(run_logits(runs, places, known, left_out), n_symbols)
+    return pa.table({"batch": batches, "shard": pa.repeat(asked["shard"][0], len(sizes)), **logits})
 
 
 def _runs_of(rows: pa.Table) -> Runs:
@@ -183,12 +228,22 @@ def _runs_of(rows: pa.Table) -> Runs:
     return Runs(cells, _unpack(rows["tails"], np.uint32))
 
 
-def _sent_counts(rows: pa.Table) -> Counts:
-    return Counts.of(_runs_of(rows), _unpack(rows["counts"], np.uint32))
+def _sent_requests(rows: pa.Table) -> Requests:
+    counts = _unpack(rows["counts"], np.uint32)
+    sizes = pc.binary_length(rows["counts"]).to_numpy() // counts.itemsize
+    return Requests(rows["batch"].to_numpy(), sizes, counts, *_runs_of(rows).unique())
 
 
 def _stored_counts(shard: pa.Table) -> Counts:
-    return Counts.expanded(*(_unpack(shard[name], kind) for name, kind in COMPACT_TYPES.items()))
+    return Counts.expanded(*_arrays(shard, COMPACT_TYPES))
+
+
+def _stored_waves(shard: pa.Table) -> np.ndarray:
+    return from_planes(_unpack(shard["waves"], np.uint8), WAVE_BITS)
+
+
+def _arrays(row: pa.Table, types: dict[str, str]) -> list[np.ndarray]:
+    return [_unpack(row[name], kind) for name, kind in types.items()]
 
 
 def _pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -23,9 +23,11 @@ from tallyhouse.llm.support.arrays import (
     distinct,
     enumerate_runs,
     hash_spans,
+    look_up,
     mix,
     offsets_of,
     ranges,
+    take_runs,
 )
 from tallyhouse.llm.support.words import BLANK, Words
 from tallyhouse.llm.symbol_runs import LOGIT_STEP, RUN_SYMBOLS, Runs
@@ -272,18 +274,18 @@ def context_cells(lanes: Lanes, values: np.ndarray | None = None) -> tuple[Runs,
     """
 
     def found(at: np.ndarray) -> np.ndarray:
-        return at if values is None else values[at]
+        return at.astype(np.int32) if values is None else values[at]
 
     _, by_words = _word_contexts(lanes)
-    histories, recent = pd.factorize(_histories(lanes), size_hint=lanes.lengths.sum() // 8)
-    histories, by_symbols = histories.astype(np.int32), _symbol_contexts(recent)
+    histories = _histories(lanes)
+    by_symbols = _symbol_contexts(_renumber(histories))
     parts = [context.runs for context in by_symbols + by_words]
     runs, ranks = Runs.joined(parts).unique()
     starts = offsets_of(runs.lengths).astype(np.int32)[ranks]
     starts = np.split(starts, np.cumsum([len(part.cells) for part in parts]))
     places = np.empty((N_CONTEXTS, len(histories)), np.int32)
     for row, context in enumerate(by_symbols):
-        places[row] = found(starts[row][context.of_history])[histories]
+        look_up(found(starts[row][context.of_history]), histories, places[row])
     del histories, ranks
 
     in_text_order = np.argsort(lanes.texts, kind="stable")
@@ -291,11 +293,9 @@ def context_cells(lanes: Lanes, values: np.ndarray | None = None) -> tuple[Runs,
     steps = np.arange(lanes.lengths[0], dtype=np.int32)[:, None]
     stepwise = (lane_starts.astype(np.int32) + steps)[lanes.active]
     for row, (own, sizes, of_word) in enumerate(by_words, len(by_symbols)):
-        used = ranges(offsets_of(sizes)[of_word], sizes[of_word]).astype(np.int32)
-        lengths = own.lengths.astype(np.uint8)[used]
-        moved = starts[row][used] + lengths - np.cumsum(lengths, dtype=np.int32)
-        np.add(moved.repeat(lengths), np.arange(len(stepwise), dtype=np.int32), out=places[row])
-        places[row] = found(places[row])[stepwise]
+        spelled = found(ranges(starts[row], own.lengths))
+        n_symbols = np.diff(offsets_of(own.lengths)[offsets_of(sizes)])
+        look_up(take_runs(spelled, n_symbols, of_word), stepwise, places[row])
     return runs, places
 
 
@@ -341,6 +341,20 @@ def _histories(lanes: Lanes) -> np.ndarray:
     return recent[active]
 
 
+def _renumber(histories: np.ndarray) -> np.ndarray:
+    """The distinct histories. Each of the given ones is replaced by its number among them."""
+    recent = np.unique_counts(histories).values
+    contexts, of_recent = np.unique(recent >> 4, return_inverse=True)
+    rows = np.empty(N_SYMBOLS**LEAD_IN, np.uint32)
+    rows[contexts] = N_SYMBOLS * np.arange(len(contexts))
+    numbers = np.empty(N_SYMBOLS * len(contexts), np.uint32)
+    numbers[N_SYMBOLS * of_recent + (recent & 15)] = np.arange(len(recent))
+    for start in range(0, len(histories), BLOCK_SYMBOLS):
+        part = histories[start : start + BLOCK_SYMBOLS]
+        numbers.take(rows.take(part >> 4, mode="wrap") | part & 15, out=part, mode="wrap")
+    return recent
+
+
 def _symbol_contexts(recent: np.ndarray) -> list[_SymbolContext]:
     """The contexts of symbols that these histories end in."""
     found = []

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import context_mixing
 from tallyhouse.llm.context_counts import Batch, context_logits, context_totals, read_batches
 from tallyhouse.llm.context_mixing import Alphabet, ContextMixer
+from tallyhouse.llm.run_requests import MAX_WAVES
 from tallyhouse.llm.support.arrays import distinct, mix, to_lists
 from tallyhouse.llm.support.batches import ROW_BYTES, Batches, map_text_chunks
 from tallyhouse.llm.support.columns import whole_text
@@ -38,7 +39,8 @@ MIN_BATCHES = 4
 # Only one wave's messages are on disk at a time. Every wave reads all counts, so a larger corpus
 # gets larger waves and not more of them.
 WAVE_BATCHES = 18
-MAX_WAVES = 16
+# Answers from notes need no runs beside them on disk, which leaves room for those of two waves.
+WAVES_PER_READ = 2
 TASK_BATCHES = 4
 STATE_SCHEMA = "n bigint, state array<double>"
 ROW_KEY = ["batch", "row"]
@@ -127,16 +129,22 @@ def train_mixer(
     if len(waves) > 1:
         totals = scratch.hold(context_totals(waves, alphabet, n_shards, n_tasks=n_tasks))
 
-    def read_waves(chosen: list[DataFrame], column: str, read: Callable, schema: str) -> DataFrame:
+    def read_waves(only_training: bool, column: str, read: Callable, schema: str) -> DataFrame:
         parts = []
-        for wave in chosen:
-            logits = context_logits(wave, alphabet, n_shards, totals, [column], n_tasks)
-            part = read_batches(wave, logits, column, alphabet, read, schema, n_tasks)
+        for first in range(0, len(waves), WAVES_PER_READ):
+            chosen = slice(first, first + WAVES_PER_READ)
+            own, n_own = reduce(DataFrame.union, waves[chosen]), n_tasks * len(waves[chosen])
+            if only_training:
+                own = own.where("trains")
+            if totals is None:
+                logits = context_logits(own, alphabet, n_shards, [column], n_own)
+            else:
+                logits = totals.logits(chosen, column, only_training)
+            part = read_batches(own, logits, column, alphabet, read, schema, n_own)
             parts.append(scratch.materialize(part))
         return reduce(DataFrame.union, parts)
 
-    read_training = partial(read_waves, [wave.where("trains") for wave in waves])
-    return _tuned(read_training, alphabet), partial(read_waves, waves)
+    return _tuned(partial(read_waves, True), alphabet), partial(read_waves, False)
 
 
 def learn_alphabet(training: DataFrame) -> Alphabet:

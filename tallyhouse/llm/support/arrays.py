@@ -7,6 +7,7 @@ import pyarrow as pa
 # The odd constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_CACHED_PLACES = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -55,6 +56,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def take_runs(values: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Of values in runs of these lengths, the chosen runs in turn. Arrow copies each run whole."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * values.itemsize), pa.py_buffer(values)]
+    taken = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).take(chosen)
+    return np.frombuffer(taken.buffers()[2], values.dtype)
+
+
+def look_up(values: np.ndarray, places: np.ndarray, out: np.ndarray) -> None:
+    """Fill `out` with `values[places]`, widening only as many places at a time as stay cached."""
+    for start in range(0, len(places), _CACHED_PLACES):
+        part = slice(start, start + _CACHED_PLACES)
+        values.take(places[part], out=out[part], mode="wrap")
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of one occurrence of each distinct key, and which of those each key is."""
     codes, values = pd.factorize(keys, size_hint=len(keys) // 4)
@@ -73,6 +88,16 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return slices
 
 
+def to_planes(values: np.ndarray) -> np.ndarray:
+    """The first bytes of all values, then their second bytes and so on, which compress better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.ravel()
+
+
+def from_planes(planes: np.ndarray, dtype: type) -> np.ndarray:
+    """The values that `to_planes` gave these bytes for."""
+    return np.stack(np.split(planes, np.dtype(dtype).itemsize), axis=1).ravel().view(dtype)
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Runs of values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

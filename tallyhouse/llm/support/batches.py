@@ -3,7 +3,9 @@
 A chunk holds whole texts, so a task's memory follows the longest text and not the partition.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -72,6 +74,13 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+@cache
+def settle_worker() -> None:
+    """Keep the loaded modules out of the garbage collection after each of a worker's tasks."""
+    gc.collect()
+    gc.freeze()
+
+
 def struct(**fields) -> pa.StructArray:
     """An Arrow column of structs from the columns of its fields."""
     return pa.record_batch(fields).to_struct_array()

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.scratch import Scratch
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Packed arrays have few repeats, so a dictionary or a harder search for them only takes longer.
+FAST_ZSTD = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @contextmanager
@@ -22,13 +28,20 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def compressed(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Like `scratch.materialize`, in less room."""
+    path = f"{scratch.folder}/{uuid4().hex}"
+    rows.write.options(**FAST_ZSTD).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def bucketed(rows: DataFrame, key: str, n_buckets: int) -> Iterator[DataFrame]:
     """The rows as a scratch table that can be grouped by `key` without being shuffled."""
     spark, name = rows.sparkSession, f"tallyhouse_{uuid4().hex}"
     with Scratch(spark) as scratch:
         writer = rows.write.bucketBy(n_buckets, key)
-        writer.saveAsTable(name, "parquet", path=f"{scratch.folder}/{name}", compression="zstd")
+        writer.saveAsTable(name, "parquet", path=f"{scratch.folder}/{name}", **FAST_ZSTD)
         try:
             yield spark.table(name)
         finally:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.support.arrays import offsets_of, owners, ranges
+from tallyhouse.llm.support.arrays import from_planes, offsets_of, owners, take_runs, to_planes
 
 RUN_SYMBOLS = 8
 PRIOR_COUNT = 0.3
@@ -22,7 +22,8 @@ _FIRST_SYMBOL = 4 * RUN_SYMBOLS
 _CONTEXT = _FIRST_SYMBOL + 4
 
 # A head is the first symbol, and 16 more for a context's first run. Large counts stand apart.
-COMPACT_TYPES = {"contexts": "u8", "heads": "u1", "tails": "u4", "counts": "u1", "large": "i8"}
+# Of the contexts only the gaps are kept, whose high bytes are zero.
+COMPACT_TYPES = {"contexts": "u1", "heads": "u1", "tails": "u4", "counts": "u1", "large": "i8"}
 _LARGE = 255
 
 
@@ -51,6 +52,10 @@ class Runs(NamedTuple):
         """The number of symbols of each run."""
         return (self.tails & 15).astype(np.int64) + 1
 
+    def take(self, chosen: np.ndarray) -> "Runs":
+        """The runs with these numbers."""
+        return Runs(self.cells.take(chosen), self.tails.take(chosen))
+
     def decisions(self) -> np.ndarray:
         """The four bits of each symbol, run after run."""
         symbols = (self.cells.astype(np.uint32) << 28 | self.tails >> 4).astype(">u4")
@@ -91,27 +96,37 @@ class Counts(NamedTuple):
     @classmethod
     def of(cls, runs: Runs, counts: np.ndarray) -> "Counts":
         """The sums of the counts of runs in any order."""
-        runs, totals = runs.summed(counts)
+        return cls.of_distinct(*runs.summed(counts))
+
+    @classmethod
+    def of_distinct(cls, runs: Runs, totals: np.ndarray) -> "Counts":
+        """The counts of runs that are ascending and distinct already."""
         contexts, numbers = _numbered(runs.cells >> 4)
         return cls(contexts, runs.sort_keys(numbers), totals)
 
     @classmethod
     def expanded(cls, contexts, heads, tails, counts, large) -> "Counts":
         """The counts that `compact` gave these arrays for."""
-        numbers, totals = np.cumsum(heads >> 4, dtype=np.int64) - 1, counts.astype(np.int64)
-        totals[counts == _LARGE] = large
+        numbers = np.cumsum(heads >> 4, dtype=np.int64) - 1
         keys = (numbers << 4 | heads & 15) << _FIRST_SYMBOL | tails
-        return cls(contexts, keys, totals)
+        return cls(np.cumsum(from_planes(contexts, np.uint64)), keys, widened(counts, large))
+
+    def runs(self, chosen: np.ndarray) -> Runs:
+        """The runs with these numbers."""
+        keys = self.keys[chosen]
+        cells = self.contexts[keys >> _CONTEXT] << 4 | (keys >> _FIRST_SYMBOL & 15).view(np.uint64)
+        return Runs(cells, keys.astype(np.uint32))
 
     def compact(self) -> dict[str, np.ndarray]:
         """Arrays of the `COMPACT_TYPES`, which hold a context once and most counts in a byte."""
         heads = (self.keys >> _FIRST_SYMBOL).astype(np.uint8) & 15
+        counts, large = narrowed(self.totals)
         return {
-            "contexts": self.contexts,
+            "contexts": to_planes(np.diff(self.contexts, prepend=np.uint64(0))),
             "heads": heads | _changes(self.keys >> _CONTEXT) * np.uint8(16),
             "tails": self.keys.astype(np.uint32),
-            "counts": np.minimum(self.totals, _LARGE).astype(np.uint8),
-            "large": self.totals[self.totals >= _LARGE],
+            "counts": counts,
+            "large": large,
         }
 
     def plus(self, other: "Counts") -> "Counts":
@@ -127,19 +142,35 @@ class Counts(NamedTuple):
         return Counts(contexts, keys[edges[:-1]], _sums(totals, edges))
 
 
+def narrowed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A byte for each value, and the values that are too large for theirs."""
+    return np.minimum(values, _LARGE).astype(np.uint8), values[values >= _LARGE]
+
+
+def widened(small: np.ndarray, large: np.ndarray) -> np.ndarray:
+    """The values that `narrowed` gave these arrays for."""
+    values = small.astype(np.int64)
+    values[small == _LARGE] = large
+    return values
+
+
 def run_logits(
-    asked: Runs, known: Counts, left_out: tuple[np.ndarray, np.ndarray] | None = None
+    runs: Runs,
+    places: np.ndarray,
+    known: Counts,
+    left_out: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> np.ndarray:
-    """The logits of the four decisions of each symbol of the `asked` runs, as one value each.
+    """The logits of the four decisions of each symbol of some asked runs, as one value each.
 
-    `left_out` has the counts of the asked runs and the sizes of the ascending groups that they
-    come in; a group's own counts, which are part of the `known` ones, are ignored.
+    Those runs have these `places` among the ascending distinct `runs`. `left_out` has their counts
+    and the sizes of the ascending groups that they come in; a group's own counts, which are part of
+    the `known` ones, are ignored.
     """
-    runs, places = asked.unique()
     seen, forks = _follow(runs, known)
     if left_out is not None:
+        asked = runs.take(places)
         return _logits(asked, *_without_own(asked, places, seen, forks, *left_out))
-    return _logits(runs, seen, forks)[ranges(offsets_of(runs.lengths)[places], asked.lengths)]
+    return take_runs(_logits(runs, seen, forks), runs.lengths, places)
 
 
 class _Forks(NamedTuple):

@@ -120,6 +120,48 @@ def test_waves_give_the_same_scores_and_leave_no_shuffles_or_tables(spark, monke
     assert by_id(in_waves) == at_once
 
 
+def test_a_batch_sends_its_runs_once_for_counting_tuning_and_scoring(spark, monkeypatch):
+    sent, counted_runs = spark.sparkContext.accumulator(0), context_counts._counted_runs
+
+    def tally(batches):
+        for batch in batches:
+            sent.add(len(batch))
+            yield batch
+
+    def watched(*arguments):
+        return counted_runs(*arguments).mapInArrow(tally, context_counts.RUNS_SCHEMA)
+
+    monkeypatch.setattr(context_counts, "_counted_runs", watched)
+    monkeypatch.setattr(lm_scoring, "WAVE_BATCHES", 2)
+    score_documents(documents(spark, TRAINING), documents(spark, TRAINING[:40]))
+    assert sent.value == lm_scoring.MIN_BATCHES
+
+
+@pytest.mark.parametrize(("column", "only_training"), [("of_all", False), ("of_others", True)])
+def test_a_shard_answers_from_its_notes_as_from_the_runs(column, only_training):
+    def runs_of(batches: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(context_counts._count(alphabet, 1, own) for own in batches if own)
+
+    alphabet = context_mixing.Alphabet.by_frequency(np.zeros(256))
+    # Made up for the test: an empty text leaves wide gaps, and a repeated word gives large counts.
+    texts = [["", ""], ["ba " * 300, "ko"], *(TRAINING[n : n + 2] for n in range(30))]
+    batches = [
+        pa.table({"batch": [n, n], "text": own, "trains": [n % 3 != 2, False]})
+        for n, own in enumerate(texts)
+    ]
+    written = []
+    for wave in range(16):
+        sent = runs_of(batches[2 * wave : 2 * wave + 2])
+        written.append(context_counts._add(sent, *written[-1:], wave=wave))
+    without_runs = context_counts._add(sent[:0], written[-1], wave=15)
+    training = runs_of([own.filter(own["trains"]) for own in batches])
+    asked = training if only_training else runs_of(batches)
+    expected = context_counts._answer(asked, context_counts._add(training), [column])
+    notes = pa.concat_tables([*written, without_runs])
+    assert context_counts._answer(notes, without_runs, [column], only_training) == expected
+    assert context_counts._answer(without_runs, without_runs, [column]) == expected[:0]
+
+
 def test_a_shard_does_not_grow_with_the_number_of_waves(spark, monkeypatch):
     def largest_shard(n_waves: int) -> int:
         texts = TRAINING[: 3 * n_waves]
